@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # of characters up to the next "|". Possessive quantifiers keep long notes from
 # backtracking.
 _FIELD_PATTERN = r'\|("[^"]*+(?:""[^"]*+)*+"(?=\||\z)|[^|]*+)'
+# A whole field that is one well-formed quoted run.
+_QUOTED_FIELD = r'^"[^"]*+(?:""[^"]*+)*+"\z'
 
 # A plain decimal number: optional sign, digits, optional point and digits.
 PLAIN_DECIMAL = r"[+-]?\d+(\.\d+)?"
@@ -34,7 +36,7 @@ def split_fields(text: Column) -> Column:
 
 def field_value(raw: Column) -> Column:
     """Value of one raw field: enclosing quotes dropped, "" read as ", empty as NULL."""
-    quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
+    quoted = raw.rlike(_QUOTED_FIELD)
     inner = F.replace(F.substring(raw, 2, F.length(raw) - 2), F.lit('""'), F.lit('"'))
     value = F.when(quoted, inner).otherwise(raw)
     return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
