@@ -104,3 +104,8 @@ def write_stage(folder: Path, files: dict[str, list[str]], compress: bool = True
         else:
             path.write_bytes(data)
         os.utime(path, None)
+
+
+def ordered(rows) -> list[tuple]:
+    """Rows as tuples in a total order that tolerates NULLs."""
+    return sorted((tuple(r) for r in rows), key=lambda t: tuple((x is None, str(x)) for x in t))
