@@ -50,7 +50,7 @@ def bronze_row(load: str, row: int, loan: str | None, updated: str | None, *, mo
         key = None
     return (
         loaded_at or utc(2026, 2, 1),
-        file_name or f"monthly/SVC/LOAN_MONTHLY_{month.replace('-', '')}.csv.gz",
+        file_name or f"monthly/SVC/LOAN_MONTHLY_{(month or 'x').replace('-', '')}.csv.gz",
         month,
         load,
         row,
