@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.labels import TEXT, TIMESTAMP_NTZ, display_type_label, number_label
-from feedgate.functions.text import ISO_DATETIME, PLAIN_DECIMAL, parse_fields
+from feedgate.functions.text import ISO_DATETIME, PLAIN_DECIMAL, field_value, split_fields
 from feedgate.sources.delimited import data_lines, file_headers
 from feedgate.sources.tables import Contract
 
@@ -45,11 +45,12 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     * ``TEXT`` otherwise, and when there is no value at all.
     """
     headers = file_headers(lines).select("file_name", "header", F.size("header").alias("n_cols"))
-    fields = data_lines(lines).select("file_name", parse_fields(F.col("text")).alias("fields"))
+    fields = data_lines(lines).select("file_name", split_fields(F.col("text")).alias("raw"))
     shaped = fields.join(headers.select("file_name", "n_cols"), "file_name").filter(
-        F.size("fields") == F.col("n_cols")
+        F.size("raw") == F.col("n_cols")
     )
-    values = shaped.select("file_name", F.posexplode("fields").alias("order_id", "v")).filter(
+    exploded = shaped.select("file_name", F.posexplode("raw").alias("order_id", "raw_value"))
+    values = exploded.select("file_name", "order_id", field_value(F.col("raw_value")).alias("v")).filter(
         F.col("v").isNotNull()
     )
     v = F.col("v")

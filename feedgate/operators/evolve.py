@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.config import BRONZE_COLUMNS, LINEAGE_COLUMNS
-from feedgate.functions.text import parse_fields
+from feedgate.functions.text import field_value, split_fields
 from feedgate.operators.ranking import position_in_group
 from feedgate.sources.delimited import data_lines, file_headers
 from feedgate.sources.tables import Contract
@@ -37,7 +37,7 @@ class Evolution:
 
 def _well_formed_files(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Files whose every data line has as many fields as the header."""
-    sized = data_lines(lines).select("file_name", F.size(parse_fields(F.col("text"))).alias("n"))
+    sized = data_lines(lines).select("file_name", F.size(split_fields(F.col("text"))).alias("n"))
     bad = sized.join(headers.select("file_name", F.size("header").alias("h")), "file_name").filter(
         F.col("n") != F.col("h")
     ).select("file_name").distinct()
@@ -83,10 +83,11 @@ def evolve_schema(
         data_lines(lines).join(files.select("file_name"), "file_name", "left_semi"),
         "file_name", "line_number", "file_row_number",
     )
-    rows = numbered.join(files, "file_name").withColumn("_fields", parse_fields(F.col("text")))
+    rows = numbered.join(files, "file_name").withColumn("_raw", split_fields(F.col("text")))
 
     def by_name(header_name: str):
-        return F.get(F.col("_fields"), F.array_position(F.col("header"), F.lit(header_name)).cast("int") - 1)
+        position = F.array_position(F.col("header"), F.lit(header_name)).cast("int") - 1
+        return field_value(F.get(F.col("_raw"), position))
 
     payload = {c.payload_name: by_name(c.column_name) for c in contract.columns}
     new_cols = [by_name(n).alias(n) for n in new_names]

@@ -35,11 +35,11 @@ from feedgate.config import (
     LOAN_FEED,
     FeedConfig,
 )
-from feedgate.operators.audit import audit_event, new_run_id
+from feedgate.operators.audit import AUDIT_SCHEMA, new_run_id
 from feedgate.operators.contract import infer_file_schemas, mismatch_report_json, schema_diff
-from feedgate.operators.discovery import file_manifest, loaded_names, merged_names
+from feedgate.operators.discovery import loaded_names, merged_names
 from feedgate.operators.gold import cast_strict, new_records
-from feedgate.operators.load import bronze_rows, ledger_rows, load_report_json
+from feedgate.operators.load import LOAD_RESULT_COLUMNS, bronze_rows, ledger_rows
 from feedgate.operators.silver import silver_clean_view
 from feedgate.sources.delimited import delimited_rows, line_errors
 from feedgate.sources.tables import Contract, load_contract
@@ -58,6 +58,7 @@ def file_statuses(
     contract: Contract,
     widen_numbers: bool = False,
     bronze: DataFrame | None = None,
+    diff: DataFrame | None = None,
 ) -> DataFrame:
     """Fate of every staged file: ``file_name, status, rows_parsed, rows_loaded, errors_seen, first_error_line``.
 
@@ -66,7 +67,8 @@ def file_statuses(
     given, any bronze row of that name), LOAD_FAILED (a malformed data line),
     else LOADED.
     """
-    diff = schema_diff(infer_file_schemas(lines), contract, widen_numbers)
+    if diff is None:
+        diff = schema_diff(infer_file_schemas(lines), contract, widen_numbers)
     mismatched = diff.select(F.col("inbound_file_name").alias("file_name")).distinct()
     loaded = loaded_names(ledger)
     if bronze is not None:
@@ -111,11 +113,12 @@ def decide_outcome(n_new: int, n_mismatch: int, n_not_loaded: int) -> str:
 
 @dataclass
 class AuditWriter:
-    """Appends a run's events in seq order; one small append per event.
+    """Appends a run's events in seq order.
 
-    Event times are the run time plus the wall-clock time elapsed since the
-    writer was made, so a run replayed at a given instant keeps a consistent
-    clock.
+    ``note`` queues an event and ``flush`` appends all queued events in one
+    write; ``event`` does both. Event times are the run time plus the
+    wall-clock time elapsed since the writer was made, so a run replayed at a
+    given instant keeps a consistent clock.
     """
 
     store: TableStore
@@ -127,12 +130,22 @@ class AuditWriter:
     def __post_init__(self) -> None:
         self.run_time = _utc(self.run_time)
         self._wall_start = datetime.now(timezone.utc)
+        self._pending: list[tuple] = []
 
-    def event(self, step: str, status: str, message: str | None, is_exception: bool = False) -> None:
+    def note(self, step: str, status: str, message: str | None, is_exception: bool = False) -> None:
         self.seq += 1
         when = self.run_time + (datetime.now(timezone.utc) - self._wall_start)
-        row = audit_event(self.store.spark, self.run_id, self.seq, when, step, status, message, is_exception)
-        self.store.append(self.store_name, row)
+        self._pending.append((self.run_id, self.seq, when, step, status, message, is_exception))
+
+    def flush(self) -> None:
+        if self._pending:
+            rows = self.store.spark.createDataFrame(self._pending, AUDIT_SCHEMA)
+            self.store.append(self.store_name, rows)
+            self._pending = []
+
+    def event(self, step: str, status: str, message: str | None, is_exception: bool = False) -> None:
+        self.note(step, status, message, is_exception)
+        self.flush()
 
 
 @dataclass
@@ -174,72 +187,89 @@ def ingest_run(
     gold = store.read(names.gold)
     ledger = store.read(names.ledger)
 
-    statuses = file_statuses(stage, gold, lines, ledger, contract, widen_numbers)
+    # Decisions are written before any table changes: the schema diff, then each file's fate.
+    diff = schema_diff(infer_file_schemas(lines), contract, widen_numbers)
+    diff = spark.read.parquet(store.append(f"_runs/{run_id}/schema_diff", diff))
+    statuses = file_statuses(stage, gold, lines, ledger, contract, widen_numbers, diff=diff)
     status_path = store.append(f"_runs/{run_id}/file_status", statuses)
     statuses = spark.read.parquet(status_path)
 
-    counts = statuses.agg(
-        F.count_if(F.col("status") != ALREADY_MERGED).alias("n_new"),
-        F.count_if(F.col("status") == SCHEMA_MISMATCH).alias("n_mismatch"),
-        F.count_if(F.col("status").isin(LOAD_SKIPPED, LOAD_FAILED)).alias("n_not_loaded"),
-        F.count_if(F.col("status") == LOADED).alias("n_loaded"),
-        F.coalesce(F.sum("rows_loaded"), F.lit(0)).alias("rows_loaded"),
-    ).first()
-    outcome = decide_outcome(counts["n_new"], counts["n_mismatch"], counts["n_not_loaded"])
+    skipped = F.col("status") == LOAD_SKIPPED
+    attempts = statuses.filter(F.col("status").isin(LOADED, LOAD_FAILED, LOAD_SKIPPED)).select(
+        F.col("file_name").alias("file"),
+        "status",
+        F.when(skipped, F.lit(0)).otherwise(F.col("rows_parsed")).cast("bigint").alias("rows_parsed"),
+        "rows_loaded",
+        F.lit(feed.error_limit).cast("int").alias("error_limit"),
+        F.when(skipped, F.lit(0)).otherwise(F.col("errors_seen")).cast("bigint").alias("errors_seen"),
+        F.when(~skipped, F.col("first_error_line")).cast("bigint").alias("first_error_line"),
+    )
+    summary = run_summary(statuses, attempts)
+    outcome = decide_outcome(summary["n_new"], summary["n_mismatch"], summary["n_not_loaded"])
 
-    new = statuses.filter(F.col("status") != ALREADY_MERGED)
-    manifest = file_manifest(new).first()
-    audit.event("discover", "OK", f"{manifest['n_files']} new files: {manifest['file_list']}")
+    audit.note("discover", "OK", f"{summary['n_new']} new files: {summary['file_list']}")
     if outcome == NO_NEW_FILES:
         if close_run:
-            audit.event("end", "SUCCESS", "process suspended: no new files to load")
-        return _finish(spark, run_id, outcome, statuses, 0, 0, None, status_path)
+            audit.note("end", "SUCCESS", "process suspended: no new files to load")
+        audit.flush()
+        return _finish(spark, run_id, outcome, 0, 0, None, status_path)
 
-    if counts["n_mismatch"] > 0:
-        diff = schema_diff(infer_file_schemas(lines), contract, widen_numbers)
-        reports = mismatch_report_json(diff.join(
-            new.select(F.col("file_name").alias("inbound_file_name")), "inbound_file_name", "left_semi"
-        ))
+    if summary["n_mismatch"] > 0:
+        new = statuses.filter(F.col("status") != ALREADY_MERGED).select(F.col("file_name").alias("inbound_file_name"))
+        reports = mismatch_report_json(diff.join(new, "inbound_file_name", "left_semi"))
         text = reports.agg(F.array_join(F.array_sort(F.collect_list("report")), ", ")).first()[0]
         if outcome == ALL_FILES_MISMATCH:
-            audit.event("schema_check", "FAILED", f"every new file mismatches the contract: {text}", True)
+            audit.note("schema_check", "FAILED", f"every new file mismatches the contract: {text}", True)
             if close_run:
-                audit.event("end", "FAILURE", "process suspended: bad file content")
-            return _finish(spark, run_id, outcome, statuses, 0, 0, None, status_path)
-        audit.event("schema_check", "WARNING", f"some files failed the schema check: {text}", True)
+                audit.note("end", "FAILURE", "process suspended: bad file content")
+            audit.flush()
+            return _finish(spark, run_id, outcome, 0, 0, None, status_path)
+        audit.note("schema_check", "WARNING", f"some files failed the schema check: {text}", True)
     else:
-        audit.event("schema_check", "OK", "schema check: every file matches the contract")
+        audit.note("schema_check", "OK", "schema check: every file matches the contract")
+    audit.flush()
 
     loaded_files = statuses.filter(F.col("status") == LOADED).select("file_name")
     rows = delimited_rows(lines.join(loaded_files, "file_name", "left_semi"), contract.payload_names)
     loaded_at = F.lit(run_time).cast("timestamp")
     bronze_path = None
-    if counts["n_loaded"] > 0:
+    if summary["n_loaded"] > 0:
         bronze_path = store.append(names.bronze, bronze_rows(rows, loaded_at, feed.file_month_pattern))
-
-    skipped = F.col("status") == LOAD_SKIPPED
-    attempts = statuses.filter(F.col("status").isin(LOADED, LOAD_FAILED, LOAD_SKIPPED)).select(
-        F.col("file_name").alias("file"),
-        "status",
-        F.when(skipped, F.lit(0)).otherwise(F.col("rows_parsed")).cast("bigint").alias("rows_parsed"),
-        "rows_loaded",
-        F.lit(feed.error_limit).cast("int").alias("error_limit"),
-        F.when(skipped, F.lit(0)).otherwise(F.col("errors_seen")).cast("bigint").alias("errors_seen"),
-        F.when(~skipped, F.col("first_error_line")).cast("bigint").alias("first_error_line"),
-    )
     store.append(names.ledger, ledger_rows(attempts, run_id, loaded_at))
-    report = load_report_json(attempts).first()["report"]
     failed = outcome == LOAD_FAILURE
-    audit.event("load", "FAILED" if failed else "OK", report, failed)
+    audit.note("load", "FAILED" if failed else "OK", summary["load_report"], failed)
     if close_run:
-        audit.event("end", "FAILURE" if failed else "SUCCESS",
-                    "load failed" if failed else "ingestion complete")
-    return _finish(spark, run_id, outcome, statuses, counts["n_loaded"], counts["rows_loaded"], bronze_path,
-                   status_path)
+        audit.note("end", "FAILURE" if failed else "SUCCESS", "load failed" if failed else "ingestion complete")
+    audit.flush()
+    return _finish(spark, run_id, outcome, summary["n_loaded"], summary["rows_loaded"], bronze_path, status_path)
+
+
+def run_summary(statuses: DataFrame, attempts: DataFrame) -> dict:
+    """Every figure the run report needs, from one aggregate over the per-file decisions.
+
+    The file list and the load report hold one entry per file of the run, as
+    the report itself does.
+    """
+    keys = sorted(LOAD_RESULT_COLUMNS)
+    objects = attempts.select("file", F.to_json(F.struct(*[F.col(k) for k in keys])).alias("obj"))
+    decided = statuses.join(objects.withColumnRenamed("file", "file_name"), "file_name", "left")
+    ordered_objects = F.array_sort(F.collect_list(F.when(F.col("obj").isNotNull(), F.struct("file_name", "obj"))))
+    summary = decided.agg(
+        F.count_if(F.col("status") != ALREADY_MERGED).alias("n_new"),
+        F.count_if(F.col("status") == SCHEMA_MISMATCH).alias("n_mismatch"),
+        F.count_if(F.col("status").isin(LOAD_SKIPPED, LOAD_FAILED)).alias("n_not_loaded"),
+        F.count_if(F.col("status") == LOADED).alias("n_loaded"),
+        F.coalesce(F.sum("rows_loaded"), F.lit(0)).alias("rows_loaded"),
+        F.array_join(F.array_sort(F.collect_list(F.when(F.col("status") != ALREADY_MERGED, F.col("file_name")))),
+                     ", ").alias("file_list"),
+        F.concat(F.lit("["), F.array_join(F.transform(ordered_objects, lambda x: x["obj"]), ","), F.lit("]"))
+        .alias("load_report"),
+    )
+    return summary.first().asDict()
 
 
-def _finish(spark: SparkSession, run_id: str, outcome: str, statuses: DataFrame, files_loaded: int,
-            rows_loaded: int, bronze_path: str | None, status_path: str) -> IngestResult:
+def _finish(spark: SparkSession, run_id: str, outcome: str, files_loaded: int, rows_loaded: int,
+            bronze_path: str | None, status_path: str) -> IngestResult:
     report = spark.read.parquet(status_path).select(
         "file_name", "status", "rows_loaded", F.lit(outcome).alias("outcome")
     )

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.functions.text import parse_fields, split_fields, strip_line_break
+from feedgate.functions.text import field_value, parse_fields, split_fields, strip_line_break
 from feedgate.operators.ranking import position_in_group
 
 
@@ -53,15 +53,16 @@ def delimited_rows(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Output: ``file_name, line_number, file_row_number``, one string column per
     name, then ``malformed``: the field count differs from ``len(columns)``.
-    Missing fields are NULL and extra fields are dropped.
+    Missing fields are NULL and extra fields are dropped. The line is split
+    once; each bound field is then unquoted on its own.
     """
-    rows = numbered_data_lines(lines).withColumn("_fields", parse_fields(F.col("text")))
+    rows = numbered_data_lines(lines).withColumn("_raw", split_fields(F.col("text")))
     return rows.select(
         "file_name",
         "line_number",
         "file_row_number",
-        *[F.get(F.col("_fields"), i).alias(name) for i, name in enumerate(columns)],
-        (F.size("_fields") != len(columns)).alias("malformed"),
+        *[field_value(F.get(F.col("_raw"), i)).alias(name) for i, name in enumerate(columns)],
+        (F.size("_raw") != len(columns)).alias("malformed"),
     )
 
 

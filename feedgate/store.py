@@ -53,13 +53,32 @@ def _read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores.
+
+    A table stored as a few large row groups scans as a few tasks, which leaves
+    row-heavy work (parsing, rule checks) on a few cores. Only such inputs are
+    redistributed; a scan that already has enough splits is left as it is, so
+    no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 @dataclass
 class TableStore:
-    """Reads a feed's tables and appends to them."""
+    """Reads a feed's tables and appends to them.
+
+    Tables named in ``spread_tables`` (the row-heavy ones) are spread over the
+    cluster's cores when they scan as fewer partitions (see ``spread``).
+    """
 
     spark: SparkSession
     source_root: str
     write_root: str | None = None
+    spread_tables: frozenset[str] = frozenset({"raw_loan_monthly", "target_loan_monthly", "inbound_lines"})
 
     def base_path(self, name: str) -> str:
         return f"{self.source_root.rstrip('/')}/{name}.parquet"
@@ -71,6 +90,10 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The whole table: base rows and every committed append."""
+        table = self._read(name)
+        return spread(table) if name in self.spread_tables else table
+
+    def _read(self, name: str) -> DataFrame:
         base = _read_parquet(self.spark, self.base_path(name))
         added = None
         if self.write_root is not None:
@@ -85,7 +108,7 @@ class TableStore:
 
     def exists(self, name: str) -> bool:
         try:
-            self.read(name)
+            self._read(name)
             return True
         except FileNotFoundError:
             return False
@@ -113,7 +136,7 @@ class TableStore:
 
     def with_fresh_writes(self, label: str) -> TableStore:
         """Same base tables, appends going to a new folder under the shared work root."""
-        return TableStore(self.spark, self.source_root, new_work_dir(self.spark, label))
+        return TableStore(self.spark, self.source_root, new_work_dir(self.spark, label), self.spread_tables)
 
 
 def store_for(spark: SparkSession, tables_dir: str, label: str | None = None) -> TableStore:
