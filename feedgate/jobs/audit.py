@@ -56,6 +56,12 @@ def row_count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.row_count_reconciliation(store.read(T.bronze), store.read(T.gold))
 
 
+def servicer_delivery_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months missing from each servicer folder's loaded history, for chasing deliveries."""
+    bronze = open_store(spark, tables_dir).read(T.bronze)
+    return monitoring.servicer_delivery_gaps(bronze, LOAN_FEED.file_month_pattern)
+
+
 def approx_distinct_loans_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct loans per delivered file, for completeness monitoring."""
     return monitoring.approx_distinct_loans_per_file(open_store(spark, tables_dir).read(T.bronze))
@@ -146,3 +152,20 @@ SELECT coalesce(b.file_name, g.file_name) AS file_name,
        coalesce(g.gold_rows, 0) AS gold_rows, coalesce(g.gold_rows, 0) > 0 AS in_gold
 FROM b FULL OUTER JOIN g ON b.file_name = g.file_name
 """
+
+SERVICER_DELIVERY_GAPS_SQL = r"""
+WITH months AS (
+  SELECT DISTINCT regexp_extract(file_name, '^(.*)/[^/]*$', 1) AS servicer_folder,
+         substr(regexp_extract(file_name, 'LOAN_MONTHLY_(\d{6})\.csv\.gz', 1), 1, 4) || '-' ||
+         substr(regexp_extract(file_name, 'LOAN_MONTHLY_(\d{6})\.csv\.gz', 1), 5, 2) AS month
+  FROM raw_loan_monthly
+  WHERE regexp_matches(regexp_extract(file_name, 'LOAN_MONTHLY_(\d{6})\.csv\.gz', 1), '^\d{4}(0[1-9]|1[0-2])$')
+), spans AS (
+  SELECT servicer_folder, min(month) AS first, max(month) AS last FROM months GROUP BY servicer_folder
+), expected AS (
+  SELECT servicer_folder, strftime(d, '%Y-%m') AS month
+  FROM spans, generate_series(CAST(first || '-01' AS DATE), CAST(last || '-01' AS DATE), INTERVAL 1 MONTH) AS g(d)
+)
+SELECT servicer_folder, month FROM expected
+WHERE (servicer_folder, month) NOT IN (SELECT servicer_folder, month FROM months)
+"""

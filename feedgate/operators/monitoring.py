@@ -6,6 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.config import BRONZE_COLUMNS, LOADED
+from feedgate.functions.keys import file_month
+
+
+def _month_start(month):
+    """First day of a ``yyyy-MM`` month."""
+    return F.to_date(F.concat(month, F.lit("-01")))
 
 
 def repeated_loads(bronze: DataFrame) -> DataFrame:
@@ -101,3 +107,24 @@ def ledger_repair_rows(gaps: DataFrame, run_id: str) -> DataFrame:
         F.lit(0).cast("bigint").alias("errors_seen"),
         F.lit(None).cast("string").alias("first_error"),
     )
+
+
+def servicer_delivery_gaps(bronze: DataFrame, pattern: str) -> DataFrame:
+    """Months with no load in bronze between a servicer folder's first and last loaded month.
+
+    The servicer is the folder holding the file (the path up to the last
+    ``/``); the month comes from the file name. Each folder's span of months
+    is generated from its first and last month, so the work is one row per
+    folder and month, never per loaded row.
+    """
+    months = bronze.select(
+        F.regexp_extract(F.col("file_name"), r"^(.*)/[^/]*$", 1).alias("servicer_folder"),
+        file_month(F.col("file_name"), pattern).alias("month"),
+    ).filter(F.col("month").isNotNull()).distinct()
+    spans = months.groupBy("servicer_folder").agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    expected = spans.select(
+        "servicer_folder",
+        F.explode(F.sequence(_month_start(F.col("first")), _month_start(F.col("last")),
+                             F.expr("INTERVAL 1 MONTH"))).alias("d"),
+    ).select("servicer_folder", F.date_format("d", "yyyy-MM").alias("month"))
+    return expected.join(months, ["servicer_folder", "month"], "left_anti")

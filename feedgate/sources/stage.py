@@ -9,6 +9,10 @@ already stores the stage text in that shape can be used directly.
 
 from __future__ import annotations
 
+import os
+from datetime import datetime, timezone
+from urllib.parse import unquote, urlparse
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,20 +30,32 @@ def _relative_name(path_col, stage_root: str):
 def stage_listing(spark: SparkSession, stage_root: str) -> DataFrame:
     """Staged files with their sizes and arrival times; file contents are never read.
 
-    Zero-byte files are included: the listing comes from the file index of a
-    text scan over the folder, taken from the metadata columns only.
+    Sizes and times come from the metadata of a ``binaryFile`` scan that
+    selects no content. That scan yields no row for a zero-byte file, so files
+    the scan's file index lists without a row are added with size 0 (and their
+    modification time when the stage is a local folder). The file index is the
+    driver-side listing Spark makes for every scan; it holds names only.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(stage_root)
-        .select(
-            _relative_name(F.col("path"), stage_root).alias("file_name"),
-            F.col("length").cast("bigint").alias("size_bytes"),
-            F.col("modificationTime").alias("last_modified"),
-        )
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(stage_root)
+    files = scan.select(
+        _relative_name(F.col("path"), stage_root).alias("file_name"),
+        F.col("length").cast("bigint").alias("size_bytes"),
+        F.col("modificationTime").alias("last_modified"),
     )
-    return files
+    root = stage_root.rstrip("/") + "/"
+    root_path = unquote(urlparse(root).path) if "://" in root else root
+    indexed = []
+    for uri in scan.inputFiles():
+        path = unquote(urlparse(uri).path) if "://" in uri or uri.startswith("file:") else uri
+        name = path[len(root_path):] if path.startswith(root_path) else path
+        local = os.path.isfile(path) if "://" not in root or root.startswith("file:") else False
+        modified = datetime.fromtimestamp(os.path.getmtime(path), timezone.utc) if local else None
+        indexed.append((name, 0, modified))
+    if not indexed:
+        return files
+    listed = spark.createDataFrame(indexed, "file_name string, size_bytes bigint, last_modified timestamp")
+    empty = listed.join(files.select("file_name"), "file_name", "left_anti")
+    return files.unionByName(empty)
 
 
 def read_stage_lines(spark: SparkSession, stage_root: str) -> DataFrame:

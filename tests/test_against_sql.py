@@ -61,6 +61,7 @@ CASES = {
     "contract_scan": (stage_jobs.contract_scan, stage_jobs.CONTRACT_SCAN_SQL),
     "contract_projection": (stage_jobs.contract_projection, stage_jobs.CONTRACT_PROJECTION_SQL),
     "stream_run_status": (streaming_jobs.stream_run_status, audit_jobs.STREAM_RUN_STATUS_SQL),
+    "servicer_delivery_gaps": (audit_jobs.servicer_delivery_gaps, audit_jobs.SERVICER_DELIVERY_GAPS_SQL),
 }
 
 

@@ -38,10 +38,12 @@ def test_plain_file_split_in_many_pieces_keeps_line_order(spark, scratch):
     assert ordered(got) == expected_lines(files)
 
 
-def test_listing_reports_sizes(spark, scratch):
+def test_listing_reports_sizes_and_zero_byte_files(spark, scratch):
     files = {"a/LOAN_MONTHLY_202601.csv.gz": ["h", "1"], "b/LOAN_MONTHLY_202602.csv.gz": ["h"]}
     write_stage(scratch / "stage", files)
+    (scratch / "stage" / "b" / "LOAN_MONTHLY_202602 (1).csv.gz").write_bytes(b"")
     listed = {r.file_name: r.size_bytes for r in stage_listing(spark, str(scratch / "stage")).collect()}
-    assert set(listed) == set(files)
-    assert all(size > 0 for size in listed.values())
+    assert set(listed) == set(files) | {"b/LOAN_MONTHLY_202602 (1).csv.gz"}
+    assert listed["b/LOAN_MONTHLY_202602 (1).csv.gz"] == 0
+    assert all(size > 0 for name, size in listed.items() if name in files)
     assert stage_listing(spark, str(scratch / "stage")).filter(F.col("last_modified").isNull()).count() == 0
