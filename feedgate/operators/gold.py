@@ -14,8 +14,16 @@ from pyspark.sql.types import StructType
 
 
 def new_records(silver: DataFrame, gold: DataFrame, keys: tuple[str, ...] = ("file_record_unique_key",)) -> DataFrame:
-    """Clean rows whose key the target lacks."""
-    return silver.join(gold.select(*keys), list(keys), "left_anti")
+    """Clean rows whose key the target lacks.
+
+    The target's key column is probed with the clean keys first (a semi join
+    that adaptive execution turns into a broadcast of the clean keys when they
+    are small), so only the keys both sides share are shuffled, never the
+    whole target.
+    """
+    k = list(keys)
+    shared = gold.select(*k).join(silver.select(*k), k, "left_semi")
+    return silver.join(shared, k, "left_anti")
 
 
 def cast_strict(rows: DataFrame, target: StructType) -> DataFrame:

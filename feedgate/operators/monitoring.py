@@ -29,8 +29,17 @@ def repeated_loads(bronze: DataFrame) -> DataFrame:
 
 
 def repeated_bronze_rows(bronze: DataFrame) -> DataFrame:
-    """Rows stored more than once with every column equal (NULL equals NULL), with their copy count."""
-    copies = bronze.groupBy(*BRONZE_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
+    """Rows stored more than once with every column equal (NULL equals NULL), with their copy count.
+
+    Rows are grouped by their record key, load key, file name and a 64-bit
+    hash of all fifteen columns, so the shuffle carries four narrow columns
+    instead of whole rows. Rows with equal record keys are copies of each
+    other, so the hash only separates rows that would break that rule.
+    """
+    row_hash = F.xxhash64(*[F.col(c) for c in BRONZE_COLUMNS]).alias("_row_hash")
+    copies = bronze.groupBy("file_record_unique_key", "file_name", "file_unique_key", row_hash).agg(
+        F.count(F.lit(1)).alias("n_copies")
+    )
     return copies.filter(F.col("n_copies") > 1).select(
         "file_record_unique_key", "file_name", "file_unique_key", "n_copies"
     )

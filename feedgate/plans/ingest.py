@@ -292,7 +292,10 @@ def merge_into_gold(store: TableStore, silver: DataFrame, gold_name: str = "targ
     """
     gold = store.read(gold_name)
     schema = target_schema or gold.schema
-    fresh = cast_strict(new_records(silver.select(*schema.fieldNames()), gold), schema)
+    # The clean view is written once, so the key probe and the insert read the same rows.
+    clean_path = store.append("_runs/merge_source", silver.select(*schema.fieldNames()))
+    clean = store.spark.read.parquet(clean_path)
+    fresh = cast_strict(new_records(clean, gold), schema)
     counter = Observation("merge")
     path = store.append(gold_name, fresh.observe(counter, F.count(F.lit(1)).alias("rows")))
     inserted = int(counter.get.get("rows", 0))

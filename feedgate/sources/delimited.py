@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.text import field_value, parse_fields, split_fields, strip_line_break
-from feedgate.operators.ranking import position_in_group
+from feedgate.operators.ranking import position_among_kept
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
@@ -32,7 +32,9 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 def numbered_data_lines(lines: DataFrame) -> DataFrame:
     """Data lines plus ``file_row_number``: 1-based rank among the file's data lines."""
-    return position_in_group(data_lines(lines), "file_name", "line_number", "file_row_number")
+    cleaned = clean_lines(lines)
+    is_data = (F.col("line_number") > 1) & (F.col("text") != "")
+    return position_among_kept(cleaned, "file_name", "line_number", is_data, "file_row_number")
 
 
 def file_headers(lines: DataFrame) -> DataFrame:

@@ -111,3 +111,22 @@ def test_headers_drop_quotes_and_keep_case(spark):
     files = {"f": ['"Reporting_Month"|"loan_id + reporting_month"|plain\r', "1|2|3"]}
     header = file_headers(lines_frame(spark, files)).first().header
     assert header == ["Reporting_Month", "loan_id + reporting_month", "plain"]
+
+
+def test_numbering_paths_agree(spark):
+    # Dense line numbers take the broadcast path; a gap in the numbering falls back to the window path.
+    from feedgate.operators.ranking import position_among_kept, position_in_group
+
+    lines = ["h"] + [("" if i % 5 == 0 else f"v{i}") for i in range(1, 3000)]
+    df = lines_frame(spark, {"a": lines, "b": lines[:40]})
+    kept = (F.col("line_number") > 1) & (F.col("line") != "")
+    fast = sorted(map(tuple, position_among_kept(df, "file_name", "line_number", kept, "n")
+                      .select("file_name", "line_number", "n").collect()))
+    slow = sorted(map(tuple, position_in_group(df.filter(kept), "file_name", "line_number", "n")
+                      .select("file_name", "line_number", "n").collect()))
+    assert fast == slow
+    gapped = df.filter(F.col("line_number") != 7)
+    fallback = sorted(map(tuple, position_among_kept(gapped, "file_name", "line_number", kept, "n")
+                          .select("file_name", "line_number", "n").collect()))
+    assert fallback == sorted(map(tuple, position_in_group(gapped.filter(kept), "file_name", "line_number", "n")
+                                  .select("file_name", "line_number", "n").collect()))
