@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.config import LOAN_FEED, LOADED
+from feedgate.jobs import stage as stage_sql
 from feedgate.jobs.common import contract_of, latest_activity, open_store, ts_literal
 from feedgate.operators import contract as contract_ops
 from feedgate.operators import discovery, load, monitoring
@@ -166,3 +167,48 @@ WHERE file_unique_key NOT IN (
   SELECT file_unique_key FROM load_history WHERE status = 'LOADED' AND file_unique_key IS NOT NULL)
 GROUP BY file_unique_key
 """
+
+_ERRORS_CTE_SQL = stage_sql.LINES_CTE_SQL + """,
+errors AS (
+  SELECT file_name, count(*) AS rows_parsed, count(*) FILTER (WHERE len(raw) <> 9) AS errors_seen,
+         min(line_number) FILTER (WHERE len(raw) <> 9) AS first_error_line
+  FROM parsed GROUP BY file_name
+)"""
+
+LOAD_WITH_ERROR_POLICY_SQL = "WITH " + _ERRORS_CTE_SQL + """
+SELECT h.file_name AS file,
+       CASE WHEN coalesce(e.errors_seen, 0) > 0 THEN 'LOAD_FAILED' ELSE 'LOADED' END AS status,
+       coalesce(e.rows_parsed, 0) AS rows_parsed,
+       CASE WHEN coalesce(e.errors_seen, 0) > 0 THEN 0 ELSE coalesce(e.rows_parsed, 0) END AS rows_loaded,
+       1 AS error_limit, coalesce(e.errors_seen, 0) AS errors_seen, e.first_error_line
+FROM (SELECT DISTINCT file_name FROM inbound_lines WHERE line_number = 1) h
+LEFT JOIN errors e ON e.file_name = h.file_name
+"""
+
+LOAD_RESULTS_SQL = stage_sql.SCHEMA_ACCEPTED_FILES_SQL.replace(
+    "\nSELECT file_name FROM headers WHERE file_name NOT IN (SELECT inbound_file_name FROM diff)", ""
+) + """,
+accepted AS (SELECT file_name FROM headers WHERE file_name NOT IN (SELECT inbound_file_name FROM diff)),
+candidates AS (
+  SELECT file_name FROM stage_files
+  WHERE file_name NOT IN (SELECT file_name FROM target_loan_monthly) AND file_name IN (SELECT file_name FROM accepted)
+),
+errors AS (
+  SELECT file_name, count(*) AS rows_parsed, count(*) FILTER (WHERE len(raw) <> 9) AS errors_seen,
+         min(line_number) FILTER (WHERE len(raw) <> 9) AS first_error_line
+  FROM parsed GROUP BY file_name
+),
+judged AS (
+  SELECT c.file_name, c.file_name IN (SELECT file_name FROM load_history WHERE status = 'LOADED') AS skip,
+         coalesce(e.rows_parsed, 0) AS parsed, coalesce(e.errors_seen, 0) AS errs, e.first_error_line
+  FROM candidates c LEFT JOIN errors e ON e.file_name = c.file_name
+)
+SELECT file_name AS file,
+       CASE WHEN skip THEN 'LOAD_SKIPPED' WHEN errs >= 1 THEN 'LOAD_FAILED' ELSE 'LOADED' END AS status,
+       CASE WHEN skip THEN 0 ELSE parsed END AS rows_parsed,
+       CASE WHEN skip OR errs >= 1 THEN 0 ELSE parsed END AS rows_loaded,
+       1 AS error_limit,
+       CASE WHEN skip THEN 0 ELSE errs END AS errors_seen,
+       CASE WHEN skip THEN NULL ELSE first_error_line END AS first_error_line
+FROM judged
+"""

@@ -187,3 +187,16 @@ SELECT file_unique_key, file_name, loaded_at, record_count, threshold, bad_rows,
             ELSE 'bad_records' END AS reject_reason
 FROM v
 """
+
+QUARANTINE_RECORDS_SQL = f"""
+SELECT {BRONZE_COLUMNS_SQL}, list_filter([
+    CASE WHEN reporting_month IS NULL THEN 'null_reporting_month' END,
+    CASE WHEN loan_id IS NULL THEN 'null_loan_id' END,
+    CASE WHEN loan_id_reporting_month IS NULL THEN 'null_business_key' END,
+    CASE WHEN balance IS NOT NULL AND NOT regexp_matches(balance, {_NUM}) THEN 'balance_not_numeric' END,
+    CASE WHEN coalesce(({_BALANCE_VALUE}) < 0, false) THEN 'negative_balance' END,
+    CASE WHEN {_RATE_TEXT} IS NOT NULL AND NOT regexp_matches({_RATE_TEXT}, {_NUM}) THEN 'rate_not_numeric' END,
+    CASE WHEN coalesce(({_RATE_VALUE}) < 0 OR ({_RATE_VALUE}) > 25, false) THEN 'rate_out_of_range' END
+  ], lambda x: x IS NOT NULL) AS reasons
+FROM raw_loan_monthly WHERE {BAD_ROW_PREDICATE_SQL}
+"""

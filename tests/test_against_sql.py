@@ -62,6 +62,21 @@ CASES = {
     "contract_projection": (stage_jobs.contract_projection, stage_jobs.CONTRACT_PROJECTION_SQL),
     "stream_run_status": (streaming_jobs.stream_run_status, audit_jobs.STREAM_RUN_STATUS_SQL),
     "servicer_delivery_gaps": (audit_jobs.servicer_delivery_gaps, audit_jobs.SERVICER_DELIVERY_GAPS_SQL),
+    "quarantine_records": (quality_jobs.quarantine_records, quality_jobs.QUARANTINE_RECORDS_SQL),
+    "delimited_scan": (stage_jobs.delimited_scan, stage_jobs.DELIMITED_SCAN_SQL),
+    "infer_file_schemas": (stage_jobs.infer_file_schemas, stage_jobs.INFER_FILE_SCHEMAS_SQL),
+    "schema_diff": (stage_jobs.schema_diff, stage_jobs.SCHEMA_DIFF_SQL),
+    "schema_diff_widened": (stage_jobs.schema_diff_widened, stage_jobs.SCHEMA_DIFF_WIDENED_SQL),
+    "combine_mismatches": (stage_jobs.combine_mismatches, stage_jobs.COMBINE_MISMATCHES_SQL),
+    "schema_accepted_files": (stage_jobs.schema_accepted_files, stage_jobs.SCHEMA_ACCEPTED_FILES_SQL),
+    "column_order_check": (stage_jobs.column_order_check, stage_jobs.COLUMN_ORDER_CHECK_SQL),
+    "normalize_type_label": (stage_jobs.normalize_type_label, stage_jobs.NORMALIZE_TYPE_LABEL_SQL),
+    "schema_gate_outcome": (stage_jobs.schema_gate_outcome, stage_jobs.SCHEMA_GATE_OUTCOME_SQL),
+    "lineage_columns": (stage_jobs.lineage_columns, stage_jobs.LINEAGE_COLUMNS_SQL),
+    "previous_month_files": (stage_jobs.previous_month_files, stage_jobs.PREVIOUS_MONTH_FILES_SQL),
+    "stage_backlog": (stage_jobs.stage_backlog, stage_jobs.STAGE_BACKLOG_SQL),
+    "load_with_error_policy": (load_jobs.load_with_error_policy, load_jobs.LOAD_WITH_ERROR_POLICY_SQL),
+    "load_results": (load_jobs.load_results, load_jobs.LOAD_RESULTS_SQL),
 }
 
 
@@ -72,6 +87,8 @@ def norm(value):
         return ("num", str(value.normalize()))
     if isinstance(value, float):
         return ("num", str(Decimal(repr(value)).normalize()))
+    if isinstance(value, list):
+        return ("list", tuple(norm(v) for v in value))
     if isinstance(value, bool):
         return ("bool", value)
     if isinstance(value, int):
