@@ -101,3 +101,12 @@ def test_malformed_line_fails_its_file(spark, scratch):
     ledger = {r.file_name.split("_")[-1]: r for r in store.read(T.ledger).collect()}
     assert ledger["202602.csv.gz"].errors_seen == 1 and ledger["202602.csv.gz"].first_error == "malformed line 14"
     assert store.read(T.bronze).count() == 15
+
+
+def test_all_files_pass_gives_success(spark, scratch):
+    good = {k: v for k, v in scenario.FILES.items() if k.endswith(("202601.csv.gz", "202602.csv.gz"))}
+    store = fresh_store(spark, scratch / "feed", good)
+    result = ingest_run(store, run_time=utc(2026, 5, 2))
+    assert result.outcome == "SUCCESS"
+    assert {r.status for r in result.files.collect()} == {"LOADED"}
+    assert store.read(T.bronze).count() == 22
