@@ -58,8 +58,8 @@ def stage_listing(spark: SparkSession, stage_root: str) -> DataFrame:
     return files.unionByName(empty)
 
 
-def read_stage_lines(spark: SparkSession, stage_root: str) -> DataFrame:
-    """Every line of every staged file: ``file_name, line_number, line``.
+def read_stage_lines(spark: SparkSession, stage_root: str, files: list[str] | None = None) -> DataFrame:
+    """Every line of every staged file (or only of ``files``): ``file_name, line_number, line``.
 
     Lines end at ``\\n`` only, so a ``\\r`` before it stays on the line and is
     removed by the parser. Line numbers are exact whatever the file splits:
@@ -67,10 +67,13 @@ def read_stage_lines(spark: SparkSession, stage_root: str) -> DataFrame:
     offset by the row counts of the earlier splits of the same file, which come
     from a small per-split count table.
     """
+    root = stage_root.rstrip("/")
+    paths = [f"{root}/{name}" for name in files] if files is not None else [root]
+    reader = spark.read.option("lineSep", "\n")
+    if files is None:
+        reader = reader.option("recursiveFileLookup", "true")
     scanned = (
-        spark.read.option("lineSep", "\n")
-        .option("recursiveFileLookup", "true")
-        .text(stage_root)
+        reader.text(paths)
         .select(
             F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_block_start").alias("_split"),

@@ -20,6 +20,12 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedgate.sources.stage import read_stage_lines, stage_listing
+
+# Beyond this many names a file filter is applied as a join instead of a literal list.
+MAX_LISTED_FILES = 100_000
 
 
 def shared_work_root(spark: SparkSession) -> str:
@@ -71,6 +77,10 @@ def spread(df: DataFrame) -> DataFrame:
 class TableStore:
     """Reads a feed's tables and appends to them.
 
+    With ``stage_root`` set, the staged files are read from that folder: the
+    lines table is the files' numbered lines and the stage table is the
+    folder's listing.
+
     Tables named in ``spread_tables`` (the row-heavy ones) are spread over the
     cluster's cores when they scan as fewer partitions (see ``spread``).
     """
@@ -79,6 +89,9 @@ class TableStore:
     source_root: str
     write_root: str | None = None
     spread_tables: frozenset[str] = frozenset({"raw_loan_monthly", "target_loan_monthly", "inbound_lines"})
+    stage_root: str | None = None
+    lines_table: str = "inbound_lines"
+    stage_table: str = "stage_files"
 
     def base_path(self, name: str) -> str:
         return f"{self.source_root.rstrip('/')}/{name}.parquet"
@@ -94,6 +107,10 @@ class TableStore:
         return spread(table) if name in self.spread_tables else table
 
     def _read(self, name: str) -> DataFrame:
+        if self.stage_root is not None and name in (self.lines_table, self.stage_table):
+            if name == self.lines_table:
+                return read_stage_lines(self.spark, self.stage_root)
+            return stage_listing(self.spark, self.stage_root)
         base = _read_parquet(self.spark, self.base_path(name))
         added = None
         if self.write_root is not None:
@@ -106,6 +123,23 @@ class TableStore:
             return base
         return base.unionByName(added.select(*base.columns), allowMissingColumns=False)
 
+    def read_lines_of(self, files: DataFrame) -> DataFrame:
+        """Lines of the given files only (``files`` holds ``file_name``).
+
+        The names of one batch are a bounded listing; up to ``MAX_LISTED_FILES``
+        of them become a literal filter that reaches the Parquet scan, or the
+        exact paths read from the stage folder. More names fall back to a
+        semi join.
+        """
+        names = [r["file_name"] for r in files.select("file_name").distinct().limit(MAX_LISTED_FILES + 1).collect()]
+        if len(names) > MAX_LISTED_FILES:
+            return self.read(self.lines_table).join(files.select("file_name"), "file_name", "left_semi")
+        if self.stage_root is not None:
+            if not names:
+                return self.read(self.lines_table).limit(0)
+            return read_stage_lines(self.spark, self.stage_root, names)
+        return self._read(self.lines_table).filter(F.col("file_name").isin(names))
+
     def exists(self, name: str) -> bool:
         try:
             self._read(name)
@@ -136,7 +170,8 @@ class TableStore:
 
     def with_fresh_writes(self, label: str) -> TableStore:
         """Same base tables, appends going to a new folder under the shared work root."""
-        return TableStore(self.spark, self.source_root, new_work_dir(self.spark, label), self.spread_tables)
+        return TableStore(self.spark, self.source_root, new_work_dir(self.spark, label), self.spread_tables,
+                          self.stage_root, self.lines_table, self.stage_table)
 
 
 def store_for(spark: SparkSession, tables_dir: str, label: str | None = None) -> TableStore:

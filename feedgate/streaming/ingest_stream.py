@@ -77,7 +77,7 @@ class StreamIngest:
         loaded_at = datetime.now(timezone.utc)
         ledger_run = f"stream-{uuid.uuid4()}"
         files = arrivals.select("file_name").distinct()
-        lines = self.store.read(names.lines).join(files, "file_name", "left_semi")
+        lines = self.store.read_lines_of(files)
         contract = load_contract(self.store.read(names.contract), names.contract)
         mismatched = schema_diff(infer_file_schemas(lines), contract).select(
             F.col("inbound_file_name").alias("file_name")).distinct()
@@ -137,7 +137,7 @@ class StreamIngest:
         todo = loads.join(present, "file_unique_key", "left_anti")
         if todo.limit(1).count() > 0:
             contract = load_contract(self.store.read(names.contract), names.contract)
-            lines = self.store.read(names.lines).join(todo.select("file_name"), "file_name", "left_semi")
+            lines = self.store.read_lines_of(todo.select("file_name"))
             rows = delimited_rows(lines, contract.payload_names)
             self.store.append(names.bronze, bronze_rows(rows, loaded_at, self.feed.file_month_pattern),
                               f"stream-batch-{batch_id}-{uuid.uuid4().hex[:8]}")

@@ -110,3 +110,15 @@ def test_all_files_pass_gives_success(spark, scratch):
     assert result.outcome == "SUCCESS"
     assert {r.status for r in result.files.collect()} == {"LOADED"}
     assert store.read(T.bronze).count() == 22
+
+
+def test_scheduled_run_over_delivered_gzip_files(spark, scratch):
+    from tests.builders import write_stage
+
+    scenario.write_feed(spark, scratch / "feed", {})
+    write_stage(scratch / "stage", scenario.FILES)
+    store = TableStore(spark, str(scratch / "feed"), stage_root=str(scratch / "stage")).with_fresh_writes("files")
+    result = ingest_and_merge_run(store, run_time=utc(2026, 5, 2)).first()
+    assert (result.outcome, result.files_loaded, result.rows_inserted) == ("SUCCESS_SKIPPED_FILES", 3, 12)
+    gold = {r.loan_id: (r.updated_at, r.state) for r in store.read(T.gold).collect()}
+    assert gold == scenario.EXPECTED_SILVER
