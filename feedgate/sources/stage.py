@@ -58,37 +58,58 @@ def stage_listing(spark: SparkSession, stage_root: str) -> DataFrame:
     return files.unionByName(empty)
 
 
+# Codecs Spark cannot split: each such file is read as one split.
+UNSPLITTABLE_SUFFIXES = (".gz", ".zst", ".deflate", ".snappy", ".lz4")
+
+
+def _number_within_split(batches):
+    """Number rows 1, 2, ... per (file, split), in scan order, across the batches of one partition."""
+    import pandas as pd
+
+    seen: dict[str, int] = {}
+    for pdf in batches:
+        key = pdf["_path"] + "\x00" + pdf["_split"].astype(str)
+        position = pdf.groupby(key, sort=False).cumcount().to_numpy() + 1
+        base = key.map(seen).fillna(0).astype("int64").to_numpy()
+        pdf["_idx"] = base + position
+        seen.update(pd.Series(pdf["_idx"].to_numpy()).groupby(key.to_numpy()).max().to_dict())
+        yield pdf[["_path", "_split", "_idx", "line"]]
+
+
 def read_stage_lines(spark: SparkSession, stage_root: str, files: list[str] | None = None) -> DataFrame:
     """Every line of every staged file (or only of ``files``): ``file_name, line_number, line``.
 
     Lines end at ``\\n`` only, so a ``\\r`` before it stays on the line and is
-    removed by the parser. Line numbers are exact whatever the file splits:
-    each split's rows are numbered in scan order, before any shuffle, and
-    offset by the row counts of the earlier splits of the same file, which come
-    from a small per-split count table.
+    removed by the parser. Each split's rows are numbered in scan order inside
+    its task (Arrow batches, before any shuffle). Compressed deliveries are one
+    split per file, so that number is the line number and the files are read
+    once. When some file can be split, each split's number is offset by the
+    row counts of the file's earlier splits, from a small per-split count
+    table.
     """
     root = stage_root.rstrip("/")
     paths = [f"{root}/{name}" for name in files] if files is not None else [root]
     reader = spark.read.option("lineSep", "\n")
     if files is None:
         reader = reader.option("recursiveFileLookup", "true")
-    scanned = (
-        reader.text(paths)
-        .select(
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_seq"),
-            F.col("value").alias("line"),
-        )
-    )
-    splits = scanned.groupBy("_path", "_split").agg(
-        F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n")
+    raw = reader.text(paths)
+    scanned = raw.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.col("value").alias("line"),
     )
-    earlier = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = scanned.join(splits.select("_path", "_split", "_first", "_offset"), ["_path", "_split"])
+    numbered = scanned.mapInPandas(_number_within_split, "_path string, _split bigint, _idx bigint, line string")
+    single_split = all(uri.endswith(UNSPLITTABLE_SUFFIXES) for uri in raw.inputFiles())
+    if single_split:
+        line_number = F.col("_idx")
+    else:
+        splits = numbered.groupBy("_path", "_split").agg(F.count(F.lit(1)).alias("_n"))
+        earlier = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = splits.select("_path", "_split", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+        numbered = numbered.join(offsets, ["_path", "_split"])
+        line_number = F.col("_off") + F.col("_idx")
     return numbered.select(
         _relative_name(F.col("_path"), stage_root).alias("file_name"),
-        (F.col("_offset") + F.col("_seq") - F.col("_first") + F.lit(1)).cast("bigint").alias("line_number"),
+        line_number.cast("bigint").alias("line_number"),
         "line",
     )
