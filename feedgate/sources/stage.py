@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def _relative_name(path_col, stage_root: str):
+def relative_name(path_col, stage_root: str):
+    """A scanned file's path relative to the stage root, URI escapes decoded."""
     # File paths in scan metadata are URIs; '+' is escaped first so that it is
     # not decoded as a space.
     decoded = F.url_decode(F.replace(path_col, F.lit("+"), F.lit("%2B")))
@@ -38,7 +39,7 @@ def stage_listing(spark: SparkSession, stage_root: str) -> DataFrame:
     """
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(stage_root)
     files = scan.select(
-        _relative_name(F.col("path"), stage_root).alias("file_name"),
+        relative_name(F.col("path"), stage_root).alias("file_name"),
         F.col("length").cast("bigint").alias("size_bytes"),
         F.col("modificationTime").alias("last_modified"),
     )
@@ -109,7 +110,7 @@ def read_stage_lines(spark: SparkSession, stage_root: str, files: list[str] | No
         numbered = numbered.join(offsets, ["_path", "_split"])
         line_number = F.col("_off") + F.col("_idx")
     return numbered.select(
-        _relative_name(F.col("_path"), stage_root).alias("file_name"),
+        relative_name(F.col("_path"), stage_root).alias("file_name"),
         line_number.cast("bigint").alias("line_number"),
         "line",
     )

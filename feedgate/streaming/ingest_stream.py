@@ -33,6 +33,7 @@ from feedgate.operators.contract import infer_file_schemas, schema_diff
 from feedgate.operators.discovery import loaded_names
 from feedgate.operators.load import bronze_rows, ledger_rows
 from feedgate.sources.delimited import delimited_rows, line_errors
+from feedgate.sources.stage import relative_name
 from feedgate.sources.tables import load_contract
 from feedgate.store import TableStore
 
@@ -178,3 +179,22 @@ def read_arrivals(spark: SparkSession, path: str, max_files_per_trigger: int | N
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
+
+
+def read_stage_arrivals(spark: SparkSession, stage_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Files appearing in a stage folder, oldest first: ``file_name, size_bytes, last_modified``.
+
+    Only file metadata is selected, so file contents are not read by this
+    stream; a batch reads the lines of its own files afterwards. Spark's file
+    source yields no row for a zero-byte file, so such files are not offered.
+    """
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = reader.load(stage_root)
+    return files.select(
+        relative_name(F.col("path"), stage_root).alias("file_name"),
+        F.col("length").cast("bigint").alias("size_bytes"),
+        F.col("modificationTime").alias("last_modified"),
+    )

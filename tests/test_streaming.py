@@ -112,3 +112,21 @@ def test_run_status_stream_equals_batch_with_repeats_and_disorder(spark, scratch
     assert ordered(streamed.select(*batch.columns).collect()) == ordered(batch.collect())
     run3 = streamed.filter(F.col("run_id") == "run-3").first()
     assert (run3.n_events, run3.last_seq, run3.has_end, run3.n_exceptions) == (4, 4, False, 0)
+
+
+def test_stream_from_a_stage_folder_of_gzip_files(spark, scratch):
+    from tests.builders import write_stage
+    from feedgate.streaming.ingest_stream import read_stage_arrivals
+
+    scenario.write_feed(spark, scratch / "feed", {})
+    write_stage(scratch / "stage", scenario.FILES)
+    store = TableStore(spark, str(scratch / "feed"), str(scratch / "out"), stage_root=str(scratch / "stage"))
+    ingest = StreamIngest(store, str(scratch / "work"), LOAN_FEED)
+    arrivals = read_stage_arrivals(spark, str(scratch / "stage"), max_files_per_trigger=2)
+    ingest.start(arrivals, str(scratch / "work" / "ckpt")).awaitTermination()
+    got = {r.file_name.split("_")[-1]: (r.status, r.rows_loaded) for r in ingest.results(spark).collect()}
+    assert got == {
+        "202512.csv.gz": ("SCHEMA_MISMATCH", 0), "202601.csv.gz": ("LOADED", 10), "202602.csv.gz": ("LOADED", 12),
+        "202603.csv.gz": ("LOADED", 5), "202604.csv.gz": ("SCHEMA_MISMATCH", 0),
+    }
+    assert store.read(T.bronze).count() == 27
