@@ -36,7 +36,7 @@ from feedgate.config import (
     FeedConfig,
 )
 from feedgate.operators.audit import AUDIT_SCHEMA, new_run_id
-from feedgate.operators.contract import infer_file_schemas, mismatch_report_json, schema_diff
+from feedgate.operators.contract import column_order_check, infer_file_schemas, mismatch_report_json, schema_diff
 from feedgate.operators.discovery import loaded_names, merged_names
 from feedgate.operators.gold import cast_strict, new_records
 from feedgate.operators.load import LOAD_RESULT_COLUMNS, bronze_rows, ledger_rows
@@ -59,17 +59,23 @@ def file_statuses(
     widen_numbers: bool = False,
     bronze: DataFrame | None = None,
     diff: DataFrame | None = None,
+    check_order: bool = False,
 ) -> DataFrame:
     """Fate of every staged file: ``file_name, status, rows_parsed, rows_loaded, errors_seen, first_error_line``.
 
     In order: ALREADY_MERGED (name in gold), SCHEMA_MISMATCH (the schema check
-    reports it), LOAD_SKIPPED (a LOADED ledger row exists, or with ``bronze``
+    reports it, or with ``check_order`` its matching columns sit at other
+    positions than the contract's), LOAD_SKIPPED (a LOADED ledger row exists, or with ``bronze``
     given, any bronze row of that name), LOAD_FAILED (a malformed data line),
     else LOADED.
     """
+    inferred = infer_file_schemas(lines)
     if diff is None:
-        diff = schema_diff(infer_file_schemas(lines), contract, widen_numbers)
+        diff = schema_diff(inferred, contract, widen_numbers)
     mismatched = diff.select(F.col("inbound_file_name").alias("file_name")).distinct()
+    if check_order:
+        shifted = column_order_check(inferred, diff, contract).select("file_name").distinct()
+        mismatched = mismatched.unionByName(shifted).distinct()
     loaded = loaded_names(ledger)
     if bronze is not None:
         loaded = loaded.unionByName(bronze.select("file_name").distinct()).distinct()
@@ -166,12 +172,19 @@ def ingest_run(
     widen_numbers: bool = False,
     close_run: bool = True,
     audit: AuditWriter | None = None,
+    check_order: bool = False,
+    count_bronze_loads: bool = False,
 ) -> IngestResult:
     """Discover, check, load and report one run; returns each staged file's fate.
 
     Appends bronze rows of LOADED files (one write), one ledger row per load
     attempt (one write) and the run's audit events. Stops before loading when
     no file is new or every new file mismatches the contract.
+
+    ``widen_numbers`` ignores number precision in the schema check;
+    ``check_order`` also rejects files whose columns sit at other positions;
+    ``count_bronze_loads`` counts a file as loaded when bronze holds it, even
+    if a crash kept its ledger row from being written.
     """
     spark = store.spark
     names = feed.tables
@@ -190,7 +203,9 @@ def ingest_run(
     # Decisions are written before any table changes: the schema diff, then each file's fate.
     diff = schema_diff(infer_file_schemas(lines), contract, widen_numbers)
     diff = spark.read.parquet(store.append(f"_runs/{run_id}/schema_diff", diff))
-    statuses = file_statuses(stage, gold, lines, ledger, contract, widen_numbers, diff=diff)
+    bronze = store.read(names.bronze) if count_bronze_loads else None
+    statuses = file_statuses(stage, gold, lines, ledger, contract, widen_numbers, bronze=bronze, diff=diff,
+                             check_order=check_order)
     status_path = store.append(f"_runs/{run_id}/file_status", statuses)
     statuses = spark.read.parquet(status_path)
 

@@ -122,3 +122,38 @@ def test_scheduled_run_over_delivered_gzip_files(spark, scratch):
     assert (result.outcome, result.files_loaded, result.rows_inserted) == ("SUCCESS_SKIPPED_FILES", 3, 12)
     gold = {r.loan_id: (r.updated_at, r.state) for r in store.read(T.gold).collect()}
     assert gold == scenario.EXPECTED_SILVER
+
+
+def test_order_check_rejects_shifted_columns_and_bronze_counts_as_loaded(spark, scratch):
+    from tests.builders import HEADER
+
+    swapped = [HEADER.replace('"balance"|"interest_rate"', '"interest_rate"|"balance"')] + [
+        "|".join(r.split("|")[i] for i in (0, 1, 2, 4, 3, 5, 6, 7, 8)) for r in scenario.JAN]
+    files = {scenario.PREFIX + "LOAN_MONTHLY_202601.csv.gz": swapped,
+             scenario.PREFIX + "LOAN_MONTHLY_202602.csv.gz": scenario.FILES[scenario.PREFIX + "LOAN_MONTHLY_202602.csv.gz"]}
+    store = fresh_store(spark, scratch / "feed", files)
+    plain = statuses(ingest_run(store.with_fresh_writes("a"), run_time=utc(2026, 5, 2)))
+    assert plain["202601.csv.gz"][0] == "LOADED"
+    checked = statuses(ingest_run(store.with_fresh_writes("b"), run_time=utc(2026, 5, 2), check_order=True))
+    assert checked["202601.csv.gz"][0] == "SCHEMA_MISMATCH" and checked["202602.csv.gz"][0] == "LOADED"
+
+
+def test_bronze_load_without_ledger_row_counts_only_when_asked(spark, scratch):
+    from feedgate.operators.load import bronze_rows
+    from feedgate.sources.delimited import delimited_rows
+    from tests.builders import lines_frame, write_table
+
+    jan = scenario.PREFIX + "LOAN_MONTHLY_202601.csv.gz"
+    feb = scenario.PREFIX + "LOAN_MONTHLY_202602.csv.gz"
+    folder = scenario.write_feed(spark, scratch / "feed", {jan: scenario.FILES[jan], feb: scenario.FILES[feb]})
+    # January reached bronze in an earlier run that crashed before writing its ledger row.
+    payload = ["reporting_month", "loan_id", "servicer_name", "balance", "interest_rate", "state", "updated_at",
+               "loan_id_reporting_month", "testing_note"]
+    rows = delimited_rows(lines_frame(spark, {jan: scenario.FILES[jan]}), payload)
+    loaded = bronze_rows(rows, F.lit(utc(2026, 4, 1)).cast("timestamp"), LOAN_FEED.file_month_pattern)
+    write_table(loaded, folder, "raw_loan_monthly")
+    store = TableStore(spark, str(folder))
+    by_ledger = statuses(ingest_run(store.with_fresh_writes("a"), run_time=utc(2026, 5, 2)))
+    assert by_ledger["202601.csv.gz"][0] == "LOADED"
+    by_bronze = statuses(ingest_run(store.with_fresh_writes("b"), run_time=utc(2026, 5, 2), count_bronze_loads=True))
+    assert by_bronze["202601.csv.gz"][0] == "LOAD_SKIPPED" and by_bronze["202602.csv.gz"][0] == "LOADED"
