@@ -27,27 +27,28 @@ from feedgate.operators.evolve import evolve_schema as evolve
 from feedgate.operators.silver import silver_clean_view
 from feedgate.plans import ingest as ingest_plan
 from feedgate.plans.rebuild import rebuild_gold_by_month as rebuild
-from feedgate.sources.delimited import delimited_rows, line_errors
+from feedgate.sources.delimited import delimited_rows, errors_from_profile, line_profile
 
 T = LOAN_FEED.tables
 
 
 def _load_candidates(store, contract):
-    """New files (against gold) that pass the schema check."""
-    lines = store.read(T.lines)
-    diff = contract_ops.schema_diff(contract_ops.infer_file_schemas(lines), contract)
-    accepted = contract_ops.schema_accepted_files(lines, diff)
+    """New files (against gold) that pass the schema check, and per-file line counts.
+
+    Both come from one profile of the staged lines, so the lines are read once.
+    """
+    profile = line_profile(store.read(T.lines))
+    accepted = contract_ops.accepted_from_inferred(contract_ops.infer_from_profile(profile), contract)
     files = discovery.new_files(store.read(T.stage), store.read(T.gold))
-    return files.join(accepted, "file_name", "left_semi"), lines
+    return files.join(accepted, "file_name", "left_semi"), errors_from_profile(profile, len(contract))
 
 
 def load_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file the load would attempt: status, rows parsed and loaded, errors against a limit of one."""
     store = open_store(spark, tables_dir)
     contract = contract_of(store)
-    files, lines = _load_candidates(store, contract)
-    return load.load_results(files, lines, discovery.loaded_names(store.read(T.ledger)), contract,
-                             LOAN_FEED.error_limit)
+    files, errors = _load_candidates(store, contract)
+    return load.load_results(files, errors, discovery.loaded_names(store.read(T.ledger)), LOAN_FEED.error_limit)
 
 
 def load_report_json(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,8 +79,8 @@ def bronze_load(spark: SparkSession, tables_dir: str, loaded_at: datetime | None
     store = open_store(spark, tables_dir, "bronze-load")
     contract = contract_of(store)
     when = ts_literal(loaded_at or latest_activity(store))
-    candidates, lines = _load_candidates(store, contract)
-    errors = line_errors(lines, len(contract))
+    candidates, errors = _load_candidates(store, contract)
+    lines = store.read(T.lines)
     files = candidates.join(discovery.loaded_names(store.read(T.ledger)), "file_name", "left_anti")
     clean = files.join(errors.filter(F.col("errors_seen") > 0).select("file_name"), "file_name", "left_anti")
     rows = delimited_rows(lines.join(clean, "file_name", "left_semi"), contract.payload_names)

@@ -155,8 +155,9 @@ def schema_diff_widened(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def schema_accepted_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged files with a header and no schema mismatch."""
-    diff, lines, _ = _diff(spark, tables_dir)
-    return contract_ops.schema_accepted_files(lines, diff)
+    store = open_store(spark, tables_dir)
+    inferred = contract_ops.infer_file_schemas(store.read(T.lines))
+    return contract_ops.accepted_from_inferred(inferred, contract_of(store))
 
 
 def column_order_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,9 +179,11 @@ def mismatch_report_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def schema_gate_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the run continues, continues with a warning, or stops after the schema check."""
-    diff, lines, (_, _, store) = _diff(spark, tables_dir)
+    store = open_store(spark, tables_dir)
+    inferred = contract_ops.infer_file_schemas(store.read(T.lines))
+    accepted = contract_ops.accepted_from_inferred(inferred, contract_of(store))
     files = discovery.new_files(store.read(T.stage), store.read(T.gold))
-    return contract_ops.schema_gate_outcome(files, lines, diff)
+    return contract_ops.schema_gate_outcome(files, accepted)
 
 
 STAGE_LISTING_SQL = "SELECT DISTINCT file_name, size_bytes FROM stage_files"

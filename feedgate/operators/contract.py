@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.labels import TEXT, TIMESTAMP_NTZ, display_type_label, number_label
-from feedgate.functions.text import ISO_DATETIME, PLAIN_DECIMAL, field_value, split_fields
-from feedgate.sources.delimited import data_lines, file_headers
+from feedgate.sources.delimited import file_headers, line_profile
 from feedgate.sources.tables import Contract
 
 MISMATCH_COLUMNS = (
@@ -43,30 +42,22 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
       before it (leading zeros ignored, at least one);
     * ``TIMESTAMP_NTZ`` when every value is an ISO date-time;
     * ``TEXT`` otherwise, and when there is no value at all.
+
+    The lines are read once (see ``line_profile``).
     """
-    headers = file_headers(lines).select("file_name", "header", F.size("header").alias("n_cols"))
-    fields = data_lines(lines).select("file_name", split_fields(F.col("text")).alias("raw"))
-    shaped = fields.join(headers.select("file_name", "n_cols"), "file_name").filter(
-        F.size("raw") == F.col("n_cols")
-    )
-    exploded = shaped.select("file_name", F.posexplode("raw").alias("order_id", "raw_value"))
-    values = exploded.select("file_name", "order_id", field_value(F.col("raw_value")).alias("v")).filter(
-        F.col("v").isNotNull()
-    )
-    v = F.col("v")
-    integer_digits = F.greatest(
-        F.length(F.regexp_replace(F.regexp_extract(v, r"^[+-]?(\d+)", 1), r"^0+", "")), F.lit(1)
+    return infer_from_profile(line_profile(lines))
+
+
+def infer_from_profile(profile: DataFrame) -> DataFrame:
+    """Inferred columns from a line profile (see ``infer_file_schemas``)."""
+    headers = profile.filter(F.col("header").isNotNull()).select(
+        "file_name", F.col("n_fields").alias("n_cols"), "order_id", F.col("header.name").alias("column_name")
     )
-    scale = F.length(F.regexp_extract(v, r"\.(\d+)\z", 1))
-    stats = values.groupBy("file_name", "order_id").agg(
-        F.count(F.lit(1)).alias("n_values"),
-        F.bool_and(v.rlike(rf"^{PLAIN_DECIMAL}\z")).alias("all_number"),
-        F.max(integer_digits).alias("int_digits"),
-        F.max(scale).alias("scale"),
-        F.bool_and(v.rlike(rf"^{ISO_DATETIME}\z")).alias("all_datetime"),
+    stats = profile.select(
+        "file_name", F.col("n_fields").alias("n_cols"), "order_id",
+        "n_values", "all_number", "int_digits", "scale", "all_datetime",
     )
-    columns = headers.select("file_name", F.posexplode("header").alias("order_id", "column_name"))
-    typed = columns.join(stats, ["file_name", "order_id"], "left")
+    typed = headers.join(stats, ["file_name", "n_cols", "order_id"], "left")
     label = (
         F.when(F.coalesce(F.col("n_values"), F.lit(0)) == 0, F.lit(TEXT))
         .when(F.col("all_number"), number_label(F.col("int_digits") + F.col("scale"), F.col("scale")))
@@ -99,6 +90,29 @@ def _contract_rows(contract: Contract, widen: bool) -> Column:
     return F.array(*items)
 
 
+def compare_with_contract(inferred: DataFrame, contract: Contract, widen: bool = False) -> DataFrame:
+    """Per file: ``file_only`` and ``contract_only``, the (name, type) pairs found on one side only.
+
+    A file pair matches a contract pair when the names are equal
+    (case-sensitive) and the types are equal (with ``widen``, after number
+    precision is dropped on both sides); positions are not compared. A file's
+    columns are gathered into one small array, so the comparison is one
+    grouped pass over the inferred columns with no join.
+    """
+    match = widen_label(F.col("type")) if widen else F.col("type")
+    per_file = inferred.groupBy("file_name").agg(
+        F.collect_list(F.struct("column_name", "order_id", "type", match.alias("match_type"))).alias("cols")
+    )
+    expected = _contract_rows(contract, widen)
+
+    def same(a, b):
+        return (a["column_name"] == b["column_name"]) & (a["match_type"] == b["match_type"])
+
+    file_only = F.filter("cols", lambda c: ~F.coalesce(F.exists(expected, lambda k: same(c, k)), F.lit(False)))
+    contract_only = F.filter(expected, lambda k: ~F.coalesce(F.exists("cols", lambda c: same(c, k)), F.lit(False)))
+    return per_file.select("file_name", file_only.alias("file_only"), contract_only.alias("contract_only"))
+
+
 def schema_diff(inferred: DataFrame, contract: Contract, widen: bool = False) -> DataFrame:
     """Columns found on one side only, per file: a full outer comparison on (name, type).
 
@@ -106,46 +120,38 @@ def schema_diff(inferred: DataFrame, contract: Contract, widen: bool = False) ->
     ``widen=True`` number precision is ignored on both sides. Types are shown
     in display form (``NUMBER(38, s)``).
     """
-    file_pairs = inferred.select(
-        "file_name", "column_name", "order_id", "type",
-        (widen_label(F.col("type")) if widen else F.col("type")).alias("match_type"),
-    )
-    files = inferred.select("file_name").distinct()
-    contract_side = files.select("file_name", F.explode(_contract_rows(contract, widen)).alias("c")).select(
-        "file_name", "c.*"
-    )
-    contract_pairs = contract_side.select("column_name", "match_type").distinct()
-    file_only = file_pairs.join(contract_pairs, ["column_name", "match_type"], "left_anti")
-    contract_only = contract_side.join(
-        file_pairs.select("file_name", "column_name", "match_type"),
-        ["file_name", "column_name", "match_type"],
-        "left_anti",
-    )
+    compared = compare_with_contract(inferred, contract, widen)
     null_s = F.lit(None).cast("string")
     null_i = F.lit(None).cast("int")
-    left = file_only.select(
+    left = compared.select("file_name", F.explode("file_only").alias("c")).select(
         F.col("file_name").alias("inbound_file_name"),
-        F.col("column_name").alias("inbound_file_column_name"),
-        F.col("order_id").alias("inbound_file_order_id"),
-        display_type_label(F.col("type")).alias("inbound_file_datatype"),
+        F.col("c.column_name").alias("inbound_file_column_name"),
+        F.col("c.order_id").alias("inbound_file_order_id"),
+        display_type_label(F.col("c.type")).alias("inbound_file_datatype"),
         F.lit(contract.source_name).alias("admin_file_name"),
         null_s.alias("admin_file_schema_column_name"),
         null_i.alias("admin_file_schema_order_id"),
         null_s.alias("admin_file_schema_datatype"),
     )
-    right = contract_only.select(
+    right = compared.select("file_name", F.explode("contract_only").alias("c")).select(
         F.col("file_name").alias("inbound_file_name"),
         null_s.alias("inbound_file_column_name"),
         null_i.alias("inbound_file_order_id"),
         null_s.alias("inbound_file_datatype"),
         F.lit(contract.source_name).alias("admin_file_name"),
-        F.col("column_name").alias("admin_file_schema_column_name"),
-        F.col("order_id").alias("admin_file_schema_order_id"),
-        display_type_label(F.col("type")).alias("admin_file_schema_datatype"),
+        F.col("c.column_name").alias("admin_file_schema_column_name"),
+        F.col("c.order_id").alias("admin_file_schema_order_id"),
+        display_type_label(F.col("c.type")).alias("admin_file_schema_datatype"),
     )
     return left.unionByName(right)
 
 
+def accepted_from_inferred(inferred: DataFrame, contract: Contract, widen: bool = False) -> DataFrame:
+    """Files with a header line and no schema mismatch, from their inferred columns alone."""
+    compared = compare_with_contract(inferred, contract, widen)
+    return compared.filter((F.size("file_only") == 0) & (F.size("contract_only") == 0)).select("file_name")
+
+
 def schema_accepted_files(lines: DataFrame, diff: DataFrame) -> DataFrame:
     """Files with a header line and no schema mismatch; column order is not checked."""
     with_header = file_headers(lines).select("file_name")
@@ -218,13 +224,13 @@ def contract_projection(contract_table: DataFrame) -> DataFrame:
     )
 
 
-def schema_gate_outcome(new_files: DataFrame, lines: DataFrame, diff: DataFrame) -> DataFrame:
+def schema_gate_outcome(new_files: DataFrame, accepted: DataFrame) -> DataFrame:
     """Continue, continue with a warning, or stop: ``n_files, n_failed, outcome``.
 
-    A new file fails when it has a schema mismatch or no header line.
+    A new file fails unless it is accepted (it has a header line and no schema
+    mismatch).
     """
-    accepted = schema_accepted_files(lines, diff).withColumn("_ok", F.lit(True))
-    judged = new_files.select("file_name").join(accepted, "file_name", "left")
+    judged = new_files.select("file_name").join(accepted.withColumn("_ok", F.lit(True)), "file_name", "left")
     counts = judged.agg(
         F.count(F.lit(1)).alias("n_files"),
         F.count_if(F.col("_ok").isNull()).alias("n_failed"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedgate.config import BRONZE_COLUMNS, LOAD_FAILED, LOAD_SKIPPED, LOADED, PARTIALLY_LOADED
 from feedgate.functions.keys import file_month, file_unique_key, record_unique_key
 from feedgate.functions.text import split_fields
-from feedgate.sources.delimited import data_lines, line_errors
+from feedgate.sources.delimited import data_lines, errors_from_profile, line_profile
 from feedgate.sources.tables import Contract
 
 LOAD_RESULT_COLUMNS = (
@@ -37,14 +37,13 @@ def bronze_rows(rows: DataFrame, loaded_at: Column, pattern: str) -> DataFrame:
     return rows.withColumns(lineage).select(*BRONZE_COLUMNS)
 
 
-def load_results(files: DataFrame, lines: DataFrame, ledger_loaded: DataFrame, contract: Contract,
-                 error_limit: int = 1) -> DataFrame:
+def load_results(files: DataFrame, errors: DataFrame, ledger_loaded: DataFrame, error_limit: int = 1) -> DataFrame:
     """What loading each file does under an error limit of one: abort the file on its first error.
 
-    ``files``: the files to load; ``ledger_loaded``: names already loaded
-    (those become ``LOAD_SKIPPED`` with zero counts).
+    ``files``: the files to load; ``errors``: per-file line counts (see
+    ``errors_from_profile``); ``ledger_loaded``: names already loaded (those
+    become ``LOAD_SKIPPED`` with zero counts).
     """
-    errors = line_errors(lines, len(contract))
     skipped = ledger_loaded.select("file_name").distinct().withColumn("_skip", F.lit(True))
     joined = files.select("file_name").join(skipped, "file_name", "left").join(errors, "file_name", "left")
     skip = F.coalesce(F.col("_skip"), F.lit(False))
@@ -96,8 +95,9 @@ def load_with_error_policy(lines: DataFrame, contract: Contract, on_error: str =
     """
     if on_error not in ("abort", "skip"):
         raise ValueError(f"on_error must be 'abort' or 'skip', got {on_error!r}")
-    headed = lines.filter(F.col("line_number") == 1).select("file_name").distinct()
-    errors = line_errors(lines, len(contract))
+    profile = line_profile(lines)
+    headed = profile.filter(F.col("header").isNotNull()).select("file_name").distinct()
+    errors = errors_from_profile(profile, len(contract))
     joined = headed.join(errors, "file_name", "left")
     parsed = F.coalesce(F.col("rows_parsed"), F.lit(0)).cast("bigint")
     errs = F.coalesce(F.col("errors_seen"), F.lit(0)).cast("bigint")

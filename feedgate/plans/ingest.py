@@ -36,12 +36,12 @@ from feedgate.config import (
     FeedConfig,
 )
 from feedgate.operators.audit import AUDIT_SCHEMA, new_run_id
-from feedgate.operators.contract import column_order_check, infer_file_schemas, mismatch_report_json, schema_diff
+from feedgate.operators.contract import column_order_check, infer_file_schemas, infer_from_profile, mismatch_report_json, schema_diff
 from feedgate.operators.discovery import loaded_names, merged_names
 from feedgate.operators.gold import cast_strict, new_records
 from feedgate.operators.load import LOAD_RESULT_COLUMNS, bronze_rows, ledger_rows
 from feedgate.operators.silver import silver_clean_view
-from feedgate.sources.delimited import delimited_rows, line_errors
+from feedgate.sources.delimited import delimited_rows, errors_from_profile, line_profile
 from feedgate.sources.tables import Contract, load_contract
 from feedgate.store import TableStore
 
@@ -69,7 +69,8 @@ def file_statuses(
     given, any bronze row of that name), LOAD_FAILED (a malformed data line),
     else LOADED.
     """
-    inferred = infer_file_schemas(lines)
+    profile = line_profile(lines)
+    inferred = infer_from_profile(profile)
     if diff is None:
         diff = schema_diff(inferred, contract, widen_numbers)
     mismatched = diff.select(F.col("inbound_file_name").alias("file_name")).distinct()
@@ -84,7 +85,7 @@ def file_statuses(
         .join(merged_names(gold).withColumn("_merged", F.lit(True)), "file_name", "left")
         .join(mismatched.withColumn("_mismatch", F.lit(True)), "file_name", "left")
         .join(loaded.withColumn("_loaded", F.lit(True)), "file_name", "left")
-        .join(line_errors(lines, len(contract)), "file_name", "left")
+        .join(errors_from_profile(profile, len(contract)), "file_name", "left")
     )
     errors = F.coalesce(F.col("errors_seen"), F.lit(0))
     status = (

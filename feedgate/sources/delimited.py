@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.functions.text import field_value, parse_fields, split_fields, strip_line_break
+from feedgate.functions.text import ISO_DATETIME, PLAIN_DECIMAL, field_value, parse_fields, split_fields, strip_line_break
 from feedgate.operators.ranking import position_among_kept
 
 
@@ -68,15 +68,55 @@ def delimited_rows(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def line_errors(lines: DataFrame, n_fields: int) -> DataFrame:
-    """Per file with lines: data rows, malformed rows and the first malformed line number.
+def line_profile(lines: DataFrame) -> DataFrame:
+    """One pass over the lines: per (file, field count, position), header name and value statistics.
 
-    Counting needs no row numbers, so this is one aggregate over the lines with
-    map-side combining.
+    Columns: ``file_name, n_fields, order_id, header`` (a struct holding the
+    header field's value when line 1 has this field count, else NULL),
+    ``n_lines, first_line`` (data lines of this field count and the first of
+    them; position 0 only), and over the non-NULL values of data lines:
+    ``n_values, all_number, int_digits, scale, all_datetime``.
+
+    The result has one row per file, field count and position, so it is small,
+    and every check of a staged file's shape (inferred columns, malformed
+    lines) reads it instead of the lines.
     """
-    rows = data_lines(lines).withColumn("_bad", F.size(split_fields(F.col("text"))) != n_fields)
-    return rows.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("rows_parsed"),
-        F.count_if("_bad").alias("errors_seen"),
-        F.min(F.when(F.col("_bad"), F.col("line_number"))).alias("first_error_line"),
+    cleaned = clean_lines(lines)
+    is_header = F.col("line_number") == 1
+    is_data = (F.col("line_number") > 1) & (F.col("text") != "")
+    rows = cleaned.filter(is_header | is_data).select(
+        "file_name", "line_number", is_header.alias("is_header"), split_fields(F.col("text")).alias("raw")
+    )
+    exploded = rows.select(
+        "file_name", "line_number", "is_header", F.size("raw").alias("n_fields"),
+        F.posexplode("raw").alias("order_id", "raw_value"),
+    ).withColumn("v", field_value(F.col("raw_value")))
+    v = F.col("v")
+    data_value = (~F.col("is_header")) & v.isNotNull()
+    first_field = (~F.col("is_header")) & (F.col("order_id") == 0)
+    integer_digits = F.greatest(
+        F.length(F.regexp_replace(F.regexp_extract(v, r"^[+-]?(\d+)", 1), r"^0+", "")), F.lit(1)
+    )
+    scale = F.length(F.regexp_extract(v, r"\.(\d+)\z", 1))
+    return exploded.groupBy("file_name", "n_fields", "order_id").agg(
+        F.max(F.when(F.col("is_header"), F.struct(v.alias("name")))).alias("header"),
+        F.count_if(first_field).alias("n_lines"),
+        F.min(F.when(first_field, F.col("line_number"))).alias("first_line"),
+        F.count_if(data_value).alias("n_values"),
+        F.bool_and(F.when(data_value, v.rlike(rf"^{PLAIN_DECIMAL}\z"))).alias("all_number"),
+        F.max(F.when(data_value, integer_digits)).alias("int_digits"),
+        F.max(F.when(data_value, scale)).alias("scale"),
+        F.bool_and(F.when(data_value, v.rlike(rf"^{ISO_DATETIME}\z"))).alias("all_datetime"),
+    )
+
+
+def errors_from_profile(profile: DataFrame, n_fields: int) -> DataFrame:
+    """Per file with data lines: rows parsed, malformed rows and the first malformed line number."""
+    lines = profile.filter(F.col("order_id") == 0)
+    bad = F.col("n_fields") != n_fields
+    per_file = lines.groupBy("file_name").agg(
+        F.sum("n_lines").cast("bigint").alias("rows_parsed"),
+        F.coalesce(F.sum(F.when(bad, F.col("n_lines"))), F.lit(0)).cast("bigint").alias("errors_seen"),
+        F.min(F.when(bad, F.col("first_line"))).alias("first_error_line"),
     )
+    return per_file.filter(F.col("rows_parsed") > 0)

@@ -29,10 +29,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from feedgate.config import LOAD_FAILED, LOAD_SKIPPED, LOADED, LOAN_FEED, SCHEMA_MISMATCH, FeedConfig
 from feedgate.functions.keys import file_unique_key
-from feedgate.operators.contract import infer_file_schemas, schema_diff
+from feedgate.operators.contract import infer_from_profile, schema_diff
 from feedgate.operators.discovery import loaded_names
 from feedgate.operators.load import bronze_rows, ledger_rows
-from feedgate.sources.delimited import delimited_rows, line_errors
+from feedgate.sources.delimited import delimited_rows, errors_from_profile, line_profile
 from feedgate.sources.stage import relative_name
 from feedgate.sources.tables import load_contract
 from feedgate.store import TableStore
@@ -80,7 +80,8 @@ class StreamIngest:
         files = arrivals.select("file_name").distinct()
         lines = self.store.read_lines_of(files)
         contract = load_contract(self.store.read(names.contract), names.contract)
-        mismatched = schema_diff(infer_file_schemas(lines), contract).select(
+        profile = line_profile(lines)
+        mismatched = schema_diff(infer_from_profile(profile), contract).select(
             F.col("inbound_file_name").alias("file_name")).distinct()
         loaded = loaded_names(self.store.read(names.ledger))
         earlier = _read_or_none(spark, self.manifests_path)
@@ -90,7 +91,7 @@ class StreamIngest:
         flags = (
             files.join(mismatched.withColumn("_mismatch", F.lit(True)), "file_name", "left")
             .join(loaded.withColumn("_loaded", F.lit(True)), "file_name", "left")
-            .join(line_errors(lines, len(contract)), "file_name", "left")
+            .join(errors_from_profile(profile, len(contract)), "file_name", "left")
         )
         status = (
             F.when(F.col("_mismatch"), F.lit(SCHEMA_MISMATCH))

@@ -65,6 +65,7 @@ def test_accepted_files_and_column_order(spark):
     contract, inferred, diff = diff_rows(spark, {k: v for k, v in files.items() if v})
     lines = lines_frame(spark, {k: v for k, v in files.items() if v})
     accepted = {r.file_name for r in contract_ops.schema_accepted_files(lines, diff).collect()}
+    assert accepted == {r.file_name for r in contract_ops.accepted_from_inferred(inferred, contract).collect()}
     assert accepted == {scenario.PREFIX + f"LOAN_MONTHLY_2026{m}.csv.gz" for m in ("01", "02", "03")} | {"swapped"}
     order = sorted((r.file_name, r.column_name, r.file_order_id, r.contract_order_id)
                    for r in contract_ops.column_order_check(inferred, diff, contract).collect())
