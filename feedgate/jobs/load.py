@@ -27,7 +27,7 @@ from feedgate.operators.evolve import evolve_schema as evolve
 from feedgate.operators.silver import silver_clean_view
 from feedgate.plans import ingest as ingest_plan
 from feedgate.plans.rebuild import rebuild_gold_by_month as rebuild
-from feedgate.sources.delimited import delimited_rows, errors_from_profile, line_profile
+from feedgate.sources.delimited import delimited_rows, checkpointed_profile, errors_from_profile
 
 T = LOAN_FEED.tables
 
@@ -37,7 +37,7 @@ def _load_candidates(store, contract):
 
     Both come from one profile of the staged lines, so the lines are read once.
     """
-    profile = line_profile(store.read(T.lines))
+    profile = checkpointed_profile(store.read(T.lines))
     accepted = contract_ops.accepted_from_inferred(contract_ops.infer_from_profile(profile), contract)
     files = discovery.new_files(store.read(T.stage), store.read(T.gold))
     return files.join(accepted, "file_name", "left_semi"), errors_from_profile(profile, len(contract))

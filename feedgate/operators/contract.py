@@ -12,7 +12,7 @@ file" needs no join against a file-times-contract product.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgate.functions.labels import TEXT, TIMESTAMP_NTZ, display_type_label, number_label
@@ -49,23 +49,24 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
 
 
 def infer_from_profile(profile: DataFrame) -> DataFrame:
-    """Inferred columns from a line profile (see ``infer_file_schemas``)."""
-    headers = profile.filter(F.col("header").isNotNull()).select(
-        "file_name", F.col("n_fields").alias("n_cols"), "order_id", F.col("header.name").alias("column_name")
-    )
-    stats = profile.select(
-        "file_name", F.col("n_fields").alias("n_cols"), "order_id",
-        "n_values", "all_number", "int_digits", "scale", "all_datetime",
-    )
-    typed = headers.join(stats, ["file_name", "n_cols", "order_id"], "left")
+    """Inferred columns from a line profile (see ``infer_file_schemas``).
+
+    The rows of the header's field count carry both the header names and the
+    statistics of the data lines shaped like the header; the header's field
+    count comes from a window over the file's few profile rows.
+    """
+    per_file = Window.partitionBy("file_name")
+    header_width = F.max(F.when(F.col("header").isNotNull(), F.col("n_fields"))).over(per_file)
+    shaped = profile.withColumn("_width", header_width).filter(F.col("n_fields") == F.col("_width"))
     label = (
         F.when(F.coalesce(F.col("n_values"), F.lit(0)) == 0, F.lit(TEXT))
         .when(F.col("all_number"), number_label(F.col("int_digits") + F.col("scale"), F.col("scale")))
         .when(F.col("all_datetime"), F.lit(TIMESTAMP_NTZ))
         .otherwise(F.lit(TEXT))
     )
-    return typed.select(
-        "file_name", F.col("order_id").cast("int").alias("order_id"), "column_name", label.alias("type")
+    return shaped.select(
+        "file_name", F.col("order_id").cast("int").alias("order_id"), F.col("header.name").alias("column_name"),
+        label.alias("type"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedgate.config import BRONZE_COLUMNS, LOAD_FAILED, LOAD_SKIPPED, LOADED, PARTIALLY_LOADED
 from feedgate.functions.keys import file_month, file_unique_key, record_unique_key
 from feedgate.functions.text import split_fields
-from feedgate.sources.delimited import data_lines, errors_from_profile, line_profile
+from feedgate.sources.delimited import data_lines, checkpointed_profile, errors_from_profile
 from feedgate.sources.tables import Contract
 
 LOAD_RESULT_COLUMNS = (
@@ -95,7 +95,7 @@ def load_with_error_policy(lines: DataFrame, contract: Contract, on_error: str =
     """
     if on_error not in ("abort", "skip"):
         raise ValueError(f"on_error must be 'abort' or 'skip', got {on_error!r}")
-    profile = line_profile(lines)
+    profile = checkpointed_profile(lines)
     headed = profile.filter(F.col("header").isNotNull()).select("file_name").distinct()
     errors = errors_from_profile(profile, len(contract))
     joined = headed.join(errors, "file_name", "left")

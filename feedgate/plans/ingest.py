@@ -41,7 +41,7 @@ from feedgate.operators.discovery import loaded_names, merged_names
 from feedgate.operators.gold import cast_strict, new_records
 from feedgate.operators.load import LOAD_RESULT_COLUMNS, bronze_rows, ledger_rows
 from feedgate.operators.silver import silver_clean_view
-from feedgate.sources.delimited import delimited_rows, errors_from_profile, line_profile
+from feedgate.sources.delimited import delimited_rows, checkpointed_profile, errors_from_profile
 from feedgate.sources.tables import Contract, load_contract
 from feedgate.store import TableStore
 
@@ -69,7 +69,7 @@ def file_statuses(
     given, any bronze row of that name), LOAD_FAILED (a malformed data line),
     else LOADED.
     """
-    profile = line_profile(lines)
+    profile = checkpointed_profile(lines)
     inferred = infer_from_profile(profile)
     if diff is None:
         diff = schema_diff(inferred, contract, widen_numbers)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.text import ISO_DATETIME, PLAIN_DECIMAL, field_value, parse_fields, split_fields, strip_line_break
 from feedgate.operators.ranking import position_among_kept
+from feedgate.store import shared_work_root
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
@@ -120,3 +121,13 @@ def errors_from_profile(profile: DataFrame, n_fields: int) -> DataFrame:
         F.min(F.when(bad, F.col("first_line"))).alias("first_error_line"),
     )
     return per_file.filter(F.col("rows_parsed") > 0)
+
+
+def checkpointed_profile(lines: DataFrame) -> DataFrame:
+    """The line profile computed once and checkpointed to the shared checkpoint folder.
+
+    Jobs that read the profile more than once (inference and line counts) use
+    this, so the lines are scanned once; the profile itself is small.
+    """
+    shared_work_root(lines.sparkSession)
+    return line_profile(lines).checkpoint(eager=True)

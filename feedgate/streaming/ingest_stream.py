@@ -32,7 +32,7 @@ from feedgate.functions.keys import file_unique_key
 from feedgate.operators.contract import infer_from_profile, schema_diff
 from feedgate.operators.discovery import loaded_names
 from feedgate.operators.load import bronze_rows, ledger_rows
-from feedgate.sources.delimited import delimited_rows, errors_from_profile, line_profile
+from feedgate.sources.delimited import delimited_rows, checkpointed_profile, errors_from_profile
 from feedgate.sources.stage import relative_name
 from feedgate.sources.tables import load_contract
 from feedgate.store import TableStore
@@ -80,7 +80,7 @@ class StreamIngest:
         files = arrivals.select("file_name").distinct()
         lines = self.store.read_lines_of(files)
         contract = load_contract(self.store.read(names.contract), names.contract)
-        profile = line_profile(lines)
+        profile = checkpointed_profile(lines)
         mismatched = schema_diff(infer_from_profile(profile), contract).select(
             F.col("inbound_file_name").alias("file_name")).distinct()
         loaded = loaded_names(self.store.read(names.ledger))
