@@ -60,6 +60,7 @@ def file_statuses(
     bronze: DataFrame | None = None,
     diff: DataFrame | None = None,
     check_order: bool = False,
+    profile: DataFrame | None = None,
 ) -> DataFrame:
     """Fate of every staged file: ``file_name, status, rows_parsed, rows_loaded, errors_seen, first_error_line``.
 
@@ -69,7 +70,8 @@ def file_statuses(
     given, any bronze row of that name), LOAD_FAILED (a malformed data line),
     else LOADED.
     """
-    profile = checkpointed_profile(lines)
+    if profile is None:
+        profile = checkpointed_profile(lines)
     inferred = infer_from_profile(profile)
     if diff is None:
         diff = schema_diff(inferred, contract, widen_numbers)
@@ -202,11 +204,12 @@ def ingest_run(
     ledger = store.read(names.ledger)
 
     # Decisions are written before any table changes: the schema diff, then each file's fate.
-    diff = schema_diff(infer_file_schemas(lines), contract, widen_numbers)
+    profile = checkpointed_profile(lines)
+    diff = schema_diff(infer_from_profile(profile), contract, widen_numbers)
     diff = spark.read.parquet(store.append(f"_runs/{run_id}/schema_diff", diff))
     bronze = store.read(names.bronze) if count_bronze_loads else None
     statuses = file_statuses(stage, gold, lines, ledger, contract, widen_numbers, bronze=bronze, diff=diff,
-                             check_order=check_order)
+                             check_order=check_order, profile=profile)
     status_path = store.append(f"_runs/{run_id}/file_status", statuses)
     statuses = spark.read.parquet(status_path)
 
