@@ -16,7 +16,7 @@ import json
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -315,10 +315,9 @@ def merge_into_gold(store: TableStore, silver: DataFrame, gold_name: str = "targ
     clean_path = store.append("_runs/merge_source", silver.select(*schema.fieldNames()))
     clean = store.spark.read.parquet(clean_path)
     fresh = cast_strict(new_records(clean, gold), schema)
-    counter = Observation("merge")
-    path = store.append(gold_name, fresh.observe(counter, F.count(F.lit(1)).alias("rows")))
-    inserted = int(counter.get.get("rows", 0))
-    return MergeResult(inserted, path, store.read_append(path))
+    path = store.append(gold_name, fresh)
+    written = store.read_append(path)
+    return MergeResult(written.count(), path, written)
 
 
 def ingest_and_merge_run(
