@@ -99,8 +99,10 @@ def line_profile(lines: DataFrame) -> DataFrame:
         F.length(F.regexp_replace(F.regexp_extract(v, r"^[+-]?(\d+)", 1), r"^0+", "")), F.lit(1)
     )
     scale = F.length(F.regexp_extract(v, r"\.(\d+)\z", 1))
-    return exploded.groupBy("file_name", "n_fields", "order_id").agg(
-        F.max(F.when(F.col("is_header"), F.struct(v.alias("name")))).alias("header"),
+    # A file has one header line, so the list holds at most one entry; a list
+    # (unlike a max over a struct) keeps the aggregate hash-based.
+    profile = exploded.groupBy("file_name", "n_fields", "order_id").agg(
+        F.collect_list(F.when(F.col("is_header"), F.struct(v.alias("name")))).alias("_headers"),
         F.count_if(first_field).alias("n_lines"),
         F.min(F.when(first_field, F.col("line_number"))).alias("first_line"),
         F.count_if(data_value).alias("n_values"),
@@ -109,6 +111,11 @@ def line_profile(lines: DataFrame) -> DataFrame:
         F.max(F.when(data_value, scale)).alias("scale"),
         F.bool_and(F.when(data_value, v.rlike(rf"^{ISO_DATETIME}\z"))).alias("all_datetime"),
     )
+    header = F.when(F.size("_headers") > 0, F.element_at("_headers", 1))
+    return profile.withColumn("header", header).select(
+        "file_name", "n_fields", "order_id", "header", "n_lines", "first_line", "n_values", "all_number",
+        "int_digits", "scale", "all_datetime",
+    )
 
 
 def errors_from_profile(profile: DataFrame, n_fields: int) -> DataFrame:
