@@ -27,7 +27,7 @@ from feedgate.operators.evolve import evolve_schema as evolve
 from feedgate.operators.silver import silver_clean_view
 from feedgate.plans import ingest as ingest_plan
 from feedgate.plans.rebuild import rebuild_gold_by_month as rebuild
-from feedgate.sources.delimited import delimited_rows, checkpointed_profile, errors_from_profile
+from feedgate.sources.delimited import checkpointed_profile, delimited_rows, errors_from_profile
 
 T = LOAN_FEED.tables
 

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from feedgate.config import BRONZE_COLUMNS, LINEAGE_COLUMNS
 from feedgate.functions.text import field_value, split_fields
-from feedgate.operators.ranking import position_in_group
-from feedgate.sources.delimited import data_lines, file_headers
+from feedgate.sources.delimited import data_lines, file_headers, numbered_data_lines
 from feedgate.sources.tables import Contract
 
 # Header names are bounded by what a delivery layout can hold.
@@ -79,10 +78,7 @@ def evolve_schema(
         raise SchemaEvolutionStopped(f"staged files add columns {list(new_names)}; policy is 'stop'")
 
     files = fresh.select("file_name").distinct().join(headers, "file_name")
-    numbered = position_in_group(
-        data_lines(lines).join(files.select("file_name"), "file_name", "left_semi"),
-        "file_name", "line_number", "file_row_number",
-    )
+    numbered = numbered_data_lines(lines.join(files.select("file_name"), "file_name", "left_semi"))
     rows = numbered.join(files, "file_name").withColumn("_raw", split_fields(F.col("text")))
 
     def by_name(header_name: str):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedgate.config import BRONZE_COLUMNS, LOAD_FAILED, LOAD_SKIPPED, LOADED, PARTIALLY_LOADED
 from feedgate.functions.keys import file_month, file_unique_key, record_unique_key
 from feedgate.functions.text import split_fields
-from feedgate.sources.delimited import data_lines, checkpointed_profile, errors_from_profile
+from feedgate.sources.delimited import checkpointed_profile, data_lines, errors_from_profile
 from feedgate.sources.tables import Contract
 
 LOAD_RESULT_COLUMNS = (

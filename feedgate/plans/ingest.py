@@ -36,12 +36,12 @@ from feedgate.config import (
     FeedConfig,
 )
 from feedgate.operators.audit import AUDIT_SCHEMA, new_run_id
-from feedgate.operators.contract import column_order_check, infer_file_schemas, infer_from_profile, mismatch_report_json, schema_diff
+from feedgate.operators.contract import column_order_check, infer_from_profile, mismatch_report_json, schema_diff
 from feedgate.operators.discovery import loaded_names, merged_names
 from feedgate.operators.gold import cast_strict, new_records
 from feedgate.operators.load import LOAD_RESULT_COLUMNS, bronze_rows, ledger_rows
 from feedgate.operators.silver import silver_clean_view
-from feedgate.sources.delimited import delimited_rows, checkpointed_profile, errors_from_profile
+from feedgate.sources.delimited import checkpointed_profile, delimited_rows, errors_from_profile
 from feedgate.sources.tables import Contract, load_contract
 from feedgate.store import TableStore
 

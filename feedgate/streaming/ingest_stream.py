@@ -32,7 +32,7 @@ from feedgate.functions.keys import file_unique_key
 from feedgate.operators.contract import infer_from_profile, schema_diff
 from feedgate.operators.discovery import loaded_names
 from feedgate.operators.load import bronze_rows, ledger_rows
-from feedgate.sources.delimited import delimited_rows, checkpointed_profile, errors_from_profile
+from feedgate.sources.delimited import checkpointed_profile, delimited_rows, errors_from_profile
 from feedgate.sources.stage import relative_name
 from feedgate.sources.tables import load_contract
 from feedgate.store import TableStore
