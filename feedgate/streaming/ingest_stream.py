@@ -9,8 +9,8 @@ Exactly-once across crashes and restarts rests on a per-batch *manifest*:
 before anything is appended, the batch's decisions (status, load time, load
 key and ledger run id of every file) are written under the batch id. A
 replayed batch reads its manifest instead of deciding again, so it reuses the
-same load time and keys; it appends only the bronze loads whose key bronze
-does not hold yet and only the ledger rows the ledger lacks. A file whose rows
+same load time and keys. It appends bronze rows only when no append of this
+batch has committed, and only the ledger rows the ledger lacks. A file whose rows
 reached bronze before a crash therefore counts as loaded even if its ledger row
 was never written, and no file is loaded twice.
 """
@@ -134,12 +134,13 @@ class StreamIngest:
         loaded_at = F.lit(first["loaded_at"]).cast("timestamp")
 
         loads = manifest.filter(F.col("status") == LOADED).select("file_name", "file_unique_key")
-        present = self.store.read(names.bronze).join(loads.select("file_unique_key"), "file_unique_key",
-                                                     "left_semi").select("file_unique_key").distinct()
-        todo = loads.join(present, "file_unique_key", "left_anti")
-        if todo.limit(1).count() > 0:
+        # A batch's bronze rows go to folders named after the batch; a committed one means an
+        # earlier attempt of this batch already wrote them, so no bronze scan is needed.
+        batch_folders = f"{self.store.append_root(names.bronze)}/stream-batch-{batch_id}-*/"
+        written = _read_or_none(spark, batch_folders) is not None
+        if not written and loads.limit(1).count() > 0:
             contract = load_contract(self.store.read(names.contract), names.contract)
-            lines = self.store.read_lines_of(todo.select("file_name"))
+            lines = self.store.read_lines_of(loads.select("file_name"))
             rows = delimited_rows(lines, contract.payload_names)
             self.store.append(names.bronze, bronze_rows(rows, loaded_at, self.feed.file_month_pattern),
                               f"stream-batch-{batch_id}-{uuid.uuid4().hex[:8]}")
