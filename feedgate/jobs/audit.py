@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgate.config import LOAN_FEED
-from feedgate.jobs.common import open_store
-from feedgate.operators import audit, monitoring
+from feedgate.jobs.common import contract_of, open_store
+from feedgate.operators import audit, discovery, monitoring
+from feedgate.sources.delimited import delimited_rows
 
 T = LOAN_FEED.tables
 
@@ -62,6 +63,16 @@ def servicer_delivery_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.servicer_delivery_gaps(bronze, LOAN_FEED.file_month_pattern)
 
 
+def redelivered_file_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged files already merged: how their staged rows differ from the rows loaded from them."""
+    store = open_store(spark, tables_dir)
+    contract = contract_of(store)
+    staged = delimited_rows(store.read(T.lines), contract.payload_names)
+    merged = discovery.merged_names(store.read(T.gold)).join(store.read(T.stage).select("file_name"), "file_name",
+                                                               "left_semi")
+    return monitoring.redelivered_file_changes(staged, store.read(T.bronze), merged)
+
+
 def approx_distinct_loans_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct loans per delivered file, for completeness monitoring."""
     return monitoring.approx_distinct_loans_per_file(open_store(spark, tables_dir).read(T.bronze))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.config import BRONZE_COLUMNS, LOADED
+from feedgate.config import BRONZE_COLUMNS, LINEAGE_COLUMNS as LINEAGE, LOADED
 from feedgate.functions.keys import file_month
 
 
@@ -137,3 +137,39 @@ def servicer_delivery_gaps(bronze: DataFrame, pattern: str) -> DataFrame:
                              F.expr("INTERVAL 1 MONTH"))).alias("d"),
     ).select("servicer_folder", F.date_format("d", "yyyy-MM").alias("month"))
     return expected.join(months, ["servicer_folder", "month"], "left_anti")
+
+
+def redelivered_file_changes(staged_rows: DataFrame, bronze: DataFrame, merged_files: DataFrame) -> DataFrame:
+    """How staged files that were already merged differ from the rows loaded from them.
+
+    A corrected file delivered again under a merged name is never loaded again,
+    so its corrections would go unseen. ``staged_rows`` are the parsed data rows
+    of the staged files (``file_name, file_row_number`` and the payload
+    columns); each merged file is compared with its latest load in bronze, row
+    by row number, payload compared NULL-safely. One row per merged staged
+    file: ``staged_rows, loaded_rows, changed_rows, added_rows, removed_rows,
+    changed``.
+    """
+    payload = [c for c in BRONZE_COLUMNS if c not in LINEAGE]
+    files = merged_files.select("file_name").distinct()
+    staged = staged_rows.join(files, "file_name", "left_semi").select(
+        "file_name", "file_row_number", F.struct(*payload).alias("_staged")
+    )
+    loads = bronze.join(files, "file_name", "left_semi")
+    latest = loads.groupBy("file_name").agg(F.max(F.struct("loaded_at", "file_unique_key")).alias("_latest"))
+    loaded = loads.join(latest.select("file_name", F.col("_latest.file_unique_key").alias("file_unique_key")),
+                        ["file_name", "file_unique_key"], "left_semi")
+    loaded = loaded.select("file_name", "file_row_number", F.struct(*payload).alias("_loaded")).dropDuplicates(
+        ["file_name", "file_row_number"]
+    )
+    paired = staged.join(loaded, ["file_name", "file_row_number"], "full_outer")
+    both = F.col("_staged").isNotNull() & F.col("_loaded").isNotNull()
+    per_file = paired.groupBy("file_name").agg(
+        F.count_if(F.col("_staged").isNotNull()).alias("staged_rows"),
+        F.count_if(F.col("_loaded").isNotNull()).alias("loaded_rows"),
+        F.count_if(both & ~F.col("_staged").eqNullSafe(F.col("_loaded"))).alias("changed_rows"),
+        F.count_if(F.col("_loaded").isNull()).alias("added_rows"),
+        F.count_if(F.col("_staged").isNull()).alias("removed_rows"),
+    )
+    changed = (F.col("changed_rows") + F.col("added_rows") + F.col("removed_rows")) > 0
+    return per_file.withColumn("changed", changed)

@@ -38,7 +38,7 @@ def odd_tables(data_dir: Path) -> str:
 
 
 def test_every_job_is_found():
-    assert len(jobs()) >= 69
+    assert len(jobs()) >= 70
 
 
 @pytest.mark.parametrize("job", jobs(), ids=lambda j: j.__name__)
