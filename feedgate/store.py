@@ -6,15 +6,13 @@ Each append is one Spark write job into its own sub-folder, so it commits as a
 whole or not at all, and nothing is ever rewritten in place. Bronze, gold, the
 load ledger and the audit trail are all append-only, which is all they need.
 
-Work folders come from ``spark.checkpoint.dir``: on a cluster that is the shared
-folder the cluster names for lineage cuts; it is read from the session and only
-set here when it is unset in a local session, as in tests.
+Work folders come from ``spark.checkpoint.dir``, the shared folder that the
+cluster names for lineage cuts.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -29,20 +27,16 @@ MAX_LISTED_FILES = 100_000
 
 
 def shared_work_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written intermediate tables."""
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if conf_dir:
-        return conf_dir.rstrip("/")
-    context_dir = spark.sparkContext.getCheckpointDir()
-    if context_dir:
-        return context_dir.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    local_dir = tempfile.mkdtemp(prefix="feedgate-work-")
-    spark.sparkContext.setCheckpointDir(local_dir)
-    spark.conf.set("spark.checkpoint.dir", local_dir)
-    return local_dir
+    """The shared folder for checkpoints and written intermediate tables.
+
+    This is the folder named in ``spark.checkpoint.dir``. Where none is set, a
+    folder in the warehouse serves, which every executor can reach as well.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = root or f"{spark.conf.get('spark.sql.warehouse.dir')}/feedgate-work"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
