@@ -6,14 +6,17 @@ Consecutive windows that share it travel as one packed string to the task that
 owns this minimiser. There the windows are sorted, equal ones meet, and those of
 all documents but the first are reported back as word ranges to remove.
 
+Most minimisers occur in one document only. A first pass therefore sends just the
+minimisers and places of the super-k-mers, and only those whose minimiser turns
+up in another document are packed in the second.
+
 Hot passages: of equal packed strings in one slice of documents only the one
 with the smallest id travels. The other documents have the same words in a
 smaller document, so their range is known at once. A passage that a third of the
 corpus shares therefore reaches its task as one row for each slice. Windows that
 straddle such a passage's edge differ in their other words but share its
-minimisers. These minimisers are counted first, and those with over
-``HOT_SHARE`` of all super-k-mers are dealt out window by window instead, each
-window by a hash of all its words.
+minimisers. The most widespread minimisers are therefore dealt out window by
+window, each window by a hash of all its words.
 """
 
 from __future__ import annotations
@@ -27,10 +30,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.llm.batches import WordHashes, by_size, gram_hashes, mixed, saved, text_bytes, texts_of, whole_groups
+from feedgate.llm.batches import WordHashes, by_size, gram_hashes, mixed, texts_of, whole_groups
+from feedgate.store import new_work_dir
 
-#: Share of all super-k-mers from which a minimiser counts as hot; at most 1 / HOT_SHARE can be.
-HOT_SHARE = 1e-4
+#: A minimiser is hot if at least so many slices of documents have it; the most widespread ones come first.
+HOT_SLICES = 100
+MOST_HOT = 100_000
 
 TRAVEL = "minimiser long, doc_id long, start int, stop int, words binary"
 
@@ -67,39 +72,80 @@ def _words(part: pa.RecordBatch) -> tuple[list[bytes], np.ndarray]:
     return list(chain.from_iterable(texts)), np.fromiter(map(len, texts), np.int64, len(texts))
 
 
-def hot_minimisers(texts: DataFrame, window: int, anchor: int) -> np.ndarray:
-    """Minimisers with over ``HOT_SHARE`` of all super-k-mers, counted over the whole corpus.
-
-    A slice reports the minimisers that recur in it, and its total under a null.
-    """
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _survey(window: int, anchor: int):
+    """Minimiser and place of every super-k-mer. In a slice, a minimiser that several documents share is
+    ``settled`` for all of them, and one row tells other slices of it."""
+    def survey(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = WordHashes()
         for part in by_size(batches):
             flat, sizes = _words(part)
-            low = super_kmers(cache.of(flat), np.repeat(np.cumsum(sizes), sizes), window, anchor)[2]
-            values, counts = np.unique(low, return_counts=True)
-            often = counts > HOT_SHARE * len(low) / 2 + 1
-            yield pa.RecordBatch.from_pydict({
-                "minimiser": pa.array([*values[often].view(np.int64).tolist(), None], pa.int64()),
-                "rows": pa.array([*counts[often].tolist(), len(low)], pa.int64())})
+            ends = np.cumsum(sizes)
+            first, _, low = super_kmers(cache.of(flat), np.repeat(ends, sizes), window, anchor)
+            doc = np.searchsorted(ends, first, side="right")
+            ids, start = part["doc_id"].to_numpy()[doc], first - (ends - sizes)[doc]
+            order = np.lexsort((ids, low))
+            low, ids, start = low[order], ids[order], start[order]
+            new, settled = _groups(low, ids)
+            key = np.where(settled & ~new, mixed(ids.astype(np.uint64) ^ mixed(start.astype(np.uint64))), low)
+            yield pa.RecordBatch.from_pydict({"minimiser": pa.array(key.view(np.int64)), "doc_id": pa.array(ids, pa.int64()),
+                                              "start": pa.array(start, pa.int32()), "settled": pa.array(settled)})
+
+    return survey
+
+
+def _groups(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows begin a run of equal keys, and which are in a run with different ids."""
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    begins = np.flatnonzero(new)
+    if not len(begins):
+        return new, new
+    return new, (np.minimum.reduceat(ids, begins) != np.maximum.reduceat(ids, begins))[np.cumsum(new) - 1]
+
+
+def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Places of super-k-mers whose minimiser several documents have; then widespread minimisers, without a place."""
+    for table in whole_groups(batches, ["minimiser"]):
+        low, ids, start = (table[c].to_numpy() for c in ("minimiser", "doc_id", "start"))
+        new, several = _groups(low, ids)
+        found = several | table["settled"].to_numpy()
+        begins = np.flatnonzero(new)
+        slices = np.diff(np.append(begins, len(low)))
+        hot = slices >= HOT_SLICES
+        none = [None] * int(hot.sum())
+        yield pa.RecordBatch.from_pydict({
+            "doc_id": pa.array([*ids[found].tolist(), *none], pa.int64()), "start": pa.array([*start[found].tolist(), *none], pa.int32()),
+            "minimiser": pa.array([*[None] * int(found.sum()), *low[begins[hot]].tolist()], pa.int64()),
+            "slices": pa.array([*[None] * int(found.sum()), *slices[hot].tolist()], pa.int64())})
 
-    counts = texts.mapInArrow(count, "minimiser long, rows long").groupBy("minimiser").agg(F.sum("rows").alias("rows"))
-    counts = saved(counts)
-    total = counts.filter("minimiser IS NULL").first()
-    hot = counts.filter(F.col("minimiser").isNotNull() & (F.col("rows") > HOT_SHARE * (total["rows"] if total else 0)))
-    return np.sort(np.array([r["minimiser"] for r in hot.collect()], np.int64)).view(np.uint64)
+
+def shared_super_kmers(texts: DataFrame, window: int, anchor: int) -> tuple[DataFrame, np.ndarray]:
+    """``_id, starts``: super-k-mers of each document whose minimiser another document has; and the hot minimisers."""
+    spark = texts.sparkSession
+    places = texts.mapInArrow(_survey(window, anchor), "minimiser long, doc_id long, start int, settled boolean")
+    places = places.repartition("minimiser").sortWithinPartitions("minimiser")
+    path = new_work_dir(spark, "shared-passages")
+    places.mapInArrow(_shared, "doc_id long, start int, minimiser long, slices long").write.parquet(path)
+    found = spark.read.parquet(path)
+    hot = found.filter("minimiser IS NOT NULL").orderBy(F.desc("slices"), "minimiser").limit(MOST_HOT).select("minimiser").collect()
+    starts = found.filter("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("start").alias("starts"))
+    return starts, np.array([r["minimiser"] for r in hot], np.int64).view(np.uint64)
 
 
 def _pack(window: int, anchor: int, hot: np.ndarray):
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = WordHashes()
-        for part in by_size(batches):
+        for part in by_size(batch.filter(batch["starts"].is_valid()) for batch in batches):
             part = part.sort_by("doc_id")
-            ids = part["doc_id"].to_numpy(zero_copy_only=False)
+            ids = part["doc_id"].to_numpy()
             flat, sizes = _words(part)
             ends = np.cumsum(sizes)
             hashes = cache.of(flat)
             first, last, low = super_kmers(hashes, np.repeat(ends, sizes), window, anchor)
+            wanted = np.zeros(len(flat), bool)
+            starts = part["starts"]
+            wanted[starts.flatten().to_numpy() + np.repeat(ends - sizes, starts.value_lengths().to_numpy())] = True
+            first, last, low = (x[wanted[first]] for x in (first, last, low))
             if (single := np.isin(low, hot)).any():
                 count = (last - first + 1)[single]
                 each = np.repeat(first[single], count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
@@ -183,11 +229,14 @@ def _ranges(ids: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.RecordBa
                                        "stop": pa.array(stop, pa.int32())})
 
 
-def repeated_ranges(docs: DataFrame, window: int = 13, anchor: int = 3, id_col: str = "doc_id",
+def repeated_ranges(docs: DataFrame, window: int = 13, anchor: int = 5, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Word ranges ``doc_id, start, stop`` whose windows all start in a document with a smaller id too."""
-    texts = texts_of(docs, id_col, text_col).filter("doc_id IS NOT NULL")
-    packed = texts.mapInArrow(_pack(window, anchor, hot_minimisers(texts, window, anchor)), TRAVEL)
+    texts = texts_of(docs, id_col, text_col)
+    starts, hot = shared_super_kmers(texts.filter("doc_id IS NOT NULL"), window, anchor)
+    # A left join, so that this and the last join of the texts can share one shuffle of them.
+    joined = texts.join(starts, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "starts")
+    packed = joined.mapInArrow(_pack(window, anchor, hot), TRAVEL)
     dealt = packed.repartition("minimiser").sortWithinPartitions("minimiser")
     return dealt.mapInArrow(_compare(window), "doc_id long, start int, stop int")
 
@@ -213,7 +262,7 @@ def _keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         })
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 13, anchor: int = 3, id_col: str = "doc_id",
+def remove_repeated_passages(docs: DataFrame, window: int = 13, anchor: int = 5, id_col: str = "doc_id",
                              text_col: str = "text") -> DataFrame:
     """Each document without the words of passages that a document with a smaller id has.
 
@@ -227,6 +276,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, anchor: int = 3,
     """
     ranges = repeated_ranges(docs, window, anchor, id_col, text_col).groupBy(F.col("doc_id").alias("_range_id")).agg(
         F.collect_list(F.struct("start", "stop")).alias("ranges"))
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_bytes(text_col).alias("text"))
+    texts = texts_of(docs, id_col, text_col)
     joined = texts.join(ranges, F.col("doc_id") == F.col("_range_id"), "left").select("doc_id", "text", "ranges")
     return joined.mapInArrow(_keep, "doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string")
