@@ -7,10 +7,11 @@ This is an exact set-similarity join over the sets of words of all lines:
 2. Equal sets meet by a digest. All but the first are copies and go at once.
 3. Two sets of Jaccard similarity ``t`` or more share one of the rarest
    ``n - ceil(t * n) + 1`` words of each (prefix filter). Sets meet at these words.
-   Pairs fall away by their sizes, by the word's positions, and by a 64-bit parity
-   sketch that bounds from below how many words differ.
-4. Only lines with a partner left are looked up again with all their words, and
-   their similarity is verified.
+   Pairs fall away by their sizes, by the word's positions, and by parity sketches
+   that bound from below how many words differ.
+4. Lines with a partner left are looked up again with all their words, and their
+   similarity is verified. They meet once for each set of lines that hang together
+   at some word, not at every word they share.
 
 Of copies in one slice of documents only the first is sent on, so a line that a
 third of the corpus has costs one row for each slice.
@@ -18,9 +19,8 @@ third of the corpus has costs one row for each slice.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +29,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.llm.batches import WordHashes, by_size, mixed, texts_of, whole_groups
+from feedgate.llm.simhash import connected_rows
 
 TABLE_BITS = 22
 BLOCK = 1 << 12
-LINES = "set_key binary, doc_id long, line int, size int, sketch long, skipped int, prefix binary"
+LINES = "set_key binary, doc_id long, line int, size int, sketch binary, skipped int, prefix binary"
 
 
 def count_words(texts: DataFrame) -> np.ndarray:
@@ -78,20 +79,51 @@ class WordNumbers(dict):
         return number
 
 
-def word_sets(text: bytes, numbers: WordNumbers, min_words: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Number and sorted word numbers of each line that has ``min_words`` words or more."""
-    for line, content in enumerate(text.lower().split(b"\n")):
-        words = content.split()
-        if len(words) >= min_words:
-            found = set(map(numbers.__getitem__, words))
-            yield line, np.sort(np.fromiter(found, np.uint64, len(found)))
+def line_words(lines: list[bytes], numbers: WordNumbers) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct word numbers of all lines in a row, and where each line's words begin and end."""
+    split = [line.split() for line in lines]
+    sizes = np.fromiter(map(len, split), np.int64, len(split))
+    words = np.fromiter(map(numbers.__getitem__, chain.from_iterable(split)), np.uint64, sizes.sum())
+    line = np.repeat(np.arange(len(lines)), sizes)
+    words = words[np.lexsort((words, line))]
+    new = np.ones(len(words), bool)
+    new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
+    return words[new], np.cumsum(np.append(0, np.bincount(line[new], minlength=len(lines))))
 
 
-def prefix_of(words: np.ndarray, similarity: float) -> tuple[int, np.ndarray]:
-    """The rarest words that a similar set must share one of, without unique ones, and how many those are."""
-    prefix = words[: len(words) - math.ceil(similarity * len(words) - 1e-9) + 1]
-    unique = int(np.searchsorted(prefix, np.uint64(2 << 56)))
-    return unique, prefix[unique:]
+def parity_sketches(words: np.ndarray, size: np.ndarray) -> list[bytes]:
+    """For each line, 64 to 512 bits, more for longer lines. A word flips one bit, so two sets differ in at
+    least as many words as their sketches do in bits."""
+    width = 64 << np.searchsorted([80, 160, 320], size)
+    ends = np.cumsum(width)
+    bit = np.repeat(ends - width, size) + (words & np.repeat(width - 1, size).astype(np.uint64)).astype(np.int64)
+    flipped = np.packbits((np.bincount(bit, minlength=int(width.sum())) & 1).astype(bool), bitorder="little").tobytes()
+    return [flipped[(b - w) // 8:b // 8] for b, w in zip(ends.tolist(), width.tolist())]
+
+
+def folded(sketches: list[bytes]) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+    """Number of 64-bit words of each sketch, and all sketches folded to 1, 2, 4 and 8 words where they have as many."""
+    width = np.fromiter((len(s) // 8 for s in sketches), np.int64, len(sketches))
+    table = np.frombuffer(b"".join(s.ljust(64, b"\0") for s in sketches), np.uint64).reshape(-1, 8)
+    folds = {8: table}
+    for half in (4, 2, 1):
+        table = table[:, :half] ^ table[:, half:]
+        folds[half] = table
+    return width, folds
+
+
+def differing_bits(width: np.ndarray, folds: dict[int, np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many bits the sketches of rows a and b differ, compared at the shorter one's length."""
+    common, out = np.minimum(width[a], width[b]), np.zeros(len(a), np.int64)
+    for words, table in folds.items():
+        if (own := common == words).any():
+            out[own] = np.bitwise_count(table[a[own]] ^ table[b[own]]).sum(axis=1, dtype=np.int64)
+    return out
+
+
+def judged_lines(text: bytes, min_words: int) -> Iterator[tuple[int, bytes]]:
+    """Number and content of each line of ``min_words`` words or more."""
+    return ((i, x) for i, x in enumerate(text.lower().split(b"\n")) if len(x.split(None, min_words)) >= min_words)
 
 
 def _describe(counts, similarity: float, min_words: int):
@@ -99,18 +131,26 @@ def _describe(counts, similarity: float, min_words: int):
         numbers = WordNumbers(counts.value)
         for part in by_size(batches):
             part = part.sort_by("doc_id")
-            rows, seen = [], {}
+            places, lines = [], []
             for doc, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
-                for line, words in word_sets(text, numbers, min_words):
-                    key = xxhash.xxh3_128_digest(words.tobytes())
-                    if seen.setdefault(key, (doc, line)) != (doc, line):
-                        # A copy whatever else there is, dealt out by its place.
-                        rows.append((xxhash.xxh3_128_digest(f"{doc} {line}"), doc, line, None, None, None, None))
-                        continue
-                    sketch = np.bitwise_xor.reduce(np.uint64(1) << (words & np.uint64(63))).view(np.int64)
-                    skipped, prefix = prefix_of(words, similarity)
-                    rows.append((key, doc, line, len(words), int(sketch), skipped, prefix.tobytes()))
-            types = (pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.binary())
+                for line, content in judged_lines(text, min_words):
+                    places.append((doc, line))
+                    lines.append(content)
+            words, bounds = line_words(lines, numbers)
+            start, size = bounds[:-1], np.diff(bounds)
+            # A similar set shares one of a set's rarest words. Unique words are first and can't be shared.
+            prefix = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
+            unique = np.add.reduceat(words < np.uint64(2 << 56), start) if lines else size
+            skipped = np.minimum(prefix, unique)
+            rows, seen = [], {}
+            for place, a, b, n, bits, skip, many in zip(places, start.tolist(), bounds[1:].tolist(), size.tolist(),
+                                                        parity_sketches(words, size), skipped.tolist(), prefix.tolist()):
+                key = xxhash.xxh3_128_digest(words[a:b])
+                if seen.setdefault(key, place) == place:
+                    rows.append((key, *place, n, bits, skip, words[a + skip:a + many].tobytes()))
+                else:  # a copy whatever else there is, dealt out by its place
+                    rows.append((xxhash.xxh3_128_digest(str(place)), *place, None, None, None, None))
+            types = (pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.int32(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)],
                                              ["set_key", "doc_id", "line", "size", "sketch", "skipped", "prefix"])
 
@@ -140,53 +180,62 @@ def _prefix_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prefixes = [np.frombuffer(p, np.int64) for p in first["prefix"].to_pylist()]
         sizes = np.fromiter(map(len, prefixes), np.int64, len(prefixes))
         within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        each = {c: np.repeat(first[c].to_numpy(), sizes) for c in ("doc_id", "line", "size", "sketch", "skipped")}
+        each = {c: np.repeat(first[c].to_numpy(), sizes) for c in ("doc_id", "line", "size", "skipped")}
         yield pa.RecordBatch.from_pydict({
             "word": pa.array(np.concatenate([*prefixes, np.zeros(0, np.int64)])), "doc_id": pa.array(each["doc_id"], pa.int64()),
             "line": pa.array(each["line"], pa.int32()), "size": pa.array(each["size"], pa.int32()),
-            "at": pa.array(each["skipped"] + within, pa.int32()), "sketch": pa.array(each["sketch"], pa.int64())})
+            "at": pa.array(each["skipped"] + within, pa.int32()),
+            "sketch": first["sketch"].combine_chunks().take(pa.array(np.repeat(np.arange(len(sizes)), sizes)))})
 
 
 def _with_partner(similarity: float):
+    def near_lines(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs at the same word that sizes, positions and sketches allow to be similar."""
+        word, size, at = (table[c].to_numpy() for c in ("word", "size", "at"))
+        width, folds = folded(table["sketch"].to_pylist())
+        left, step = np.arange(len(word)), 1
+        while True:
+            left = left[left + step < len(word)]
+            left = left[word[left] == word[left + step]]
+            if not len(left):
+                return
+            a, b = left, left + step
+            least = similarity / (1 + similarity) * (size[a] + size[b]) - 1e-6  # words that similar sets share
+            shared = np.minimum(at[a], at[b]) + np.minimum(size[a] - at[a], size[b] - at[b])
+            small = np.where(size[a] <= size[b], a, b)
+            # The smaller set shares one of its first words even with sets of its own size, which takes fewer.
+            early = at[small] <= size[small] * (1 - similarity) / (1 + similarity) + 1e-6
+            near = (size[small] >= least) & (shared >= least) & early
+            a, b, least = a[near], b[near], least[near]
+            near = differing_bits(width, folds, a, b) <= size[a] + size[b] - 2 * least
+            yield a[near], b[near]
+            step += 1
+
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["word"]):
-            word, size, at, sketch = (table[c].to_numpy() for c in ("word", "size", "at", "sketch"))
-            found = np.zeros(len(word), bool)
-            left, step = np.arange(len(word)), 1
-            while True:
-                left = left[left + step < len(word)]
-                left = left[word[left] == word[left + step]]
-                if not len(left):
-                    break
-                a = left[~(found[left] & found[left + step])]
-                b = a + step
-                least = similarity / (1 + similarity) * (size[a] + size[b]) - 1e-6  # words that similar sets share
-                shared = np.minimum(at[a], at[b]) + np.minimum(size[a] - at[a], size[b] - at[b])
-                near = (np.minimum(size[a], size[b]) >= least) & (shared >= least)
-                a, b, least = a[near], b[near], least[near]
-                near = np.bitwise_count((sketch[a] ^ sketch[b]).view(np.uint64)) <= size[a] + size[b] - 2 * least
-                found[a[near]] = found[b[near]] = True
-                step += 1
-            yield from table.filter(pa.array(found)).select(["doc_id", "line"]).to_batches()
+            label = connected_rows(table.num_rows, near_lines(table))
+            # Lines that hang together are named by a sum over their places, alike at whatever word they met.
+            places = mixed(table["doc_id"].to_numpy().astype(np.uint64) + mixed(table["line"].to_numpy().astype(np.uint64)))
+            names = np.zeros(len(label), np.uint64)
+            np.add.at(names, label, places)
+            found = np.bincount(label, minlength=len(label))[label] > 1
+            yield pa.RecordBatch.from_pydict({
+                "meeting": pa.array(names[label][found].view(np.int64)),
+                "doc_id": pa.array(table["doc_id"].to_numpy()[found]), "line": pa.array(table["line"].to_numpy()[found])})
 
     return search
 
 
-def _full_sets(counts, similarity: float, min_words: int):
-    def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = WordNumbers(counts.value)
-        for part in by_size(batches):
-            rows = []
-            for doc, text, lines in zip(*(part[c].to_pylist() for c in ("doc_id", "text", "lines"))):
-                wanted = set(lines)
-                for line, words in word_sets(text, numbers, min_words):
-                    if line in wanted:
-                        rows += [(w, doc, line, words.tobytes()) for w in prefix_of(words, similarity)[1].view(np.int64).tolist()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
-                ["word", "doc_id", "line", "words"])
-
-    return look_up
+def _look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The whole content of wanted lines, once for each meeting."""
+    for part in by_size(batches):
+        rows = []
+        for doc, text, wanted in zip(*(part[c].to_pylist() for c in ("doc_id", "text", "lines"))):
+            content = text.lower().split(b"\n") if wanted else ()
+            rows += [(x["meeting"], doc, x["line"], content[x["line"]]) for x in wanted or () if x["line"] < len(content)]
+        types = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)],
+                                         ["meeting", "doc_id", "line", "content"])
 
 
 def later_matches(sets: list[frozenset], similarity: float) -> set[int]:
@@ -206,14 +255,14 @@ def later_matches(sets: list[frozenset], similarity: float) -> set[int]:
 
 def _verify(similarity: float):
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["word"]):
-            place = [table[c].to_numpy() for c in ("word", "doc_id", "line")]
+        for table in whole_groups(batches, ["meeting"]):
+            place = [table[c].to_numpy() for c in ("meeting", "doc_id", "line")]
             table = table.filter(pa.array(np.append(True, np.any([c[1:] != c[:-1] for c in place], axis=0))))
             gone, start = [], 0
-            for _, rows in groupby(table["word"].to_pylist()):
+            for _, rows in groupby(table["meeting"].to_pylist()):
                 stop = start + len(list(rows))
                 if stop - start > 1:
-                    sets = [frozenset(np.frombuffer(w, np.uint64).tolist()) for w in table["words"][start:stop].to_pylist()]
+                    sets = [frozenset(x.split()) for x in table["content"][start:stop].to_pylist()]
                     gone += [start + i for i in later_matches(sets, similarity)]
                 start = stop
             yield from table.take(pa.array(gone, pa.int64())).select(["doc_id", "line"]).to_batches()
@@ -230,17 +279,19 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5,
     does not matter whether that one goes too. Documents that lose no line are
     not returned. See ``remove_repeated_lines`` for odd input.
     """
-    texts = texts_of(docs, id_col, text_col).filter("doc_id IS NOT NULL")
-    counts = docs.sparkSession.sparkContext.broadcast(count_words(texts))
+    texts = texts_of(docs, id_col, text_col)
+    named = texts.filter("doc_id IS NOT NULL")
+    counts = docs.sparkSession.sparkContext.broadcast(count_words(named))
     place = "doc_id long, line int"
-    sets = texts.mapInArrow(_describe(counts, similarity, min_words), LINES)
+    sets = named.mapInArrow(_describe(counts, similarity, min_words), LINES)
     sets = sets.repartition("set_key").sortWithinPartitions("set_key", "doc_id", "line")
-    rows = sets.mapInArrow(_prefix_rows, "word long, doc_id long, line int, size int, at int, sketch long")
-    near = rows.repartition("word").sortWithinPartitions("word").mapInArrow(_with_partner(similarity), place)
-    near = near.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("lines"))
-    full = texts.join(near, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "lines")
-    full = full.mapInArrow(_full_sets(counts, similarity, min_words), "word long, doc_id long, line int, words binary")
-    full = full.repartition("word").sortWithinPartitions("word", "doc_id", "line")
+    rows = sets.mapInArrow(_prefix_rows, "word long, doc_id long, line int, size int, at int, sketch binary")
+    near = rows.repartition("word").sortWithinPartitions("word").mapInArrow(_with_partner(similarity), f"meeting long, {place}")
+    near = near.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("line", "meeting")).alias("lines"))
+    # A left join, so that this and the last join of the texts can share one shuffle of them.
+    full = texts.join(near, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "lines")
+    full = full.mapInArrow(_look_up, f"meeting long, {place}, content binary")
+    full = full.repartition("meeting").sortWithinPartitions("meeting", "doc_id", "line")
     gone = full.mapInArrow(_verify(similarity), place).unionByName(sets.mapInArrow(_copies, place))
     return gone.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 

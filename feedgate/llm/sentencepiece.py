@@ -32,7 +32,7 @@ NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 class PieceTransducer:
     """Encodes and decodes texts with the pieces of a byte-pair SentencePiece model."""
 
-    def __init__(self, model: bytes, limit: int = 150_000):
+    def __init__(self, model: bytes, limit: int = 300_000):
         from sentencepiece import sentencepiece_model_pb2
 
         spec = sentencepiece_model_pb2.ModelProto.FromString(model)
@@ -53,29 +53,68 @@ class PieceTransducer:
         by_word = all(SPACE not in p.lstrip(SPACE) for p in self.ids)
         self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if by_word else r"(?s:.+)")
         self.fits: dict[tuple[str, str], bool] = {}
+        self.spines: dict[str, tuple[list, list] | None] = {}
         self.known: dict[str, bytes] = {}
         self.limit = limit
 
-    def merge(self, text: str) -> list[str]:
-        """Pieces left when the best-scored neighbours are merged until none can be."""
-        parts = list(text)
+    def halves(self, piece: str) -> tuple[str, str] | None:
+        """The two pieces merged last when the best-scored neighbours of a piece's text are merged; None if
+        merging does not end in the piece."""
+        parts, last = list(piece), None
         while len(parts) > 1:
             scores = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
             best = max(scores)
             if best == -np.inf:
-                break
+                return None
             at = scores.index(best)
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+            last = (parts[at], parts[at + 1])
+            parts[at:at + 2] = ["".join(last)]
+        return last or ("", "")
+
+    def spine(self, piece: str) -> tuple[list, list] | None:
+        """How a piece grows at its left and right edge: what stands there, and the score of the merge that takes it in."""
+        if piece not in self.spines:
+            halves = self.halves(piece)
+            if halves is None:
+                self.spines[piece] = None
+            elif not halves[0]:
+                self.spines[piece] = [(piece, -np.inf)], [(piece, -np.inf)]
+            else:
+                score = self.scores[piece]
+                edges = [[*self.spine(half)[side][:-1], (half, score), (piece, -np.inf)] for side, half in enumerate(halves)]
+                self.spines[piece] = edges[0], edges[1]
+        return self.spines[piece]
 
     def weight_is_zero(self, last: str, piece: str) -> bool:
         key = (last, piece)
         if (fits := self.fits.get(key)) is None:
-            if len(self.fits) > 4 * self.limit:
+            if len(self.fits) > 2 * self.limit:
                 self.fits.clear()
-            fits = self.fits[key] = self.merge(last + piece) == [x for x in key if x]
+            fits = self.fits[key] = self._stay_apart(last, piece)
         return fits
 
+    def _stay_apart(self, last: str, piece: str) -> bool:
+        """Whether no merge across the border comes before those that complete both pieces, or after them."""
+        right = self.spine(piece)
+        left = self.spine(last) if last else ([], [])
+        if left is None or right is None:
+            return False
+        if not last:
+            return True
+        a, b, i, j = left[1], right[0], 0, 0
+        while True:
+            (x, next_x), (y, next_y) = a[i], b[j]
+            across = self.scores.get(x + y)
+            # Of equal scores the leftmost merge comes first.
+            if across is not None and across > next_x and across >= next_y:
+                return False
+            if next_x == next_y == -np.inf:
+                return True
+            if next_x >= next_y:
+                i += 1
+            else:
+                j += 1
+
     def shortest_path(self, word: str) -> list[str]:
         """The pieces of a word: the only path of finite weight."""
         paths: list[list[tuple]] = [[] for _ in range(len(word) + 1)]
@@ -85,7 +124,7 @@ class PieceTransducer:
                 continue
             for stop in range(start + 1, min(len(word), start + self.longest) + 1):
                 piece = word[start:stop]
-                if piece in self.ids or stop == start + 1:
+                if stop == start + 1 or piece in self.ids:
                     for path in paths[start]:
                         if self.weight_is_zero(path[0], piece):
                             paths[stop].append((piece, path))
@@ -114,8 +153,9 @@ class PieceTransducer:
         words = self.words.findall(self.prefix + text.replace(" ", SPACE))
         if len(self.known) > self.limit:
             self.known.clear()
-        for word in set(words) - self.known.keys():
-            self.known[word] = self._word_ids(word)
+        for word in set(words):
+            if word not in self.known:
+                self.known[word] = self._word_ids(word)
         return b"".join(map(self.known.__getitem__, words))
 
     def decode(self, ids: Iterable[int]) -> str:

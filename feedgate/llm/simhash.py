@@ -89,19 +89,24 @@ def smallest_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         label = new
 
 
+def connected_rows(count: int, pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The smallest row that each row is connected to by all pairs, of which a million are held at most."""
+    a = b = np.zeros(0, np.int64)
+    for left, right in pairs:
+        a, b = np.append(a, left), np.append(b, right)
+        if len(a) > 1_000_000:  # one link for each row tells as much
+            label = smallest_connected(count, a, b)
+            a = np.flatnonzero(label != np.arange(count))
+            b = label[a]
+    return smallest_connected(count, a, b)
+
+
 def _link(max_bits: int):
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["band", "shared"]):
             band, shared, prints, node = (table[c].to_numpy() for c in ("band", "shared", "print", "node"))
             group = np.cumsum(np.append(False, (band[1:] != band[:-1]) | (shared[1:] != shared[:-1])))
-            a = b = np.zeros(0, np.int64)
-            for left, right in near_pairs(prints.view(np.uint64), group, max_bits):
-                a, b = np.append(a, left), np.append(b, right)
-                if len(a) > 1_000_000:  # what is connected so far is as well told by one link for each row
-                    label = smallest_connected(len(prints), a, b)
-                    a = np.flatnonzero(label != np.arange(len(label)))
-                    b = label[a]
-            label = smallest_connected(len(prints), a, b)
+            label = connected_rows(len(prints), near_pairs(prints.view(np.uint64), group, max_bits))
             linked = np.flatnonzero(label != np.arange(len(label)))
             yield pa.RecordBatch.from_pydict({"a": pa.array(node[linked]), "b": pa.array(node[label[linked]])})
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import uuid
 from collections.abc import Iterable, Iterator
 from pathlib import Path
@@ -37,6 +38,7 @@ class TokenCounter:
     """Counts the tokens that a ``tokenizers`` file gives for a text, without added special tokens."""
 
     def __init__(self, definition: str, limit: int = 200_000):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks in parallel
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
@@ -51,7 +53,7 @@ class TokenCounter:
         self.limit = limit
 
     def whole(self, texts: list[str]) -> list[int]:
-        return [len(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [len(self.tokenizer.encode(t, add_special_tokens=False)) for t in texts]
 
     def count(self, text: str) -> int:
         if not self.by_piece or not PLAIN.fullmatch(text) or any(t in text for t in self.added):

@@ -54,6 +54,20 @@ class FactorizationMachine:
         return float(sigmoid(self.bias + self.weights[rows].sum() + pairs))
 
 
+class WordRows(dict):
+    """The machine's rows for each word, remembered until ``limit`` distinct words are held."""
+
+    def __init__(self, terms: dict[int, int], limit: int = 300_000):
+        super().__init__()
+        self.terms, self.limit = terms, limit
+
+    def __missing__(self, word: bytes) -> tuple[int, ...]:
+        if len(self) >= self.limit:
+            self.clear()
+        rows = self[word] = tuple(self.terms[t] for t in terms_of(word) if t in self.terms)
+        return rows
+
+
 def sigmoid(x: np.ndarray | float) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -126,15 +140,11 @@ def score_toxicity(docs: DataFrame, machine: FactorizationMachine, id_col: str =
     rows each get their row.
     """
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, tuple[int, ...]] = {}
+        known = WordRows(machine.terms)
         for part in by_size(batches):
             scores = []
             for text in part["text"].to_pylist():
-                words = words_of(text)
-                for word in words - known.keys() if len(known) < 300_000 else ():
-                    known[word] = tuple(machine.terms[t] for t in terms_of(word) if t in machine.terms)
-                found = (known[w] if w in known else [machine.terms[t] for t in terms_of(w) if t in machine.terms] for w in words)
-                scores.append(machine.score(sorted(set(chain.from_iterable(found)))))
+                scores.append(machine.score(sorted(set(chain.from_iterable(map(known.__getitem__, words_of(text)))))))
             scores = np.array(scores)
             yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"], "score": pa.array(scores, pa.float64()),
                                               "predicted": pa.array((scores >= 0.5).astype(np.int32))})

@@ -53,9 +53,9 @@ def brute_passages(texts: dict, window: int) -> dict:
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-@pytest.mark.parametrize("hot_share", [1e-4, 0.01])
-def test_passages_match_brute_force(spark, monkeypatch, seed, hot_share):
-    monkeypatch.setattr(substring_dedup, "HOT_SHARE", hot_share)
+@pytest.mark.parametrize("hot_slices", [1, 100])
+def test_passages_match_brute_force(spark, monkeypatch, seed, hot_slices):
+    monkeypatch.setattr(substring_dedup, "HOT_SLICES", hot_slices)
     texts = invented_corpus(seed)
     rows = remove_repeated_passages(frame(spark, texts)).collect()
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_sha256"]) for r in rows} == brute_passages(texts, 13)
