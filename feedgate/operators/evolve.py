@@ -19,9 +19,6 @@ from feedgate.functions.text import field_value, split_fields
 from feedgate.sources.delimited import data_lines, file_headers, numbered_data_lines
 from feedgate.sources.tables import Contract
 
-# Header names are bounded by what a delivery layout can hold.
-MAX_NEW_COLUMNS = 10_000
-
 
 class SchemaEvolutionStopped(RuntimeError):
     """Raised under policy 'stop' when a staged file adds columns; nothing is written."""
@@ -65,9 +62,7 @@ def evolve_schema(
     named = candidates.select("file_name", F.posexplode("header").alias("pos", "name"))
     fresh = named.filter(F.col("name").isNotNull() & ~F.col("name").isin(sorted(known)))
     firsts = fresh.groupBy("name").agg(F.min(F.struct("file_name", "pos")).alias("first"))
-    ordered = firsts.orderBy(F.col("first.file_name"), F.col("first.pos")).limit(MAX_NEW_COLUMNS + 1).collect()
-    if len(ordered) > MAX_NEW_COLUMNS:
-        raise ValueError(f"more than {MAX_NEW_COLUMNS} new header names")
+    ordered = firsts.orderBy(F.col("first.file_name"), F.col("first.pos")).collect()
     new_names = tuple(r["name"] for r in ordered)
     added = firsts.select(
         F.col("name").alias("column_name"),
@@ -93,4 +88,5 @@ def evolve_schema(
     ]
     new_rows = rows.select(*lineage, *[payload[c].alias(c) for c in BRONZE_COLUMNS[len(LINEAGE_COLUMNS):]], *new_cols)
     old_rows = bronze.select(*BRONZE_COLUMNS, *[F.lit(None).cast("string").alias(n) for n in new_names])
-    return Evolution(old_rows.unionByName(new_rows), new_names, added)
+    # Both sides have their columns in this order; names that differ in case only would clash by name.
+    return Evolution(old_rows.union(new_rows), new_names, added)

@@ -20,12 +20,7 @@ from pyspark.sql import functions as F
 from feedgate.store import shared_work_root
 
 _DEFAULT_BLOCK = 1 << 16
-# Dense numbering: block size, and the bounds under which the table of dropped
-# positions is small enough to broadcast.
 _DENSE_BLOCK = 1 << 20
-_MAX_DROPPED_PER_BLOCK = 1024
-_MAX_DROPPED_TOTAL = 4_000_000
-_MAX_BLOCKS = 1_000_000
 
 
 def top_row_per_key(df: DataFrame, keys: Sequence[str], rank: Sequence[Column]) -> DataFrame:
@@ -83,10 +78,8 @@ def position_among_kept(
     When ``order`` numbers every row of each group densely from 1 (as line
     numbers do), a row's rank is its position minus the dropped rows before
     it. Dropped rows are few (headers, blank lines), so their positions,
-    grouped in large blocks, form a small table. That table is broadcast once
-    a size check passes, and the kept rows are numbered where they are, with
-    no shuffle. If the check fails (numbering not dense, or too many dropped
-    rows), the kept rows are numbered with ``position_in_group``.
+    grouped in large blocks, form a small table to join. If any group is not
+    numbered densely, the kept rows are numbered with ``position_in_group``.
     """
     blk = F.floor(F.col(order) / F.lit(_DENSE_BLOCK))
     flagged = df.withColumn("_kept", F.coalesce(kept, F.lit(False))).withColumn("_blk", blk)
@@ -100,25 +93,14 @@ def position_among_kept(
     blocks = blocks.checkpoint(eager=True)
     per_group = blocks.groupBy(group).agg(
         ((F.sum("_n") == F.max("_hi")) & (F.min("_lo") == 1)).alias("_dense"),
-        F.count(F.lit(1)).alias("_blocks"),
-        F.sum(F.size("_dropped")).alias("_n_dropped"),
-        F.max(F.size("_dropped")).alias("_max_dropped"),
     )
-    check = per_group.agg(
-        F.count_if(~F.col("_dense")).alias("n_sparse"),
-        F.coalesce(F.sum("_blocks"), F.lit(0)).alias("n_blocks"),
-        F.coalesce(F.sum("_n_dropped"), F.lit(0)).alias("n_dropped"),
-        F.coalesce(F.max("_max_dropped"), F.lit(0)).alias("max_dropped"),
-    ).first()
-    small = (check["n_sparse"] == 0 and check["n_blocks"] <= _MAX_BLOCKS
-             and check["n_dropped"] <= _MAX_DROPPED_TOTAL and check["max_dropped"] <= _MAX_DROPPED_PER_BLOCK)
-    if not small:
+    if not per_group.filter(~F.col("_dense")).isEmpty():
         return position_in_group(df.filter(kept), group, order, out)
     before = Window.partitionBy(group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select(
         group, "_blk", "_dropped",
         F.coalesce(F.sum(F.size("_dropped")).over(before), F.lit(0)).alias("_off"),
     )
-    rows = flagged.filter("_kept").join(F.broadcast(offsets), [group, "_blk"])
+    rows = flagged.filter("_kept").join(offsets, [group, "_blk"])
     position = F.col(order) - F.col("_off") - F.size(F.filter("_dropped", lambda x: x < F.col(order)))
     return rows.withColumn(out, position.cast("bigint")).drop("_kept", "_blk", "_dropped", "_off")

@@ -349,7 +349,7 @@ def ingest_and_merge_run(
             audit.event("end", "SUCCESS", "ingestion and merge complete")
         except Exception as exc:  # the merge step reports its own failure
             outcome = MERGE_FAILED
-            audit.event("merge", "FAILED", f"merge into gold failed: {str(exc)[:2000]}", True)
+            audit.event("merge", "FAILED", f"merge into gold failed: {exc}", True)
             audit.event("end", "FAILURE", "merge failed; loaded rows stay in bronze")
     else:
         failed = outcome == LOAD_FAILURE

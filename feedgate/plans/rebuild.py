@@ -37,8 +37,6 @@ REBUILT_COLUMNS = ("file_record_unique_key",) + tuple(c for c in BRONZE_COLUMNS
 
 # Steps per mask word; 62 keeps every mask a positive BIGINT.
 _WORD = 62
-# Months a replay may span; far beyond any feed's history.
-MAX_STEPS = 100_000
 
 
 def _lowest_bit_index(word: Column) -> Column:
@@ -54,10 +52,8 @@ def rebuild_plan(bronze: DataFrame, feed: FeedConfig = LOAN_FEED) -> DataFrame:
         F.count(F.lit(1)).alias("record_count"),
         F.count_if(bad_row_condition(feed.rules)).alias("bad_rows"),
     )
-    month_rows = loads.select("file_month").distinct().orderBy("file_month").limit(MAX_STEPS + 1).collect()
+    month_rows = loads.select("file_month").distinct().orderBy("file_month").collect()
     months = [r["file_month"] for r in month_rows]
-    if len(months) > MAX_STEPS:
-        raise ValueError(f"more than {MAX_STEPS} monthly steps")
     if not months:
         return rows.limit(0).select(*REBUILT_COLUMNS, F.lit(None).cast("string").alias("merged_in"))
     month_list = F.array(*[F.lit(m) for m in months])

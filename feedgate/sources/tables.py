@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from feedgate.config import BRONZE_COLUMNS, payload_name
 
-# A contract describes one delivery layout; anything near this size is not a contract.
-MAX_CONTRACT_COLUMNS = 10_000
-
 
 @dataclass(frozen=True)
 class ContractColumn:
@@ -53,12 +50,9 @@ def contract_scan(contract_table: DataFrame) -> DataFrame:
 def load_contract(contract_table: DataFrame, source_name: str = "file_schema_contract") -> Contract:
     """Bring the contract to the driver as the load layout.
 
-    The contract is configuration with one row per expected column, so its
-    size is bounded; a table beyond ``MAX_CONTRACT_COLUMNS`` rows is refused.
+    The contract is configuration with one row per expected column.
     """
-    rows = contract_scan(contract_table).limit(MAX_CONTRACT_COLUMNS + 1).collect()
-    if len(rows) > MAX_CONTRACT_COLUMNS:
-        raise ValueError(f"contract has more than {MAX_CONTRACT_COLUMNS} columns")
+    rows = contract_scan(contract_table).collect()
     cols = tuple(ContractColumn(int(r.order_id), r.type, r.column_name) for r in rows)
     positions = [c.order_id for c in cols]
     if positions != list(range(len(cols))):

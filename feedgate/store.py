@@ -18,13 +18,9 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedgate.sources.stage import read_stage_lines, stage_listing
 
-# Beyond this many names a file filter is applied as a join instead of a literal list.
-MAX_LISTED_FILES = 100_000
-
 
 def shared_work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
@@ -53,20 +49,6 @@ def _read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has cores.
-
-    A table stored as a few large row groups scans as a few tasks, which leaves
-    row-heavy work (parsing, rule checks) on a few cores. Only such inputs are
-    redistributed; a scan that already has enough splits is left as it is, so
-    no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 @dataclass
 class TableStore:
     """Reads a feed's tables and appends to them.
@@ -74,15 +56,11 @@ class TableStore:
     With ``stage_root`` set, the staged files are read from that folder: the
     lines table is the files' numbered lines and the stage table is the
     folder's listing.
-
-    Tables named in ``spread_tables`` (the row-heavy ones) are spread over the
-    cluster's cores when they scan as fewer partitions (see ``spread``).
     """
 
     spark: SparkSession
     source_root: str
     write_root: str | None = None
-    spread_tables: frozenset[str] = frozenset({"raw_loan_monthly", "target_loan_monthly", "inbound_lines"})
     stage_root: str | None = None
     lines_table: str = "inbound_lines"
     stage_table: str = "stage_files"
@@ -95,20 +73,23 @@ class TableStore:
             raise RuntimeError("this store is read-only: give it a write_root")
         return f"{self.write_root.rstrip('/')}/{name}"
 
+    def committed_appends(self, name: str) -> list[str]:
+        """Folders of the table's finished appends; one without its commit marker was cut short."""
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        markers = hadoop.Path(f"{self.append_root(name)}/*/_SUCCESS")
+        found = markers.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(markers)
+        return [marker.getPath().getParent().toString() for marker in found or []]
+
     def read(self, name: str) -> DataFrame:
         """The whole table: base rows and every committed append."""
-        table = self._read(name)
-        return spread(table) if name in self.spread_tables else table
-
-    def _read(self, name: str) -> DataFrame:
         if self.stage_root is not None and name in (self.lines_table, self.stage_table):
             if name == self.lines_table:
                 return read_stage_lines(self.spark, self.stage_root)
             return stage_listing(self.spark, self.stage_root)
         base = _read_parquet(self.spark, self.base_path(name))
         added = None
-        if self.write_root is not None:
-            added = _read_parquet(self.spark, f"{self.append_root(name)}/*/")
+        if self.write_root is not None and (appends := self.committed_appends(name)):
+            added = self.spark.read.parquet(*appends)
         if base is None and added is None:
             raise FileNotFoundError(f"table {name!r} has no data under {self.source_root}")
         if base is None:
@@ -120,23 +101,17 @@ class TableStore:
     def read_lines_of(self, files: DataFrame) -> DataFrame:
         """Lines of the given files only (``files`` holds ``file_name``).
 
-        The names of one batch are a bounded listing; up to ``MAX_LISTED_FILES``
-        of them become a literal filter that reaches the Parquet scan, or the
-        exact paths read from the stage folder. More names fall back to a
-        semi join.
+        From a stage folder, only the paths of these files are read; their names
+        are a batch's listing, which the driver holds anyway.
         """
-        names = [r["file_name"] for r in files.select("file_name").distinct().limit(MAX_LISTED_FILES + 1).collect()]
-        if len(names) > MAX_LISTED_FILES:
+        if self.stage_root is None:
             return self.read(self.lines_table).join(files.select("file_name"), "file_name", "left_semi")
-        if self.stage_root is not None:
-            if not names:
-                return self.read(self.lines_table).limit(0)
-            return read_stage_lines(self.spark, self.stage_root, names)
-        return self._read(self.lines_table).filter(F.col("file_name").isin(names))
+        names = [r["file_name"] for r in files.select("file_name").distinct().collect()]
+        return read_stage_lines(self.spark, self.stage_root, names) if names else self.read(self.lines_table).limit(0)
 
     def exists(self, name: str) -> bool:
         try:
-            self._read(name)
+            self.read(name)
             return True
         except FileNotFoundError:
             return False
@@ -164,8 +139,7 @@ class TableStore:
 
     def with_fresh_writes(self, label: str) -> TableStore:
         """Same base tables, appends going to a new folder under the shared work root."""
-        return TableStore(self.spark, self.source_root, new_work_dir(self.spark, label), self.spread_tables,
-                          self.stage_root, self.lines_table, self.stage_table)
+        return TableStore(self.spark, self.source_root, new_work_dir(self.spark, label), self.stage_root, self.lines_table, self.stage_table)
 
 
 def store_for(spark: SparkSession, tables_dir: str, label: str | None = None) -> TableStore:

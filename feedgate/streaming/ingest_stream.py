@@ -136,8 +136,7 @@ class StreamIngest:
         loads = manifest.filter(F.col("status") == LOADED).select("file_name", "file_unique_key")
         # A batch's bronze rows go to folders named after the batch; a committed one means an
         # earlier attempt of this batch already wrote them, so no bronze scan is needed.
-        batch_folders = f"{self.store.append_root(names.bronze)}/stream-batch-{batch_id}-*/"
-        written = _read_or_none(spark, batch_folders) is not None
+        written = any(f"/stream-batch-{batch_id}-" in path for path in self.store.committed_appends(names.bronze))
         if not written and loads.limit(1).count() > 0:
             contract = load_contract(self.store.read(names.contract), names.contract)
             lines = self.store.read_lines_of(loads.select("file_name"))

@@ -12,24 +12,24 @@ from tests.builders import bronze, bronze_row, contract_frame, lines_frame
 
 
 def test_new_header_names_extend_bronze(spark):
-    files = {k: v for k, v in scenario.FILES.items() if k.endswith(("202604.csv.gz", "202601.csv.gz"))}
+    files = {k: v for k, v in scenario.FILES.items() if k.endswith(("202411.csv.gz", "202408.csv.gz"))}
     old = bronze(spark, [bronze_row("A", 1, "k", "t")])
     gold = spark.createDataFrame([("other",)], "file_name string")
     result = evolve_schema(old, lines_frame(spark, files), load_contract(contract_frame(spark)), gold)
-    assert result.new_columns == ("servicer_id",)
+    assert result.new_columns == ("branch_code",)
     rows = result.rows
-    assert rows.columns[-1] == "servicer_id" and len(rows.columns) == 16
-    assert rows.filter(F.col("file_unique_key") == "A").first().servicer_id is None
-    added = rows.filter(F.col("file_name").endswith("202604.csv.gz")).orderBy("file_row_number").collect()
-    assert [(r.file_row_number, r.servicer_id, r.loan_id, r.state, r.balance) for r in added] == [
-        (1, "64682", "A7731ZZ01", None, "568000.23"), (2, "64682", "100200300", None, "324000.01")]
+    assert rows.columns[-1] == "branch_code" and len(rows.columns) == 16
+    assert rows.filter(F.col("file_unique_key") == "A").first().branch_code is None
+    added = rows.filter(F.col("file_name").endswith("202411.csv.gz")).orderBy("file_row_number").collect()
+    assert [(r.file_row_number, r.branch_code, r.loan_id, r.state, r.balance) for r in added] == [
+        (1, "310", "HB-0012", "ME", "401990.55"), (2, "317", "44120931", "OHIO", "95210.00")]
     assert all(r.loaded_at is None and r.file_unique_key is None for r in added)
     # Files without new names are not admitted here.
-    assert rows.filter(F.col("file_name") == scenario.PREFIX + "LOAN_MONTHLY_202601.csv.gz").count() == 0
+    assert rows.filter(F.col("file_name") == scenario.PREFIX + "LOAN_MONTHLY_202408.csv.gz").count() == 0
 
 
 def test_stop_policy_raises_before_writing(spark):
-    files = {k: v for k, v in scenario.FILES.items() if k.endswith("202604.csv.gz")}
+    files = {k: v for k, v in scenario.FILES.items() if k.endswith("202411.csv.gz")}
     old = bronze(spark, [bronze_row("A", 1, "k", "t")])
     gold = spark.createDataFrame([], "file_name string")
     with pytest.raises(SchemaEvolutionStopped):
@@ -37,7 +37,7 @@ def test_stop_policy_raises_before_writing(spark):
 
 
 def test_merged_files_are_not_admitted(spark):
-    files = {k: v for k, v in scenario.FILES.items() if k.endswith("202604.csv.gz")}
+    files = {k: v for k, v in scenario.FILES.items() if k.endswith("202411.csv.gz")}
     old = bronze(spark, [bronze_row("A", 1, "k", "t")])
     gold = spark.createDataFrame([(next(iter(files)),)], "file_name string")
     result = evolve_schema(old, lines_frame(spark, files), load_contract(contract_frame(spark)), gold)

@@ -15,19 +15,19 @@ PAYLOAD = ["reporting_month", "loan_id", "servicer_name", "balance", "interest_r
 
 
 def test_corrected_redelivery_is_reported(spark):
-    jan = scenario.PREFIX + "LOAN_MONTHLY_202601.csv.gz"
-    original = scenario.FILES[jan]
+    august = scenario.PREFIX + "LOAN_MONTHLY_202408.csv.gz"
+    original = scenario.FILES[august]
     # A made-up correction: the second data row's balance changes and one row is added.
     corrected = list(original)
-    corrected[2] = corrected[2].replace("568471.23", "568471.99")
+    corrected[2] = corrected[2].replace("96310.75", "96311.75")
     corrected.append(corrected[3])
-    loaded_rows = delimited_rows(lines_frame(spark, {jan: original}), PAYLOAD)
+    loaded_rows = delimited_rows(lines_frame(spark, {august: original}), PAYLOAD)
     bronze = bronze_rows(loaded_rows, F.lit(utc(2026, 2, 1)).cast("timestamp"), r"LOAN_MONTHLY_(\d{6})\.csv\.gz")
-    staged = delimited_rows(lines_frame(spark, {jan: corrected}), PAYLOAD)
-    merged = spark.createDataFrame([(jan,)], "file_name string")
+    staged = delimited_rows(lines_frame(spark, {august: corrected}), PAYLOAD)
+    merged = spark.createDataFrame([(august,)], "file_name string")
     row = redelivered_file_changes(staged, bronze, merged).first()
     assert (row.staged_rows, row.loaded_rows, row.changed_rows, row.added_rows, row.removed_rows, row.changed) == (
-        11, 10, 1, 1, 0, True)
-    unchanged = redelivered_file_changes(delimited_rows(lines_frame(spark, {jan: original}), PAYLOAD), bronze,
+        12, 11, 1, 1, 0, True)
+    unchanged = redelivered_file_changes(delimited_rows(lines_frame(spark, {august: original}), PAYLOAD), bronze,
                                          merged).first()
     assert unchanged.changed is False and unchanged.changed_rows == 0

@@ -30,40 +30,40 @@ def test_first_run_loads_three_files_and_skips_two(spark, scratch):
     result = ingest_run(store, run_time=utc(2026, 5, 2))
     assert result.outcome == "SUCCESS_SKIPPED_FILES"
     assert statuses(result) == {
-        "202512.csv.gz": ("SCHEMA_MISMATCH", 0, "SUCCESS_SKIPPED_FILES"),
-        "202601.csv.gz": ("LOADED", 10, "SUCCESS_SKIPPED_FILES"),
-        "202602.csv.gz": ("LOADED", 12, "SUCCESS_SKIPPED_FILES"),
-        "202603.csv.gz": ("LOADED", 5, "SUCCESS_SKIPPED_FILES"),
-        "202604.csv.gz": ("SCHEMA_MISMATCH", 0, "SUCCESS_SKIPPED_FILES"),
+        "202407.csv.gz": ("SCHEMA_MISMATCH", 0, "SUCCESS_SKIPPED_FILES"),
+        "202408.csv.gz": ("LOADED", 11, "SUCCESS_SKIPPED_FILES"),
+        "202409.csv.gz": ("LOADED", 14, "SUCCESS_SKIPPED_FILES"),
+        "202410.csv.gz": ("LOADED", 6, "SUCCESS_SKIPPED_FILES"),
+        "202411.csv.gz": ("SCHEMA_MISMATCH", 0, "SUCCESS_SKIPPED_FILES"),
     }
     bronze = store.read(T.bronze)
-    assert bronze.count() == 27
+    assert bronze.count() == 31
     assert bronze.select("file_unique_key").distinct().count() == 3
     ledger = store.read(T.ledger)
     assert {r.status for r in ledger.collect()} == {"LOADED"} and ledger.count() == 3
     state = audit_run_state(store.read(T.audit)).first()
     assert state.final_status == "SUCCESS" and state.has_end
     messages = audit_messages(store.read(T.audit)).first()
-    assert "servicer_id" in messages.exception_messages and messages.exception_messages.startswith("\n--")
+    assert "branch_code" in messages.exception_messages and messages.exception_messages.startswith("\n--")
 
 
-def test_scheduled_run_merges_twelve_and_rerun_fails_on_skipped(spark, scratch):
+def test_scheduled_run_merges_sixteen_and_rerun_fails_on_skipped(spark, scratch):
     store = fresh_store(spark, scratch / "feed")
     first = ingest_and_merge_run(store, run_time=utc(2026, 5, 2)).first()
-    assert (first.outcome, first.files_loaded, first.rows_inserted) == ("SUCCESS_SKIPPED_FILES", 3, 12)
+    assert (first.outcome, first.files_loaded, first.rows_inserted) == ("SUCCESS_SKIPPED_FILES", 3, 16)
     gold = store.read(T.gold)
-    assert gold.count() == 12
+    assert gold.count() == 16
     assert {r.loan_id: (r.updated_at, r.state) for r in gold.collect()} == scenario.EXPECTED_SILVER
-    # The March load never reached gold, so the next run finds it again and skips it.
+    # The October load never reached gold, so the next run finds it again and skips it.
     second = ingest_run(store, run_time=utc(2026, 5, 3))
     got = statuses(second)
     assert second.outcome == "LOAD_FAILURE"
-    assert got["202603.csv.gz"][0] == "LOAD_SKIPPED"
-    assert got["202601.csv.gz"][0] == "ALREADY_MERGED" and got["202602.csv.gz"][0] == "ALREADY_MERGED"
-    assert store.read(T.bronze).count() == 27
+    assert got["202410.csv.gz"][0] == "LOAD_SKIPPED"
+    assert got["202408.csv.gz"][0] == "ALREADY_MERGED" and got["202409.csv.gz"][0] == "ALREADY_MERGED"
+    assert store.read(T.bronze).count() == 31
     # Merging again inserts nothing.
     again = merge_into_gold(store, silver_clean_view(store.read(T.bronze)), T.gold)
-    assert again.rows_inserted == 0 and store.read(T.gold).count() == 12
+    assert again.rows_inserted == 0 and store.read(T.gold).count() == 16
 
 
 def test_merge_failure_keeps_gold_and_bronze(spark, scratch):
@@ -74,13 +74,13 @@ def test_merge_failure_keeps_gold_and_bronze(spark, scratch):
     result = ingest_and_merge_run(store, run_time=utc(2026, 5, 2), target_schema=typed).first()
     assert result.outcome == "MERGE_FAILED" and result.rows_inserted == 0
     assert store.read(T.gold).count() == 0
-    assert store.read(T.bronze).count() == 27
+    assert store.read(T.bronze).count() == 31
     events = store.read(T.audit).filter(F.col("step") == "merge").first()
     assert events.status == "FAILED" and events.is_exception
 
 
 def test_no_new_files_and_all_mismatched(spark, scratch):
-    only_bad = {k: v for k, v in scenario.FILES.items() if k.endswith(("202512.csv.gz", "202604.csv.gz"))}
+    only_bad = {k: v for k, v in scenario.FILES.items() if k.endswith(("202407.csv.gz", "202411.csv.gz"))}
     store = fresh_store(spark, scratch / "bad", only_bad)
     result = ingest_run(store, run_time=utc(2026, 5, 2))
     assert result.outcome == "ALL_FILES_MISMATCH"
@@ -91,25 +91,25 @@ def test_no_new_files_and_all_mismatched(spark, scratch):
 
 def test_malformed_line_fails_its_file(spark, scratch):
     files = dict(scenario.FILES)
-    key = scenario.PREFIX + "LOAN_MONTHLY_202602.csv.gz"
+    key = scenario.PREFIX + "LOAN_MONTHLY_202409.csv.gz"
     files[key] = files[key] + ['"totals for ops only"']
     store = fresh_store(spark, scratch / "feed", files)
     result = ingest_run(store, run_time=utc(2026, 5, 2))
     got = statuses(result)
     assert result.outcome == "LOAD_FAILURE"
-    assert got["202602.csv.gz"][:2] == ("LOAD_FAILED", 0)
+    assert got["202409.csv.gz"][:2] == ("LOAD_FAILED", 0)
     ledger = {r.file_name.split("_")[-1]: r for r in store.read(T.ledger).collect()}
-    assert ledger["202602.csv.gz"].errors_seen == 1 and ledger["202602.csv.gz"].first_error == "malformed line 14"
-    assert store.read(T.bronze).count() == 15
+    assert ledger["202409.csv.gz"].errors_seen == 1 and ledger["202409.csv.gz"].first_error == "malformed line 16"
+    assert store.read(T.bronze).count() == 17
 
 
 def test_all_files_pass_gives_success(spark, scratch):
-    good = {k: v for k, v in scenario.FILES.items() if k.endswith(("202601.csv.gz", "202602.csv.gz"))}
+    good = {k: v for k, v in scenario.FILES.items() if k.endswith(("202408.csv.gz", "202409.csv.gz"))}
     store = fresh_store(spark, scratch / "feed", good)
     result = ingest_run(store, run_time=utc(2026, 5, 2))
     assert result.outcome == "SUCCESS"
     assert {r.status for r in result.files.collect()} == {"LOADED"}
-    assert store.read(T.bronze).count() == 22
+    assert store.read(T.bronze).count() == 25
 
 
 def test_scheduled_run_over_delivered_gzip_files(spark, scratch):
@@ -119,7 +119,7 @@ def test_scheduled_run_over_delivered_gzip_files(spark, scratch):
     write_stage(scratch / "stage", scenario.FILES)
     store = TableStore(spark, str(scratch / "feed"), stage_root=str(scratch / "stage")).with_fresh_writes("files")
     result = ingest_and_merge_run(store, run_time=utc(2026, 5, 2)).first()
-    assert (result.outcome, result.files_loaded, result.rows_inserted) == ("SUCCESS_SKIPPED_FILES", 3, 12)
+    assert (result.outcome, result.files_loaded, result.rows_inserted) == ("SUCCESS_SKIPPED_FILES", 3, 16)
     gold = {r.loan_id: (r.updated_at, r.state) for r in store.read(T.gold).collect()}
     assert gold == scenario.EXPECTED_SILVER
 
@@ -128,14 +128,14 @@ def test_order_check_rejects_shifted_columns_and_bronze_counts_as_loaded(spark,
     from tests.builders import HEADER
 
     swapped = [HEADER.replace('"balance"|"interest_rate"', '"interest_rate"|"balance"')] + [
-        "|".join(r.split("|")[i] for i in (0, 1, 2, 4, 3, 5, 6, 7, 8)) for r in scenario.JAN]
-    files = {scenario.PREFIX + "LOAN_MONTHLY_202601.csv.gz": swapped,
-             scenario.PREFIX + "LOAN_MONTHLY_202602.csv.gz": scenario.FILES[scenario.PREFIX + "LOAN_MONTHLY_202602.csv.gz"]}
+        "|".join(r.split("|")[i] for i in (0, 1, 2, 4, 3, 5, 6, 7, 8)) for r in scenario.AUGUST]
+    files = {scenario.PREFIX + "LOAN_MONTHLY_202408.csv.gz": swapped,
+             scenario.PREFIX + "LOAN_MONTHLY_202409.csv.gz": scenario.FILES[scenario.PREFIX + "LOAN_MONTHLY_202409.csv.gz"]}
     store = fresh_store(spark, scratch / "feed", files)
     plain = statuses(ingest_run(store.with_fresh_writes("a"), run_time=utc(2026, 5, 2)))
-    assert plain["202601.csv.gz"][0] == "LOADED"
+    assert plain["202408.csv.gz"][0] == "LOADED"
     checked = statuses(ingest_run(store.with_fresh_writes("b"), run_time=utc(2026, 5, 2), check_order=True))
-    assert checked["202601.csv.gz"][0] == "SCHEMA_MISMATCH" and checked["202602.csv.gz"][0] == "LOADED"
+    assert checked["202408.csv.gz"][0] == "SCHEMA_MISMATCH" and checked["202409.csv.gz"][0] == "LOADED"
 
 
 def test_bronze_load_without_ledger_row_counts_only_when_asked(spark, scratch):
@@ -143,17 +143,17 @@ def test_bronze_load_without_ledger_row_counts_only_when_asked(spark, scratch):
     from feedgate.sources.delimited import delimited_rows
     from tests.builders import lines_frame, write_table
 
-    jan = scenario.PREFIX + "LOAN_MONTHLY_202601.csv.gz"
-    feb = scenario.PREFIX + "LOAN_MONTHLY_202602.csv.gz"
-    folder = scenario.write_feed(spark, scratch / "feed", {jan: scenario.FILES[jan], feb: scenario.FILES[feb]})
-    # January reached bronze in an earlier run that crashed before writing its ledger row.
+    august = scenario.PREFIX + "LOAN_MONTHLY_202408.csv.gz"
+    september = scenario.PREFIX + "LOAN_MONTHLY_202409.csv.gz"
+    folder = scenario.write_feed(spark, scratch / "feed", {august: scenario.FILES[august], september: scenario.FILES[september]})
+    # August reached bronze in an earlier run that crashed before writing its ledger row.
     payload = ["reporting_month", "loan_id", "servicer_name", "balance", "interest_rate", "state", "updated_at",
                "loan_id_reporting_month", "testing_note"]
-    rows = delimited_rows(lines_frame(spark, {jan: scenario.FILES[jan]}), payload)
+    rows = delimited_rows(lines_frame(spark, {august: scenario.FILES[august]}), payload)
     loaded = bronze_rows(rows, F.lit(utc(2026, 4, 1)).cast("timestamp"), LOAN_FEED.file_month_pattern)
     write_table(loaded, folder, "raw_loan_monthly")
     store = TableStore(spark, str(folder))
     by_ledger = statuses(ingest_run(store.with_fresh_writes("a"), run_time=utc(2026, 5, 2)))
-    assert by_ledger["202601.csv.gz"][0] == "LOADED"
+    assert by_ledger["202408.csv.gz"][0] == "LOADED"
     by_bronze = statuses(ingest_run(store.with_fresh_writes("b"), run_time=utc(2026, 5, 2), count_bronze_loads=True))
-    assert by_bronze["202601.csv.gz"][0] == "LOAD_SKIPPED" and by_bronze["202602.csv.gz"][0] == "LOADED"
+    assert by_bronze["202408.csv.gz"][0] == "LOAD_SKIPPED" and by_bronze["202409.csv.gz"][0] == "LOADED"

@@ -17,22 +17,22 @@ PAYLOAD = ["reporting_month", "loan_id", "servicer_name", "balance", "interest_r
 
 
 def scenario_bronze(spark):
-    files = {k: v for k, v in scenario.FILES.items() if "20260" in k and "202604" not in k}
+    files = {k: v for k, v in scenario.FILES.items() if "202407" not in k and "202411" not in k}
     rows = delimited_rows(lines_frame(spark, files), PAYLOAD)
     return bronze_rows(rows, F.lit(utc(2026, 4, 1)).cast("timestamp"), r"LOAN_MONTHLY_(\d{6})\.csv\.gz")
 
 
 def test_scenario_clean_view(spark):
     b = scenario_bronze(spark)
-    assert b.count() == 27
+    assert b.count() == 31
     view = {r.loan_id: (r.updated_at, r.state) for r in silver.silver_clean_view(b).collect()}
     assert view == scenario.EXPECTED_SILVER
 
 
 def test_exact_duplicates_resolve_to_the_later_row(spark):
     b = scenario_bronze(spark)
-    row = silver.silver_clean_view(b).filter(F.col("loan_id") == "B8841ZZ02").first()
-    assert row.file_row_number == 6
+    row = silver.silver_clean_view(b).filter(F.col("loan_id") == "HB-0101").first()
+    assert row.file_row_number == 9
 
 
 def test_latest_by_text_ignores_offsets_and_null_wins(spark):
@@ -63,8 +63,8 @@ def test_fallback_when_newest_row_is_rejected(spark):
     b = scenario_bronze(spark)
     view = silver.silver_clean_view(b)
     fallback = {r.loan_id: r for r in silver.silver_fallback_loans(b, view).collect()}
-    assert fallback["SVX_900100200"].silver_updated_at == "2026-02-18T22:11:09+00:00"
-    assert fallback["SVX_900100200"].raw_latest_updated_at == "2026-03-18T22:11:09+00:00"
+    assert fallback["HB-0007"].silver_updated_at == "2024-09-02T09:15:00-04:00"
+    assert fallback["HB-0007"].raw_latest_updated_at == "2024-10-02T09:15:00-04:00"
     assert all(r.in_silver for r in fallback.values())
 
 
@@ -81,13 +81,13 @@ def test_row_scope_keeps_good_rows_of_bad_loads(spark):
 
 def test_as_of_only_sees_earlier_loads(spark):
     b = scenario_bronze(spark)
-    later = b.withColumn("loaded_at", F.when(F.col("file_month") == "2026-02", F.lit(utc(2026, 5, 1)))
+    later = b.withColumn("loaded_at", F.when(F.col("file_month") == "2024-09", F.lit(utc(2026, 5, 1)))
                          .otherwise(F.col("loaded_at")))
     view = silver.silver_as_of(later, F.lit(utc(2026, 4, 15)).cast("timestamp"))
-    # Without February, January (10 rows) passes against March (5 rows): threshold ceil(2.5 * 3.54) = 9.
-    assert {r.file_month for r in view.collect()} == {"2026-01"} and view.count() == 10
+    # Without September, August (11 rows) passes against October (6 rows): threshold ceil(2.5 * 3.54) = 9.
+    assert {r.file_month for r in view.collect()} == {"2024-08"} and view.count() == 11
     full = silver.silver_as_of(later, F.lit(utc(2027, 1, 1)).cast("timestamp"))
-    assert full.count() == 12
+    assert full.count() == 16
 
 
 def test_gold_snapshot_keeps_state(spark):
@@ -99,4 +99,4 @@ def test_gold_snapshot_keeps_state(spark):
 
 def test_accepted_rows_are_whole_loads(spark):
     b = scenario_bronze(spark)
-    assert accepted_rows(b).count() == 22
+    assert accepted_rows(b).count() == 25

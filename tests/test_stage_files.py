@@ -47,3 +47,16 @@ def test_listing_reports_sizes_and_zero_byte_files(spark, scratch):
     assert listed["b/LOAN_MONTHLY_202602 (1).csv.gz"] == 0
     assert all(size > 0 for name, size in listed.items() if name in files)
     assert stage_listing(spark, str(scratch / "stage")).filter(F.col("last_modified").isNull()).count() == 0
+
+
+def test_an_append_cut_short_is_not_read(spark, scratch):
+    from pathlib import Path
+
+    from feedgate.store import TableStore
+
+    store = TableStore(spark, str(scratch / "none"), write_root=str(scratch / "appends"))
+    whole = store.append("events", spark.range(3))
+    broken = store.append("events", spark.range(5))
+    (Path(broken) / "_SUCCESS").unlink()
+    assert store.read("events").count() == 3
+    assert [Path(p.removeprefix("file:")) for p in store.committed_appends("events")] == [Path(whole)]

@@ -47,10 +47,10 @@ def test_stream_ingest_matches_batch_whatever_the_batches(spark, scratch):
     ingest = run_stream(spark, store, scratch / "work", scratch / "arrivals")
     got = {r.file_name.split("_")[-1]: (r.status, r.rows_loaded) for r in ingest.results(spark).collect()}
     assert got == {
-        "202512.csv.gz": ("SCHEMA_MISMATCH", 0), "202601.csv.gz": ("LOADED", 10), "202602.csv.gz": ("LOADED", 12),
-        "202603.csv.gz": ("LOADED", 5), "202604.csv.gz": ("SCHEMA_MISMATCH", 0),
+        "202407.csv.gz": ("SCHEMA_MISMATCH", 0), "202408.csv.gz": ("LOADED", 11), "202409.csv.gz": ("LOADED", 14),
+        "202410.csv.gz": ("LOADED", 6), "202411.csv.gz": ("SCHEMA_MISMATCH", 0),
     }
-    assert store.read(T.bronze).count() == 27
+    assert store.read(T.bronze).count() == 31
     assert store.read(T.ledger).count() == 3
     # Delivered again in a later batch, a loaded file is skipped and adds no rows.
     write_arrivals(spark, scratch / "arrivals2", [[names[1]]])
@@ -58,7 +58,7 @@ def test_stream_ingest_matches_batch_whatever_the_batches(spark, scratch):
     ingest2.start(read_arrivals(spark, str(scratch / "arrivals2") + "/*"), str(scratch / "work2" / "ckpt")) \
         .awaitTermination()
     assert [r.status for r in ingest2.results(spark).collect()] == ["LOAD_SKIPPED"]
-    assert store.read(T.bronze).count() == 27
+    assert store.read(T.bronze).count() == 31
 
 
 def test_stream_restart_after_bronze_write_loads_each_file_once(spark, scratch):
@@ -74,10 +74,10 @@ def test_stream_restart_after_bronze_write_loads_each_file_once(spark, scratch):
     assert store.read(T.ledger).count() == 1
     resumed = run_stream(spark, store, scratch / "work", scratch / "arrivals")
     got = {r.file_name.split("_")[-1]: (r.status, r.rows_loaded) for r in resumed.results(spark).collect()}
-    assert got["202602.csv.gz"] == ("LOADED", 12) and got["202603.csv.gz"] == ("LOADED", 5)
+    assert got["202409.csv.gz"] == ("LOADED", 14) and got["202410.csv.gz"] == ("LOADED", 6)
     bronze = store.read(T.bronze)
-    assert bronze.count() == 27
-    assert bronze.select("file_record_unique_key").distinct().count() == 27
+    assert bronze.count() == 31
+    assert bronze.select("file_record_unique_key").distinct().count() == 31
     assert bronze.select("file_name", "file_unique_key").distinct().count() == 3
     assert store.read(T.ledger).filter(F.col("status") == "LOADED").count() == 3
 
@@ -126,7 +126,7 @@ def test_stream_from_a_stage_folder_of_gzip_files(spark, scratch):
     ingest.start(arrivals, str(scratch / "work" / "ckpt")).awaitTermination()
     got = {r.file_name.split("_")[-1]: (r.status, r.rows_loaded) for r in ingest.results(spark).collect()}
     assert got == {
-        "202512.csv.gz": ("SCHEMA_MISMATCH", 0), "202601.csv.gz": ("LOADED", 10), "202602.csv.gz": ("LOADED", 12),
-        "202603.csv.gz": ("LOADED", 5), "202604.csv.gz": ("SCHEMA_MISMATCH", 0),
+        "202407.csv.gz": ("SCHEMA_MISMATCH", 0), "202408.csv.gz": ("LOADED", 11), "202409.csv.gz": ("LOADED", 14),
+        "202410.csv.gz": ("LOADED", 6), "202411.csv.gz": ("SCHEMA_MISMATCH", 0),
     }
-    assert store.read(T.bronze).count() == 27
+    assert store.read(T.bronze).count() == 31
