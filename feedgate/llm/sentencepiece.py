@@ -14,12 +14,14 @@ the transducer one by one, and each distinct word once.
 
 from __future__ import annotations
 
-import re
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,14 +47,20 @@ class PieceTransducer:
         self.scores = {p.piece: p.score for p in spec.pieces if p.type == NORMAL}
         self.bytes = [i for i, p in enumerate(spec.pieces) if p.type == BYTE]
         self.unknown = next(i for i, p in enumerate(spec.pieces) if p.type == UNKNOWN)
-        self.longest = max(map(len, self.ids))
+        self.long: dict[str, list[str]] = {}  # pieces by their first four characters, longest first
+        for piece in sorted(self.ids, key=len, reverse=True):
+            if len(piece) >= 4:
+                self.long.setdefault(piece[:4], []).append(piece)
+        self.arcs: dict[str, list[str]] = {}
         self.written = [p.piece.replace(SPACE, " ").encode() if p.type == NORMAL else b"" for p in spec.pieces]
         for value, i in enumerate(self.bytes):
             self.written[i] = bytes([value])
         self.written[self.unknown] = " ⁇ ".encode()
-        by_word = all(SPACE not in p.lstrip(SPACE) for p in self.ids)
-        self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if by_word else r"(?s:.+)")
-        self.fits: dict[tuple[str, str], bool] = {}
+        # Where no piece goes on: after a word, or also between letters and other characters.
+        cuts = (rf"{SPACE}*(?:[\p{{L}}\p{{M}}]+|[^{SPACE}\p{{L}}\p{{M}}]+)|{SPACE}+", rf"{SPACE}*[^{SPACE}]+|{SPACE}+", r"(?s:.+)")
+        self.words = next(w for w in map(regex.compile, cuts) if all(w.fullmatch(p) for p in self.ids))
+        self.fits: dict[str, dict[str, bool]] = {}  # whether a step from the one piece to the other weighs zero
+        self.n_fits = 0
         self.spines: dict[str, tuple[list, list] | None] = {}
         self.known: dict[str, bytes] = {}
         self.limit = limit
@@ -85,13 +93,14 @@ class PieceTransducer:
                 self.spines[piece] = edges[0], edges[1]
         return self.spines[piece]
 
-    def weight_is_zero(self, last: str, piece: str) -> bool:
-        key = (last, piece)
-        if (fits := self.fits.get(key)) is None:
-            if len(self.fits) > 2 * self.limit:
-                self.fits.clear()
-            fits = self.fits[key] = self._stay_apart(last, piece)
-        return fits
+    def weigh(self, last: str, piece: str) -> bool:
+        """Whether the step from one piece to the next weighs zero, noted in ``fits``."""
+        if self.n_fits > 2 * self.limit:
+            self.fits.clear()
+            self.n_fits = 0
+        self.n_fits += 1
+        fit = self.fits.setdefault(last, {})[piece] = self._stay_apart(last, piece)
+        return fit
 
     def _stay_apart(self, last: str, piece: str) -> bool:
         """Whether no merge across the border comes before those that complete both pieces, or after them."""
@@ -115,36 +124,52 @@ class PieceTransducer:
             else:
                 j += 1
 
+    def arcs_on(self, ahead: str) -> list[str]:
+        """Pieces that may come where these four characters (fewer at a word's end) are next, longest first."""
+        if len(self.arcs) > self.limit:
+            self.arcs.clear()
+        short = [ahead[:n] for n in range(min(3, len(ahead)), 0, -1) if n == 1 or ahead[:n] in self.ids]
+        arcs = self.arcs[ahead] = self.long.get(ahead, []) + short
+        return arcs
+
     def shortest_path(self, word: str) -> list[str]:
-        """The pieces of a word: the only path of finite weight."""
-        paths: list[list[tuple]] = [[] for _ in range(len(word) + 1)]
-        paths[0] = [("", None)]
-        for start in range(len(word)):
-            if not paths[start]:
-                continue
-            for stop in range(start + 1, min(len(word), start + self.longest) + 1):
-                piece = word[start:stop]
-                if stop == start + 1 or piece in self.ids:
-                    for path in paths[start]:
-                        if self.weight_is_zero(path[0], piece):
-                            paths[stop].append((piece, path))
-                            break
-        path, pieces = paths[-1][0], []
-        while path[1] is not None:
-            pieces.append(path[0])
-            path = path[1]
-        return pieces[::-1]
+        """The pieces of a word: the only path of finite weight.
+
+        The search goes depth first, longest pieces first, along steps of weight zero.
+        Only one such path leads to any place in the word, so a place that leads
+        nowhere is never tried again.
+        """
+        size, arcs, fits = len(word), self.arcs, self.fits
+        stops, pieces, dead = [0], [""], set()
+        while (start := stops[-1]) < size:
+            last, ahead = pieces[-1], word[start:start + 4]
+            known = fits.get(last) or {}
+            for piece in arcs.get(ahead) or self.arcs_on(ahead):
+                stop = start + len(piece)
+                if stop in dead or stop > start + 4 and not word.startswith(piece, start):
+                    continue
+                fit = known.get(piece)
+                if fit or fit is None and self.weigh(last, piece):
+                    stops.append(stop)
+                    pieces.append(piece)
+                    break
+            else:
+                dead.add(start)
+                stops.pop()
+                pieces.pop()
+        return pieces[1:]
+
+    def spelt(self, character: str) -> list[int]:
+        """A character without a piece, in bytes if the model has them."""
+        return [self.bytes[b] for b in character.encode()] if self.bytes else [self.unknown]
 
     def _word_ids(self, word: str) -> bytes:
-        out = array("i")
-        for piece in self.shortest_path(word):
-            if piece in self.ids:
-                out.append(self.ids[piece])
-            elif self.bytes:
-                out.extend(self.bytes[b] for b in piece.encode())
-            else:
-                out.append(self.unknown)
-        return out.tobytes()
+        pieces = self.shortest_path(word)
+        try:
+            return array("i", [self.ids[piece] for piece in pieces]).tobytes()
+        except KeyError:  # a character without a piece
+            spelt = ([self.ids[p]] if p in self.ids else self.spelt(p) for p in pieces)
+            return array("i", chain.from_iterable(spelt)).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Piece ids of a text as packed 32-bit integers."""
@@ -153,9 +178,8 @@ class PieceTransducer:
         words = self.words.findall(self.prefix + text.replace(" ", SPACE))
         if len(self.known) > self.limit:
             self.known.clear()
-        for word in set(words):
-            if word not in self.known:
-                self.known[word] = self._word_ids(word)
+        for word in set(words).difference(self.known):
+            self.known[word] = self._word_ids(word)
         return b"".join(map(self.known.__getitem__, words))
 
     def decode(self, ids: Iterable[int]) -> str:
@@ -167,7 +191,13 @@ def _compiled(docs: DataFrame, model_file: str):
     """A function giving each task its transducer; the model (under 10 MB) is broadcast."""
     with open(model_file, "rb") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
-    return lambda: PieceTransducer(shared.value)
+    return lambda: _transducer(shared.value)
+
+
+@lru_cache(maxsize=1)
+def _transducer(model: bytes) -> PieceTransducer:
+    """A worker's transducer: its tasks share the compiled pieces and the words known so far."""
+    return PieceTransducer(model)
 
 
 def _id_lists(encoded: list[bytes]) -> pa.Array:
