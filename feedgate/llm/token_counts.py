@@ -16,6 +16,7 @@ import json
 import os
 import uuid
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -66,6 +67,12 @@ class TokenCounter:
         return sum(map(self.counts.__getitem__, pieces))
 
 
+@lru_cache(maxsize=1)
+def _counter(definition: str) -> TokenCounter:
+    """A worker's counter: its tasks share one tokenizer and the pieces counted so far."""
+    return TokenCounter(definition)
+
+
 def _cached(docs: DataFrame, cache_dir: str) -> DataFrame:
     spark = docs.sparkSession
     try:
@@ -92,7 +99,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str, cache_dir: str, limit: in
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(shared.value)
+        counter = _counter(shared.value)
         for part in by_size(batches):
             counts = [counter.count(t.decode()) for t in part["text"].to_pylist()]
             yield pa.RecordBatch.from_pydict({
