@@ -57,6 +57,7 @@ LOAD_FAILURE = "LOAD_FAILURE"
 SUCCESS_SKIPPED_FILES = "SUCCESS_SKIPPED_FILES"
 SUCCESS = "SUCCESS"
 MERGE_FAILED = "MERGE_FAILED"
+RUN_ERROR = "ERROR"
 
 
 @dataclass(frozen=True)

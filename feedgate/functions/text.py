@@ -20,6 +20,7 @@ _QUOTED_FIELD = r'^"[^"]*+(?:""[^"]*+)*+"\z'
 
 # A plain decimal number: optional sign, digits, optional point and digits.
 PLAIN_DECIMAL = r"[+-]?\d+(\.\d+)?"
+LARGEST_DECIMAL2 = "9" * 36 + ".99"
 # An ISO 8601 date-time with optional fraction and optional Z or +hh:mm offset.
 ISO_DATETIME = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?"
 
@@ -62,10 +63,12 @@ def is_plain_decimal(text: Column, allow_outer_space: bool = True) -> Column:
 def decimal2(text: Column) -> Column:
     """Value of a plain decimal text rounded half away from zero to two places.
 
-    NULL when the text is NULL, is not a plain decimal, or does not fit
-    DECIMAL(38, 2).
+    NULL when the text is NULL or not a plain decimal. A number beyond
+    DECIMAL(38, 2) becomes the outermost value of its sign, so range checks see it.
     """
-    return F.when(is_plain_decimal(text), trim_outer(text).try_cast("decimal(38,2)"))
+    number = trim_outer(text)
+    outermost = F.when(number.startswith("-"), F.lit("-" + LARGEST_DECIMAL2)).otherwise(F.lit(LARGEST_DECIMAL2))
+    return F.when(is_plain_decimal(text), F.coalesce(number.try_cast("decimal(38,2)"), outermost.cast("decimal(38,2)")))
 
 
 def is_iso_datetime(text: Column) -> Column:

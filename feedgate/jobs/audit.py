@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgate.config import LOAN_FEED
 from feedgate.jobs.common import contract_of, open_store
-from feedgate.operators import audit, discovery, monitoring
+from feedgate.operators import audit, discovery, history, monitoring
 from feedgate.sources.delimited import delimited_rows
 
 T = LOAN_FEED.tables
@@ -36,6 +36,17 @@ def run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.run_outcomes(_events(spark, tables_dir))
 
 
+def loan_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each loan's accepted revisions and what each one changed."""
+    return history.loan_revision_history(open_store(spark, tables_dir).read(T.bronze))
+
+
+def gold_integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per merged load: whether bronze still holds its rows unchanged and the gates still accept it."""
+    store = open_store(spark, tables_dir)
+    return history.gold_integrity_audit(store.read(T.bronze), store.read(T.gold))
+
+
 def repeated_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files that bronze holds from more than one load."""
     return monitoring.repeated_loads(open_store(spark, tables_dir).read(T.bronze))

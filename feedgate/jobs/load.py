@@ -12,7 +12,7 @@ against the same tables returns the same rows.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,7 +113,21 @@ def gold_merge_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Insert every clean record gold lacks; returns the inserted rows."""
     store = open_store(spark, tables_dir, "gold-merge")
     silver = silver_clean_view(store.read(T.bronze), LOAN_FEED)
-    return ingest_plan.merge_into_gold(store, silver, T.gold).rows
+    merged = ingest_plan.merge_into_gold(store, silver, T.gold)
+    report = ingest_plan.inserted_report(merged.rows_inserted)
+    store.append(T.audit, audit_event(spark, new_run_id(), 1, datetime.now(timezone.utc), "merge", "OK", report, False))
+    return merged.rows
+
+
+def audited_ingest_run(spark: SparkSession, tables_dir: str, run_time: datetime | None = None) -> DataFrame:
+    """The scheduled run, with its audit record as the result: times, outcome and exception messages."""
+    store = open_store(spark, tables_dir, "audited-run")
+    return ingest_plan.audited_ingest_run(store, LOAN_FEED, run_time or latest_activity(store))
+
+
+def retry_failed_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze loads that waited for a merge, after merging what the clean view has of them."""
+    return ingest_plan.retry_failed_merge(open_store(spark, tables_dir, "merge-retry"), LOAN_FEED)
 
 
 def ledger_gap_repair(spark: SparkSession, tables_dir: str) -> DataFrame:

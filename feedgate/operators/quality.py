@@ -136,8 +136,10 @@ def quarantine_records(bronze: DataFrame, rules: QualityRules = QualityRules())
 
 def rows_per_load(bronze: DataFrame) -> DataFrame:
     """``file_unique_key, file_name, record_count``: all rows of each load, bad and repeated included."""
-    return bronze.groupBy("file_unique_key").agg(
-        F.max("file_name").alias("file_name"), F.count(F.lit(1)).alias("record_count")
+    # Counting by load and name needs no sort of bronze, as taking the greatest name from its rows would.
+    named = bronze.groupBy("file_unique_key", "file_name").agg(F.count(F.lit(1)).alias("record_count"))
+    return named.groupBy("file_unique_key").agg(
+        F.max("file_name").alias("file_name"), F.sum("record_count").alias("record_count")
     )
 
 
@@ -167,12 +169,17 @@ def load_gates(bronze: DataFrame, rules: QualityRules = QualityRules()) -> DataF
     Columns: ``file_unique_key, file_name, loaded_at, record_count, threshold,
     bad_rows, count_pass, accepted, reject_reason``.
     """
-    per_load = bronze.groupBy("file_unique_key").agg(
-        F.max("file_name").alias("file_name"),
+    named = bronze.groupBy("file_unique_key", "file_name").agg(
         F.max("loaded_at").alias("loaded_at"),
         F.count(F.lit(1)).alias("record_count"),
         F.count_if(bad_row_condition(rules)).alias("bad_rows"),
     )
+    per_load = named.groupBy("file_unique_key").agg(
+        F.max("file_name").alias("file_name"),
+        F.max("loaded_at").alias("loaded_at"),
+        F.sum("record_count").alias("record_count"),
+        F.sum("bad_rows").alias("bad_rows"),
+    )
     threshold = count_threshold(per_load, rules.count_k)
     gated = per_load.withColumn("threshold", threshold).withColumn(
         "count_pass", F.coalesce(F.col("record_count") >= F.col("threshold"), F.lit(False))

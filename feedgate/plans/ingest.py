@@ -13,6 +13,8 @@ one-row summary per decision comes back to the driver.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -29,6 +31,7 @@ from feedgate.config import (
     LOADED,
     MERGE_FAILED,
     NO_NEW_FILES,
+    RUN_ERROR,
     SCHEMA_MISMATCH,
     SUCCESS,
     SUCCESS_SKIPPED_FILES,
@@ -40,12 +43,20 @@ from feedgate.operators.contract import column_order_check, infer_from_profile,
 from feedgate.operators.discovery import loaded_names, merged_names
 from feedgate.operators.gold import cast_strict, new_records
 from feedgate.operators.load import LOAD_RESULT_COLUMNS, bronze_rows, ledger_rows
+from feedgate.operators.quality import load_gates
 from feedgate.operators.silver import silver_clean_view
 from feedgate.sources.delimited import checkpointed_profile, delimited_rows, errors_from_profile
 from feedgate.sources.tables import Contract, load_contract
 from feedgate.store import TableStore
 
 
+# Texts that readers of the run record look for.
+NO_NEW_FILES_MESSAGE = "No new files to ingest"
+SOME_MISMATCH_MESSAGE = "Some files failed file schema check. Check procedure_run_report column for details"
+ALL_MISMATCH_MESSAGE = "All files failed file schema check, see variant object for mismatched columns"
+LOAD_FAILURE_MESSAGE = "Copy into failure: not all file/rows successfully loaded"
+
+
 def _utc(ts: datetime) -> datetime:
     return ts if ts.tzinfo else ts.replace(tzinfo=timezone.utc)
 
@@ -140,11 +151,14 @@ class AuditWriter:
         self.run_time = _utc(self.run_time)
         self._wall_start = datetime.now(timezone.utc)
         self._pending: list[tuple] = []
+        self.some_mismatched = False
 
     def note(self, step: str, status: str, message: str | None, is_exception: bool = False) -> None:
         self.seq += 1
-        when = self.run_time + (datetime.now(timezone.utc) - self._wall_start)
-        self._pending.append((self.run_id, self.seq, when, step, status, message, is_exception))
+        self._pending.append((self.run_id, self.seq, self.now(), step, status, message, is_exception))
+
+    def now(self) -> datetime:
+        return self.run_time + (datetime.now(timezone.utc) - self._wall_start)
 
     def flush(self) -> None:
         if self._pending:
@@ -156,6 +170,16 @@ class AuditWriter:
         self.note(step, status, message, is_exception)
         self.flush()
 
+    @contextmanager
+    def closes_on_error(self) -> Iterator[None]:
+        """End the run in the audit with the whole error text if anything inside fails."""
+        try:
+            yield
+        except Exception as exc:
+            self.note("error", "FAILED", str(exc), True)
+            self.event("end", "FAILURE", "run ended by an unexpected error")
+            raise
+
 
 @dataclass
 class IngestResult:
@@ -189,14 +213,21 @@ def ingest_run(
     ``count_bronze_loads`` counts a file as loaded when bronze holds it, even
     if a crash kept its ledger row from being written.
     """
-    spark = store.spark
-    names = feed.tables
     run_time = _utc(run_time or datetime.now(timezone.utc))
     run_id = run_id or new_run_id()
-    if audit is None:
-        audit = AuditWriter(store, run_id, run_time, names.audit)
-        audit.event("start", "STARTED", f"{feed.name} ingestion run opened")
+    if audit is not None:  # the caller opened the run and closes it
+        return _ingest(store, feed, run_time, run_id, widen_numbers, close_run, audit, check_order, count_bronze_loads)
+    audit = AuditWriter(store, run_id, run_time, feed.tables.audit)
+    audit.event("start", "STARTED", f"{feed.name} ingestion run opened")
+    with audit.closes_on_error():
+        return _ingest(store, feed, run_time, run_id, widen_numbers, close_run, audit, check_order, count_bronze_loads)
+
 
+def _ingest(store: TableStore, feed: FeedConfig, run_time: datetime, run_id: str, widen_numbers: bool, close_run: bool,
+            audit: AuditWriter, check_order: bool, count_bronze_loads: bool) -> IngestResult:
+    """The steps of an opened run."""
+    spark = store.spark
+    names = feed.tables
     contract = load_contract(store.read(names.contract), names.contract)
     lines = store.read(names.lines)
     stage = store.read(names.stage)
@@ -228,6 +259,7 @@ def ingest_run(
 
     audit.note("discover", "OK", f"{summary['n_new']} new files: {summary['file_list']}")
     if outcome == NO_NEW_FILES:
+        audit.note("discover", "STOPPED", NO_NEW_FILES_MESSAGE, True)
         if close_run:
             audit.note("end", "SUCCESS", "process suspended: no new files to load")
         audit.flush()
@@ -243,6 +275,7 @@ def ingest_run(
                 audit.note("end", "FAILURE", "process suspended: bad file content")
             audit.flush()
             return _finish(spark, run_id, outcome, 0, 0, None, status_path)
+        audit.some_mismatched = True
         audit.note("schema_check", "WARNING", f"some files failed the schema check: {text}", True)
     else:
         audit.note("schema_check", "OK", "schema check: every file matches the contract")
@@ -332,28 +365,86 @@ def ingest_and_merge_run(
     One row: ``run_id, outcome, files_loaded, rows_inserted``. A failed merge
     reports MERGE_FAILED, leaves gold unchanged and keeps this run's bronze rows.
     """
-    spark = store.spark
-    run_id = new_run_id()
-    run_time = _utc(run_time or datetime.now(timezone.utc))
-    audit = AuditWriter(store, run_id, run_time, feed.tables.audit)
+    audit = _open_scheduled_run(store, feed, run_time)
+    with audit.closes_on_error():
+        outcome, files_loaded, inserted, _ = _ingest_and_merge(store, feed, audit, widen_numbers, target_schema)
+    row = [(audit.run_id, outcome, files_loaded, inserted)]
+    return store.spark.createDataFrame(row, "run_id string, outcome string, files_loaded bigint, rows_inserted bigint")
+
+
+def audited_ingest_run(store: TableStore, feed: FeedConfig = LOAN_FEED, run_time: datetime | None = None) -> DataFrame:
+    """The scheduled run's own record, one row, however it ends: an error is recorded, not raised."""
+    audit = _open_scheduled_run(store, feed, run_time)
+    try:
+        with audit.closes_on_error():
+            outcome, _, _, error = _ingest_and_merge(store, feed, audit)
+    except Exception as exc:
+        outcome, error = RUN_ERROR, str(exc)
+    ended = audit.now()
+    seconds = int((ended - audit.run_time).total_seconds())
+    by_outcome = {NO_NEW_FILES: NO_NEW_FILES_MESSAGE, ALL_FILES_MISMATCH: ALL_MISMATCH_MESSAGE, LOAD_FAILURE: LOAD_FAILURE_MESSAGE}
+    messages = [SOME_MISMATCH_MESSAGE] if audit.some_mismatched else []
+    messages += [m for m in (by_outcome.get(outcome, error),) if m is not None]
+    text = "".join(f"\n--{m}" for m in messages) or None
+    took = f"{seconds // 3600:02d}:{seconds // 60 % 60:02d}:{seconds % 60:02d}"
+    return store.spark.createDataFrame(
+        [(audit.run_id, outcome, audit.run_time, ended, took, text)],
+        "run_id string, outcome string, start_time timestamp, end_time timestamp, processing_time_hhmmss string, "
+        "exception_messages string")
+
+
+def _open_scheduled_run(store: TableStore, feed: FeedConfig, run_time: datetime | None) -> AuditWriter:
+    audit = AuditWriter(store, new_run_id(), run_time or datetime.now(timezone.utc), feed.tables.audit)
     audit.event("start", "STARTED", f"{feed.name} scheduled run opened")
-    ingest = ingest_run(store, feed, run_time, run_id, widen_numbers, close_run=False, audit=audit)
-    outcome = ingest.outcome
-    inserted = 0
+    return audit
+
+
+def _ingest_and_merge(store: TableStore, feed: FeedConfig, audit: AuditWriter, widen_numbers: bool = False,
+                      target_schema: StructType | None = None) -> tuple[str, int, int, str | None]:
+    """Outcome, files loaded, rows inserted and the merge's error text of an opened run."""
+    ingest = ingest_run(store, feed, audit.run_time, audit.run_id, widen_numbers, close_run=False, audit=audit)
+    outcome, inserted, error = ingest.outcome, 0, None
     if outcome in (SUCCESS, SUCCESS_SKIPPED_FILES):
-        silver = silver_clean_view(store.read(feed.tables.bronze), feed)
         try:
-            merged = merge_into_gold(store, silver, feed.tables.gold, target_schema)
-            inserted = merged.rows_inserted
-            audit.event("merge", "OK", json.dumps([{"number of rows inserted": inserted}]))
-            audit.event("end", "SUCCESS", "ingestion and merge complete")
+            silver = silver_clean_view(store.read(feed.tables.bronze), feed)
+            inserted = merge_into_gold(store, silver, feed.tables.gold, target_schema).rows_inserted
         except Exception as exc:  # the merge step reports its own failure
-            outcome = MERGE_FAILED
-            audit.event("merge", "FAILED", f"merge into gold failed: {exc}", True)
+            outcome, error = MERGE_FAILED, str(exc)
+            audit.note("merge", "FAILED", f"merge into gold failed: {error}", True)
             audit.event("end", "FAILURE", "merge failed; loaded rows stay in bronze")
+        else:
+            audit.note("merge", "OK", inserted_report(inserted))
+            audit.event("end", "SUCCESS", "ingestion and merge complete")
     else:
         failed = outcome == LOAD_FAILURE
         audit.event("end", "FAILURE" if failed else "SUCCESS",
                     "load failed; merge skipped" if failed else "process suspended; merge skipped")
-    row = [(run_id, outcome, int(ingest.files_loaded), int(inserted))]
-    return spark.createDataFrame(row, "run_id string, outcome string, files_loaded bigint, rows_inserted bigint")
+    return outcome, int(ingest.files_loaded), int(inserted), error
+
+
+def inserted_report(rows: int) -> str:
+    return json.dumps([{"number of rows inserted": rows}])
+
+
+def retry_failed_merge(store: TableStore, feed: FeedConfig = LOAN_FEED, run_time: datetime | None = None) -> DataFrame:
+    """Merge the clean view into gold without new files, and tell what became of each waiting load.
+
+    One row per load without rows in gold beforehand, or with rows inserted now:
+    MERGED, REJECTED by the gates, or SUPERSEDED by later updates of its loans.
+    """
+    names = feed.tables
+    bronze, gold = store.read(names.bronze), store.read(names.gold)
+    audit = AuditWriter(store, new_run_id(), run_time or datetime.now(timezone.utc), names.audit)
+    audit.event("start", "STARTED", f"{feed.name} merge repeated")
+    with audit.closes_on_error():
+        merged = merge_into_gold(store, silver_clean_view(bronze, feed), names.gold)
+        audit.note("merge", "OK", inserted_report(merged.rows_inserted))
+        audit.event("end", "SUCCESS", "merge complete")
+    loads = bronze.select("file_unique_key", "file_name").distinct().groupBy("file_unique_key").agg(F.min("file_name").alias("file_name"))
+    gates = load_gates(bronze, feed.rules).select("file_unique_key", "accepted")
+    inserted = merged.rows.groupBy("file_unique_key").agg(F.count(F.lit(1)).alias("rows_inserted"))
+    before = gold.select("file_unique_key").distinct().withColumn("in_gold", F.lit(True))
+    judged = loads.join(gates, "file_unique_key").join(inserted, "file_unique_key", "left").join(before, "file_unique_key", "left")
+    result = F.when(F.col("rows_inserted") > 0, "MERGED").when(~F.col("accepted"), "REJECTED").otherwise("SUPERSEDED")
+    return judged.filter("in_gold IS NULL OR rows_inserted > 0").select(
+        "file_unique_key", "file_name", result.alias("result"), F.coalesce("rows_inserted", F.lit(0).cast("bigint")).alias("rows_inserted"))
