@@ -19,16 +19,18 @@ third of the corpus has costs one row for each slice.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
-from itertools import chain, groupby
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.llm.batches import WordHashes, by_size, mixed, texts_of, whole_groups
+from feedgate.llm.batches import by_size, mixed, texts_of, whole_groups
 from feedgate.llm.simhash import connected_rows
 
 TABLE_BITS = 22
@@ -36,15 +38,41 @@ BLOCK = 1 << 12
 LINES = "set_key binary, doc_id long, line int, size int, sketch binary, skipped int, prefix binary"
 
 
+SPACE = re.compile(rb"\s")
+IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
+#: A word's hash is the sum of its bytes' values, each times a power of the ratio by its place.
+BYTE_VALUES = np.random.default_rng(11).integers(0, 1 << 64, 256, np.uint64, endpoint=False)
+RATIO = np.uint64(0x9E3779B97F4A7C15)
+
+
+def hashed_words(text: bytes, limit: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of a text starts, and the words' 64-bit hashes, computed for about ``limit`` bytes at a time."""
+    starts, hashes, begin = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0
+    while begin < len(text):
+        space = SPACE.search(text, begin + limit)
+        piece = np.frombuffer(text, np.uint8, (space.end() if space else len(text)) - begin, begin)
+        inside = ~IS_SPACE[piece]
+        edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+        length = edges[1::2] - edges[::2]
+        if len(length):
+            first = np.cumsum(length) - length
+            within = np.arange(length.sum()) - np.repeat(first, length)
+            powers = np.multiply.accumulate(np.full(length.max(), RATIO))
+            hashes.append(mixed(np.add.reduceat(BYTE_VALUES[piece[inside]] * powers[within], first)))
+            starts.append(edges[::2] + begin)
+        begin += len(piece)
+    return np.concatenate(starts), np.concatenate(hashes)
+
+
 def count_words(texts: DataFrame) -> np.ndarray:
     """Logarithmic counts of all words by hash, 4 MB whatever the corpus; 1 means that a word is unique."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, cache = np.zeros(1 << TABLE_BITS, np.uint32), WordHashes()
+        table = np.zeros(1 << TABLE_BITS, np.uint32)
         for part in by_size(batches):
-            words = [w for t in part["text"].to_pylist() for w in t.lower().split()]
-            slots, counts = np.unique(cache.of(words) >> np.uint64(64 - TABLE_BITS), return_counts=True)
-            table[slots.astype(np.int64)] += counts.astype(np.uint32)
-        blocks = table.reshape(-1, BLOCK)
+            _, hashes = hashed_words(b"\n".join(part["text"].to_pylist()).lower())
+            np.add.at(table, (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64), np.uint32(1))
+        # All lowest bytes first, then the next ones: the high bytes are mostly zero and take no room on disk.
+        blocks = table.view(np.uint8).reshape(-1, BLOCK, 4).transpose(0, 2, 1)
         yield pa.RecordBatch.from_pydict({"block": pa.array(range(len(blocks)), pa.int32()),
                                           "counts": pa.array([b.tobytes() for b in blocks], pa.binary())})
 
@@ -52,7 +80,8 @@ def count_words(texts: DataFrame) -> np.ndarray:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, counts in zip(batch["block"].to_pylist(), batch["counts"].to_pylist()):
-                totals[block] = totals.get(block, 0) + np.frombuffer(counts, np.uint32).astype(np.int64)
+                own = np.frombuffer(counts, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+                totals[block] = totals.get(block, 0) + own.astype(np.int64)
         logs = [np.where(t > 0, np.minimum(255, np.ceil(4 * np.log2(np.maximum(t, 1))) + 1), 0) for t in totals.values()]
         yield pa.RecordBatch.from_pydict({"block": pa.array(totals, pa.int32()),
                                           "counts": pa.array([x.astype(np.uint8).tobytes() for x in logs], pa.binary())})
@@ -64,31 +93,26 @@ def count_words(texts: DataFrame) -> np.ndarray:
     return table.ravel()
 
 
-class WordNumbers(dict):
-    """64-bit numbers of words: the logarithmic count in front, then 56 bits of hash."""
-
-    def __init__(self, counts: np.ndarray, limit: int = 300_000):
-        super().__init__()
-        self.counts, self.limit = counts, limit
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        value = xxhash.xxh64_intdigest(word)
-        number = self[word] = int(self.counts[value >> (64 - TABLE_BITS)]) << 56 | value & (1 << 56) - 1
-        return number
-
-
-def line_words(lines: list[bytes], numbers: WordNumbers) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct word numbers of all lines in a row, and where each line's words begin and end."""
-    split = [line.split() for line in lines]
-    sizes = np.fromiter(map(len, split), np.int64, len(split))
-    words = np.fromiter(map(numbers.__getitem__, chain.from_iterable(split)), np.uint64, sizes.sum())
-    line = np.repeat(np.arange(len(lines)), sizes)
+def judged_lines(texts: list[bytes], counts: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All lines of ``min_words`` words or more: their text, their number in it, their words, and the bounds of
+    each line's words. Words are sorted and distinct within a line, and stand as 64-bit numbers: the logarithmic
+    count in front, then 56 bits of hash."""
+    joined = b"\n".join(texts).lower()
+    starts, hashes = hashed_words(joined)
+    breaks = np.flatnonzero(np.frombuffer(joined, np.uint8) == ord("\n"))
+    line = np.searchsorted(breaks, starts)
+    judged = np.bincount(line, minlength=len(breaks) + 1) >= min_words
+    own = judged[line]
+    line, hashes = (np.cumsum(judged) - 1)[line[own]], hashes[own]
+    count = counts[(hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)].astype(np.uint64)
+    words = count << np.uint64(56) | hashes & np.uint64((1 << 56) - 1)
     words = words[np.lexsort((words, line))]
     new = np.ones(len(words), bool)
     new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
-    return words[new], np.cumsum(np.append(0, np.bincount(line[new], minlength=len(lines))))
+    bounds = np.cumsum(np.append(0, np.bincount(line[new], minlength=judged.sum())))
+    n_lines = np.array([t.count(b"\n") + 1 for t in texts])
+    number = np.arange(len(judged)) - np.repeat(np.cumsum(n_lines) - n_lines, n_lines)
+    return np.repeat(np.arange(len(texts)), n_lines)[judged], number[judged], words[new], bounds
 
 
 def parity_sketches(words: np.ndarray, size: np.ndarray) -> list[bytes]:
@@ -101,10 +125,13 @@ def parity_sketches(words: np.ndarray, size: np.ndarray) -> list[bytes]:
     return [flipped[(b - w) // 8:b // 8] for b, w in zip(ends.tolist(), width.tolist())]
 
 
-def folded(sketches: list[bytes]) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+def folded(sketches: pa.Array) -> tuple[np.ndarray, dict[int, np.ndarray]]:
     """Number of 64-bit words of each sketch, and all sketches folded to 1, 2, 4 and 8 words where they have as many."""
-    width = np.fromiter((len(s) // 8 for s in sketches), np.int64, len(sketches))
-    table = np.frombuffer(b"".join(s.ljust(64, b"\0") for s in sketches), np.uint64).reshape(-1, 8)
+    width = pc.binary_length(sketches).to_numpy(zero_copy_only=False).astype(np.int64) // 8
+    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(sketches)], pa.int32()), sketches), b"")[0].as_py()
+    row = np.repeat(np.arange(len(width)), width)
+    table = np.zeros((len(width), 8), np.uint64)
+    table[row, np.arange(len(row)) - (np.cumsum(width) - width)[row]] = np.frombuffer(joined, np.uint64)
     folds = {8: table}
     for half in (4, 2, 1):
         table = table[:, :half] ^ table[:, half:]
@@ -121,33 +148,24 @@ def differing_bits(width: np.ndarray, folds: dict[int, np.ndarray], a: np.ndarra
     return out
 
 
-def judged_lines(text: bytes, min_words: int) -> Iterator[tuple[int, bytes]]:
-    """Number and content of each line of ``min_words`` words or more."""
-    return ((i, x) for i, x in enumerate(text.lower().split(b"\n")) if len(x.split(None, min_words)) >= min_words)
-
-
 def _describe(counts, similarity: float, min_words: int):
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = WordNumbers(counts.value)
         for part in by_size(batches):
             part = part.sort_by("doc_id")
-            places, lines = [], []
-            for doc, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
-                for line, content in judged_lines(text, min_words):
-                    places.append((doc, line))
-                    lines.append(content)
-            words, bounds = line_words(lines, numbers)
+            text, line, words, bounds = judged_lines(part["text"].to_pylist(), counts.value, min_words)
+            places = list(zip(part["doc_id"].to_numpy()[text].tolist(), line.tolist()))
+            short = words.astype(np.uint32)  # where lines meet; other words there cost comparisons, not results
             start, size = bounds[:-1], np.diff(bounds)
             # A similar set shares one of a set's rarest words. Unique words are first and can't be shared.
             prefix = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
-            unique = np.add.reduceat(words < np.uint64(2 << 56), start) if lines else size
+            unique = np.add.reduceat(words < np.uint64(2 << 56), start, dtype=np.int64) if len(start) else size
             skipped = np.minimum(prefix, unique)
             rows, seen = [], {}
             for place, a, b, n, bits, skip, many in zip(places, start.tolist(), bounds[1:].tolist(), size.tolist(),
                                                         parity_sketches(words, size), skipped.tolist(), prefix.tolist()):
                 key = xxhash.xxh3_128_digest(words[a:b])
                 if seen.setdefault(key, place) == place:
-                    rows.append((key, *place, n, bits, skip, words[a + skip:a + many].tobytes()))
+                    rows.append((key, *place, n, bits, skip, short[a + skip:a + many].tobytes()))
                 else:  # a copy whatever else there is, dealt out by its place
                     rows.append((xxhash.xxh3_128_digest(str(place)), *place, None, None, None, None))
             types = (pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.int32(), pa.binary())
@@ -177,12 +195,12 @@ def _prefix_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each prefix word of the first line of each set."""
     for table in whole_groups(batches, ["set_key"]):
         first = table.filter(pa.array(_is_first(table)))
-        prefixes = [np.frombuffer(p, np.int64) for p in first["prefix"].to_pylist()]
+        prefixes = [np.frombuffer(p, np.int32) for p in first["prefix"].to_pylist()]
         sizes = np.fromiter(map(len, prefixes), np.int64, len(prefixes))
         within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         each = {c: np.repeat(first[c].to_numpy(), sizes) for c in ("doc_id", "line", "size", "skipped")}
         yield pa.RecordBatch.from_pydict({
-            "word": pa.array(np.concatenate([*prefixes, np.zeros(0, np.int64)])), "doc_id": pa.array(each["doc_id"], pa.int64()),
+            "word": pa.array(np.concatenate([*prefixes, np.zeros(0, np.int32)])), "doc_id": pa.array(each["doc_id"], pa.int64()),
             "line": pa.array(each["line"], pa.int32()), "size": pa.array(each["size"], pa.int32()),
             "at": pa.array(each["skipped"] + within, pa.int32()),
             "sketch": first["sketch"].combine_chunks().take(pa.array(np.repeat(np.arange(len(sizes)), sizes)))})
@@ -192,7 +210,7 @@ def _with_partner(similarity: float):
     def near_lines(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs at the same word that sizes, positions and sketches allow to be similar."""
         word, size, at = (table[c].to_numpy() for c in ("word", "size", "at"))
-        width, folds = folded(table["sketch"].to_pylist())
+        width, folds = folded(table["sketch"].combine_chunks())
         left, step = np.arange(len(word)), 1
         while True:
             left = left[left + step < len(word)]
@@ -285,7 +303,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5,
     place = "doc_id long, line int"
     sets = named.mapInArrow(_describe(counts, similarity, min_words), LINES)
     sets = sets.repartition("set_key").sortWithinPartitions("set_key", "doc_id", "line")
-    rows = sets.mapInArrow(_prefix_rows, "word long, doc_id long, line int, size int, at int, sketch binary")
+    rows = sets.mapInArrow(_prefix_rows, "word int, doc_id long, line int, size int, at int, sketch binary")
     near = rows.repartition("word").sortWithinPartitions("word").mapInArrow(_with_partner(similarity), f"meeting long, {place}")
     near = near.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("line", "meeting")).alias("lines"))
     # A left join, so that this and the last join of the texts can share one shuffle of them.
