@@ -74,6 +74,7 @@ class TableNames:
     quarantine: str = "quarantine_loan_monthly"
     rejects: str = "rejected_lines_loan_monthly"
     schema_changes: str = "schema_changes_loan_monthly"
+    published: str = "published_loan_monthly"
 
 
 @dataclass(frozen=True)

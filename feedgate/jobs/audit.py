@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgate.config import LOAN_FEED
 from feedgate.jobs.common import contract_of, open_store
-from feedgate.operators import audit, discovery, history, monitoring
+from feedgate.operators import audit, discovery, history, monitoring, portfolio
 from feedgate.sources.delimited import delimited_rows
 
 T = LOAN_FEED.tables
@@ -47,6 +47,11 @@ def gold_integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.gold_integrity_audit(store.read(T.bronze), store.read(T.gold))
 
 
+def portfolio_roll_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month by month, how each servicer's loan balance moved from opening to closing."""
+    return portfolio.portfolio_roll_forward(open_store(spark, tables_dir).read(T.bronze))
+
+
 def repeated_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files that bronze holds from more than one load."""
     return monitoring.repeated_loads(open_store(spark, tables_dir).read(T.bronze))

@@ -24,6 +24,7 @@ from feedgate.operators import contract as contract_ops
 from feedgate.operators import discovery, load, monitoring
 from feedgate.operators.audit import audit_event, new_run_id
 from feedgate.operators.evolve import evolve_schema as evolve
+from feedgate.operators.portfolio import typed_records
 from feedgate.operators.silver import silver_clean_view
 from feedgate.plans import ingest as ingest_plan
 from feedgate.plans.rebuild import rebuild_gold_by_month as rebuild
@@ -35,11 +36,12 @@ T = LOAN_FEED.tables
 def _load_candidates(store, contract):
     """New files (against gold) that pass the schema check, and per-file line counts.
 
-    Both come from one profile of the staged lines, so the lines are read once.
+    Both come from one profile of the new files' lines, so those are read once
+    and the lines of merged files are not parsed.
     """
-    profile = checkpointed_profile(store.read(T.lines))
-    accepted = contract_ops.accepted_from_inferred(contract_ops.infer_from_profile(profile), contract)
     files = discovery.new_files(store.read(T.stage), store.read(T.gold))
+    profile = checkpointed_profile(store.read(T.lines).join(files, "file_name", "left_semi"))
+    accepted = contract_ops.accepted_from_inferred(contract_ops.infer_from_profile(profile), contract)
     return files.join(accepted, "file_name", "left_semi"), errors_from_profile(profile, len(contract))
 
 
@@ -96,6 +98,37 @@ def bronze_load(spark: SparkSession, tables_dir: str, loaded_at: datetime | None
     return appended
 
 
+def partial_file_load(spark: SparkSession, tables_dir: str, loaded_at: datetime | None = None) -> DataFrame:
+    """Load the good rows of files that fail over malformed lines; returns the appended rows.
+
+    Files: new, schema-accepted, never loaded, with a malformed line. Those
+    lines go to the rejects table, and each file with a good row gets a LOADED
+    ledger row with its number of errors, so a second run appends nothing.
+    """
+    store = open_store(spark, tables_dir, "partial-load")
+    contract = contract_of(store)
+    when = ts_literal(loaded_at or latest_activity(store))
+    candidates, errors = _load_candidates(store, contract)
+    unloaded = candidates.join(discovery.loaded_names(store.read(T.ledger)), "file_name", "left_anti")
+    failed = unloaded.join(errors.filter("errors_seen > 0"), "file_name")
+    lines = store.read(T.lines).join(failed.select("file_name"), "file_name", "left_semi")
+    store.append(T.rejects, load.rejected_lines(lines, contract).withColumn("policy", F.lit("skip")))
+    good = delimited_rows(lines, contract.payload_names).filter(~F.col("malformed"))
+    path = store.append(T.bronze, load.bronze_rows(good, when, LOAN_FEED.file_month_pattern))
+    appended = store.read_append(path)
+    results = appended.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_loaded")).join(errors, "file_name").select(
+        F.col("file_name").alias("file"), F.lit(LOADED).alias("status"), "rows_loaded",
+        F.lit(LOAN_FEED.error_limit).alias("error_limit"), "errors_seen", "first_error_line")
+    store.append(T.ledger, load.ledger_rows(results, new_run_id(), when))
+    return appended
+
+
+def publish_typed_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold written with real dates, numbers and instants; returns the published rows."""
+    store = open_store(spark, tables_dir, "publish")
+    return store.read_append(store.append(T.published, typed_records(store.read(T.gold))))
+
+
 def ingest_run(spark: SparkSession, tables_dir: str, run_time: datetime | None = None) -> DataFrame:
     """One ingestion run; each staged file's status, rows loaded and the run outcome."""
     store = open_store(spark, tables_dir, "ingest-run")

@@ -139,37 +139,41 @@ def servicer_delivery_gaps(bronze: DataFrame, pattern: str) -> DataFrame:
     return expected.join(months, ["servicer_folder", "month"], "left_anti")
 
 
-def redelivered_file_changes(staged_rows: DataFrame, bronze: DataFrame, merged_files: DataFrame) -> DataFrame:
+def redelivered_file_changes(staged_rows: DataFrame, bronze: DataFrame, merged_files: DataFrame,
+                             business_key: str = "loan_id_reporting_month") -> DataFrame:
     """How staged files that were already merged differ from the rows loaded from them.
 
     A corrected file delivered again under a merged name is never loaded again,
     so its corrections would go unseen. ``staged_rows`` are the parsed data rows
-    of the staged files (``file_name, file_row_number`` and the payload
-    columns); each merged file is compared with its latest load in bronze, row
-    by row number, payload compared NULL-safely. One row per merged staged
-    file: ``staged_rows, loaded_rows, changed_rows, added_rows, removed_rows,
-    changed``.
+    of the staged files, compared with the latest load of their file in bronze.
+
+    Rows with equal payloads cancel out first, wherever they stand in the file,
+    so a line inserted at the top is one added row. Of the rest, rows with the
+    same business key (or both without one) are changed rows, and what has no
+    counterpart is added or removed. One row per merged staged file:
+    ``staged_rows, loaded_rows, changed_rows, added_rows, removed_rows, changed``.
     """
     payload = [c for c in BRONZE_COLUMNS if c not in LINEAGE]
     files = merged_files.select("file_name").distinct()
-    staged = staged_rows.join(files, "file_name", "left_semi").select(
-        "file_name", "file_row_number", F.struct(*payload).alias("_staged")
-    )
+    staged = staged_rows.join(files, "file_name", "left_semi").select("file_name", *payload, F.lit(1).alias("_side"))
     loads = bronze.join(files, "file_name", "left_semi")
     latest = loads.groupBy("file_name").agg(F.max(F.struct("loaded_at", "file_unique_key")).alias("_latest"))
     loaded = loads.join(latest.select("file_name", F.col("_latest.file_unique_key").alias("file_unique_key")),
                         ["file_name", "file_unique_key"], "left_semi")
-    loaded = loaded.select("file_name", "file_row_number", F.struct(*payload).alias("_loaded")).dropDuplicates(
-        ["file_name", "file_row_number"]
-    )
-    paired = staged.join(loaded, ["file_name", "file_row_number"], "full_outer")
-    both = F.col("_staged").isNotNull() & F.col("_loaded").isNotNull()
-    per_file = paired.groupBy("file_name").agg(
-        F.count_if(F.col("_staged").isNotNull()).alias("staged_rows"),
-        F.count_if(F.col("_loaded").isNotNull()).alias("loaded_rows"),
-        F.count_if(both & ~F.col("_staged").eqNullSafe(F.col("_loaded"))).alias("changed_rows"),
-        F.count_if(F.col("_loaded").isNull()).alias("added_rows"),
-        F.count_if(F.col("_staged").isNull()).alias("removed_rows"),
+    loaded = loaded.dropDuplicates(["file_name", "file_row_number"]).select("file_name", *payload, F.lit(-1).alias("_side"))
+    side = F.col("_side")
+    distinct = staged.unionByName(loaded).groupBy("file_name", *payload).agg(
+        F.count_if(side == 1).alias("staged"), F.count_if(side == -1).alias("loaded"), F.sum(side).alias("surplus"))
+    per_key = distinct.groupBy("file_name", business_key).agg(
+        F.sum("staged").alias("staged"), F.sum("loaded").alias("loaded"),
+        F.sum(F.greatest("surplus", F.lit(0))).alias("only_staged"), F.sum(F.greatest(-F.col("surplus"), F.lit(0))).alias("only_loaded"))
+    matched = F.least("only_staged", "only_loaded")
+    per_file = per_key.groupBy("file_name").agg(
+        F.sum("staged").alias("staged_rows"),
+        F.sum("loaded").alias("loaded_rows"),
+        F.sum(matched).alias("changed_rows"),
+        F.sum(F.col("only_staged") - matched).alias("added_rows"),
+        F.sum(F.col("only_loaded") - matched).alias("removed_rows"),
     )
     changed = (F.col("changed_rows") + F.col("added_rows") + F.col("removed_rows")) > 0
     return per_file.withColumn("changed", changed)

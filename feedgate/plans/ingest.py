@@ -40,7 +40,7 @@ from feedgate.config import (
 )
 from feedgate.operators.audit import AUDIT_SCHEMA, new_run_id
 from feedgate.operators.contract import column_order_check, infer_from_profile, mismatch_report_json, schema_diff
-from feedgate.operators.discovery import loaded_names, merged_names
+from feedgate.operators.discovery import loaded_names, merged_names, new_files
 from feedgate.operators.gold import cast_strict, new_records
 from feedgate.operators.load import LOAD_RESULT_COLUMNS, bronze_rows, ledger_rows
 from feedgate.operators.quality import load_gates
@@ -235,7 +235,8 @@ def _ingest(store: TableStore, feed: FeedConfig, run_time: datetime, run_id: str
     ledger = store.read(names.ledger)
 
     # Decisions are written before any table changes: the schema diff, then each file's fate.
-    profile = checkpointed_profile(lines)
+    # The fate of merged files is known, so only the lines of the others are parsed.
+    profile = checkpointed_profile(lines.join(new_files(stage, gold), "file_name", "left_semi"))
     diff = schema_diff(infer_from_profile(profile), contract, widen_numbers)
     diff = spark.read.parquet(store.append(f"_runs/{run_id}/schema_diff", diff))
     bronze = store.read(names.bronze) if count_bronze_loads else None

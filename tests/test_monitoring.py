@@ -31,3 +31,20 @@ def test_corrected_redelivery_is_reported(spark):
     unchanged = redelivered_file_changes(delimited_rows(lines_frame(spark, {august: original}), PAYLOAD), bronze,
                                          merged).first()
     assert unchanged.changed is False and unchanged.changed_rows == 0
+
+
+def test_inserted_removed_and_changed_rows_are_told_apart(spark):
+    name = scenario.PREFIX + "LOAN_MONTHLY_202408.csv.gz"
+    header, *rows = scenario.FILES[name]
+    loaded = bronze_rows(delimited_rows(lines_frame(spark, {name: [header, *rows]}), PAYLOAD),
+                         F.lit(utc(2026, 2, 1)).cast("timestamp"), r"LOAN_MONTHLY_(\d{6})\.csv\.gz")
+    merged = spark.createDataFrame([(name,)], "file_name string")
+
+    def counts(lines: list[str]) -> tuple:
+        got = redelivered_file_changes(delimited_rows(lines_frame(spark, {name: [header, *lines]}), PAYLOAD), loaded, merged)
+        return tuple(got.select("changed_rows", "added_rows", "removed_rows").first())
+
+    new = rows[0].replace("HB-", "NEW-")  # a made-up loan
+    assert counts([new, *rows]) == (0, 1, 0)
+    assert counts(rows[:4] + rows[5:]) == (0, 0, 1)
+    assert counts(rows[::-1]) == (0, 0, 0)
