@@ -158,6 +158,7 @@ def _describe(counts, similarity: float, min_words: int):
             start, size = bounds[:-1], np.diff(bounds)
             # A similar set shares one of a set's rarest words. Unique words are first and can't be shared.
             prefix = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
+            prefix[size < similarity * (size + 1) - 1e-9] = 0  # so few words that only equal sets are similar
             unique = np.add.reduceat(words < np.uint64(2 << 56), start, dtype=np.int64) if len(start) else size
             skipped = np.minimum(prefix, unique)
             rows, seen = [], {}
@@ -165,7 +166,7 @@ def _describe(counts, similarity: float, min_words: int):
                                                         parity_sketches(words, size), skipped.tolist(), prefix.tolist()):
                 key = xxhash.xxh3_128_digest(words[a:b])
                 if seen.setdefault(key, place) == place:
-                    rows.append((key, *place, n, bits, skip, short[a + skip:a + many].tobytes()))
+                    rows.append((key, *place, n, bits if skip < many else b"", skip, short[a + skip:a + many].tobytes()))
                 else:  # a copy whatever else there is, dealt out by its place
                     rows.append((xxhash.xxh3_128_digest(str(place)), *place, None, None, None, None))
             types = (pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.int32(), pa.binary())
@@ -288,7 +289,7 @@ def _verify(similarity: float):
     return verify
 
 
-def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5, id_col: str = "doc_id",
+def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 1, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """``doc_id, lines``: the numbers (from 0) of each document's lines that repeat an earlier line.
 
@@ -326,14 +327,14 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "n_lines": pa.array(counts, pa.int64()), "removed_lines": part["lines"]})
 
 
-def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5, id_col: str = "doc_id",
+def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 1, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """Each document without the lines that repeat an earlier line of the corpus.
 
     Returns ``doc_id, kept_text, n_lines, removed_lines`` (numbers from 0), one
     row for each input row. Words are separated by ASCII white space and compared
-    after lower-casing A-Z. Lines of fewer than ``min_words`` words say too little
-    to count as repeats and always stay. A null text is empty. Rows that repeat an
+    after lower-casing A-Z. Lines of fewer than ``min_words`` words always stay; by
+    default these are only the blank ones. A null text is empty. Rows that repeat an
     id are copies of one document and lose the same lines; a document without an
     id is left whole and removes nothing from others.
     """

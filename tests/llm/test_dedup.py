@@ -76,7 +76,7 @@ def test_repeated_rows_and_missing_ids_keep_their_passages(spark):
     assert sorted((r["doc_id"] or 0, r["n_removed"]) for r in rows) == [(0, 0), (5, 0), (5, 0), (9, 20)]
 
 
-def brute_lines(texts: dict, similarity: float, min_words: int) -> dict:
+def brute_lines(texts: dict, similarity: float, min_words: int = 1) -> dict:
     lines = [(i, k, frozenset(x.lower().split())) for i in sorted(texts) for k, x in enumerate((texts[i] or "").encode().split(b"\n"))
              if len(x.split()) >= min_words]
     gone: dict = {i: [] for i in texts}
@@ -87,9 +87,11 @@ def brute_lines(texts: dict, similarity: float, min_words: int) -> dict:
 
 
 @pytest.mark.parametrize("seed", [3, 4])
-def test_lines_match_brute_force(spark, seed):
+@pytest.mark.parametrize("options", [{}, {"min_words": 5}])
+def test_lines_match_brute_force(spark, seed, options):
     dice = random.Random(seed)
-    base = [[f"t{int(dice.paretovariate(0.6)) % 500}" for _ in range(dice.randint(3, 30))] for _ in range(40)]
+    base = [[f"t{int(dice.paretovariate(0.6)) % 500}" for _ in range(dice.randint(1, 30))] for _ in range(40)]
+    base += [[f"t{k}" for k in range(n)] for n in range(1, 7)]
     texts = {}
     for i in range(60):
         lines = []
@@ -99,9 +101,9 @@ def test_lines_match_brute_force(spark, seed):
                 line[dice.randrange(len(line))] = f"t{dice.randrange(500)}"
             lines.append(" ".join(line))
         texts[i] = "\n".join(lines)
-    texts |= {60: None, 61: "", 62: "\n\n", 63: "a b c d e " * 2000, 64: "E d c b a"}
-    rows = remove_repeated_lines(frame(spark, texts)).collect()
-    assert {r["doc_id"]: r["removed_lines"] for r in rows} == brute_lines(texts, 0.8, 5)
+    texts |= {60: None, 61: "", 62: "\n\n", 63: "a b c d e " * 2000, 64: "E d c b a", 65: "Read more\nshare", 66: "share\n\nread more"}
+    rows = remove_repeated_lines(frame(spark, texts), **options).collect()
+    assert {r["doc_id"]: r["removed_lines"] for r in rows} == brute_lines(texts, 0.8, **options)
     for r in rows:
         lines = (texts[r["doc_id"]] or "").split("\n")
         assert r["kept_text"] == "\n".join(x for k, x in enumerate(lines) if k not in r["removed_lines"])
