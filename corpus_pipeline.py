@@ -47,8 +47,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    return drop_contaminated(docs, queries.table(spark, folder, "benchmark"))
+    """Drop documents that hold a passage of the benchmark, or that are mostly one of its short items."""
+    return drop_contaminated(docs, queries.table(spark, folder, "benchmark"), short_share=0.5)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -82,7 +82,7 @@ class WindowSet:
                     yield start, n, items
 
 
-def _scan(docs: DataFrame, window_rows: list[tuple[bytes, int, str]]) -> DataFrame:
+def _scan(docs: DataFrame, window_rows: list[tuple[bytes, int, str]], full: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(window_rows)
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,19 +93,26 @@ def _scan(docs: DataFrame, window_rows: list[tuple[bytes, int, str]]) -> DataFra
             flat = list(chain.from_iterable(texts))
             hit = [set() for _ in texts]
             items = [set() for _ in texts]
+            covers: list[dict] = [defaultdict(set) for _ in texts]
             for start, n, names in windows.matches(flat, cache.of(flat)):
                 doc = int(np.searchsorted(ends, start, side="right")) - 1
                 if start + n <= ends[doc + 1]:
-                    hit[doc].update(range(start - ends[doc], start - ends[doc] + n))
+                    place = range(start - ends[doc], start - ends[doc] + n)
+                    hit[doc].update(place)
                     items[doc].update(names)
+                    if n < full:
+                        covers[doc][tuple(flat[start:start + n])].update(place)
+                    else:
+                        covers[doc][()] = texts[doc]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": part["doc_id"],
                 "n_words": pa.array(np.diff(ends), pa.int64()),
                 "hit_words": pa.array([sorted(map(int, x)) for x in hit], pa.list_(pa.int32())),
                 "item_ids": pa.array(map(sorted, items), pa.list_(pa.string())),
+                "weight": pa.array([max(map(len, c.values()), default=0) / max(1, len(t)) for c, t in zip(covers, texts)], pa.float64()),
             })
 
-    return docs.mapInArrow(scan, "doc_id long, n_words long, hit_words array<int>, item_ids array<string>")
+    return docs.mapInArrow(scan, "doc_id long, n_words long, hit_words array<int>, item_ids array<string>, weight double")
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, n: int = 10, id_col: str = "doc_id",
@@ -115,8 +122,9 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, n: int = 10, id_col
 
     Words are runs of letters, digits and non-ASCII characters after lower-casing
     A-Z. Returns one row for each document: ``doc_id, n_words, hit_words``
-    (0-based positions of words inside any occurring window) and ``item_ids``
-    (sorted, each once). A null text has no words; a null item id reads as ''.
+    (0-based positions of words inside any occurring window), ``item_ids``
+    (sorted, each once) and ``weight``: 1 if a window of n words occurs, otherwise
+    the largest share of the words that one shorter item makes up. A null text has no words; a null item id reads as ''.
     Repeated documents each get their row. If the benchmark needs several
     blocks, rows that repeat a doc_id come back as one. Empty tables are fine.
     """
@@ -124,14 +132,14 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, n: int = 10, id_col
     windows = benchmark_windows(benchmark, n, item_col, item_text_col)
     blocks = -(-windows.count() // block_windows)
     if blocks <= 1:
-        return _scan(texts, [tuple(r) for r in windows.collect()])
+        return _scan(texts, [tuple(r) for r in windows.collect()], n)
     found = None
     for block in range(blocks):
         rows = windows.filter(F.pmod(F.xxhash64("words"), F.lit(blocks)) == block).collect()
-        part = _scan(texts, [tuple(r) for r in rows])
+        part = _scan(texts, [tuple(r) for r in rows], n)
         found = part if found is None else found.unionByName(part)
     merged = [F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("hit_words", "item_ids")]
-    return found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), *merged)
+    return found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), *merged, F.max("weight").alias("weight"))
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -143,12 +151,14 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> Da
         (F.size("hit_words") > 0).alias("contaminated"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.0, id_col: str = "doc_id",
-                      **options) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.0, short_share: float = 0.0,
+                      id_col: str = "doc_id", **options) -> DataFrame:
     """The documents, unchanged, without those whose share of hit words is above ``min_share``.
 
+    An item shorter than a window may be a common phrase. If only such items hit a
+    document, one of them must also make up more than ``short_share`` of its words.
     A document whose id is null cannot be named in a verdict and stays.
     """
-    report = contamination_report(docs, benchmark, id_col=id_col, **options)
-    hit = report.filter(F.col("n_hit") > F.lit(min_share) * F.col("n_words")).select(F.col("doc_id").alias("_hit_id"))
+    found = benchmark_overlap(docs, benchmark, id_col=id_col, **options)
+    hit = found.filter((F.size("hit_words") > F.lit(min_share) * F.col("n_words")) & (F.col("weight") > short_share)).select(F.col("doc_id").alias("_hit_id"))
     return docs.join(hit, docs[id_col].cast("long") == F.col("_hit_id"), "left_anti")

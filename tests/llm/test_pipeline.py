@@ -49,6 +49,16 @@ def test_cut_documents_have_their_new_text_and_length(spark, folder):
     assert (row["text"], row["n_chars"]) == ("something else that is new here", 31)
 
 
+def test_short_benchmark_items_drop_only_documents_they_make_up(spark, tmp_path):
+    """Made-up benchmark items of one, two and ten words."""
+    passage = " ".join(f"b{i}" for i in range(10))
+    spark.createDataFrame([(1, "the"), (2, "Blue whale"), (3, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = ["the sea is wide", "the blue whale sings at night", "the answer: blue whale, blue whale", f"long ago {passage} " + "x " * 50, "The"]
+    docs = spark.createDataFrame([(i, t, "aa", "s", None) for i, t in enumerate(texts)], SCHEMA)
+    kept = corpus_pipeline.decontaminate(spark, docs, str(tmp_path)).collect()
+    assert sorted(r["doc_id"] for r in kept) == [0, 1]
+
+
 def test_run_writes_every_stage(spark, folder):
     result = corpus_pipeline.run(spark, folder)
     assert result.filter("restored").count() == result.count() > 40
