@@ -16,6 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -106,13 +107,14 @@ def _scan(docs: DataFrame, window_rows: list[tuple[bytes, int, str]], full: int)
                         covers[doc][()] = texts[doc]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": part["doc_id"],
+                "text_key": pa.array(map(xxhash.xxh3_128_digest, part["text"].to_pylist()), pa.binary()),
                 "n_words": pa.array(np.diff(ends), pa.int64()),
                 "hit_words": pa.array([sorted(map(int, x)) for x in hit], pa.list_(pa.int32())),
                 "item_ids": pa.array(map(sorted, items), pa.list_(pa.string())),
                 "weight": pa.array([max(map(len, c.values()), default=0) / max(1, len(t)) for c, t in zip(covers, texts)], pa.float64()),
             })
 
-    return docs.mapInArrow(scan, "doc_id long, n_words long, hit_words array<int>, item_ids array<string>, weight double")
+    return docs.mapInArrow(scan, "doc_id long, text_key binary, n_words long, hit_words array<int>, item_ids array<string>, weight double")
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, n: int = 10, id_col: str = "doc_id",
@@ -125,21 +127,24 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, n: int = 10, id_col
     (0-based positions of words inside any occurring window), ``item_ids``
     (sorted, each once) and ``weight``: 1 if a window of n words occurs, otherwise
     the largest share of the words that one shorter item makes up. A null text has no words; a null item id reads as ''.
-    Repeated documents each get their row. If the benchmark needs several
-    blocks, rows that repeat a doc_id come back as one. Empty tables are fine.
+    Every input row gets its row, also if ids repeat or are null. Empty tables are fine.
     """
     texts = texts_of(docs, id_col, text_col)
     windows = benchmark_windows(benchmark, n, item_col, item_text_col)
     blocks = -(-windows.count() // block_windows)
     if blocks <= 1:
-        return _scan(texts, [tuple(r) for r in windows.collect()], n)
+        return _scan(texts, [tuple(r) for r in windows.collect()], n).drop("text_key")
     found = None
     for block in range(blocks):
         rows = windows.filter(F.pmod(F.xxhash64("words"), F.lit(blocks)) == block).collect()
         part = _scan(texts, [tuple(r) for r in rows], n)
         found = part if found is None else found.unionByName(part)
-    merged = [F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("hit_words", "item_ids")]
-    return found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), *merged, F.max("weight").alias("weight"))
+    # Rows of the same id and text have the same hits: they are merged together and then dealt out again.
+    merged = [F.array_sort(F.array_distinct(F.flatten(F.collect_set(c)))).alias(c) for c in ("hit_words", "item_ids")]
+    merged = found.groupBy("doc_id", "text_key").agg(
+        F.max("n_words").alias("n_words"), *merged, F.max("weight").alias("weight"), F.count("*").alias("scanned"))
+    each = merged.withColumn("copy", F.explode(F.sequence(F.lit(1), F.expr(f"scanned div {blocks}"))))
+    return each.drop("text_key", "scanned", "copy")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

@@ -54,6 +54,15 @@ def test_benchmark_passages_match_brute_force(spark, block):
     assert found == brute_overlap(texts, items, 10)
 
 
+@pytest.mark.parametrize("block", [200_000, 1])
+def test_every_row_keeps_its_own_passages(spark, block):
+    docs = frame(spark, [(1, "red fox"), (1, "old owl"), (None, "red fox"), (None, "an old owl"), (None, "red fox"), (None, None)])
+    items = spark.createDataFrame([(1, "red fox"), (2, "old owl"), (3, "grey seal")], "item_id long, text string")
+    rows = benchmark_overlap(docs, items, block_windows=block).collect()
+    assert sorted((r["doc_id"] or 0, r["n_words"], r["hit_words"], r["item_ids"]) for r in rows) == [
+        (0, 0, [], []), (0, 2, [0, 1], ["1"]), (0, 2, [0, 1], ["1"]), (0, 3, [1, 2], ["2"]), (1, 2, [0, 1], ["1"]), (1, 2, [0, 1], ["2"])]
+
+
 def test_contaminated_documents_are_dropped_and_others_untouched(spark):
     docs = frame(spark, [(1, "some words before the answer"), (2, "clean"), (None, "the answer"), (2, "clean")])
     items = spark.createDataFrame([("q", "The answer")], "item_id string, text string")
