@@ -23,8 +23,14 @@ from feedgate.store import new_work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no recognisable language: without letters, or no language likelier than not."""
-    found = identify_languages(docs, fit_language_model(docs.select("doc_id", "text", "lang")))
+    """Drop documents in no recognisable language: without letters, or no language likelier than not.
+
+    If no document says its language, there is none to learn, and only texts without letters go.
+    """
+    model = fit_language_model(docs.select("doc_id", "text", "lang"))
+    if model is None:
+        return without(docs, docs.filter(~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))))
+    found = identify_languages(docs, model)
     rejected = found.filter((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < 0.5))
     return without(docs, rejected)
 

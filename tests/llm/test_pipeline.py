@@ -49,6 +49,12 @@ def test_cut_documents_have_their_new_text_and_length(spark, folder):
     assert (row["text"], row["n_chars"]) == ("something else that is new here", 31)
 
 
+def test_texts_with_letters_stay_if_no_language_is_given(spark, folder):
+    texts = ["some words", "日本", "12 ?!", None, "", "1 é"]
+    docs = spark.createDataFrame([(i, t, None, "s", None) for i, t in enumerate(texts)], SCHEMA)
+    assert sorted(r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, folder).collect()) == [0, 1, 5]
+
+
 def test_short_benchmark_items_drop_only_documents_they_make_up(spark, tmp_path):
     """Made-up benchmark items of one, two and ten words."""
     passage = " ".join(f"b{i}" for i in range(10))
