@@ -1,7 +1,7 @@
 """The corpus operators applied to a folder of tables.
 
 Every function takes the session and a folder with ``documents.parquet`` and, as
-needed, ``benchmark``, ``labels`` or ``conversations``, and covers the whole table.
+needed, ``benchmark``, ``labels`` or ``embeddings``, and covers the whole table.
 """
 
 from __future__ import annotations
@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from feedgate.llm.decontamination import contamination_report
 from feedgate.llm.exact_dedup import exact_duplicates
+from feedgate.llm.importance import resample_towards
 from feedgate.llm.language import fit_language_model, identify_languages
 from feedgate.llm.line_dedup import remove_repeated_lines
+from feedgate.llm.minhash_forest import similar_documents
 from feedgate.llm.sentencepiece import encode_pieces
 from feedgate.llm.simhash import near_duplicates
 from feedgate.llm.substring_dedup import remove_repeated_passages
 from feedgate.llm.token_counts import token_counts
 from feedgate.llm.toxicity import fit_toxicity, score_toxicity
+from feedgate.llm.whitening import whiten
 from feedgate.store import new_work_dir
 
 
@@ -88,3 +91,19 @@ def sentencepiece(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of each document, and whether decoding them gives the text back."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return encode_pieces(docs, tokenizer_file("piece_bpe_32k.model")).drop("text")
+
+
+def embedding_whitening(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's coordinates along the 32 main components, at unit variance."""
+    white = whiten(table(spark, folder, "embeddings"))
+    return white.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def target_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents of 20 words or more, drawn by how much they resemble the benchmark."""
+    return resample_towards(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def minhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate class of each document by its runs of four words."""
+    return similar_documents(table(spark, folder, "documents"), shingle=4)
