@@ -2,8 +2,8 @@
 
 This is an exact set-similarity join over the sets of words of all lines:
 
-1. Words are counted over the corpus into a table of fixed size. A word's number
-   starts with its count, so sorting numbers puts the rarest words first.
+1. Words are counted over the corpus, by hash. A word's number starts with its count,
+   so sorting numbers puts the rarest words first.
 2. Equal sets meet by a digest. All but the first are copies and go at once.
 3. Two sets of Jaccard similarity ``t`` or more share one of the rarest
    ``n - ceil(t * n) + 1`` words of each (prefix filter). Sets meet at these words.
@@ -20,7 +20,9 @@ third of the corpus has costs one row for each slice.
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
@@ -29,51 +31,80 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from feedgate.llm.batches import by_size, mixed, texts_of, whole_groups
 from feedgate.llm.simhash import connected_rows
 
-TABLE_BITS = 22
 BLOCK = 1 << 12
+#: Lines meet in buckets of about this many words of the corpus.
+BUCKET_WORDS = 1 << 20
 LINES = "set_key binary, doc_id long, line int, size int, sketch binary, skipped int, prefix binary"
+#: What travels for one word of a line's prefix: where the word stands in the sorted line, and the line.
+MEETING = np.dtype([("word", "<u4"), ("at", "<i4"), ("size", "<i4"), ("line", "<i4"), ("doc_id", "<i8"), ("sketch", "<u8", 2)])
 
+SHORT = 80
 
 SPACE = re.compile(rb"\s")
-IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
-#: A word's hash is the sum of its bytes' values, each times a power of the ratio by its place.
-BYTE_VALUES = np.random.default_rng(11).integers(0, 1 << 64, 256, np.uint64, endpoint=False)
-RATIO = np.uint64(0x9E3779B97F4A7C15)
+IS_SPACE = bytes(b in b" \t\n\r\v\f" for b in range(256))
+#: Keeps the lowest 0 to 8 bytes of a 64-bit number.
+LOWEST = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
 
 
-def hashed_words(text: bytes, limit: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word of a text starts, and the words' 64-bit hashes, computed for about ``limit`` bytes at a time."""
-    starts, hashes, begin = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0
+@dataclass(frozen=True)
+class WordCounts:
+    """Logarithmic counts of all words by hash; 1 means that a word is unique. ``seed`` is drawn for each run."""
+
+    seed: int
+    table: np.ndarray
+    total: int
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        return self.table[slots(hashes, len(self.table))]
+
+
+def slots(hashes: np.ndarray, size: int) -> np.ndarray:
+    return (hashes >> np.uint64(65 - size.bit_length())).astype(np.int64)
+
+
+def hashed_words(text: bytes, seed: int, limit: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of a text starts, and the words' 64-bit hashes, computed for about ``limit`` bytes at a time.
+
+    Eight bytes of all words are mixed in at a time. Nobody can prepare words that
+    share a hash without knowing the seed.
+    """
+    starts, hashes, begin, padded = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0, text + bytes(8)
     while begin < len(text):
         space = SPACE.search(text, begin + limit)
-        piece = np.frombuffer(text, np.uint8, (space.end() if space else len(text)) - begin, begin)
-        inside = ~IS_SPACE[piece]
-        edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
-        length = edges[1::2] - edges[::2]
-        if len(length):
-            first = np.cumsum(length) - length
-            within = np.arange(length.sum()) - np.repeat(first, length)
-            powers = np.multiply.accumulate(np.full(length.max(), RATIO))
-            hashes.append(mixed(np.add.reduceat(BYTE_VALUES[piece[inside]] * powers[within], first)))
-            starts.append(edges[::2] + begin)
-        begin += len(piece)
+        end = space.end() if space else len(text)
+        outside = np.frombuffer(text[begin:end].translate(IS_SPACE), np.bool_)
+        edges = np.flatnonzero(outside[1:] != outside[:-1]) + 1
+        edges = np.concatenate([[0] * (not outside[0]), edges, [len(outside)] * (not outside[-1])]).astype(np.int64)
+        first, size = edges[::2], edges[1::2] - edges[::2]
+        eight = np.ndarray((end - begin + 1,), "<u8", padded, begin, (1,))
+        value, left, done = mixed(np.uint64(seed) ^ mixed(size.astype(np.uint64))), np.arange(len(size)), 0
+        while len(left):
+            value[left] = mixed(mixed(value[left] ^ (eight[first[left] + done] & LOWEST[np.minimum(size[left] - done, 8)])))
+            done += 8
+            left = left[size[left] > done]
+        starts.append(first + begin)
+        hashes.append(value)
+        begin = end
     return np.concatenate(starts), np.concatenate(hashes)
 
 
-def count_words(texts: DataFrame) -> np.ndarray:
-    """Logarithmic counts of all words by hash, 4 MB whatever the corpus; 1 means that a word is unique."""
+def count_words(texts: DataFrame) -> WordCounts:
+    """Count all words by hash, in a table that grows with the number of texts from 1 to 16 MB."""
+    seed, size = secrets.randbits(64), 1 << min(24, max(20, texts.count().bit_length() + 4))
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(1 << TABLE_BITS, np.uint32)
+        table = np.zeros(size, np.uint32)
         for part in by_size(batches):
-            _, hashes = hashed_words(b"\n".join(part["text"].to_pylist()).lower())
-            np.add.at(table, (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64), np.uint32(1))
+            _, hashes = hashed_words(b"\n".join(part["text"].to_pylist()).lower(), seed)
+            np.add.at(table, slots(hashes, size), np.uint32(1))
         # All lowest bytes first, then the next ones: the high bytes are mostly zero and take no room on disk.
         blocks = table.view(np.uint8).reshape(-1, BLOCK, 4).transpose(0, 2, 1)
-        yield pa.RecordBatch.from_pydict({"block": pa.array(range(len(blocks)), pa.int32()),
+        yield pa.RecordBatch.from_pydict({"block": pa.array(range(len(blocks)), pa.int32()), "words": pa.array(table.reshape(-1, BLOCK).sum(axis=1, dtype=np.int64)),
                                           "counts": pa.array([b.tobytes() for b in blocks], pa.binary())})
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,69 +114,73 @@ def count_words(texts: DataFrame) -> np.ndarray:
                 own = np.frombuffer(counts, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
                 totals[block] = totals.get(block, 0) + own.astype(np.int64)
         logs = [np.where(t > 0, np.minimum(255, np.ceil(4 * np.log2(np.maximum(t, 1))) + 1), 0) for t in totals.values()]
-        yield pa.RecordBatch.from_pydict({"block": pa.array(totals, pa.int32()),
+        yield pa.RecordBatch.from_pydict({"block": pa.array(totals, pa.int32()), "words": pa.array([int(t.sum()) for t in totals.values()], pa.int64()),
                                           "counts": pa.array([x.astype(np.uint8).tobytes() for x in logs], pa.binary())})
 
-    partial = texts.select("text").mapInArrow(count, "block int, counts binary")
-    table = np.zeros((1 << TABLE_BITS) // BLOCK * BLOCK, np.uint8).reshape(-1, BLOCK)
-    for row in partial.repartition("block").mapInArrow(add, "block int, counts binary").collect():
+    schema = "block int, words long, counts binary"
+    table, total = np.zeros((size // BLOCK, BLOCK), np.uint8), 0
+    for row in texts.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).collect():
         table[row["block"]] = np.frombuffer(row["counts"], np.uint8)
-    return table.ravel()
+        total += row["words"]
+    return WordCounts(seed, table.ravel(), total)
 
 
-def judged_lines(texts: list[bytes], counts: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def judged_lines(texts: list[bytes], counts: WordCounts, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """All lines of ``min_words`` words or more: their text, their number in it, their words, and the bounds of
     each line's words. Words are sorted and distinct within a line, and stand as 64-bit numbers: the logarithmic
     count in front, then 56 bits of hash."""
     joined = b"\n".join(texts).lower()
-    starts, hashes = hashed_words(joined)
+    starts, hashes = hashed_words(joined, counts.seed)
     breaks = np.flatnonzero(np.frombuffer(joined, np.uint8) == ord("\n"))
-    line = np.searchsorted(breaks, starts)
-    judged = np.bincount(line, minlength=len(breaks) + 1) >= min_words
-    own = judged[line]
-    line, hashes = (np.cumsum(judged) - 1)[line[own]], hashes[own]
-    count = counts[(hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)].astype(np.uint64)
-    words = count << np.uint64(56) | hashes & np.uint64((1 << 56) - 1)
-    words = words[np.lexsort((words, line))]
+    words = counts.of(hashes).astype(np.uint64) << np.uint64(56) | hashes & np.uint64((1 << 56) - 1)
+    bounds = np.concatenate([[0], np.searchsorted(starts, breaks), [len(starts)]])
+    size = np.diff(bounds)
+    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        words[a:b].sort()
     new = np.ones(len(words), bool)
-    new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
-    bounds = np.cumsum(np.append(0, np.bincount(line[new], minlength=judged.sum())))
+    new[1:] = words[1:] != words[:-1]
+    new[bounds[:-1][size > 0]] = True
+    judged = size >= max(min_words, 1)
+    new &= np.repeat(judged, size)
+    distinct = np.diff(np.append(0, np.cumsum(new))[bounds])[judged]
     n_lines = np.array([t.count(b"\n") + 1 for t in texts])
     number = np.arange(len(judged)) - np.repeat(np.cumsum(n_lines) - n_lines, n_lines)
-    return np.repeat(np.arange(len(texts)), n_lines)[judged], number[judged], words[new], bounds
-
-
-def parity_sketches(words: np.ndarray, size: np.ndarray) -> list[bytes]:
-    """For each line, 64 to 512 bits, more for longer lines. A word flips one bit, so two sets differ in at
-    least as many words as their sketches do in bits."""
-    width = 64 << np.searchsorted([80, 160, 320], size)
-    ends = np.cumsum(width)
-    bit = np.repeat(ends - width, size) + (words & np.repeat(width - 1, size).astype(np.uint64)).astype(np.int64)
-    flipped = np.packbits((np.bincount(bit, minlength=int(width.sum())) & 1).astype(bool), bitorder="little").tobytes()
-    return [flipped[(b - w) // 8:b // 8] for b, w in zip(ends.tolist(), width.tolist())]
-
-
-def folded(sketches: pa.Array) -> tuple[np.ndarray, dict[int, np.ndarray]]:
-    """Number of 64-bit words of each sketch, and all sketches folded to 1, 2, 4 and 8 words where they have as many."""
-    width = pc.binary_length(sketches).to_numpy(zero_copy_only=False).astype(np.int64) // 8
-    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(sketches)], pa.int32()), sketches), b"")[0].as_py()
-    row = np.repeat(np.arange(len(width)), width)
-    table = np.zeros((len(width), 8), np.uint64)
-    table[row, np.arange(len(row)) - (np.cumsum(width) - width)[row]] = np.frombuffer(joined, np.uint64)
-    folds = {8: table}
-    for half in (4, 2, 1):
-        table = table[:, :half] ^ table[:, half:]
-        folds[half] = table
-    return width, folds
-
-
-def differing_bits(width: np.ndarray, folds: dict[int, np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """In how many bits the sketches of rows a and b differ, compared at the shorter one's length."""
-    common, out = np.minimum(width[a], width[b]), np.zeros(len(a), np.int64)
-    for words, table in folds.items():
-        if (own := common == words).any():
-            out[own] = np.bitwise_count(table[a[own]] ^ table[b[own]]).sum(axis=1, dtype=np.int64)
-    return out
+    return np.repeat(np.arange(len(texts)), n_lines)[judged], number[judged], words[new], np.append(0, np.cumsum(distinct))
+
+
+def parity_sketches(words: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """128 bits for each line, as two numbers. A word flips one bit, so two sets differ in at least as many words as
+    their sketches do in bits. For lines of up to ``SHORT`` words, 64 bits are enough: the second number is zero."""
+    bit = np.repeat(np.arange(len(size)) * 128, size) + (words & np.uint64(127)).astype(np.int64)
+    odd = (np.bincount(bit, minlength=128 * len(size)) & 1).astype(bool)
+    sketch = np.packbits(odd, bitorder="little").view("<u8").reshape(-1, 2)
+    short = size <= SHORT
+    sketch[short, 0] ^= sketch[short, 1]
+    sketch[short, 1] = 0
+    return sketch
+
+
+def slices_of(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of a one-dimensional array between neighbouring bounds, as binary values."""
+    offsets = (bounds * data.itemsize).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def runs(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """All numbers from each start on, as many as its length says."""
+    ends = np.cumsum(length)
+    return np.repeat(start - (ends - length), length) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def packed(rows: np.ndarray, begins: np.ndarray) -> list[bytes]:
+    """The rows from each beginning to the next, all first bytes before the second ones: mostly zeros, which take no room on disk."""
+    table = rows.view(np.uint8).reshape(len(rows), rows.itemsize)
+    return [table[a:b].T.tobytes() for a, b in zip(begins.tolist(), [*begins[1:].tolist(), len(rows)])]
+
+
+def unpacked(values: list[bytes], kind: np.dtype) -> np.ndarray:
+    tables = [np.frombuffer(v, np.uint8).reshape(kind.itemsize, -1).T for v in values]
+    return np.ascontiguousarray(np.concatenate(tables)).view(kind).ravel()
 
 
 def _describe(counts, similarity: float, min_words: int):
@@ -153,25 +188,27 @@ def _describe(counts, similarity: float, min_words: int):
         for part in by_size(batches):
             part = part.sort_by("doc_id")
             text, line, words, bounds = judged_lines(part["text"].to_pylist(), counts.value, min_words)
-            places = list(zip(part["doc_id"].to_numpy()[text].tolist(), line.tolist()))
-            short = words.astype(np.uint32)  # where lines meet; other words there cost comparisons, not results
-            start, size = bounds[:-1], np.diff(bounds)
+            if not len(text):
+                continue
+            start, size, doc = bounds[:-1], np.diff(bounds), part["doc_id"].to_numpy()[text]
             # A similar set shares one of a set's rarest words. Unique words are first and can't be shared.
             prefix = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
             prefix[size < similarity * (size + 1) - 1e-9] = 0  # so few words that only equal sets are similar
-            unique = np.add.reduceat(words < np.uint64(2 << 56), start, dtype=np.int64) if len(start) else size
+            unique = np.add.reduceat(words < np.uint64(2 << 56), start, dtype=np.int64)
             skipped = np.minimum(prefix, unique)
-            rows, seen = [], {}
-            for place, a, b, n, bits, skip, many in zip(places, start.tolist(), bounds[1:].tolist(), size.tolist(),
-                                                        parity_sketches(words, size), skipped.tolist(), prefix.tolist()):
-                key = xxhash.xxh3_128_digest(words[a:b])
-                if seen.setdefault(key, place) == place:
-                    rows.append((key, *place, n, bits if skip < many else b"", skip, short[a + skip:a + many].tobytes()))
-                else:  # a copy whatever else there is, dealt out by its place
-                    rows.append((xxhash.xxh3_128_digest(str(place)), *place, None, None, None, None))
-            types = (pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.int32(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)],
-                                             ["set_key", "doc_id", "line", "size", "sketch", "skipped", "prefix"])
+            content, seen = memoryview(words).cast("B"), {}
+            keys = [xxhash.xxh3_128_digest(content[8 * a:8 * b]) for a, b in zip(start.tolist(), bounds[1:].tolist())]
+            first = np.fromiter((seen.setdefault(k, i) for i, k in enumerate(keys)), np.int64, len(keys))
+            # The slice's later lines of a set are copies whatever else there is, and are dealt out by their place.
+            copy = (doc[first] != doc) | (line[first] != line)
+            for i in np.flatnonzero(copy).tolist():
+                keys[i] = xxhash.xxh3_128_digest(b"%d %d" % (doc[i], line[i]))
+            sent = np.where(copy, 0, prefix - skipped)
+            short = words[runs(start + skipped, sent)].astype(np.uint32)  # other words there cost comparisons, not results
+            yield pa.RecordBatch.from_pydict({
+                "set_key": pa.array(keys, pa.binary()), "doc_id": pa.array(doc), "line": pa.array(line, pa.int32()),
+                "size": pa.array(size, pa.int32(), mask=copy), "sketch": slices_of(parity_sketches(words, size).ravel(), 2 * np.arange(len(size) + 1)),
+                "skipped": pa.array(skipped, pa.int32()), "prefix": slices_of(short, np.append(0, np.cumsum(sent)))})
 
     return describe
 
@@ -192,26 +229,34 @@ def _copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from table.filter(pa.array(later)).select(["doc_id", "line"]).to_batches()
 
 
-def _prefix_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each prefix word of the first line of each set."""
-    for table in whole_groups(batches, ["set_key"]):
-        first = table.filter(pa.array(_is_first(table)))
-        prefixes = [np.frombuffer(p, np.int32) for p in first["prefix"].to_pylist()]
-        sizes = np.fromiter(map(len, prefixes), np.int64, len(prefixes))
-        within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        each = {c: np.repeat(first[c].to_numpy(), sizes) for c in ("doc_id", "line", "size", "skipped")}
-        yield pa.RecordBatch.from_pydict({
-            "word": pa.array(np.concatenate([*prefixes, np.zeros(0, np.int32)])), "doc_id": pa.array(each["doc_id"], pa.int64()),
-            "line": pa.array(each["line"], pa.int32()), "size": pa.array(each["size"], pa.int32()),
-            "at": pa.array(each["skipped"] + within, pa.int32()),
-            "sketch": first["sketch"].combine_chunks().take(pa.array(np.repeat(np.arange(len(sizes)), sizes)))})
+def _prefix_words(buckets: int):
+    """The prefix words of the first line of each set, packed into one row for each bucket of words."""
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, ["set_key"]):
+            first = table.filter(pa.array(_is_first(table)))
+            length = pc.binary_length(first["prefix"]).to_numpy().astype(np.int64) // 4
+            rows = np.zeros(length.sum(), MEETING)
+            rows["word"] = np.frombuffer(b"".join(first["prefix"].to_pylist()), np.uint32)
+            for name in ("doc_id", "line", "size"):
+                rows[name] = np.repeat(first[name].to_numpy(), length)
+            rows["at"] = runs(first["skipped"].to_numpy().astype(np.int64), length)
+            rows["sketch"] = np.repeat(np.frombuffer(b"".join(first["sketch"].to_pylist()), "<u8").reshape(-1, 2), length, axis=0)
+            bucket = rows["word"] % np.uint32(buckets)
+            order = np.argsort(bucket, kind="stable")
+            filled, begins = np.unique(bucket[order], return_index=True)
+            yield pa.RecordBatch.from_pydict({"bucket": pa.array(filled.astype(np.int32)), "rows": pa.array(packed(rows[order], begins), pa.binary())})
+
+    return deal
 
 
 def _with_partner(similarity: float):
-    def near_lines(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def near_lines(rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs at the same word that sizes, positions and sketches allow to be similar."""
-        word, size, at = (table[c].to_numpy() for c in ("word", "size", "at"))
-        width, folds = folded(table["sketch"].combine_chunks())
+        word, size, at, (one, two) = rows["word"].copy(), rows["size"].astype(np.int64), rows["at"].astype(np.int64), rows["sketch"].T.copy()
+        folded, long = one ^ two, size > SHORT
+        rest, share = size - at, similarity / (1 + similarity)
+        # The smaller set shares one of its first words even with sets of its own size, which takes fewer.
+        early = at <= size * (1 - similarity) / (1 + similarity) + 1e-6
         left, step = np.arange(len(word)), 1
         while True:
             left = left[left + step < len(word)]
@@ -219,28 +264,27 @@ def _with_partner(similarity: float):
             if not len(left):
                 return
             a, b = left, left + step
-            least = similarity / (1 + similarity) * (size[a] + size[b]) - 1e-6  # words that similar sets share
-            shared = np.minimum(at[a], at[b]) + np.minimum(size[a] - at[a], size[b] - at[b])
-            small = np.where(size[a] <= size[b], a, b)
-            # The smaller set shares one of its first words even with sets of its own size, which takes fewer.
-            early = at[small] <= size[small] * (1 - similarity) / (1 + similarity) + 1e-6
-            near = (size[small] >= least) & (shared >= least) & early
+            least = share * (size[a] + size[b]) - 1e-6  # words that similar sets share
+            apart = np.where(long[a] & long[b], np.bitwise_count(one[a] ^ one[b]) + np.bitwise_count(two[a] ^ two[b]),
+                             np.bitwise_count(folded[a] ^ folded[b]))
+            near = apart <= size[a] + size[b] - 2 * least
             a, b, least = a[near], b[near], least[near]
-            near = differing_bits(width, folds, a, b) <= size[a] + size[b] - 2 * least
+            near = np.minimum(size[a], size[b]) >= least
+            near &= np.minimum(at[a], at[b]) + np.minimum(rest[a], rest[b]) >= least
+            near &= np.where(size[a] <= size[b], early[a], early[b])
             yield a[near], b[near]
             step += 1
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["word"]):
-            label = connected_rows(table.num_rows, near_lines(table))
+        for table in whole_groups(batches, ["bucket"]):
+            rows = unpacked(table["rows"].to_pylist(), MEETING)
+            rows = rows[np.argsort(rows["word"], kind="stable")]
+            label = connected_rows(len(rows), near_lines(rows))
             # Lines that hang together are named by a sum over their places, alike at whatever word they met.
-            places = mixed(table["doc_id"].to_numpy().astype(np.uint64) + mixed(table["line"].to_numpy().astype(np.uint64)))
-            names = np.zeros(len(label), np.uint64)
-            np.add.at(names, label, places)
-            found = np.bincount(label, minlength=len(label))[label] > 1
-            yield pa.RecordBatch.from_pydict({
-                "meeting": pa.array(names[label][found].view(np.int64)),
-                "doc_id": pa.array(table["doc_id"].to_numpy()[found]), "line": pa.array(table["line"].to_numpy()[found])})
+            found = np.flatnonzero(np.bincount(label, minlength=len(label))[label] > 1)
+            doc, line, names = rows["doc_id"][found], rows["line"][found], np.zeros(len(rows), np.uint64)
+            np.add.at(names, label[found], mixed(doc.astype(np.uint64) + mixed(line.astype(np.uint64))))
+            yield pa.RecordBatch.from_pydict({"meeting": pa.array(names[label[found]].view(np.int64)), "doc_id": pa.array(doc), "line": pa.array(line)})
 
     return search
 
@@ -250,8 +294,9 @@ def _look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in by_size(batches):
         rows = []
         for doc, text, wanted in zip(*(part[c].to_pylist() for c in ("doc_id", "text", "lines"))):
-            content = text.lower().split(b"\n") if wanted else ()
-            rows += [(x["meeting"], doc, x["line"], content[x["line"]]) for x in wanted or () if x["line"] < len(content)]
+            if wanted:
+                content = text.lower().split(b"\n")
+                rows += [(x["meeting"], doc, x["line"], content[x["line"]]) for x in wanted if x["line"] < len(content)]
         types = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
         yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)],
                                          ["meeting", "doc_id", "line", "content"])
@@ -300,31 +345,31 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 1,
     """
     texts = texts_of(docs, id_col, text_col)
     named = texts.filter("doc_id IS NOT NULL")
-    counts = docs.sparkSession.sparkContext.broadcast(count_words(named))
+    words = count_words(named)
+    counts = docs.sparkSession.sparkContext.broadcast(words)
     place = "doc_id long, line int"
     sets = named.mapInArrow(_describe(counts, similarity, min_words), LINES)
     sets = sets.repartition("set_key").sortWithinPartitions("set_key", "doc_id", "line")
-    rows = sets.mapInArrow(_prefix_rows, "word int, doc_id long, line int, size int, at int, sketch binary")
-    near = rows.repartition("word").sortWithinPartitions("word").mapInArrow(_with_partner(similarity), f"meeting long, {place}")
+    rows = sets.mapInArrow(_prefix_words(max(1024, words.total // BUCKET_WORDS)), "bucket int, rows binary")
+    near = rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_with_partner(similarity), f"meeting long, {place}")
     near = near.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("line", "meeting")).alias("lines"))
     # A left join, so that this and the last join of the texts can share one shuffle of them.
-    full = texts.join(near, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "lines")
+    full = texts.join(near, F.col("doc_id") == F.col("_id"), "left")
+    full = full.select("doc_id", F.when(F.col("lines").isNotNull(), F.col("text")).alias("text"), "lines")
     full = full.mapInArrow(_look_up, f"meeting long, {place}, content binary")
     full = full.repartition("meeting").sortWithinPartitions("meeting", "doc_id", "line")
     gone = full.mapInArrow(_verify(similarity), place).unionByName(sets.mapInArrow(_copies, place))
     return gone.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
-def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in by_size(batches):
-        kept, counts = [], []
-        for text, gone in zip(part["text"].to_pylist(), part["lines"].to_pylist()):
-            lines = text.split(b"\n")
-            kept.append(b"\n".join(x for i, x in enumerate(lines) if i not in set(gone)) if gone else text)
-            counts.append(len(lines))
-        yield pa.RecordBatch.from_pydict({
-            "doc_id": part["doc_id"], "kept_text": pa.array(kept, pa.binary()).cast(pa.string()),
-            "n_lines": pa.array(counts, pa.int64()), "removed_lines": part["lines"]})
+@F.arrow_udf(returnType=BinaryType())
+def without_lines(text: pa.Array, gone: pa.Array) -> pa.Array:
+    """Each text without the lines of the given numbers; null where there are none to remove."""
+    kept = []
+    for whole, numbers in zip(text.to_pylist(), gone.to_pylist()):
+        dropped = set(numbers or ())
+        kept.append(b"\n".join(x for i, x in enumerate(whole.split(b"\n")) if i not in dropped) if dropped else None)
+    return pa.array(kept, pa.binary())
 
 
 def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 1, id_col: str = "doc_id",
@@ -340,6 +385,11 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: i
     """
     gone = repeated_lines(docs, similarity, min_words, id_col, text_col).withColumnRenamed("doc_id", "_gone_id")
     texts = texts_of(docs, id_col, text_col)
-    joined = texts.join(gone, F.col("doc_id") == F.col("_gone_id"), "left").select(
-        "doc_id", "text", F.coalesce("lines", F.array().cast("array<int>")).alias("lines"))
-    return joined.mapInArrow(_cut, "doc_id long, kept_text string, n_lines long, removed_lines array<int>")
+    joined = texts.join(gone, F.col("doc_id") == F.col("_gone_id"), "left")
+    text = F.col("text").cast("string")
+    # Only texts that lose lines go through Python.
+    kept = without_lines(F.when(F.col("lines").isNotNull(), F.col("text")), "lines").cast("string")
+    return joined.select(
+        "doc_id", F.coalesce(kept, text).alias("kept_text"),
+        (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("long").alias("n_lines"),
+        F.coalesce("lines", F.array().cast("array<int>")).alias("removed_lines"))
