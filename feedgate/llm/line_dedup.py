@@ -393,3 +393,21 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: i
         "doc_id", F.coalesce(kept, text).alias("kept_text"),
         (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("long").alias("n_lines"),
         F.coalesce("lines", F.array().cast("array<int>")).alias("removed_lines"))
+
+
+def cut_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 1, id_col: str = "doc_id",
+                       text_col: str = "text", length_col: str | None = None) -> DataFrame:
+    """The documents with all their columns, without lines that repeat an earlier line.
+
+    Each row keeps its own text, cut as ``remove_repeated_lines`` says. Rows that lose
+    all but white space go; those that lose nothing stay as they are. ``length_col``
+    names a column that holds the text's length and is brought up to date.
+    """
+    gone = repeated_lines(docs, similarity, min_words, id_col, text_col).withColumnRenamed("doc_id", "id")
+    joined = docs.select(F.struct("*").alias("doc")).join(gone, F.col("doc")[id_col].cast("long") == gone["id"], "left")
+    text, cut = F.col("doc")[text_col], F.col("lines").isNotNull()
+    joined = joined.select("doc", cut.alias("cut"), without_lines(F.when(cut, text.cast("binary")), "lines").cast("string").alias("kept"))
+    joined = joined.filter(r"NOT cut OR kept RLIKE '[^ \\t-\\r]'")
+    new = {text_col: F.col("kept")} | ({length_col: F.length("kept")} if length_col in docs.columns else {})
+    return joined.select(*(F.when(F.col("cut"), new[c].cast(t)).otherwise(F.col("doc")[c]).alias(c) if c in new else F.col("doc")[c].alias(c)
+                           for c, t in docs.dtypes))

@@ -122,6 +122,16 @@ def test_similar_sets_after_each_other():
     assert line_dedup.later_matches(sets, 0.8) == {1, 3}
 
 
+def test_word_hashes_do_not_depend_on_the_cut_and_tell_words_apart():
+    text = " ".join(["a", "b" * 8, "b" * 9, "b" * 1024, "b" * 1023 + "c", "é", "a"] * 30).encode() + b"\n\x0b"
+    starts, hashes = line_dedup.hashed_words(text, 5)
+    for limit in (1, 17, 5000):
+        again = line_dedup.hashed_words(text, 5, limit)
+        assert (again[0] == starts).all() and (again[1] == hashes).all()
+    assert len(set(hashes.tolist())) == 6 and text[starts[3]:].split()[0] == b"b" * 1024
+    assert line_dedup.hashed_words(text, 6)[1][0] != hashes[0]
+
+
 def brute_fingerprint(text: str | None) -> int:
     words = (text or "").encode().lower().split()
     runs = [b" ".join(words[k:k + 3]) for k in range(max(1, len(words) - 2))] if words else []

@@ -49,6 +49,14 @@ def test_cut_documents_have_their_new_text_and_length(spark, folder):
     assert (row["text"], row["n_chars"]) == ("something else that is new here", 31)
 
 
+def test_cut_rows_keep_their_own_text_and_emptied_ones_go(spark, folder):
+    rows = [(1, "one line of words", "aa", 0), (2, " \n\nOne line of words\n\t\r", "aa", 0), (3, "\n", "aa", 0),
+            (4, "one line of words\nfirst text", "aa", 1), (4, "one line of words\nsecond, another one", "aa", 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lines string, gone_id int")
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, folder).collect()
+    assert sorted(tuple(r) for r in kept) == [(1, "one line of words", "aa", 0), (3, "\n", "aa", 0), (4, "first text", "aa", 1), (4, "second, another one", "aa", 2)]
+
+
 def test_texts_with_letters_stay_if_no_language_is_given(spark, folder):
     texts = ["some words", "日本", "12 ?!", None, "", "1 é"]
     docs = spark.createDataFrame([(i, t, None, "s", None) for i, t in enumerate(texts)], SCHEMA)
