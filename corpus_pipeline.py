@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedgate.llm import queries
 from feedgate.llm.decontamination import drop_contaminated
 from feedgate.llm.language import UNDETERMINED, fit_language_model, identify_languages
-from feedgate.llm.line_dedup import remove_repeated_lines
+from feedgate.llm.line_dedup import cut_repeated_lines
 from feedgate.llm.sentencepiece import encode_pieces
 from feedgate.llm.simhash import near_duplicates
 from feedgate.store import new_work_dir
@@ -37,14 +37,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut lines that repeat an earlier line; a document that loses all its text goes."""
-    cut = remove_repeated_lines(docs).filter(F.size("removed_lines") > 0)
-    cut = cut.select(F.col("doc_id").alias("_cut_id"), F.col("kept_text").alias("_cut_text")).dropDuplicates(["_cut_id"])
-    joined = docs.join(cut, docs["doc_id"] == F.col("_cut_id"), "left")
-    joined = joined.filter("_cut_id IS NULL OR trim(_cut_text) != ''")
-    text = F.coalesce("_cut_text", docs["text"])
-    changed = {"text": text, "n_chars": F.when(F.col("_cut_id").isNull(), F.col("n_chars")).otherwise(F.length("_cut_text"))} \
-        if "n_chars" in docs.columns else {"text": text}
-    return joined.select(*(changed[c].cast(t).alias(c) if c in changed else docs[c] for c, t in docs.dtypes))
+    return cut_repeated_lines(docs, length_col="n_chars")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -64,7 +57,8 @@ def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose id is not in ``dropped``; a document without an id can't be named and stays."""
-    return docs.join(dropped.select(F.col("doc_id").alias("_dropped_id")), docs["doc_id"] == F.col("_dropped_id"), "left_anti")
+    gone = dropped.select(F.col("doc_id").alias("gone_id"))
+    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
