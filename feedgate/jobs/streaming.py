@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgate.config import LOAN_FEED
 from feedgate.jobs.common import open_store
+from feedgate.operators.audit import new_run_id
+from feedgate.operators.monitoring import ledger_gaps, ledger_repair_rows
 from feedgate.streaming.ingest_stream import StreamIngest, read_arrivals
 from feedgate.streaming.run_status import current_run_status, read_audit_stream, start_run_status_stream
 
@@ -37,7 +39,8 @@ def stream_ingest_restart(spark: SparkSession, tables_dir: str, stop_in_batch: i
     """The streaming ingest stopped between a bronze and a ledger write, then restarted.
 
     The first attempt stops right after batch ``stop_in_batch`` appended to
-    bronze; the restart resumes from the checkpoint and the batch manifest.
+    bronze; the restart resumes from the checkpoint and the batch manifest. At
+    the end, loads that only bronze knows of, older ones too, get their ledger rows.
     """
     store = open_store(spark, tables_dir, "stream-restart")
     work = f"{store.write_root}/stream"
@@ -51,6 +54,8 @@ def stream_ingest_restart(spark: SparkSession, tables_dir: str, stop_in_batch: i
             raise
     resumed = StreamIngest(store, work, LOAN_FEED)
     resumed.start(read_arrivals(spark, *_source(store, T.stage)), checkpoint).awaitTermination()
+    gaps = ledger_gaps(store.read(T.bronze), store.read(T.ledger))
+    store.append(T.ledger, ledger_repair_rows(gaps, new_run_id()))
     return resumed.results(spark)
 
 

@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.config import BRONZE_COLUMNS, LOAD_FAILED, LOAD_SKIPPED, LOADED, PARTIALLY_LOADED
+from feedgate.config import (
+    ALREADY_MERGED,
+    BRONZE_COLUMNS,
+    LOAD_FAILED,
+    LOAD_SKIPPED,
+    LOADED,
+    PARTIALLY_LOADED,
+    SCHEMA_MISMATCH,
+)
 from feedgate.functions.keys import file_month, file_unique_key, record_unique_key
 from feedgate.functions.text import split_fields
-from feedgate.sources.delimited import checkpointed_profile, data_lines, errors_from_profile
+from feedgate.sources.delimited import checkpointed_profile, data_lines, errors_from_profile, headed_files
 from feedgate.sources.tables import Contract
 
 LOAD_RESULT_COLUMNS = (
@@ -37,6 +45,46 @@ def bronze_rows(rows: DataFrame, loaded_at: Column, pattern: str) -> DataFrame:
     return rows.withColumns(lineage).select(*BRONZE_COLUMNS)
 
 
+def file_fates(files: DataFrame, profile: DataFrame, n_fields: int, mismatched: DataFrame, loaded: DataFrame,
+               merged: DataFrame | None = None) -> DataFrame:
+    """What a run does with each file: ``file_name, status, rows_parsed, rows_loaded, errors_seen, first_error_line``.
+
+    In order: ALREADY_MERGED (named in ``merged``), SCHEMA_MISMATCH (named in
+    ``mismatched``, or without a header line), LOAD_SKIPPED (named in ``loaded``),
+    LOAD_FAILED (a data line without ``n_fields`` fields), else LOADED.
+    """
+    flags = files.select("file_name").distinct()
+    named = {"_mismatch": mismatched, "_loaded": loaded, "_headed": headed_files(profile)}
+    if merged is not None:
+        named["_merged"] = merged
+    for flag, names in named.items():
+        flags = flags.join(names.select("file_name").distinct().withColumn(flag, F.lit(True)), "file_name", "left")
+    flags = flags.join(errors_from_profile(profile, n_fields), "file_name", "left")
+    parsed, errors = (F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("rows_parsed", "errors_seen"))
+    status = (
+        F.when(F.col("_merged") if merged is not None else F.lit(False), F.lit(ALREADY_MERGED))
+        .when(F.col("_mismatch") | F.col("_headed").isNull(), F.lit(SCHEMA_MISMATCH))
+        .when(F.col("_loaded"), F.lit(LOAD_SKIPPED))
+        .when(errors > 0, F.lit(LOAD_FAILED))
+        .otherwise(F.lit(LOADED))
+    )
+    return flags.select("file_name", status.alias("status"), parsed.alias("rows_parsed"), errors.alias("errors_seen"),
+                        F.col("first_error_line").cast("bigint").alias("first_error_line")).select(
+        "file_name", "status", "rows_parsed", F.when(F.col("status") == LOADED, F.col("rows_parsed")).otherwise(0).alias("rows_loaded"),
+        "errors_seen", "first_error_line")
+
+
+def load_attempts(fates: DataFrame, error_limit: int) -> DataFrame:
+    """The load results of the files that a run tried to load; a skipped file was not looked into."""
+    skipped = F.col("status") == LOAD_SKIPPED
+    return fates.filter(F.col("status").isin(LOADED, LOAD_FAILED, LOAD_SKIPPED)).select(
+        F.col("file_name").alias("file"), "status",
+        F.when(skipped, 0).otherwise(F.col("rows_parsed")).cast("bigint").alias("rows_parsed"), "rows_loaded",
+        F.lit(error_limit).cast("int").alias("error_limit"),
+        F.when(skipped, 0).otherwise(F.col("errors_seen")).cast("bigint").alias("errors_seen"),
+        F.when(~skipped, F.col("first_error_line")).alias("first_error_line"))
+
+
 def load_results(files: DataFrame, errors: DataFrame, ledger_loaded: DataFrame, error_limit: int = 1) -> DataFrame:
     """What loading each file does under an error limit of one: abort the file on its first error.
 

@@ -4,10 +4,8 @@
 rows map-side before the shuffle and a hot key reaches the reducer as one row
 per map task instead of all its rows.
 
-``position_in_group`` numbers rows 1..n inside a group by an ordering column
-without sending a whole group to one task: rows are cut into fixed-size blocks
-of the ordering column, each block is numbered locally, and per-block offsets
-come from a small table of block counts.
+``position_among_kept`` numbers the kept rows of a group without sending the
+group to one task: it looks each row up in a small rank structure of 64-bit words.
 """
 
 from __future__ import annotations
@@ -17,90 +15,41 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgate.store import shared_work_root
 
-_DEFAULT_BLOCK = 1 << 16
-_DENSE_BLOCK = 1 << 20
-
-
-def top_row_per_key(df: DataFrame, keys: Sequence[str], rank: Sequence[Column]) -> DataFrame:
+def top_row_per_key(df: DataFrame, keys: Sequence[str], rank: Sequence[str | Column]) -> DataFrame:
     """One row per distinct key: the row whose ``rank`` tuple is greatest.
 
-    Rank expressions compare left to right; give a full tie-break as the last
-    ones if the choice must be reproducible. NULL keys form one group.
+    Rank terms are column names or expressions and compare left to right; give a
+    full tie-break as the last ones if the choice must be reproducible. A column
+    that is named travels once, as part of the rank. NULL keys form one group.
     """
-    cols = df.columns
-    ranked = F.struct(
-        *[r.alias(f"r{i}") for i, r in enumerate(rank)],
-        F.struct(*[F.col(c) for c in cols]).alias("row"),
-    )
-    best = df.groupBy(*keys).agg(F.max(ranked).alias("_best"))
-    return best.select(*[F.col(f"_best.row.{c}").alias(c) for c in cols])
+    place = {r: f"r{i}" for i, r in enumerate(rank) if isinstance(r, str)}
+    rest = [c for c in df.columns if c not in place]
+    terms = [(F.col(r) if isinstance(r, str) else r).alias(f"r{i}") for i, r in enumerate(rank)]
+    best = df.groupBy(*keys).agg(F.max(F.struct(*terms, *(F.struct(c).alias(f"c{i}") for i, c in enumerate(rest)))).alias("_best"))
+    return best.select(*(F.col(f"_best.{place[c]}" if c in place else f"_best.c{rest.index(c)}.{c}").alias(c) for c in df.columns))
 
 
-def text_desc_nulls_high(col: str) -> list[Column]:
+def text_desc_nulls_high(col: str) -> list[str | Column]:
     """Rank terms for 'greatest text wins, NULL ranks above every text'."""
-    return [F.col(col).isNull(), F.col(col)]
-
-
-def position_in_group(
-    df: DataFrame,
-    group: str,
-    order: str,
-    out: str,
-    block: int = _DEFAULT_BLOCK,
-) -> DataFrame:
-    """Add ``out``: 1-based position of each row in its group by ``order`` (unique, >= 0).
-
-    No task ever holds more than ``block`` rows of one group for the numbering.
-    """
-    blk = "_pos_block"
-    counted = df.withColumn(blk, F.floor(F.col(order) / F.lit(block)))
-    counts = counted.groupBy(group, blk).agg(F.count(F.lit(1)).alias("_pos_n"))
-    before = Window.partitionBy(group).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(group, blk, F.coalesce(F.sum("_pos_n").over(before), F.lit(0)).alias("_pos_off"))
-    local = counted.withColumn("_pos_local", F.row_number().over(Window.partitionBy(group, blk).orderBy(order)))
-    joined = local.join(offsets, [group, blk], "inner")
-    return joined.withColumn(out, (F.col("_pos_off") + F.col("_pos_local")).cast("bigint")).drop(
-        blk, "_pos_off", "_pos_local"
-    )
+    return [F.col(col).isNull(), col]
 
 
-def position_among_kept(
-    df: DataFrame,
-    group: str,
-    order: str,
-    kept: Column,
-    out: str,
-) -> DataFrame:
+def position_among_kept(df: DataFrame, group: str, order: str, kept: Column, out: str) -> DataFrame:
     """Keep the rows where ``kept`` holds and add ``out``: their 1-based rank in the group by ``order``.
 
-    When ``order`` numbers every row of each group densely from 1 (as line
-    numbers do), a row's rank is its position minus the dropped rows before
-    it. Dropped rows are few (headers, blank lines), so their positions,
-    grouped in large blocks, form a small table to join. If any group is not
-    numbered densely, the kept rows are numbered with ``position_in_group``.
+    ``order`` numbers the rows of a group without repeats from 0 or more, with or
+    without gaps. For each 64 numbers, one word has a bit for every kept row, beside the
+    count of kept rows before it. A row's rank is that count plus the bits up to its own,
+    so it takes the same time wherever the row stands and whatever was dropped. Only the
+    words are ordered within a group, never its rows.
     """
-    blk = F.floor(F.col(order) / F.lit(_DENSE_BLOCK))
-    flagged = df.withColumn("_kept", F.coalesce(kept, F.lit(False))).withColumn("_blk", blk)
-    blocks = flagged.groupBy(group, "_blk").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(order).alias("_lo"),
-        F.max(order).alias("_hi"),
-        F.array_sort(F.collect_list(F.when(~F.col("_kept"), F.col(order)))).alias("_dropped"),
-    )
-    shared_work_root(df.sparkSession)
-    blocks = blocks.checkpoint(eager=True)
-    per_group = blocks.groupBy(group).agg(
-        ((F.sum("_n") == F.max("_hi")) & (F.min("_lo") == 1)).alias("_dense"),
-    )
-    if not per_group.filter(~F.col("_dense")).isEmpty():
-        return position_in_group(df.filter(kept), group, order, out)
-    before = Window.partitionBy(group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select(
-        group, "_blk", "_dropped",
-        F.coalesce(F.sum(F.size("_dropped")).over(before), F.lit(0)).alias("_off"),
-    )
-    rows = flagged.filter("_kept").join(offsets, [group, "_blk"])
-    position = F.col(order) - F.col("_off") - F.size(F.filter("_dropped", lambda x: x < F.col(order)))
-    return rows.withColumn(out, position.cast("bigint")).drop("_kept", "_blk", "_dropped", "_off")
+    word, bit = F.floor(F.col(order) / 64), F.pmod(F.col(order), F.lit(64)).cast("int")
+    rows = df.filter(kept).withColumn("_word", word)
+    marks = rows.select(group, "_word", bit.alias("_bit")).groupBy(group, "_word").agg(
+        F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_marks"))
+    earlier = Window.partitionBy(group).orderBy("_word").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(F.bit_count("_marks")).over(earlier), F.lit(0))
+    ranked = rows.withColumn("_bit", bit).join(marks.withColumn("_before", before), [group, "_word"])
+    upto = F.bit_count(F.col("_marks").bitwiseAND(F.expr("shiftrightunsigned(-1L, 63 - _bit)")))
+    return ranked.withColumn(out, (F.col("_before") + upto).cast("bigint")).select(*df.columns, out)

@@ -26,8 +26,8 @@ from feedgate.operators.ranking import text_desc_nulls_high, top_row_per_key
 TIE_BREAK = ("loaded_at", "file_name", "file_row_number", "file_record_unique_key")
 
 
-def latest_rank(order_col: str) -> list[Column]:
-    return text_desc_nulls_high(order_col) + [F.col(c) for c in TIE_BREAK]
+def latest_rank(order_col: str) -> list[str | Column]:
+    return [*text_desc_nulls_high(order_col), *TIE_BREAK]
 
 
 def latest_record_per_key(rows: DataFrame, key: str = "loan_id", order_col: str = "updated_at") -> DataFrame:
@@ -69,7 +69,7 @@ def latest_record_by_instant(bronze: DataFrame, feed: FeedConfig = LOAN_FEED) ->
     rows = accepted_rows(bronze, feed.rules).withColumn("updated_at_utc", iso_instant(F.col(feed.update_column)))
     u = F.col(feed.update_column)
     klass = F.when(u.isNull(), F.lit(2)).when(F.col("updated_at_utc").isNull(), F.lit(0)).otherwise(F.lit(1))
-    rank = [klass, F.col("updated_at_utc"), u] + [F.col(c) for c in TIE_BREAK]
+    rank = [klass, "updated_at_utc", feed.update_column, *TIE_BREAK]
     latest = top_row_per_key(rows, [feed.entity_key], rank)
     return normalize_state(latest, feed.state_column).select(*BRONZE_COLUMNS, "updated_at_utc")
 

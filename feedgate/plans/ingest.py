@@ -17,8 +17,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,10 +43,10 @@ from feedgate.operators.audit import AUDIT_SCHEMA, new_run_id
 from feedgate.operators.contract import column_order_check, infer_from_profile, mismatch_report_json, schema_diff
 from feedgate.operators.discovery import loaded_names, merged_names, new_files
 from feedgate.operators.gold import cast_strict, new_records
-from feedgate.operators.load import LOAD_RESULT_COLUMNS, bronze_rows, ledger_rows
+from feedgate.operators.load import bronze_rows, file_fates, ledger_rows, load_attempts, load_report_json
 from feedgate.operators.quality import load_gates
 from feedgate.operators.silver import silver_clean_view
-from feedgate.sources.delimited import checkpointed_profile, delimited_rows, errors_from_profile
+from feedgate.sources.delimited import checkpointed_profile, delimited_rows
 from feedgate.sources.tables import Contract, load_contract
 from feedgate.store import TableStore
 
@@ -75,48 +76,22 @@ def file_statuses(
 ) -> DataFrame:
     """Fate of every staged file: ``file_name, status, rows_parsed, rows_loaded, errors_seen, first_error_line``.
 
-    In order: ALREADY_MERGED (name in gold), SCHEMA_MISMATCH (the schema check
-    reports it, or with ``check_order`` its matching columns sit at other
-    positions than the contract's), LOAD_SKIPPED (a LOADED ledger row exists, or with ``bronze``
-    given, any bronze row of that name), LOAD_FAILED (a malformed data line),
-    else LOADED.
+    See ``file_fates``. A file also mismatches if, with ``check_order``, its matching
+    columns sit at other positions than the contract's; and it also counts as loaded
+    if ``bronze`` is given and has any row of that name.
     """
     if profile is None:
         profile = checkpointed_profile(lines)
     inferred = infer_from_profile(profile)
     if diff is None:
         diff = schema_diff(inferred, contract, widen_numbers)
-    mismatched = diff.select(F.col("inbound_file_name").alias("file_name")).distinct()
+    mismatched = diff.select(F.col("inbound_file_name").alias("file_name"))
     if check_order:
-        shifted = column_order_check(inferred, diff, contract).select("file_name").distinct()
-        mismatched = mismatched.unionByName(shifted).distinct()
+        mismatched = mismatched.unionByName(column_order_check(inferred, diff, contract).select("file_name"))
     loaded = loaded_names(ledger)
     if bronze is not None:
-        loaded = loaded.unionByName(bronze.select("file_name").distinct()).distinct()
-    flags = (
-        stage.select("file_name").distinct()
-        .join(merged_names(gold).withColumn("_merged", F.lit(True)), "file_name", "left")
-        .join(mismatched.withColumn("_mismatch", F.lit(True)), "file_name", "left")
-        .join(loaded.withColumn("_loaded", F.lit(True)), "file_name", "left")
-        .join(errors_from_profile(profile, len(contract)), "file_name", "left")
-    )
-    errors = F.coalesce(F.col("errors_seen"), F.lit(0))
-    status = (
-        F.when(F.col("_merged"), F.lit(ALREADY_MERGED))
-        .when(F.col("_mismatch"), F.lit(SCHEMA_MISMATCH))
-        .when(F.col("_loaded"), F.lit(LOAD_SKIPPED))
-        .when(errors > 0, F.lit(LOAD_FAILED))
-        .otherwise(F.lit(LOADED))
-    )
-    parsed = F.coalesce(F.col("rows_parsed"), F.lit(0)).cast("bigint")
-    return flags.select(
-        "file_name",
-        status.alias("status"),
-        parsed.alias("rows_parsed"),
-        F.when(status == LOADED, parsed).otherwise(F.lit(0)).cast("bigint").alias("rows_loaded"),
-        errors.cast("bigint").alias("errors_seen"),
-        F.col("first_error_line").cast("bigint").alias("first_error_line"),
-    )
+        loaded = loaded.unionByName(bronze.select("file_name").distinct())
+    return file_fates(stage, profile, len(contract), mismatched, loaded, merged_names(gold))
 
 
 def decide_outcome(n_new: int, n_mismatch: int, n_not_loaded: int) -> str:
@@ -138,7 +113,9 @@ class AuditWriter:
     ``note`` queues an event and ``flush`` appends all queued events in one
     write; ``event`` does both. Event times are the run time plus the
     wall-clock time elapsed since the writer was made, so a run replayed at a
-    given instant keeps a consistent clock.
+    given instant keeps a consistent clock. A message may be a frame of one row
+    ``text``, such as a list of all files of the run: it goes from the executors to
+    the audit table without passing through the driver.
     """
 
     store: TableStore
@@ -151,20 +128,27 @@ class AuditWriter:
         self.run_time = _utc(self.run_time)
         self._wall_start = datetime.now(timezone.utc)
         self._pending: list[tuple] = []
+        self._long: list[DataFrame] = []
         self.some_mismatched = False
 
-    def note(self, step: str, status: str, message: str | None, is_exception: bool = False) -> None:
+    def note(self, step: str, status: str, message: str | DataFrame | None, is_exception: bool = False) -> None:
         self.seq += 1
-        self._pending.append((self.run_id, self.seq, self.now(), step, status, message, is_exception))
+        if isinstance(message, DataFrame):
+            event = (self.run_id, self.seq, self.now(), step, status, None, is_exception)
+            values = dict(zip(AUDIT_SCHEMA.fieldNames(), event))
+            self._long.append(message.select(*(
+                (F.col("text") if f.name == "message" else F.lit(values[f.name])).cast(f.dataType).alias(f.name) for f in AUDIT_SCHEMA)))
+        else:
+            self._pending.append((self.run_id, self.seq, self.now(), step, status, message, is_exception))
 
     def now(self) -> datetime:
         return self.run_time + (datetime.now(timezone.utc) - self._wall_start)
 
     def flush(self) -> None:
-        if self._pending:
+        if self._pending or self._long:
             rows = self.store.spark.createDataFrame(self._pending, AUDIT_SCHEMA)
-            self.store.append(self.store_name, rows)
-            self._pending = []
+            self.store.append(self.store_name, reduce(DataFrame.unionByName, self._long, rows))
+            self._pending, self._long = [], []
 
     def event(self, step: str, status: str, message: str | None, is_exception: bool = False) -> None:
         self.note(step, status, message, is_exception)
@@ -245,20 +229,12 @@ def _ingest(store: TableStore, feed: FeedConfig, run_time: datetime, run_id: str
     status_path = store.append(f"_runs/{run_id}/file_status", statuses)
     statuses = spark.read.parquet(status_path)
 
-    skipped = F.col("status") == LOAD_SKIPPED
-    attempts = statuses.filter(F.col("status").isin(LOADED, LOAD_FAILED, LOAD_SKIPPED)).select(
-        F.col("file_name").alias("file"),
-        "status",
-        F.when(skipped, F.lit(0)).otherwise(F.col("rows_parsed")).cast("bigint").alias("rows_parsed"),
-        "rows_loaded",
-        F.lit(feed.error_limit).cast("int").alias("error_limit"),
-        F.when(skipped, F.lit(0)).otherwise(F.col("errors_seen")).cast("bigint").alias("errors_seen"),
-        F.when(~skipped, F.col("first_error_line")).cast("bigint").alias("first_error_line"),
-    )
-    summary = run_summary(statuses, attempts)
+    attempts = load_attempts(statuses, feed.error_limit)
+    summary = run_summary(statuses)
     outcome = decide_outcome(summary["n_new"], summary["n_mismatch"], summary["n_not_loaded"])
 
-    audit.note("discover", "OK", f"{summary['n_new']} new files: {summary['file_list']}")
+    new = statuses.filter(F.col("status") != ALREADY_MERGED)
+    audit.note("discover", "OK", joined_text(new, F.col("file_name"), f"{summary['n_new']} new files: "))
     if outcome == NO_NEW_FILES:
         audit.note("discover", "STOPPED", NO_NEW_FILES_MESSAGE, True)
         if close_run:
@@ -267,17 +243,16 @@ def _ingest(store: TableStore, feed: FeedConfig, run_time: datetime, run_id: str
         return _finish(spark, run_id, outcome, 0, 0, None, status_path)
 
     if summary["n_mismatch"] > 0:
-        new = statuses.filter(F.col("status") != ALREADY_MERGED).select(F.col("file_name").alias("inbound_file_name"))
-        reports = mismatch_report_json(diff.join(new, "inbound_file_name", "left_semi"))
-        text = reports.agg(F.array_join(F.array_sort(F.collect_list("report")), ", ")).first()[0]
+        unknown = diff.join(new.select(F.col("file_name").alias("inbound_file_name")), "inbound_file_name", "left_semi")
+        reports = mismatch_report_json(unknown)
         if outcome == ALL_FILES_MISMATCH:
-            audit.note("schema_check", "FAILED", f"every new file mismatches the contract: {text}", True)
+            audit.note("schema_check", "FAILED", joined_text(reports, F.col("report"), "every new file mismatches the contract: "), True)
             if close_run:
                 audit.note("end", "FAILURE", "process suspended: bad file content")
             audit.flush()
             return _finish(spark, run_id, outcome, 0, 0, None, status_path)
         audit.some_mismatched = True
-        audit.note("schema_check", "WARNING", f"some files failed the schema check: {text}", True)
+        audit.note("schema_check", "WARNING", joined_text(reports, F.col("report"), "some files failed the schema check: "), True)
     else:
         audit.note("schema_check", "OK", "schema check: every file matches the contract")
     audit.flush()
@@ -290,35 +265,27 @@ def _ingest(store: TableStore, feed: FeedConfig, run_time: datetime, run_id: str
         bronze_path = store.append(names.bronze, bronze_rows(rows, loaded_at, feed.file_month_pattern))
     store.append(names.ledger, ledger_rows(attempts, run_id, loaded_at))
     failed = outcome == LOAD_FAILURE
-    audit.note("load", "FAILED" if failed else "OK", summary["load_report"], failed)
+    audit.note("load", "FAILED" if failed else "OK", load_report_json(attempts).select(F.col("report").alias("text")), failed)
     if close_run:
         audit.note("end", "FAILURE" if failed else "SUCCESS", "load failed" if failed else "ingestion complete")
     audit.flush()
     return _finish(spark, run_id, outcome, summary["n_loaded"], summary["rows_loaded"], bronze_path, status_path)
 
 
-def run_summary(statuses: DataFrame, attempts: DataFrame) -> dict:
-    """Every figure the run report needs, from one aggregate over the per-file decisions.
-
-    The file list and the load report hold one entry per file of the run, as
-    the report itself does.
-    """
-    keys = sorted(LOAD_RESULT_COLUMNS)
-    objects = attempts.select("file", F.to_json(F.struct(*[F.col(k) for k in keys])).alias("obj"))
-    decided = statuses.join(objects.withColumnRenamed("file", "file_name"), "file_name", "left")
-    ordered_objects = F.array_sort(F.collect_list(F.when(F.col("obj").isNotNull(), F.struct("file_name", "obj"))))
-    summary = decided.agg(
+def run_summary(statuses: DataFrame) -> dict:
+    """The figures that decide how the run goes on, from one aggregate over the per-file decisions."""
+    return statuses.agg(
         F.count_if(F.col("status") != ALREADY_MERGED).alias("n_new"),
         F.count_if(F.col("status") == SCHEMA_MISMATCH).alias("n_mismatch"),
         F.count_if(F.col("status").isin(LOAD_SKIPPED, LOAD_FAILED)).alias("n_not_loaded"),
         F.count_if(F.col("status") == LOADED).alias("n_loaded"),
         F.coalesce(F.sum("rows_loaded"), F.lit(0)).alias("rows_loaded"),
-        F.array_join(F.array_sort(F.collect_list(F.when(F.col("status") != ALREADY_MERGED, F.col("file_name")))),
-                     ", ").alias("file_list"),
-        F.concat(F.lit("["), F.array_join(F.transform(ordered_objects, lambda x: x["obj"]), ","), F.lit("]"))
-        .alias("load_report"),
-    )
-    return summary.first().asDict()
+    ).first().asDict()
+
+
+def joined_text(rows: DataFrame, text: Column, lead: str) -> DataFrame:
+    """One row ``text``: the texts of all rows in order after ``lead``, as a run report has them."""
+    return rows.agg(F.concat(F.lit(lead), F.array_join(F.array_sort(F.collect_list(text)), ", ")).alias("text"))
 
 
 def _finish(spark: SparkSession, run_id: str, outcome: str, files_loaded: int, rows_loaded: int,

@@ -70,7 +70,7 @@ def delimited_rows(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def line_profile(lines: DataFrame) -> DataFrame:
-    """One pass over the lines: per (file, field count, position), header name and value statistics.
+    """Per (file, field count, position): the header's name and statistics of the data lines' values.
 
     Columns: ``file_name, n_fields, order_id, header`` (a struct holding the
     header field's value when line 1 has this field count, else NULL),
@@ -80,29 +80,22 @@ def line_profile(lines: DataFrame) -> DataFrame:
 
     The result has one row per file, field count and position, so it is small,
     and every check of a staged file's shape (inferred columns, malformed
-    lines) reads it instead of the lines.
+    lines) reads it instead of the lines. The statistics have a fixed width, so
+    they are summed up in a hash table before anything is shuffled; headers, one
+    line for each file, are read on their own.
     """
-    cleaned = clean_lines(lines)
-    is_header = F.col("line_number") == 1
-    is_data = (F.col("line_number") > 1) & (F.col("text") != "")
-    rows = cleaned.filter(is_header | is_data).select(
-        "file_name", "line_number", is_header.alias("is_header"), split_fields(F.col("text")).alias("raw")
-    )
+    rows = data_lines(lines).select("file_name", "line_number", split_fields(F.col("text")).alias("raw"))
     exploded = rows.select(
-        "file_name", "line_number", "is_header", F.size("raw").alias("n_fields"),
-        F.posexplode("raw").alias("order_id", "raw_value"),
+        "file_name", "line_number", F.size("raw").alias("n_fields"), F.posexplode("raw").alias("order_id", "raw_value"),
     ).withColumn("v", field_value(F.col("raw_value")))
     v = F.col("v")
-    data_value = (~F.col("is_header")) & v.isNotNull()
-    first_field = (~F.col("is_header")) & (F.col("order_id") == 0)
+    data_value = v.isNotNull()
+    first_field = F.col("order_id") == 0
     integer_digits = F.greatest(
         F.length(F.regexp_replace(F.regexp_extract(v, r"^[+-]?(\d+)", 1), r"^0+", "")), F.lit(1)
     )
     scale = F.length(F.regexp_extract(v, r"\.(\d+)\z", 1))
-    # A file has one header line, so the list holds at most one entry; a list
-    # (unlike a max over a struct) keeps the aggregate hash-based.
-    profile = exploded.groupBy("file_name", "n_fields", "order_id").agg(
-        F.collect_list(F.when(F.col("is_header"), F.struct(v.alias("name")))).alias("_headers"),
+    values = exploded.groupBy("file_name", "n_fields", "order_id").agg(
         F.count_if(first_field).alias("n_lines"),
         F.min(F.when(first_field, F.col("line_number"))).alias("first_line"),
         F.count_if(data_value).alias("n_values"),
@@ -111,13 +104,19 @@ def line_profile(lines: DataFrame) -> DataFrame:
         F.max(F.when(data_value, scale)).alias("scale"),
         F.bool_and(F.when(data_value, v.rlike(rf"^{ISO_DATETIME}\z"))).alias("all_datetime"),
     )
-    header = F.when(F.size("_headers") > 0, F.element_at("_headers", 1))
-    return profile.withColumn("header", header).select(
-        "file_name", "n_fields", "order_id", "header", "n_lines", "first_line", "n_values", "all_number",
-        "int_digits", "scale", "all_datetime",
+    named = file_headers(lines).select("file_name", F.size("header").alias("n_fields"), F.posexplode("header").alias("order_id", "name"))
+    headers = named.distinct().select("file_name", "n_fields", "order_id", F.struct("name").alias("header"))
+    return values.join(headers, ["file_name", "n_fields", "order_id"], "full").select(
+        "file_name", "n_fields", "order_id", "header", F.coalesce("n_lines", F.lit(0)).alias("n_lines"), "first_line",
+        F.coalesce("n_values", F.lit(0)).alias("n_values"), "all_number", "int_digits", "scale", "all_datetime",
     )
 
 
+def headed_files(profile: DataFrame) -> DataFrame:
+    """Names of the files that have a header line; one without bytes has none."""
+    return profile.filter(F.col("header").isNotNull()).select("file_name").distinct()
+
+
 def errors_from_profile(profile: DataFrame, n_fields: int) -> DataFrame:
     """Per file with data lines: rows parsed, malformed rows and the first malformed line number."""
     lines = profile.filter(F.col("order_id") == 0)

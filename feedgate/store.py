@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -49,6 +50,30 @@ def _read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def finished(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a pattern whose write has committed; one without its commit marker was cut short."""
+    markers = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = markers.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(markers)
+    return [marker.getPath().getParent().toString() for marker in found or []]
+
+
+def once(spark: SparkSession, path: str, rows: Callable[[], DataFrame]) -> str:
+    """Write rows beside ``path`` unless an earlier try has committed them; returns the committed folder.
+
+    Tries go to ``path-0``, ``path-1`` and so on. One that was cut short stays as it is and is never read.
+    """
+    attempt = 0
+    while True:
+        folder = f"{path}-{attempt}"
+        if finished(spark, folder):
+            return folder
+        there = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        if not there.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(there):
+            rows().write.parquet(folder)
+            return folder
+        attempt += 1
+
+
 @dataclass
 class TableStore:
     """Reads a feed's tables and appends to them.
@@ -75,10 +100,15 @@ class TableStore:
 
     def committed_appends(self, name: str) -> list[str]:
         """Folders of the table's finished appends; one without its commit marker was cut short."""
-        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
-        markers = hadoop.Path(f"{self.append_root(name)}/*/_SUCCESS")
-        found = markers.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(markers)
-        return [marker.getPath().getParent().toString() for marker in found or []]
+        return finished(self.spark, f"{self.append_root(name)}/*")
+
+    def append_once(self, name: str, append_id: str, rows: Callable[[], DataFrame]) -> str:
+        """Append rows under an id, unless an earlier try has committed them; returns the folder either way."""
+        return once(self.spark, f"{self.append_root(name)}/{append_id}", rows)
+
+    def read_base(self, name: str) -> DataFrame | None:
+        """The table without its appends, or None where it has no base data."""
+        return _read_parquet(self.spark, self.base_path(name))
 
     def read(self, name: str) -> DataFrame:
         """The whole table: base rows and every committed append."""

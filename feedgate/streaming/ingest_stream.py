@@ -5,14 +5,16 @@ last_modified``); a file source delivers new listing files oldest first. Each
 micro-batch runs the same set-based checks as a batch run for the files it
 brings, then appends bronze rows and ledger rows.
 
-Exactly-once across crashes and restarts rests on a per-batch *manifest*:
-before anything is appended, the batch's decisions (status, load time, load
-key and ledger run id of every file) are written under the batch id. A
-replayed batch reads its manifest instead of deciding again, so it reuses the
-same load time and keys. It appends bronze rows only when no append of this
-batch has committed, and only the ledger rows the ledger lacks. A file whose rows
-reached bronze before a crash therefore counts as loaded even if its ledger row
-was never written, and no file is loaded twice.
+Exactly-once across crashes and restarts rests on names. A stream has an id, kept
+inside its checkpoint, so a new checkpoint is another stream. Everything a batch
+writes is named after the stream and the batch: first its *manifest* (status, load
+time, load key and ledger run id of every file), then its bronze rows, then its
+ledger rows. A replayed batch finds what it has committed and goes on from there,
+with the same load time and keys. A write that was cut short does not count and is
+done again.
+
+Streams and scheduled runs can share a store, one writer at a time: which files are
+loaded is read from the ledger, through ``LoadedFiles``.
 """
 
 from __future__ import annotations
@@ -21,21 +23,20 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from feedgate.config import LOAD_FAILED, LOAD_SKIPPED, LOADED, LOAN_FEED, SCHEMA_MISMATCH, FeedConfig
+from feedgate.config import LOADED, LOAN_FEED, FeedConfig
 from feedgate.functions.keys import file_unique_key
 from feedgate.operators.contract import infer_from_profile, schema_diff
-from feedgate.operators.discovery import loaded_names
-from feedgate.operators.load import bronze_rows, ledger_rows
-from feedgate.sources.delimited import checkpointed_profile, delimited_rows, errors_from_profile
+from feedgate.operators.load import bronze_rows, file_fates, ledger_rows, load_attempts
+from feedgate.sources.delimited import checkpointed_profile, delimited_rows
 from feedgate.sources.stage import relative_name
 from feedgate.sources.tables import load_contract
-from feedgate.store import TableStore
+from feedgate.store import TableStore, finished, once
+from feedgate.streaming.loaded_files import LoadedFiles
 
 STAGE_SCHEMA = StructType([
     StructField("file_name", StringType()),
@@ -48,14 +49,10 @@ class InjectedStop(RuntimeError):
     """Raised on purpose between the bronze and the ledger write, to drill restarts."""
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as exc:
-        text = str(exc)
-        if "PATH_NOT_FOUND" in text or "UNABLE_TO_INFER_SCHEMA" in text or "does not exist" in text:
-            return None
-        raise
+def stream_identity(spark: SparkSession, checkpoint_path: str) -> str:
+    """The id of the stream that owns a checkpoint, drawn when it starts for the first time."""
+    drawn = once(spark, f"{checkpoint_path}/stream-id", lambda: spark.createDataFrame([(uuid.uuid4().hex,)], "id string"))
+    return spark.read.parquet(drawn).first()["id"]
 
 
 @dataclass
@@ -66,106 +63,59 @@ class StreamIngest:
     work_path: str
     feed: FeedConfig = LOAN_FEED
     stop_after_bronze_in_batch: int | None = None
+    stream_id: str | None = None
     _stopped: set = field(default_factory=set)
 
     @property
     def manifests_path(self) -> str:
-        return f"{self.work_path}/manifests"
+        return f"{self.work_path}/manifests/{self.stream_id}"
 
-    def _decide(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
-        spark = arrivals.sparkSession
+    def _decide(self, arrivals: DataFrame) -> DataFrame:
         names = self.feed.tables
-        loaded_at = datetime.now(timezone.utc)
-        ledger_run = f"stream-{uuid.uuid4()}"
+        at = F.lit(datetime.now(timezone.utc)).cast("timestamp")
         files = arrivals.select("file_name").distinct()
-        lines = self.store.read_lines_of(files)
         contract = load_contract(self.store.read(names.contract), names.contract)
-        profile = checkpointed_profile(lines)
-        mismatched = schema_diff(infer_from_profile(profile), contract).select(
-            F.col("inbound_file_name").alias("file_name")).distinct()
-        loaded = loaded_names(self.store.read(names.ledger))
-        earlier = _read_or_none(spark, self.manifests_path)
-        if earlier is not None:
-            done = earlier.filter((F.col("batch") < batch_id) & (F.col("status") == LOADED)).select("file_name")
-            loaded = loaded.unionByName(done).distinct()
-        flags = (
-            files.join(mismatched.withColumn("_mismatch", F.lit(True)), "file_name", "left")
-            .join(loaded.withColumn("_loaded", F.lit(True)), "file_name", "left")
-            .join(errors_from_profile(profile, len(contract)), "file_name", "left")
-        )
-        status = (
-            F.when(F.col("_mismatch"), F.lit(SCHEMA_MISMATCH))
-            .when(F.col("_loaded"), F.lit(LOAD_SKIPPED))
-            .when(F.coalesce(F.col("errors_seen"), F.lit(0)) > 0, F.lit(LOAD_FAILED))
-            .otherwise(F.lit(LOADED))
-        )
-        at = F.lit(loaded_at).cast("timestamp")
-        decided = flags.select(
-            "file_name",
-            status.alias("status"),
-            F.coalesce(F.col("rows_parsed"), F.lit(0)).cast("bigint").alias("rows_parsed"),
-            F.coalesce(F.col("errors_seen"), F.lit(0)).cast("bigint").alias("errors_seen"),
-            F.col("first_error_line").cast("bigint").alias("first_error_line"),
-        ).select(
-            "file_name", "status",
-            F.when(F.col("status") == LOADED, F.col("rows_parsed")).otherwise(F.lit(0)).cast("bigint")
-            .alias("rows_loaded"),
-            F.when(F.col("status") == LOAD_SKIPPED, F.lit(0)).otherwise(F.col("rows_parsed")).alias("rows_parsed"),
-            F.when(F.col("status") == LOAD_SKIPPED, F.lit(0)).otherwise(F.col("errors_seen")).alias("errors_seen"),
-            F.when(F.col("status") != LOAD_SKIPPED, F.col("first_error_line")).alias("first_error_line"),
-            at.alias("loaded_at"),
-            F.when(F.col("status") == LOADED, file_unique_key(at, F.col("file_name"))).alias("file_unique_key"),
-            F.lit(ledger_run).alias("ledger_run_id"),
-        )
-        path = f"{self.manifests_path}/batch={batch_id}"
-        decided.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
+        profile = checkpointed_profile(self.store.read_lines_of(files))
+        mismatched = schema_diff(infer_from_profile(profile), contract).select(F.col("inbound_file_name").alias("file_name"))
+        loaded = LoadedFiles(self.store, names.ledger, f"{self.work_path}/loaded-files").names()
+        return file_fates(files, profile, len(contract), mismatched, loaded).select(
+            "*", at.alias("loaded_at"), F.when(F.col("status") == LOADED, file_unique_key(at, F.col("file_name"))).alias("file_unique_key"),
+            F.lit(f"stream-{uuid.uuid4()}").alias("ledger_run_id"))
 
     def process(self, arrivals: DataFrame, batch_id: int) -> None:
         """One micro-batch: decide (or reuse the decisions), then append what is missing."""
-        spark = arrivals.sparkSession
-        names = self.feed.tables
-        manifest = _read_or_none(spark, f"{self.manifests_path}/batch={batch_id}")
-        if manifest is None:
-            manifest = self._decide(arrivals, batch_id)
+        spark, names = arrivals.sparkSession, self.feed.tables
+        manifest = spark.read.parquet(once(spark, f"{self.manifests_path}/batch-{batch_id}", lambda: self._decide(arrivals)))
         first = manifest.select("loaded_at", "ledger_run_id").first()
         if first is None:
             return
-        loaded_at = F.lit(first["loaded_at"]).cast("timestamp")
-
-        loads = manifest.filter(F.col("status") == LOADED).select("file_name", "file_unique_key")
-        # A batch's bronze rows go to folders named after the batch; a committed one means an
-        # earlier attempt of this batch already wrote them, so no bronze scan is needed.
-        written = any(f"/stream-batch-{batch_id}-" in path for path in self.store.committed_appends(names.bronze))
-        if not written and loads.limit(1).count() > 0:
-            contract = load_contract(self.store.read(names.contract), names.contract)
-            lines = self.store.read_lines_of(loads.select("file_name"))
-            rows = delimited_rows(lines, contract.payload_names)
-            self.store.append(names.bronze, bronze_rows(rows, loaded_at, self.feed.file_month_pattern),
-                              f"stream-batch-{batch_id}-{uuid.uuid4().hex[:8]}")
+        loaded_at, batch = F.lit(first["loaded_at"]).cast("timestamp"), f"stream-{self.stream_id}-{batch_id}"
+
+        loads = manifest.filter(F.col("status") == LOADED).select("file_name")
+        if not loads.isEmpty():
+            self.store.append_once(names.bronze, batch, lambda: self._bronze_rows(loads, loaded_at))
         if self.stop_after_bronze_in_batch == batch_id and batch_id not in self._stopped:
             self._stopped.add(batch_id)
             raise InjectedStop(f"stopped after the bronze write of batch {batch_id}")
+        attempts = load_attempts(manifest, self.feed.error_limit)
+        if not attempts.isEmpty():
+            self.store.append_once(names.ledger, batch, lambda: ledger_rows(attempts, first["ledger_run_id"], loaded_at))
 
-        attempts = manifest.filter(F.col("status").isin(LOADED, LOAD_FAILED, LOAD_SKIPPED)).select(
-            F.col("file_name").alias("file"), "status", "rows_parsed", "rows_loaded",
-            F.lit(self.feed.error_limit).cast("int").alias("error_limit"), "errors_seen", "first_error_line",
-        )
-        wanted = ledger_rows(attempts, first["ledger_run_id"], loaded_at)
-        have = self.store.read(names.ledger).filter(F.col("run_id") == first["ledger_run_id"]).select(
-            "run_id", "file_name").distinct()
-        missing = wanted.join(have, ["run_id", "file_name"], "left_anti")
-        if missing.limit(1).count() > 0:
-            self.store.append(names.ledger, missing)
+    def _bronze_rows(self, loads: DataFrame, loaded_at) -> DataFrame:
+        names = self.feed.tables
+        contract = load_contract(self.store.read(names.contract), names.contract)
+        rows = delimited_rows(self.store.read_lines_of(loads), contract.payload_names)
+        return bronze_rows(rows, loaded_at, self.feed.file_month_pattern)
 
     def results(self, spark: SparkSession) -> DataFrame:
         """Every file the stream has decided on: ``file_name, status, rows_loaded``."""
-        manifests = _read_or_none(spark, self.manifests_path)
-        if manifests is None:
+        manifests = finished(spark, f"{self.manifests_path}/*")
+        if not manifests:
             return spark.createDataFrame([], "file_name string, status string, rows_loaded bigint")
-        return manifests.select("file_name", "status", "rows_loaded")
+        return spark.read.parquet(*manifests).select("file_name", "status", "rows_loaded")
 
     def start(self, arrivals: DataFrame, checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
+        self.stream_id = stream_identity(arrivals.sparkSession, checkpoint_path)
         writer = arrivals.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(self.process)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()

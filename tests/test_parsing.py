@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from feedgate.functions.text import parse_fields, strip_line_break
-from feedgate.sources.delimited import data_lines, delimited_rows, file_headers, numbered_data_lines
-from tests.builders import lines_frame
+from feedgate.operators.ranking import position_among_kept
+from feedgate.sources.delimited import delimited_rows, file_headers, numbered_data_lines
+from tests.builders import lines_frame, ordered
 
 
 def brute_fields(line: str) -> list[str | None]:
@@ -86,16 +88,24 @@ def test_data_lines_skip_header_and_empty_lines(spark):
     ]
 
 
-def test_row_numbers_do_not_depend_on_blocks(spark):
-    # A file of 5000 lines, with empty lines sprinkled in, numbered with tiny blocks.
-    lines = ["h"] + [("" if i % 7 == 0 else f"v{i}") for i in range(1, 5000)]
-    df = data_lines(lines_frame(spark, {"big": lines}))
-    from feedgate.operators.ranking import position_in_group
+def test_row_numbers_equal_a_plain_window(spark):
+    # Empty lines sprinkled in, long runs of them, gaps in the numbering and files of one word or less.
+    lines = ["h"] + ["" if i % 7 == 0 or 900 < i < 1300 else f"v{i}" for i in range(1, 5000)]
+    files = {"big": lines, "word": lines[:64], "next": lines[:65], "head": lines[:1]}
+    df = lines_frame(spark, files).filter("line_number NOT IN (5, 64, 2000)").repartition(5)
+    kept = (F.col("line_number") > 1) & (F.col("line") != "")
+    window = F.row_number().over(Window.partitionBy("file_name").orderBy("line_number"))
+    got = position_among_kept(df, "file_name", "line_number", kept, "n")
+    assert got.columns == [*df.columns, "n"]
+    assert ordered(got.collect()) == ordered(df.filter(kept).withColumn("n", window).collect())
+
 
-    small = position_in_group(df, "file_name", "line_number", "n", block=64).select("line_number", "n")
-    got = sorted((r.line_number, r.n) for r in small.collect())
-    expected_lines = [i + 1 for i, v in enumerate(lines) if i > 0 and v != ""]
-    assert got == [(ln, k) for k, ln in enumerate(expected_lines, start=1)]
+def test_half_blank_file_is_numbered_in_linear_time(spark):
+    # A made-up file of 300,000 lines, every other one blank.
+    lines = spark.range(1, 300_001).select(F.lit("f").alias("file_name"), F.col("id").alias("line_number"),
+                                           F.when(F.col("id") % 2 == 1, "x|y").otherwise("").alias("line"))
+    rows = numbered_data_lines(lines)
+    assert rows.agg(F.count("*"), F.count_if(F.col("file_row_number") * 2 + 1 == F.col("line_number"))).first() == (149_999, 149_999)
 
 
 def test_delimited_rows_bind_by_position_and_flag_field_counts(spark):
@@ -111,22 +121,3 @@ def test_headers_drop_quotes_and_keep_case(spark):
     files = {"f": ['"Reporting_Month"|"loan_id + reporting_month"|plain\r', "1|2|3"]}
     header = file_headers(lines_frame(spark, files)).first().header
     assert header == ["Reporting_Month", "loan_id + reporting_month", "plain"]
-
-
-def test_numbering_paths_agree(spark):
-    # Dense line numbers take the broadcast path; a gap in the numbering falls back to the window path.
-    from feedgate.operators.ranking import position_among_kept, position_in_group
-
-    lines = ["h"] + [("" if i % 5 == 0 else f"v{i}") for i in range(1, 3000)]
-    df = lines_frame(spark, {"a": lines, "b": lines[:40]})
-    kept = (F.col("line_number") > 1) & (F.col("line") != "")
-    fast = sorted(map(tuple, position_among_kept(df, "file_name", "line_number", kept, "n")
-                      .select("file_name", "line_number", "n").collect()))
-    slow = sorted(map(tuple, position_in_group(df.filter(kept), "file_name", "line_number", "n")
-                      .select("file_name", "line_number", "n").collect()))
-    assert fast == slow
-    gapped = df.filter(F.col("line_number") != 7)
-    fallback = sorted(map(tuple, position_among_kept(gapped, "file_name", "line_number", kept, "n")
-                          .select("file_name", "line_number", "n").collect()))
-    assert fallback == sorted(map(tuple, position_in_group(gapped.filter(kept), "file_name", "line_number", "n")
-                                  .select("file_name", "line_number", "n").collect()))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -11,7 +13,7 @@ from feedgate.plans.ingest import ingest_and_merge_run, ingest_run, merge_into_g
 from feedgate.operators.silver import silver_clean_view
 from feedgate.store import TableStore
 from tests import scenario
-from tests.builders import utc
+from tests.builders import utc, write_table
 
 T = LOAN_FEED.tables
 
@@ -103,6 +105,32 @@ def test_malformed_line_fails_its_file(spark, scratch):
     assert store.read(T.bronze).count() == 17
 
 
+def test_file_without_bytes_is_a_schema_mismatch(spark, scratch):
+    folder = scenario.write_feed(spark, scratch / "feed")
+    stage = spark.read.parquet(str(folder / "stage_files.parquet"))
+    empty = spark.createDataFrame([(scenario.PREFIX + "LOAN_MONTHLY_202412.csv.gz", 0, utc(2026, 5, 1))], stage.schema)
+    stage = spark.createDataFrame(stage.collect(), stage.schema).unionByName(empty)
+    write_table(stage, folder, "stage_files")
+    store = TableStore(spark, str(folder)).with_fresh_writes("empty-file")
+    row = ingest_and_merge_run(store, run_time=utc(2026, 5, 2)).first()
+    assert (row.outcome, row.files_loaded) == ("SUCCESS_SKIPPED_FILES", 3)
+    assert "202412" not in "".join(r["file_name"] for r in store.read(T.ledger).collect())
+    only_empty = fresh_store(spark, scratch / "none", {})
+    write_table(empty, scratch / "none", "stage_files")
+    result = ingest_run(only_empty, run_time=utc(2026, 5, 2))
+    assert statuses(result) == {"202412.csv.gz": ("SCHEMA_MISMATCH", 0, "ALL_FILES_MISMATCH")}
+
+
+def test_run_report_names_all_files_and_results(spark, scratch):
+    store = fresh_store(spark, scratch / "feed")
+    ingest_run(store, run_time=utc(2026, 5, 2))
+    events = store.read(T.audit).orderBy("seq").collect()
+    assert [e.step for e in events] == ["start", "discover", "schema_check", "load", "end"]
+    assert events[1].message == f"5 new files: {', '.join(sorted(scenario.FILES))}"
+    report = json.loads(events[3].message)
+    assert [(r["status"], r["rows_loaded"]) for r in report] == [("LOADED", 11), ("LOADED", 14), ("LOADED", 6)]
+
+
 def test_all_files_pass_gives_success(spark, scratch):
     good = {k: v for k, v in scenario.FILES.items() if k.endswith(("202408.csv.gz", "202409.csv.gz"))}
     store = fresh_store(spark, scratch / "feed", good)

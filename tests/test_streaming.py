@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from feedgate.config import LOAN_FEED
 from feedgate.operators.audit import finish_run_status, run_status
 from feedgate.store import TableStore
-from feedgate.streaming.ingest_stream import StreamIngest, read_arrivals
+from feedgate.streaming.ingest_stream import StreamIngest, read_arrivals, stream_identity
+from feedgate.streaming.loaded_files import LoadedFiles
 from feedgate.streaming.run_status import current_run_status, read_audit_stream, start_run_status_stream
 from tests import scenario
 from tests.builders import ordered, utc
@@ -82,6 +83,53 @@ def test_stream_restart_after_bronze_write_loads_each_file_once(spark, scratch):
     assert store.read(T.ledger).filter(F.col("status") == "LOADED").count() == 3
 
 
+def test_two_streams_share_a_store_and_lose_no_file(spark, scratch):
+    scenario.write_feed(spark, scratch / "feed")
+    names = list(scenario.FILES)
+    store = TableStore(spark, str(scratch / "feed"), str(scratch / "out"))
+    write_arrivals(spark, scratch / "first", [[names[1]]])
+    write_arrivals(spark, scratch / "second", [[names[2], names[1]], [names[3]]])
+    run_stream(spark, store, scratch / "work", scratch / "first")
+    # The same work folder with a new checkpoint is another stream, whose batches count from 0 again.
+    other = StreamIngest(store, str(scratch / "work"), LOAN_FEED)
+    other.start(read_arrivals(spark, str(scratch / "second") + "/*", 1), str(scratch / "work" / "new-checkpoint")).awaitTermination()
+    got = {r.file_name: (r.status, r.rows_loaded) for r in other.results(spark).collect()}
+    assert got == {names[1]: ("LOAD_SKIPPED", 0), names[2]: ("LOADED", 14), names[3]: ("LOADED", 6)}
+    loaded = {r["file_name"]: r["count"] for r in store.read(T.bronze).groupBy("file_name").count().collect()}
+    assert loaded == {names[1]: 11, names[2]: 14, names[3]: 6}
+
+
+def test_a_manifest_without_its_commit_marker_is_decided_again(spark, scratch):
+    scenario.write_feed(spark, scratch / "feed")
+    names = list(scenario.FILES)
+    write_arrivals(spark, scratch / "arrivals", [[names[1], names[2]]])
+    store = TableStore(spark, str(scratch / "feed"), str(scratch / "out"))
+    stream = stream_identity(spark, str(scratch / "work" / "ckpt"))
+    # What a crash during the manifest's commit leaves: one of its two files, and no marker.
+    cut_short = scratch / "work" / "manifests" / stream / "batch-0-0"
+    spark.createDataFrame([(names[1], "LOADED", 11)], "file_name string, status string, rows_loaded bigint").write.parquet(str(cut_short))
+    (cut_short / "_SUCCESS").unlink()
+    ingest = run_stream(spark, store, scratch / "work", scratch / "arrivals")
+    assert ingest.stream_id == stream
+    assert {r.file_name: r.rows_loaded for r in ingest.results(spark).collect()} == {names[1]: 11, names[2]: 14}
+    assert store.read(T.bronze).count() == 25
+
+
+def test_loaded_files_follow_the_ledger_through_snapshots(spark, scratch):
+    folder = scenario.write_feed(spark, scratch / "feed", {})
+    columns = "file_name string, status string"
+    spark.createDataFrame([("old", "LOADED"), ("bad", "LOAD_FAILED")], columns).write.mode("overwrite").parquet(str(folder / "load_history.parquet"))
+    store = TableStore(spark, str(folder), str(scratch / "out"))
+    expected, reads = {"old"}, []
+    for k in range(7):
+        found = LoadedFiles(store, T.ledger, str(scratch / "names"), every=3).names()
+        assert sorted(r["file_name"] for r in found.collect()) == sorted(expected)
+        reads.append(len(found.inputFiles()))
+        store.append(T.ledger, spark.createDataFrame([(f"new{k}", "LOADED"), ("old", "LOADED")], columns).coalesce(1))
+        expected.add(f"new{k}")
+    assert len(list((scratch / "names").iterdir())) == 3 and max(reads) <= 2 + 3
+
+
 def test_run_status_stream_equals_batch_with_repeats_and_disorder(spark, scratch):
     # Made-up audit events for the test, delivered out of order with repeats.
     events = []
