@@ -1,10 +1,11 @@
 """Exact duplicate texts, found with compressed radix tries.
 
-Texts are dealt out by length and content hash. Each task inserts the full byte
-strings it receives into a radix trie whose terminal nodes keep the owning id
-and the number of copies, so texts count as equal only if every byte is. Rows
-arrive sorted by length and hash: when the next pair begins, the subtree of the
-last one is complete, is written out and freed, which bounds a task's memory.
+Texts are dealt out by their length and a few bits of a content hash, and arrive
+sorted. Each task inserts the full byte strings of such a share into a radix trie,
+where texts share their common beginnings. Terminal nodes keep the owning id and the
+number of copies, so texts count as equal only if every byte is. In sorted order, all
+subtrees before the latest text are complete. When a trie has grown to ``TRIE_BYTES``,
+they are written out and freed, which bounds a task's memory whatever its share holds.
 
 Copies are counted together before the shuffle, so a text that fills a third of
 the corpus reaches its task as one row for each upstream task at least, not as
@@ -14,7 +15,6 @@ one row for each document.
 from __future__ import annotations
 
 import hashlib
-import os
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -22,7 +22,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.llm.batches import SLICE_BYTES, by_size, text_bytes, texts_of, whole_groups
+from feedgate.llm.batches import SLICE_BYTES, by_size, text_bytes, texts_of
+
+
+#: Shares that the texts of one length are dealt to.
+SHARES = 64
+TRIE_BYTES = 16 << 20
 
 
 class Node:
@@ -50,6 +55,7 @@ class RadixTrie:
 
     def __init__(self) -> None:
         self.root = Node(b"")
+        self.held = 0  # bytes in all labels
 
     def insert(self, key: bytes, owner: int | None, copies: int = 1) -> None:
         node, rest = self.root, key
@@ -57,6 +63,7 @@ class RadixTrie:
             child = node.children.get(rest[0])
             if child is None:
                 node.children[rest[0]] = Node(rest, owner, copies)
+                self.held += len(rest)
                 return
             same = shared_prefix(child.label, rest)
             if same < len(child.label):
@@ -69,13 +76,27 @@ class RadixTrie:
         node.owner = max((x for x in (node.owner, owner) if x is not None), default=None)
 
     def terminals(self) -> Iterator[tuple[bytes, int | None, int]]:
-        waiting = [(b"", self.root)]
-        while waiting:
-            prefix, node = waiting.pop()
-            key = prefix + node.label
-            if node.copies:
-                yield key, node.owner, node.copies
-            waiting += [(key, child) for child in node.children.values()]
+        return _below(b"", self.root)
+
+    def take_before(self, key: bytes) -> Iterator[tuple[bytes, int | None, int]]:
+        """Take out all subtrees that sort before ``key``, which the trie holds, and return their terminals."""
+        node, depth = self.root, 0
+        while depth < len(key):
+            for first in [b for b in node.children if b < key[depth]]:
+                yield from _below(key[:depth], node.children.pop(first))
+            node = node.children[key[depth]]
+            depth += len(node.label)
+        self.held = len(key)
+
+
+def _below(prefix: bytes, node: Node) -> Iterator[tuple[bytes, int | None, int]]:
+    waiting = [(prefix, node)]
+    while waiting:
+        prefix, node = waiting.pop()
+        key = prefix + node.label
+        if node.copies:
+            yield key, node.owner, node.copies
+        waiting += [(key, child) for child in node.children.values()]
 
 
 def _count_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +122,7 @@ def _count_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _keyed(found: dict[bytes, list]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({
         "length": pa.array(map(len, found), pa.int64()),
-        "content_hash": pa.array([xxhash.xxh64_intdigest(t) - (1 << 63) for t in found], pa.int64()),
+        "share": pa.array([xxhash.xxh64_intdigest(t) % SHARES for t in found], pa.int32()),
         "text": pa.array(found, pa.binary()),
         "keep_id": pa.array([x[0] for x in found.values()], pa.int64()),
         "group_size": pa.array([x[1] for x in found.values()], pa.int64()),
@@ -109,32 +130,36 @@ def _keyed(found: dict[bytes, list]) -> pa.RecordBatch:
 
 
 def _own(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in whole_groups(batches, ["length", "content_hash"]):
+    trie, share = RadixTrie(), None
+    for part in by_size(batches):
         done: list[tuple[str, int | None, int]] = []
-        trie, key = RadixTrie(), None
-        columns = [table[c].to_pylist() for c in ("length", "content_hash", "keep_id", "group_size")]
-        for row, (length, content_hash, owner, copies) in enumerate(zip(*columns)):
-            if (length, content_hash) != key:
-                done += _finished(trie)
-                trie, key = RadixTrie(), (length, content_hash)
-            trie.insert(table["text"][row].as_py(), owner, copies)
-        done += _finished(trie)
-        yield pa.RecordBatch.from_pydict({
-            "text_sha256": pa.array([x[0] for x in done], pa.string()),
-            "keep_id": pa.array([x[1] for x in done], pa.int64()),
-            "group_size": pa.array([x[2] for x in done], pa.int64()),
-        })
+        for *own, text, owner, copies in zip(*(part[c].to_pylist() for c in ("length", "share", "text", "keep_id", "group_size"))):
+            if own != share:
+                done += _repeated(trie.terminals())
+                trie, share = RadixTrie(), own
+            trie.insert(text, owner, copies)
+            if trie.held > TRIE_BYTES + len(text):
+                done += _repeated(trie.take_before(text))
+        yield _verdicts(done)
+    yield _verdicts(_repeated(trie.terminals()))
+
 
+def _repeated(terminals: Iterable[tuple[bytes, int | None, int]]) -> list[tuple[str, int | None, int]]:
+    return [(hashlib.sha256(text).hexdigest(), owner, copies) for text, owner, copies in terminals if copies > 1]
 
-def _finished(trie: RadixTrie) -> list[tuple[str, int | None, int]]:
-    return [(hashlib.sha256(text).hexdigest(), owner, copies) for text, owner, copies in trie.terminals() if copies > 1]
+
+def _verdicts(done: list[tuple[str, int | None, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({
+        "text_sha256": pa.array([x[0] for x in done], pa.string()),
+        "keep_id": pa.array([x[1] for x in done], pa.int64()),
+        "group_size": pa.array([x[2] for x in done], pa.int64())})
 
 
 def repeated_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every text that occurs more than once: ``text_sha256``, ``keep_id`` (largest id), ``group_size``."""
     keyed = texts_of(docs, id_col, text_col).mapInArrow(
-        _count_copies, "length long, content_hash long, text binary, keep_id long, group_size long")
-    dealt = keyed.repartition("length", "content_hash").sortWithinPartitions("length", "content_hash")
+        _count_copies, "length long, share int, text binary, keep_id long, group_size long")
+    dealt = keyed.repartition("length", "share").sortWithinPartitions("length", "share", "text")
     return dealt.mapInArrow(_own, "text_sha256 string, keep_id long, group_size long")
 
 

@@ -3,8 +3,8 @@
 A sparse multinomial logistic regression over TF-IDF weighted character n-grams.
 Document frequencies are counted over all labelled documents. The weights are
 learned online by follow-the-regularised-leader with elastic-net penalties from a
-bounded sample: about ``per_language`` documents of each language, chosen by a
-hash of their id. A fifth of the sample is set aside to find the temperature that
+bounded sample: about equally many documents of each language, chosen by a hash
+of their id. A fifth of the sample is set aside to find the temperature that
 makes the scores honest probabilities.
 """
 
@@ -101,14 +101,15 @@ def _document_frequencies(docs: DataFrame, bits: int) -> tuple[np.ndarray, int]:
     return frequencies, total
 
 
-def fit_language_model(labelled: DataFrame, per_language: int = 400, max_languages: int = 500, bits: int = 15) -> LanguageModel | None:
+def fit_language_model(labelled: DataFrame, per_language: int = 400, sample_size: int = 10_000, bits: int = 15) -> LanguageModel | None:
     """Learn from ``doc_id, text, lang`` of documents with a known language; None if there are none.
 
-    The sample has about ``per_language`` documents of each of the
-    ``max_languages`` most frequent languages; rarer languages are not learned.
+    Every language is learned. The sample has about ``per_language`` documents of each,
+    or fewer where so many languages would take it beyond ``sample_size`` documents. A
+    language with few documents has all of them in the sample.
     """
     labelled = labelled.filter("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    sizes = labelled.groupBy("lang").count().collect()
     if not sizes:
         return None
     languages = sorted(r["lang"] for r in sizes)
@@ -122,14 +123,16 @@ def fit_language_model(labelled: DataFrame, per_language: int = 400, max_languag
                 part["lang"], pa.array([b.astype("<i4").tobytes() for b, _ in found], pa.binary()),
                 pa.array([c.astype("<i4").tobytes() for _, c in found], pa.binary())], ["lang", "buckets", "counts"])
 
-    share = F.create_map(*(F.lit(x) for r in sizes for x in (r["lang"], min(1.0, per_language / r["count"]))))
-    chosen = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    wanted = max(10, min(per_language, sample_size / len(languages)))  # of fewer than ten, chance might leave none
+    shares = [(r["lang"], min(1.0, wanted / r["count"])) for r in sizes]
+    shares = F.broadcast(labelled.sparkSession.createDataFrame(shares, "lang string, _share double"))
+    chosen = labelled.join(shares, "lang").filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("_share") * 1_000_000)
     rows = chosen.select("lang", text_bytes().alias("text")).mapInArrow(sample, "lang string, buckets binary, counts binary")
     model = LanguageModel(languages, np.zeros((len(languages), 1 << bits)), idf, 1.0, bits)
-    data = []
+    data, place = [], {lang: i for i, lang in enumerate(languages)}
     for r in rows.collect():
         buckets = np.frombuffer(r["buckets"], "<i4")
-        data.append((buckets, model.vector(buckets, np.frombuffer(r["counts"], "<i4")), languages.index(r["lang"])))
+        data.append((buckets, model.vector(buckets, np.frombuffer(r["counts"], "<i4")), place[r["lang"]]))
     data.sort(key=lambda r: (r[2], len(r[0]), r[1].sum()))  # the same model whatever order the rows came in
     aside, used = data[::5], [r for i, r in enumerate(data) if i % 5] or data
     model.weights = fit_ftrl(used, len(languages), 1 << bits)

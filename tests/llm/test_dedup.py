@@ -8,7 +8,7 @@ import random
 import pytest
 import xxhash
 
-from feedgate.llm import line_dedup, simhash, substring_dedup
+from feedgate.llm import exact_dedup, line_dedup, simhash, substring_dedup
 from feedgate.llm.components import connected_components
 from feedgate.llm.exact_dedup import RadixTrie, exact_duplicates
 from feedgate.llm.line_dedup import remove_repeated_lines
@@ -193,6 +193,29 @@ def test_radix_trie_holds_what_was_inserted():
     assert {k: (o, n) for k, o, n in trie.terminals()} == expected
 
 
+def test_tries_share_beginnings_and_write_out_finished_subtrees():
+    trie, taken = RadixTrie(), []
+    for i, key in enumerate([b"aab", b"aac", b"aac", b"abc", b"bcd", b"bce"]):
+        trie.insert(key, i)
+    assert sorted(trie.root.children) == [ord("a"), ord("b")] and trie.root.children[ord("b")].label == b"bc"
+    taken = list(trie.take_before(b"bce"))
+    assert sorted(taken) == [(b"aab", 0, 1), (b"aac", 2, 2), (b"abc", 3, 1), (b"bcd", 4, 1)]
+    assert list(trie.terminals()) == [(b"bce", 5, 1)]
+
+
+def test_exact_copies_match_brute_force_with_tiny_tries(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "TRIE_BYTES", 20)
+    monkeypatch.setattr(exact_dedup, "SHARES", 2)
+    dice = random.Random(8)
+    texts = {i: "".join(dice.choice("abé") for _ in range(dice.randint(0, 6))) + "tail" * dice.randint(0, 3) for i in range(600)}
+    groups: dict = {}
+    for i, t in texts.items():
+        groups.setdefault(t, []).append(i)
+    rows = exact_duplicates(frame(spark, texts).repartition(4)).collect()
+    assert {r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in rows} == {
+        i: (max(groups[t]), len(groups[t]), max(groups[t]) == i) for i, t in texts.items()}
+
+
 @pytest.mark.parametrize("operator", [exact_duplicates, near_duplicates, remove_repeated_lines, remove_repeated_passages])
 def test_empty_tables(spark, operator):
     assert operator(frame(spark, {})).collect() == []

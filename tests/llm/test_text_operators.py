@@ -6,12 +6,13 @@ import hashlib
 import os
 import random
 import re
+import zlib
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from feedgate.llm import chat_format
+from feedgate.llm import chat_format, queries
 from feedgate.llm.chat_format import escape, format_conversations, formatted_digests, unescape
 from feedgate.llm.decontamination import benchmark_overlap, contamination_report, drop_contaminated
 from feedgate.llm.language import fit_language_model, identify_languages
@@ -91,6 +92,32 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in found) and len(found) == 206
 
 
+def test_every_language_is_learned_however_many_there_are(spark):
+    """600 made-up languages of two words each, from four documents."""
+    dice = random.Random(12)
+    words = [["".join(dice.choice("abcdefghijklmnop") for _ in range(7)) for _ in range(2)] for _ in range(600)]
+    rows = [(4 * i + k, " ".join(w * (k + 1)), f"l{i}") for i, w in enumerate(words) for k in range(4)]
+    model = fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), bits=12)
+    found = identify_languages(frame(spark, {i: " ".join(reversed(w)) for i, w in enumerate(words)}), model).collect()
+    assert len(model.languages) == 600 and sum(r["lang_pred"] == f"l{r['doc_id']}" for r in found) > 570
+
+
+def test_models_learn_from_their_folds_only(spark, monkeypatch, tmp_path):
+    spark.createDataFrame([(i, "some words", "aa") for i in range(300)], "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, i % 2) for i in range(250)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    learned = {}
+    fit = lambda name: lambda rows: learned.update({name: {r["doc_id"] for r in rows.collect()}})
+    monkeypatch.setattr(queries, "fit_language_model", fit("language"))
+    monkeypatch.setattr(queries, "fit_toxicity", fit("toxicity"))
+    monkeypatch.setattr(queries, "score_toxicity", lambda docs, _: docs.selectExpr("doc_id", "0.5D AS score", "1 AS predicted"))
+    held = {"language": queries.language_id(spark, str(tmp_path)), "toxicity": queries.toxicity(spark, str(tmp_path))}
+    aside = {"language": {i for i in range(300) if zlib.crc32(str(i).encode()) % 3 == 1},
+             "toxicity": {i for i in range(300) if zlib.crc32(str(i).encode()) % 5 == 0}}
+    for name, rows in held.items():
+        assert {r["doc_id"] for r in rows.collect() if r["held_out"]} == aside[name]
+    assert learned == {"language": set(range(300)) - aside["language"], "toxicity": set(range(250)) - aside["toxicity"]}
+
+
 def test_without_labels_no_language_is_known(spark):
     model = fit_language_model(spark.createDataFrame([], "doc_id long, text string, lang string"))
     assert identify_languages(frame(spark, {1: "word"}), model).first()["lang_pred"] == "und"
