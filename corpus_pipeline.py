@@ -22,11 +22,17 @@ from feedgate.llm.simhash import near_duplicates
 from feedgate.store import new_work_dir
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of at most 8 MB; by default 10,000 texts go at a time, however long."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no recognisable language: without letters, or no language likelier than not.
 
     If no document says its language, there is none to learn, and only texts without letters go.
     """
+    bound_batches(spark)
     model = fit_language_model(docs.select("doc_id", "text", "lang"))
     if model is None:
         return without(docs, docs.filter(~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))))
@@ -37,6 +43,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut lines that repeat an earlier line; a document that loses all its text goes."""
+    bound_batches(spark)
     return cut_repeated_lines(docs, length_col="n_chars")
 
 

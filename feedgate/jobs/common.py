@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.config import LOAN_FEED, FeedConfig
@@ -44,6 +44,14 @@ def latest_activity(store: TableStore, feed: FeedConfig = LOAN_FEED) -> datetime
     return latest.replace(microsecond=0) + timedelta(seconds=1)
 
 
+def after_last_load(bronze: DataFrame) -> datetime:
+    """One second after the latest load, for a replay that must come after all loads."""
+    micros = bronze.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+    if micros is None:
+        return datetime.now(timezone.utc)
+    return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(seconds=1, microseconds=int(micros))
+
+
 def ts_literal(ts: datetime):
     """A timestamp literal for an instant given in any zone."""
     return F.lit(ts.astimezone(timezone.utc)).cast("timestamp")

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from feedgate.config import LOAN_FEED, LOADED
 from feedgate.jobs import stage as stage_sql
-from feedgate.jobs.common import contract_of, latest_activity, open_store, ts_literal
+from feedgate.jobs.common import after_last_load, contract_of, latest_activity, open_store, ts_literal
 from feedgate.operators import contract as contract_ops
-from feedgate.operators import discovery, load, monitoring
+from feedgate.operators import discovery, load, monitoring, redelivery
 from feedgate.operators.audit import audit_event, new_run_id
 from feedgate.operators.evolve import evolve_schema as evolve
 from feedgate.operators.portfolio import typed_records
@@ -63,13 +63,23 @@ def load_failure_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load.load_failure_check(open_store(spark, tables_dir).read(T.ledger))
 
 
-def load_with_error_policy(spark: SparkSession, tables_dir: str, on_error: str = "abort") -> DataFrame:
-    """Per staged file: what a load under the error policy does; malformed lines go to a rejects table."""
+def load_with_error_policy(spark: SparkSession, tables_dir: str, on_error: str = "abort",
+                           loaded_at: datetime | None = None) -> DataFrame:
+    """Load every staged file that has a header under an error policy; returns what became of each.
+
+    Under ``'abort'`` a malformed line keeps its whole file out; under ``'skip'`` only
+    the line itself, which goes to the rejects table. The good rows go to bronze.
+    """
     store = open_store(spark, tables_dir, "error-policy")
-    contract = contract_of(store)
-    lines = store.read(T.lines)
-    store.append(T.rejects, load.rejected_lines(lines, contract).withColumn("policy", F.lit(on_error)))
-    return load.load_with_error_policy(lines, contract, on_error)
+    contract, lines = contract_of(store), store.read(T.lines)
+    results = load.load_with_error_policy(checkpointed_profile(lines), contract, on_error)
+    loaded = results.filter("rows_loaded > 0").select(F.col("file").alias("file_name"))
+    rows = delimited_rows(lines.join(loaded, "file_name", "left_semi"), contract.payload_names).filter(~F.col("malformed"))
+    when = ts_literal(loaded_at or datetime.now(timezone.utc))
+    store.append(T.bronze, load.bronze_rows(rows, when, LOAN_FEED.file_month_pattern))
+    if on_error == "skip":
+        store.append(T.rejects, load.rejected_lines(lines, contract).withColumn("policy", F.lit(on_error)))
+    return results
 
 
 def bronze_load(spark: SparkSession, tables_dir: str, loaded_at: datetime | None = None) -> DataFrame:
@@ -88,13 +98,7 @@ def bronze_load(spark: SparkSession, tables_dir: str, loaded_at: datetime | None
     rows = delimited_rows(lines.join(clean, "file_name", "left_semi"), contract.payload_names)
     path = store.append(T.bronze, load.bronze_rows(rows, when, LOAN_FEED.file_month_pattern))
     appended = store.read_append(path)
-    results = appended.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_loaded")).select(
-        F.col("file_name").alias("file"), F.lit(LOADED).alias("status"),
-        F.col("rows_loaded").alias("rows_parsed"), "rows_loaded",
-        F.lit(LOAN_FEED.error_limit).alias("error_limit"), F.lit(0).cast("bigint").alias("errors_seen"),
-        F.lit(None).cast("bigint").alias("first_error_line"),
-    )
-    store.append(T.ledger, load.ledger_rows(results, new_run_id(), when))
+    store.append(T.ledger, load.ledger_rows(_loaded_results(appended), new_run_id(), when))
     return appended
 
 
@@ -123,6 +127,38 @@ def partial_file_load(spark: SparkSession, tables_dir: str, loaded_at: datetime
     return appended
 
 
+def load_corrected_files(spark: SparkSession, tables_dir: str, loaded_at: datetime | None = None) -> DataFrame:
+    """Load files that were delivered again, corrected, under a name already merged; returns the appended rows.
+
+    Discovery by name passes such files over. They are loaded anew, whole, if they match
+    the contract, have no malformed line and hold other rows than the file's latest load.
+    Earlier loads and gold stay as they are; a second run finds nothing to load.
+    """
+    store = open_store(spark, tables_dir, "corrected-files")
+    contract, bronze = contract_of(store), store.read(T.bronze)
+    lines = store.read(T.lines).join(discovery.merged_names(store.read(T.gold)), "file_name", "left_semi")
+    profile = checkpointed_profile(lines)
+    errors = errors_from_profile(profile, len(contract)).filter("errors_seen = 0")
+    sound = contract_ops.accepted_from_inferred(contract_ops.infer_from_profile(profile), contract).join(errors, "file_name", "left_semi")
+    rows = delimited_rows(lines.join(sound, "file_name", "left_semi"), contract.payload_names)
+    changed = redelivery.changed_files(rows, bronze)
+    when = ts_literal(loaded_at or after_last_load(bronze))
+    appended = store.read_append(store.append(
+        T.bronze, load.bronze_rows(rows.join(changed, "file_name", "left_semi"), when, LOAN_FEED.file_month_pattern)))
+    store.append(T.ledger, load.ledger_rows(_loaded_results(appended), new_run_id(), when))
+    return appended
+
+
+def _loaded_results(appended: DataFrame) -> DataFrame:
+    """Load results of files that were loaded without an error, from their appended rows."""
+    return appended.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_loaded")).select(
+        F.col("file_name").alias("file"), F.lit(LOADED).alias("status"),
+        F.col("rows_loaded").alias("rows_parsed"), "rows_loaded",
+        F.lit(LOAN_FEED.error_limit).alias("error_limit"), F.lit(0).cast("bigint").alias("errors_seen"),
+        F.lit(None).cast("bigint").alias("first_error_line"),
+    )
+
+
 def publish_typed_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold written with real dates, numbers and instants; returns the published rows."""
     store = open_store(spark, tables_dir, "publish")
@@ -182,7 +218,7 @@ def rebuild_gold_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def evolve_schema(spark: SparkSession, tables_dir: str, policy: str = "add") -> DataFrame:
     """Bronze extended with staged files that add columns; the added columns are recorded."""
     store = open_store(spark, tables_dir, "evolve-schema")
-    result = evolve(store.read(T.bronze), store.read(T.lines), contract_of(store), store.read(T.gold), policy)
+    result = evolve(store.read(T.bronze), store.read(T.lines), contract_of(store), discovery.merged_names(store.read(T.gold)), policy)
     store.append(T.schema_changes, result.added)
     return result.rows
 
@@ -190,12 +226,7 @@ def evolve_schema(spark: SparkSession, tables_dir: str, policy: str = "add") ->
 def audit_open_run(spark: SparkSession, tables_dir: str, start: datetime | None = None) -> DataFrame:
     """Open a new run: a fresh id and a start event appended to the audit trail."""
     store = open_store(spark, tables_dir, "open-run")
-    when = start or latest_activity(store)
-    audit = store.read(T.audit)
-    run_id = new_run_id()
-    while audit.filter(F.col("run_id") == run_id).limit(1).count() > 0:
-        run_id = new_run_id()
-    event = audit_event(spark, run_id, 1, when, "start", "STARTED", f"{LOAN_FEED.name} run opened", False)
+    event = audit_event(spark, new_run_id(), 1, start or datetime.now(timezone.utc), "start", "STARTED", f"{LOAN_FEED.name} run opened", False)
     path = store.append(T.audit, event)
     return store.read_append(path)
 

@@ -180,10 +180,9 @@ def mismatch_report_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 def schema_gate_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the run continues, continues with a warning, or stops after the schema check."""
     store = open_store(spark, tables_dir)
-    inferred = contract_ops.infer_file_schemas(store.read(T.lines))
-    accepted = contract_ops.accepted_from_inferred(inferred, contract_of(store))
     files = discovery.new_files(store.read(T.stage), store.read(T.gold))
-    return contract_ops.schema_gate_outcome(files, accepted)
+    inferred = contract_ops.infer_file_schemas(store.read(T.lines).join(files, "file_name", "left_semi"))
+    return contract_ops.schema_gate_outcome(files, contract_ops.accepted_from_inferred(inferred, contract_of(store)))
 
 
 STAGE_LISTING_SQL = "SELECT DISTINCT file_name, size_bytes FROM stage_files"

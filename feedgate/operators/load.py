@@ -16,7 +16,7 @@ from feedgate.config import (
 )
 from feedgate.functions.keys import file_month, file_unique_key, record_unique_key
 from feedgate.functions.text import split_fields
-from feedgate.sources.delimited import checkpointed_profile, data_lines, errors_from_profile, headed_files
+from feedgate.sources.delimited import data_lines, errors_from_profile, headed_files
 from feedgate.sources.tables import Contract
 
 LOAD_RESULT_COLUMNS = (
@@ -134,8 +134,8 @@ def load_failure_check(ledger: DataFrame) -> DataFrame:
     return per_run.withColumn("load_failed", F.col("n_not_loaded") > 0)
 
 
-def load_with_error_policy(lines: DataFrame, contract: Contract, on_error: str = "abort") -> DataFrame:
-    """Per staged file with a header: what a load under ``on_error`` does.
+def load_with_error_policy(profile: DataFrame, contract: Contract, on_error: str = "abort") -> DataFrame:
+    """Per staged file with a header: what a load under ``on_error`` does, from the files' line profile.
 
     ``'abort'``: any malformed line fails the file (error limit 1).
     ``'skip'``: malformed lines are dropped; the file is LOADED without errors,
@@ -143,10 +143,7 @@ def load_with_error_policy(lines: DataFrame, contract: Contract, on_error: str =
     """
     if on_error not in ("abort", "skip"):
         raise ValueError(f"on_error must be 'abort' or 'skip', got {on_error!r}")
-    profile = checkpointed_profile(lines)
-    headed = profile.filter(F.col("header").isNotNull()).select("file_name").distinct()
-    errors = errors_from_profile(profile, len(contract))
-    joined = headed.join(errors, "file_name", "left")
+    joined = headed_files(profile).join(errors_from_profile(profile, len(contract)), "file_name", "left")
     parsed = F.coalesce(F.col("rows_parsed"), F.lit(0)).cast("bigint")
     errs = F.coalesce(F.col("errors_seen"), F.lit(0)).cast("bigint")
     if on_error == "abort":

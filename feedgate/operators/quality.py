@@ -11,14 +11,13 @@ whether a load may feed the clean view:
   loads the threshold is NULL and every load fails.
 
 Per-load results are one aggregate over bronze (combined map-side), so the
-shuffle carries one row per load per map task. The threshold is a scalar
-subquery over that per-load table: no cross join and no single-partition
-window over rows.
+shuffle carries one row per load per map task. The threshold is a window over that
+per-load table, so sizes, bad rows and threshold together take one scan of bronze.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgate.config import BRONZE_COLUMNS, QualityRules
@@ -143,14 +142,14 @@ def rows_per_load(bronze: DataFrame) -> DataFrame:
     )
 
 
-def count_threshold(per_load: DataFrame, k: float) -> Column:
-    """Scalar: ``ceil(k * sample stddev of record_count)`` over all loads; NULL below two loads."""
-    return per_load.select(F.ceil(F.stddev_samp("record_count") * F.lit(k)).cast("bigint")).scalar()
+def count_threshold(k: float) -> Column:
+    """``ceil(k * sample stddev of record_count)`` over all rows of a table with one row per load; NULL below two loads."""
+    deviation = F.stddev_samp("record_count").over(Window.partitionBy(F.lit(0)))
+    return F.ceil(deviation * F.lit(k)).cast("bigint")
 
 
 def row_count_threshold(bronze: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    per_load = rows_per_load(bronze)
-    return per_load.withColumn("threshold", count_threshold(per_load, rules.count_k))
+    return rows_per_load(bronze).withColumn("threshold", count_threshold(rules.count_k))
 
 
 def _evaluation(count: Column, threshold: Column) -> Column:
@@ -180,8 +179,7 @@ def load_gates(bronze: DataFrame, rules: QualityRules = QualityRules()) -> DataF
         F.sum("record_count").alias("record_count"),
         F.sum("bad_rows").alias("bad_rows"),
     )
-    threshold = count_threshold(per_load, rules.count_k)
-    gated = per_load.withColumn("threshold", threshold).withColumn(
+    gated = per_load.withColumn("threshold", count_threshold(rules.count_k)).withColumn(
         "count_pass", F.coalesce(F.col("record_count") >= F.col("threshold"), F.lit(False))
     )
     accepted = F.col("count_pass") & (F.col("bad_rows") == 0)
