@@ -29,6 +29,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -173,13 +174,14 @@ def runs(start: np.ndarray, length: np.ndarray) -> np.ndarray:
 
 
 def packed(rows: np.ndarray, begins: np.ndarray) -> list[bytes]:
-    """The rows from each beginning to the next, all first bytes before the second ones: mostly zeros, which take no room on disk."""
-    table = rows.view(np.uint8).reshape(len(rows), rows.itemsize)
-    return [table[a:b].T.tobytes() for a, b in zip(begins.tolist(), [*begins[1:].tolist(), len(rows)])]
+    """The rows from each beginning to the next, compressed, with all first bytes before the second ones."""
+    table, small = rows.view(np.uint8).reshape(len(rows), rows.itemsize), zstandard.ZstdCompressor(level=1)
+    return [small.compress(table[a:b].T.tobytes()) for a, b in zip(begins.tolist(), [*begins[1:].tolist(), len(rows)])]
 
 
 def unpacked(values: list[bytes], kind: np.dtype) -> np.ndarray:
-    tables = [np.frombuffer(v, np.uint8).reshape(kind.itemsize, -1).T for v in values]
+    whole = zstandard.ZstdDecompressor()
+    tables = [np.frombuffer(whole.decompress(v), np.uint8).reshape(kind.itemsize, -1).T for v in values]
     return np.ascontiguousarray(np.concatenate(tables)).view(kind).ravel()
 
 
