@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import re
 import secrets
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from feedgate.llm.batches import by_size, mixed, texts_of, whole_groups
+from feedgate.llm.batches import by_size, mixed, text_bytes, texts_of, whole_groups
 from feedgate.llm.simhash import connected_rows
 
 BLOCK = 1 << 12
@@ -45,6 +45,8 @@ LINES = "set_key binary, doc_id long, line int, size int, sketch binary, skipped
 MEETING = np.dtype([("word", "<u4"), ("at", "<i4"), ("size", "<i4"), ("line", "<i4"), ("doc_id", "<i8"), ("sketch", "<u8", 2)])
 
 SHORT = 80
+#: At a word with more lines than this, they are compared from line to line, not all at once.
+CROWD = 1 << 12
 
 SPACE = re.compile(rb"\s")
 IS_SPACE = bytes(b in b" \t\n\r\v\f" for b in range(256))
@@ -251,30 +253,65 @@ def _prefix_words(buckets: int):
     return deal
 
 
+def spread(early: np.ndarray, late: np.ndarray, near: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs that connect all near rows of a crowd, found from row to row; one row of each pair is an early one.
+
+    A row that has been reached is not compared with others that have been, so lines of
+    one template take one comparison each, not one for each pair.
+    """
+    ones, others, reached, reached_late = [early[:0]], [early[:0]], [], []
+    while len(early) or reached:
+        if reached_late and len(early):
+            found, one = near(early, np.full(len(early), reached_late.pop()))
+        else:
+            if not reached:
+                reached, early = [early[0]], early[1:]
+            apart = np.concatenate([early, late])
+            one, found = near(np.full(len(apart), reached.pop()), apart)
+        if len(found):
+            ones.append(one)
+            others.append(found)
+            is_early = np.isin(found, early)
+            reached += found[is_early].tolist()
+            reached_late += found[~is_early].tolist()
+            early, late = (np.setdiff1d(x, found, assume_unique=True) for x in (early, late))
+        if not len(early) and not len(late):
+            break
+    return np.concatenate(ones), np.concatenate(others)
+
+
 def _with_partner(similarity: float):
     def near_lines(rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs at the same word that sizes, positions and sketches allow to be similar."""
+        """Pairs at the same word that sizes, positions and sketches allow to be similar; enough of them to connect all such lines."""
         word, size, at, (one, two) = rows["word"].copy(), rows["size"].astype(np.int64), rows["at"].astype(np.int64), rows["sketch"].T.copy()
         folded, long = one ^ two, size > SHORT
         rest, share = size - at, similarity / (1 + similarity)
         # The smaller set shares one of its first words even with sets of its own size, which takes fewer.
         early = at <= size * (1 - similarity) / (1 + similarity) + 1e-6
-        left, step = np.arange(len(word)), 1
+
+        def near(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            least = share * (size[a] + size[b]) - 1e-6  # words that similar sets share
+            apart = np.where(long[a] & long[b], np.bitwise_count(one[a] ^ one[b]) + np.bitwise_count(two[a] ^ two[b]),
+                             np.bitwise_count(folded[a] ^ folded[b]))
+            left = apart <= size[a] + size[b] - 2 * least
+            a, b, least = a[left], b[left], least[left]
+            left = np.minimum(size[a], size[b]) >= least
+            left &= np.minimum(at[a], at[b]) + np.minimum(rest[a], rest[b]) >= least
+            left &= np.where(size[a] <= size[b], early[a], early[b])
+            return a[left], b[left]
+
+        begins = np.flatnonzero(np.append(True, word[1:] != word[:-1])[:len(word)])
+        count = np.diff(np.append(begins, len(word)))
+        for begin, rows_there in zip(begins[count > CROWD].tolist(), count[count > CROWD].tolist()):
+            crowd = np.arange(begin, begin + rows_there)
+            yield spread(crowd[early[crowd]], crowd[~early[crowd]], near)
+        left, step = np.flatnonzero(np.repeat(count <= CROWD, count)), 1
         while True:
             left = left[left + step < len(word)]
             left = left[word[left] == word[left + step]]
             if not len(left):
                 return
-            a, b = left, left + step
-            least = share * (size[a] + size[b]) - 1e-6  # words that similar sets share
-            apart = np.where(long[a] & long[b], np.bitwise_count(one[a] ^ one[b]) + np.bitwise_count(two[a] ^ two[b]),
-                             np.bitwise_count(folded[a] ^ folded[b]))
-            near = apart <= size[a] + size[b] - 2 * least
-            a, b, least = a[near], b[near], least[near]
-            near = np.minimum(size[a], size[b]) >= least
-            near &= np.minimum(at[a], at[b]) + np.minimum(rest[a], rest[b]) >= least
-            near &= np.where(size[a] <= size[b], early[a], early[b])
-            yield a[near], b[near]
+            yield near(left, left + step)
             step += 1
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -304,16 +341,25 @@ def _look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["meeting", "doc_id", "line", "content"])
 
 
-def later_matches(sets: list[frozenset], similarity: float) -> set[int]:
-    """Positions of sets that are similar to any set before them."""
+def later_matches(lines: list[bytes], similarity: float) -> set[int]:
+    """Positions of lines whose words are similar to those of any line before them.
+
+    Words are kept only for lines that match none of the first ones.
+    """
     matched: set[int] = set()
-    waiting = list(range(1, len(sets)))
-    for first in range(len(sets) - 1):
-        waiting = [i for i in waiting if i > first]
-        own = sets[first]
-        hits = {i for i in waiting if (n := len(own & sets[i])) >= similarity * (len(own) + len(sets[i]) - n) - 1e-9}
-        matched |= hits
-        waiting = [i for i in waiting if i not in hits]
+    waiting: dict[int, frozenset] | None = None
+    for first, line in enumerate(lines):
+        own, left = frozenset(line.split()), {}
+        later = ((i, frozenset(lines[i].split())) for i in range(1, len(lines))) if waiting is None else waiting.items()
+        for i, words in later:
+            if i <= first:
+                continue
+            shared = len(own & words)
+            if shared >= similarity * (len(own) + len(words) - shared) - 1e-9:
+                matched.add(i)
+            else:
+                left[i] = words
+        waiting = left
         if not waiting:
             break
     return matched
@@ -328,8 +374,7 @@ def _verify(similarity: float):
             for _, rows in groupby(table["meeting"].to_pylist()):
                 stop = start + len(list(rows))
                 if stop - start > 1:
-                    sets = [frozenset(x.split()) for x in table["content"][start:stop].to_pylist()]
-                    gone += [start + i for i in later_matches(sets, similarity)]
+                    gone += [start + i for i in later_matches(table["content"][start:stop].to_pylist(), similarity)]
                 start = stop
             yield from table.take(pa.array(gone, pa.int64())).select(["doc_id", "line"]).to_batches()
 
@@ -345,10 +390,15 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 1,
     does not matter whether that one goes too. Documents that lose no line are
     not returned. See ``remove_repeated_lines`` for odd input.
     """
-    texts = texts_of(docs, id_col, text_col)
-    named = texts.filter("doc_id IS NOT NULL")
+    return _repeated(texts_of(docs, id_col, text_col), similarity, min_words)
+
+
+def _repeated(texts: DataFrame, similarity: float, min_words: int) -> DataFrame:
+    """``repeated_lines`` of a table with ``doc_id, text``. Any other columns go along to where texts are looked up
+    again, so that the caller's own join of the same table by ``doc_id`` can share one shuffle of it."""
+    named = texts.select("doc_id", "text").filter("doc_id IS NOT NULL")
     words = count_words(named)
-    counts = docs.sparkSession.sparkContext.broadcast(words)
+    counts = texts.sparkSession.sparkContext.broadcast(words)
     place = "doc_id long, line int"
     sets = named.mapInArrow(_describe(counts, similarity, min_words), LINES)
     sets = sets.repartition("set_key").sortWithinPartitions("set_key", "doc_id", "line")
@@ -357,7 +407,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 1,
     near = near.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("line", "meeting")).alias("lines"))
     # A left join, so that this and the last join of the texts can share one shuffle of them.
     full = texts.join(near, F.col("doc_id") == F.col("_id"), "left")
-    full = full.select("doc_id", F.when(F.col("lines").isNotNull(), F.col("text")).alias("text"), "lines")
+    full = full.select("doc_id", *(F.when(F.col("lines").isNotNull(), F.col(c)).alias(c) for c in texts.columns if c != "doc_id"), "lines")
     full = full.mapInArrow(_look_up, f"meeting long, {place}, content binary")
     full = full.repartition("meeting").sortWithinPartitions("meeting", "doc_id", "line")
     gone = full.mapInArrow(_verify(similarity), place).unionByName(sets.mapInArrow(_copies, place))
@@ -405,11 +455,15 @@ def cut_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int
     all but white space go; those that lose nothing stay as they are. ``length_col``
     names a column that holds the text's length and is brought up to date.
     """
-    gone = repeated_lines(docs, similarity, min_words, id_col, text_col).withColumnRenamed("doc_id", "id")
-    joined = docs.select(F.struct("*").alias("doc")).join(gone, F.col("doc")[id_col].cast("long") == gone["id"], "left")
-    text, cut = F.col("doc")[text_col], F.col("lines").isNotNull()
-    joined = joined.select("doc", cut.alias("cut"), without_lines(F.when(cut, text.cast("binary")), "lines").cast("string").alias("kept"))
-    joined = joined.filter(r"NOT cut OR kept RLIKE '[^ \\t-\\r]'")
-    new = {text_col: F.col("kept")} | ({length_col: F.length("kept")} if length_col in docs.columns else {})
-    return joined.select(*(F.when(F.col("cut"), new[c].cast(t)).otherwise(F.col("doc")[c]).alias(c) if c in new else F.col("doc")[c].alias(c)
-                           for c, t in docs.dtypes))
+    others = F.struct(F.col(text_col).isNull().alias("no_text"), F.struct(*(F.col(c) for c in docs.columns if c != text_col)).alias("row"))
+    whole = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_bytes(text_col).alias("text"), others.alias("others"))
+    gone = _repeated(whole, similarity, min_words).withColumnRenamed("doc_id", "_gone_id")
+    joined = whole.join(gone, F.col("doc_id") == F.col("_gone_id"), "left")
+    cut = F.col("lines").isNotNull()
+    kept = without_lines(F.when(cut, F.col("text")), "lines").cast("string")
+    joined = joined.select("text", "others", cut.alias("cut"), kept.alias("kept")).filter(r"NOT cut OR kept RLIKE '[^ \\t-\\r]'")
+    text = F.when(F.col("cut"), F.col("kept")).when(~F.col("others.no_text"), F.col("text").cast("string"))
+    of_row = {c: F.col("others.row")[c] for c in docs.columns if c != text_col}
+    if length_col in of_row:
+        of_row[length_col] = F.when(F.col("cut"), F.length("kept")).otherwise(of_row[length_col])
+    return joined.select(*((text if c == text_col else of_row[c]).cast(t).alias(c) for c, t in docs.dtypes))

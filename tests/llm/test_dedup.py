@@ -88,7 +88,9 @@ def brute_lines(texts: dict, similarity: float, min_words: int = 1) -> dict:
 
 @pytest.mark.parametrize("seed", [3, 4])
 @pytest.mark.parametrize("options", [{}, {"min_words": 5}])
-def test_lines_match_brute_force(spark, seed, options):
+@pytest.mark.parametrize("crowd", [2, 4096])
+def test_lines_match_brute_force(spark, monkeypatch, seed, options, crowd):
+    monkeypatch.setattr(line_dedup, "CROWD", crowd)
     dice = random.Random(seed)
     base = [[f"t{int(dice.paretovariate(0.6)) % 500}" for _ in range(dice.randint(1, 30))] for _ in range(40)]
     base += [[f"t{k}" for k in range(n)] for n in range(1, 7)]
@@ -118,8 +120,30 @@ def test_line_copies_and_missing_ids(spark):
 
 
 def test_similar_sets_after_each_other():
-    sets = [frozenset(range(10)), frozenset(range(1, 11)), frozenset(range(50, 60)), frozenset(range(10))]
-    assert line_dedup.later_matches(sets, 0.8) == {1, 3}
+    lines = [" ".join(map(str, numbers)).encode() for numbers in (range(10), range(1, 11), range(50, 60), range(10), range(2, 12))]
+    assert line_dedup.later_matches(lines, 0.8) == {1, 3, 4}
+
+
+def test_many_lines_of_one_template(spark):
+    template = " ".join(f"word{i}" for i in range(12))
+    docs = spark.range(100_000).selectExpr("id AS doc_id", f"concat('{template} number', id) AS text")
+    kept = remove_repeated_lines(docs).filter("size(removed_lines) = 0").collect()
+    assert [r["doc_id"] for r in kept] == [0]
+
+
+def test_cut_documents_share_one_shuffle_of_their_rows(spark, capsys, scratch):
+    frame(spark, invented_corpus(5)).write.parquet(f"{scratch}/docs")
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in fixed}
+    for name, value in fixed.items():
+        spark.conf.set(name, value)
+    try:
+        line_dedup.cut_repeated_lines(spark.read.parquet(f"{scratch}/docs")).explain()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    reused = [x for x in capsys.readouterr().out.splitlines() if "ReusedExchange" in x]
+    assert any("others#" in x for x in reused)
 
 
 def test_word_hashes_do_not_depend_on_the_cut_and_tell_words_apart():
