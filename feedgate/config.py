@@ -75,6 +75,8 @@ class TableNames:
     rejects: str = "rejected_lines_loan_monthly"
     schema_changes: str = "schema_changes_loan_monthly"
     published: str = "published_loan_monthly"
+    loan_ids: str = "loan_id_map"
+    follow_up: str = "servicer_follow_up"
 
 
 @dataclass(frozen=True)

@@ -44,12 +44,12 @@ def latest_activity(store: TableStore, feed: FeedConfig = LOAN_FEED) -> datetime
     return latest.replace(microsecond=0) + timedelta(seconds=1)
 
 
-def after_last_load(bronze: DataFrame) -> datetime:
-    """One second after the latest load, for a replay that must come after all loads."""
+def after_last_load(bronze: DataFrame, seconds: int = 1) -> datetime:
+    """One second (or another number) after the latest load, for a replay that must come after all loads."""
     micros = bronze.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
     if micros is None:
         return datetime.now(timezone.utc)
-    return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(seconds=1, microseconds=int(micros))
+    return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(seconds=seconds, microseconds=int(micros))
 
 
 def ts_literal(ts: datetime):

@@ -23,6 +23,7 @@ from feedgate.jobs.common import after_last_load, contract_of, latest_activity,
 from feedgate.operators import contract as contract_ops
 from feedgate.operators import discovery, load, monitoring, redelivery
 from feedgate.operators.audit import audit_event, new_run_id
+from feedgate.operators.compaction import compaction_effect
 from feedgate.operators.evolve import evolve_schema as evolve
 from feedgate.operators.portfolio import typed_records
 from feedgate.operators.silver import silver_clean_view
@@ -172,6 +173,19 @@ def ingest_run(spark: SparkSession, tables_dir: str, run_time: datetime | None =
     return result.files
 
 
+def tolerant_ingest_run(spark: SparkSession, tables_dir: str, run_time: datetime | None = None) -> DataFrame:
+    """One ingestion run that loads every good line; each staged file's status, rows loaded and lines set aside."""
+    store = open_store(spark, tables_dir, "tolerant-run")
+    return ingest_plan.tolerant_ingest_run(store, LOAN_FEED, run_time or latest_activity(store))
+
+
+def compact_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze rewritten into few large files with every row once; each load's size and verdict before and after."""
+    store = open_store(spark, tables_dir, "compaction")
+    before = store.read(T.bronze)
+    return compaction_effect(before, store.replace(T.bronze, lambda bronze: bronze.distinct()), LOAN_FEED.rules)
+
+
 def ingest_and_merge_run(spark: SparkSession, tables_dir: str, run_time: datetime | None = None) -> DataFrame:
     """The scheduled run: ingest, then merge the clean view into gold if ingestion succeeded."""
     store = open_store(spark, tables_dir, "scheduled-run")
@@ -247,6 +261,18 @@ WHERE file_unique_key NOT IN (
 GROUP BY file_unique_key
 """
 
+COMPACT_BRONZE_SQL = """
+WITH loads AS (
+  SELECT file_unique_key, min(file_name) AS file_name, count(*) AS rows_before, count(DISTINCT file_record_unique_key) AS rows_after
+  FROM raw_loan_monthly GROUP BY file_unique_key
+), thresholds AS (
+  SELECT ceil(2.5 * stddev_samp(rows_before)) AS before, ceil(2.5 * stddev_samp(rows_after)) AS after FROM loads
+)
+SELECT loads.*, CASE WHEN rows_before >= before THEN 'Pass' ELSE 'Fail' END AS verdict_before,
+       CASE WHEN rows_after >= after THEN 'Pass' ELSE 'Fail' END AS verdict_after
+FROM loads, thresholds
+"""
+
 _ERRORS_CTE_SQL = stage_sql.LINES_CTE_SQL + """,
 errors AS (
   SELECT file_name, count(*) AS rows_parsed, count(*) FILTER (WHERE len(raw) <> 9) AS errors_seen,

@@ -7,15 +7,15 @@ states exactly the rows these jobs return.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgate.config import LOAN_FEED
-from feedgate.jobs.common import open_store, ts_literal
+from feedgate.jobs.common import after_last_load, open_store, ts_literal
 from feedgate.jobs.quality import BAD_ROW_PREDICATE_SQL, BRONZE_COLUMNS_SQL
 from feedgate.operators import audit as audit_ops
-from feedgate.operators import silver
+from feedgate.operators import loan_ids, silver, view_changes
 
 
 def _bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,6 +80,23 @@ def silver_as_of(spark: SparkSession, tables_dir: str, as_of: datetime | None =
     return silver.silver_as_of(bronze, cutoff, LOAN_FEED)
 
 
+def clean_view_changes(spark: SparkSession, tables_dir: str, since: datetime | None = None) -> DataFrame:
+    """What the loads from ``since`` on changed in the clean view; by default, those of the latest month (UTC)."""
+    bronze = _bronze(spark, tables_dir)
+    if since is None:
+        latest = after_last_load(bronze, seconds=0).astimezone(timezone.utc)
+        since = latest.replace(day=1, hour=0, minute=0, second=0, microsecond=0)
+    return view_changes.clean_view_changes(bronze, ts_literal(since), LOAN_FEED)
+
+
+def loan_id_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every spelling of a loan's id mapped to one id, written as a table."""
+    store = open_store(spark, tables_dir, "loan-ids")
+    bronze = store.read(LOAN_FEED.tables.bronze)
+    found = loan_ids.loan_id_map(bronze, silver.silver_clean_view(bronze, LOAN_FEED))
+    return store.read_append(store.append(LOAN_FEED.tables.loan_ids, found))
+
+
 _TIE_BREAK_SQL = "loaded_at DESC, file_name DESC, file_row_number DESC, file_record_unique_key DESC"
 _STATE_SQL = """CASE WHEN state = 'GUAM' THEN 'GU' WHEN state = 'OHIO' THEN 'OH' WHEN state = 'D.C.' THEN 'DC'
             WHEN starts_with(state, 'NEW ') THEN 'N' || substr(state, 5, 1) ELSE state END"""
@@ -178,10 +195,41 @@ SILVER_AS_OF_SQL = f"""WITH cutoff AS (
 ), bronze_then AS (SELECT * FROM raw_loan_monthly WHERE loaded_at <= (SELECT t FROM cutoff))
 {_silver_sql("load", "bronze_then").replace("WITH ", ", ", 1)}"""
 
+_PAYLOAD_SQL = BRONZE_COLUMNS_SQL.split("file_record_unique_key, ")[1]
+CLEAN_VIEW_CHANGES_SQL = f"""
+WITH cutoff AS (SELECT date_trunc('month', timezone('UTC', max(loaded_at))) AS t FROM raw_loan_monthly),
+bronze_then AS (SELECT * FROM raw_loan_monthly WHERE timezone('UTC', loaded_at) < (SELECT t FROM cutoff)),
+old AS (SELECT *, ({_PAYLOAD_SQL}) AS payload FROM ({_silver_sql("load", "bronze_then")})),
+new AS (SELECT *, ({_PAYLOAD_SQL}) AS payload FROM ({_silver_sql("load")}))
+SELECT coalesce(old.loan_id, new.loan_id) AS loan_id,
+       CASE WHEN old.loan_id IS NULL THEN 'ADDED' WHEN new.loan_id IS NULL THEN 'REMOVED' ELSE 'CHANGED' END AS change,
+       CASE WHEN timezone('UTC', new.loaded_at) >= (SELECT t FROM cutoff) THEN 'NEW_LOAD' ELSE 'OLD_VERDICT' END AS cause,
+       old.file_name AS file_before, new.file_name AS file_after, old.balance AS balance_before, new.balance AS balance_after
+FROM old FULL JOIN new ON old.loan_id = new.loan_id
+WHERE old.loan_id IS NULL OR new.loan_id IS NULL OR old.payload IS DISTINCT FROM new.payload
+"""
+
+LOAN_ID_MAP_SQL = f"""
+WITH counts AS (
+  SELECT loan_id, count(DISTINCT file_record_unique_key) AS n_rows,
+         translate(trim(loan_id, E' \t\r\n'), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS loan
+  FROM raw_loan_monthly WHERE loan_id IS NOT NULL GROUP BY loan_id
+), shown AS (
+  SELECT c.loan, s.loan_id, row_number() OVER (
+    PARTITION BY c.loan ORDER BY s.updated_at IS NULL DESC, s.updated_at DESC, s.loan_id DESC) AS place
+  FROM ({SILVER_CLEAN_VIEW_SQL}) s JOIN counts c ON c.loan_id = s.loan_id
+)
+SELECT c.loan_id, first_value(c.loan_id) OVER (PARTITION BY c.loan ORDER BY c.n_rows DESC, c.loan_id) AS main_loan_id,
+       c.n_rows, count(*) OVER (PARTITION BY c.loan) AS n_spellings, coalesce(s.place > 1, false) AS superseded
+FROM counts c LEFT JOIN shown s ON s.loan_id = c.loan_id
+"""
+
 __all__ = [
+    "clean_view_changes",
     "gold_current_snapshot",
     "latest_record_by_instant",
     "latest_record_per_key",
+    "loan_id_map",
     "normalize_state",
     "row_scope_quality_filter",
     "silver_as_of",

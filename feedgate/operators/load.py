@@ -46,12 +46,13 @@ def bronze_rows(rows: DataFrame, loaded_at: Column, pattern: str) -> DataFrame:
 
 
 def file_fates(files: DataFrame, profile: DataFrame, n_fields: int, mismatched: DataFrame, loaded: DataFrame,
-               merged: DataFrame | None = None) -> DataFrame:
+               merged: DataFrame | None = None, skip_bad_lines: bool = False) -> DataFrame:
     """What a run does with each file: ``file_name, status, rows_parsed, rows_loaded, errors_seen, first_error_line``.
 
     In order: ALREADY_MERGED (named in ``merged``), SCHEMA_MISMATCH (named in
     ``mismatched``, or without a header line), LOAD_SKIPPED (named in ``loaded``),
-    LOAD_FAILED (a data line without ``n_fields`` fields), else LOADED.
+    LOAD_FAILED (a data line without ``n_fields`` fields), else LOADED. With
+    ``skip_bad_lines``, a file that also has good lines is PARTIALLY_LOADED instead of failing.
     """
     flags = files.select("file_name").distinct()
     named = {"_mismatch": mismatched, "_loaded": loaded, "_headed": headed_files(profile)}
@@ -65,20 +66,25 @@ def file_fates(files: DataFrame, profile: DataFrame, n_fields: int, mismatched:
         F.when(F.col("_merged") if merged is not None else F.lit(False), F.lit(ALREADY_MERGED))
         .when(F.col("_mismatch") | F.col("_headed").isNull(), F.lit(SCHEMA_MISMATCH))
         .when(F.col("_loaded"), F.lit(LOAD_SKIPPED))
+        .when(F.lit(skip_bad_lines) & (errors > 0) & (errors < parsed), F.lit(PARTIALLY_LOADED))
         .when(errors > 0, F.lit(LOAD_FAILED))
         .otherwise(F.lit(LOADED))
     )
     return flags.select("file_name", status.alias("status"), parsed.alias("rows_parsed"), errors.alias("errors_seen"),
                         F.col("first_error_line").cast("bigint").alias("first_error_line")).select(
-        "file_name", "status", "rows_parsed", F.when(F.col("status") == LOADED, F.col("rows_parsed")).otherwise(0).alias("rows_loaded"),
+        "file_name", "status", "rows_parsed", F.when(F.col("status").isin(LOADED, PARTIALLY_LOADED), F.col("rows_parsed") - F.col("errors_seen")).otherwise(0).alias("rows_loaded"),
         "errors_seen", "first_error_line")
 
 
 def load_attempts(fates: DataFrame, error_limit: int) -> DataFrame:
-    """The load results of the files that a run tried to load; a skipped file was not looked into."""
+    """The load results of the files that a run tried to load.
+
+    A skipped file was not looked into. One that was loaded without its malformed lines is LOADED, with their number.
+    """
     skipped = F.col("status") == LOAD_SKIPPED
-    return fates.filter(F.col("status").isin(LOADED, LOAD_FAILED, LOAD_SKIPPED)).select(
-        F.col("file_name").alias("file"), "status",
+    status = F.when(F.col("status") == PARTIALLY_LOADED, LOADED).otherwise(F.col("status"))
+    return fates.filter(F.col("status").isin(LOADED, PARTIALLY_LOADED, LOAD_FAILED, LOAD_SKIPPED)).select(
+        F.col("file_name").alias("file"), status.alias("status"),
         F.when(skipped, 0).otherwise(F.col("rows_parsed")).cast("bigint").alias("rows_parsed"), "rows_loaded",
         F.lit(error_limit).cast("int").alias("error_limit"),
         F.when(skipped, 0).otherwise(F.col("errors_seen")).cast("bigint").alias("errors_seen"),

@@ -142,9 +142,9 @@ def rows_per_load(bronze: DataFrame) -> DataFrame:
     )
 
 
-def count_threshold(k: float) -> Column:
-    """``ceil(k * sample stddev of record_count)`` over all rows of a table with one row per load; NULL below two loads."""
-    deviation = F.stddev_samp("record_count").over(Window.partitionBy(F.lit(0)))
+def count_threshold(k: float, size: str = "record_count") -> Column:
+    """``ceil(k * sample stddev of size)`` over all rows of a table with one row per load; NULL below two loads."""
+    deviation = F.stddev_samp(size).over(Window.partitionBy(F.lit(0)))
     return F.ceil(deviation * F.lit(k)).cast("bigint")
 
 

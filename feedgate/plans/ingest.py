@@ -32,6 +32,7 @@ from feedgate.config import (
     LOADED,
     MERGE_FAILED,
     NO_NEW_FILES,
+    PARTIALLY_LOADED,
     RUN_ERROR,
     SCHEMA_MISMATCH,
     SUCCESS,
@@ -43,7 +44,7 @@ from feedgate.operators.audit import AUDIT_SCHEMA, new_run_id
 from feedgate.operators.contract import column_order_check, infer_from_profile, mismatch_report_json, schema_diff
 from feedgate.operators.discovery import loaded_names, merged_names, new_files
 from feedgate.operators.gold import cast_strict, new_records
-from feedgate.operators.load import bronze_rows, file_fates, ledger_rows, load_attempts, load_report_json
+from feedgate.operators.load import bronze_rows, file_fates, ledger_rows, load_attempts, load_report_json, rejected_lines
 from feedgate.operators.quality import load_gates
 from feedgate.operators.silver import silver_clean_view
 from feedgate.sources.delimited import checkpointed_profile, delimited_rows
@@ -73,6 +74,7 @@ def file_statuses(
     diff: DataFrame | None = None,
     check_order: bool = False,
     profile: DataFrame | None = None,
+    skip_bad_lines: bool = False,
 ) -> DataFrame:
     """Fate of every staged file: ``file_name, status, rows_parsed, rows_loaded, errors_seen, first_error_line``.
 
@@ -91,7 +93,7 @@ def file_statuses(
     loaded = loaded_names(ledger)
     if bronze is not None:
         loaded = loaded.unionByName(bronze.select("file_name").distinct())
-    return file_fates(stage, profile, len(contract), mismatched, loaded, merged_names(gold))
+    return file_fates(stage, profile, len(contract), mismatched, loaded, merged_names(gold), skip_bad_lines)
 
 
 def decide_outcome(n_new: int, n_mismatch: int, n_not_loaded: int) -> str:
@@ -173,6 +175,7 @@ class IngestResult:
     files_loaded: int
     rows_loaded: int
     bronze_append: str | None
+    fates: DataFrame  # the run's decision on every file, as ``file_fates`` has it
 
 
 def ingest_run(
@@ -185,6 +188,7 @@ def ingest_run(
     audit: AuditWriter | None = None,
     check_order: bool = False,
     count_bronze_loads: bool = False,
+    skip_bad_lines: bool = False,
 ) -> IngestResult:
     """Discover, check, load and report one run; returns each staged file's fate.
 
@@ -195,20 +199,21 @@ def ingest_run(
     ``widen_numbers`` ignores number precision in the schema check;
     ``check_order`` also rejects files whose columns sit at other positions;
     ``count_bronze_loads`` counts a file as loaded when bronze holds it, even
-    if a crash kept its ledger row from being written.
+    if a crash kept its ledger row from being written. With ``skip_bad_lines``,
+    malformed lines go to the rejects table and the rest of their file is loaded.
     """
     run_time = _utc(run_time or datetime.now(timezone.utc))
     run_id = run_id or new_run_id()
     if audit is not None:  # the caller opened the run and closes it
-        return _ingest(store, feed, run_time, run_id, widen_numbers, close_run, audit, check_order, count_bronze_loads)
+        return _ingest(store, feed, run_time, run_id, widen_numbers, close_run, audit, check_order, count_bronze_loads, skip_bad_lines)
     audit = AuditWriter(store, run_id, run_time, feed.tables.audit)
     audit.event("start", "STARTED", f"{feed.name} ingestion run opened")
     with audit.closes_on_error():
-        return _ingest(store, feed, run_time, run_id, widen_numbers, close_run, audit, check_order, count_bronze_loads)
+        return _ingest(store, feed, run_time, run_id, widen_numbers, close_run, audit, check_order, count_bronze_loads, skip_bad_lines)
 
 
 def _ingest(store: TableStore, feed: FeedConfig, run_time: datetime, run_id: str, widen_numbers: bool, close_run: bool,
-            audit: AuditWriter, check_order: bool, count_bronze_loads: bool) -> IngestResult:
+            audit: AuditWriter, check_order: bool, count_bronze_loads: bool, skip_bad_lines: bool) -> IngestResult:
     """The steps of an opened run."""
     spark = store.spark
     names = feed.tables
@@ -225,7 +230,7 @@ def _ingest(store: TableStore, feed: FeedConfig, run_time: datetime, run_id: str
     diff = spark.read.parquet(store.append(f"_runs/{run_id}/schema_diff", diff))
     bronze = store.read(names.bronze) if count_bronze_loads else None
     statuses = file_statuses(stage, gold, lines, ledger, contract, widen_numbers, bronze=bronze, diff=diff,
-                             check_order=check_order, profile=profile)
+                             check_order=check_order, profile=profile, skip_bad_lines=skip_bad_lines)
     status_path = store.append(f"_runs/{run_id}/file_status", statuses)
     statuses = spark.read.parquet(status_path)
 
@@ -257,12 +262,16 @@ def _ingest(store: TableStore, feed: FeedConfig, run_time: datetime, run_id: str
         audit.note("schema_check", "OK", "schema check: every file matches the contract")
     audit.flush()
 
-    loaded_files = statuses.filter(F.col("status") == LOADED).select("file_name")
-    rows = delimited_rows(lines.join(loaded_files, "file_name", "left_semi"), contract.payload_names)
+    loaded_files = statuses.filter(F.col("status").isin(LOADED, PARTIALLY_LOADED)).select("file_name")
+    rows = delimited_rows(lines.join(loaded_files, "file_name", "left_semi"), contract.payload_names).filter("NOT malformed")
     loaded_at = F.lit(run_time).cast("timestamp")
     bronze_path = None
     if summary["n_loaded"] > 0:
         bronze_path = store.append(names.bronze, bronze_rows(rows, loaded_at, feed.file_month_pattern))
+    if skip_bad_lines:
+        torn = statuses.filter(F.col("status").isin(PARTIALLY_LOADED, LOAD_FAILED)).select("file_name")
+        rejects = rejected_lines(lines.join(torn, "file_name", "left_semi"), contract)
+        store.append(names.rejects, rejects.withColumn("policy", F.lit("skip")))
     store.append(names.ledger, ledger_rows(attempts, run_id, loaded_at))
     failed = outcome == LOAD_FAILURE
     audit.note("load", "FAILED" if failed else "OK", load_report_json(attempts).select(F.col("report").alias("text")), failed)
@@ -278,7 +287,7 @@ def run_summary(statuses: DataFrame) -> dict:
         F.count_if(F.col("status") != ALREADY_MERGED).alias("n_new"),
         F.count_if(F.col("status") == SCHEMA_MISMATCH).alias("n_mismatch"),
         F.count_if(F.col("status").isin(LOAD_SKIPPED, LOAD_FAILED)).alias("n_not_loaded"),
-        F.count_if(F.col("status") == LOADED).alias("n_loaded"),
+        F.count_if(F.col("status").isin(LOADED, PARTIALLY_LOADED)).alias("n_loaded"),
         F.coalesce(F.sum("rows_loaded"), F.lit(0)).alias("rows_loaded"),
     ).first().asDict()
 
@@ -290,10 +299,19 @@ def joined_text(rows: DataFrame, text: Column, lead: str) -> DataFrame:
 
 def _finish(spark: SparkSession, run_id: str, outcome: str, files_loaded: int, rows_loaded: int,
             bronze_path: str | None, status_path: str) -> IngestResult:
-    report = spark.read.parquet(status_path).select(
+    fates = spark.read.parquet(status_path)
+    report = fates.select(
         "file_name", "status", "rows_loaded", F.lit(outcome).alias("outcome")
     )
-    return IngestResult(run_id, outcome, report, int(files_loaded), int(rows_loaded), bronze_path)
+    return IngestResult(run_id, outcome, report, int(files_loaded), int(rows_loaded), bronze_path, fates)
+
+
+def tolerant_ingest_run(store: TableStore, feed: FeedConfig = LOAN_FEED, run_time: datetime | None = None) -> DataFrame:
+    """An ingestion run in which a malformed line costs only itself, with the number of lines it set aside per file."""
+    run = ingest_run(store, feed, run_time, skip_bad_lines=True)
+    rejected = F.when(F.col("status").isin(PARTIALLY_LOADED, LOAD_FAILED), F.col("errors_seen")).otherwise(F.lit(0))
+    return run.fates.select("file_name", "status", "rows_loaded", rejected.cast("bigint").alias("lines_rejected"),
+                            F.lit(run.outcome).alias("outcome"))
 
 
 @dataclass

@@ -3,8 +3,8 @@
 A table is the base Parquet data at ``<source_root>/<name>.parquet`` (a file or
 a folder) together with every append written under ``<write_root>/<name>/``.
 Each append is one Spark write job into its own sub-folder, so it commits as a
-whole or not at all, and nothing is ever rewritten in place. Bronze, gold, the
-load ledger and the audit trail are all append-only, which is all they need.
+whole or not at all, and nothing is ever rewritten in place. A table that must be
+rewritten, such as one of many small files, gets a new version beside the old one.
 
 Work folders come from ``spark.checkpoint.dir``, the shared folder that the
 cluster names for lineage cuts.
@@ -116,10 +116,17 @@ class TableStore:
             if name == self.lines_table:
                 return read_stage_lines(self.spark, self.stage_root)
             return stage_listing(self.spark, self.stage_root)
-        base = _read_parquet(self.spark, self.base_path(name))
-        added = None
-        if self.write_root is not None and (appends := self.committed_appends(name)):
-            added = self.spark.read.parquet(*appends)
+        return self._read_with(name, self.committed_appends(name) if self.write_root is not None else [])
+
+    def _read_with(self, name: str, appends: list[str]) -> DataFrame:
+        """The table's latest version with those of the given appends that came after it."""
+        if versions := self._versions(name):
+            base = self.spark.read.parquet(f"{versions[-1]}/rows")
+            covered = {r["append"] for r in self.spark.read.parquet(f"{versions[-1]}/covered").collect()}
+            appends = [folder for folder in appends if folder.rsplit("/", 1)[-1] not in covered]
+        else:
+            base = _read_parquet(self.spark, self.base_path(name))
+        added = self.spark.read.parquet(*appends) if appends else None
         if base is None and added is None:
             raise FileNotFoundError(f"table {name!r} has no data under {self.source_root}")
         if base is None:
@@ -152,6 +159,28 @@ class TableStore:
         rows.write.mode("errorifexists").parquet(path)
         return path
 
+    def replace(self, name: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Put ``change(table)`` in the table's place, all or nothing; returns the rows written.
+
+        The new rows are written first. The list of appends that they cover is written last, and
+        only with it does the new version count, so a job that fails leaves the table as it was.
+        Appends that commit meanwhile are not on the list and stay part of the table. No file is
+        removed. One job at a time may replace a table.
+        """
+        covered = self.committed_appends(name)
+        number = len(self._versions(name)) + 1
+        path = f"{self.append_root('_versions')}/{name}/{number:08d}-{uuid.uuid4().hex}"
+        change(self._read_with(name, covered)).write.parquet(f"{path}/rows")
+        names = [(folder.rsplit("/", 1)[-1],) for folder in covered]
+        self.spark.createDataFrame(names, "append string").coalesce(1).write.parquet(f"{path}/covered")
+        return self.spark.read.parquet(f"{path}/rows")
+
+    def _versions(self, name: str) -> list[str]:
+        """Folders of the table's complete replacements, oldest first."""
+        if self.write_root is None:
+            return []
+        return sorted(f.rsplit("/", 1)[0] for f in finished(self.spark, f"{self.append_root('_versions')}/{name}/*/covered"))
+
     def stream_source(self, name: str) -> tuple[str, str | None]:
         """Folder and file-name filter for reading a base table as a stream of files.
 

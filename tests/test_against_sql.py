@@ -10,6 +10,7 @@ import duckdb
 import pytest
 
 from feedgate.jobs import audit as audit_jobs
+from feedgate.jobs import deliveries as delivery_jobs
 from feedgate.jobs import load as load_jobs
 from feedgate.jobs import quality as quality_jobs
 from feedgate.jobs import silver as silver_jobs
@@ -76,6 +77,11 @@ CASES = {
     "previous_month_files": (stage_jobs.previous_month_files, stage_jobs.PREVIOUS_MONTH_FILES_SQL),
     "stage_backlog": (stage_jobs.stage_backlog, stage_jobs.STAGE_BACKLOG_SQL),
     "load_with_error_policy": (load_jobs.load_with_error_policy, load_jobs.LOAD_WITH_ERROR_POLICY_SQL),
+    "clean_view_changes": (silver_jobs.clean_view_changes, silver_jobs.CLEAN_VIEW_CHANGES_SQL),
+    "loan_id_map": (silver_jobs.loan_id_map, silver_jobs.LOAN_ID_MAP_SQL),
+    "compact_bronze": (load_jobs.compact_bronze, load_jobs.COMPACT_BRONZE_SQL),
+    "delivery_profile": (delivery_jobs.delivery_profile, delivery_jobs.DELIVERY_PROFILE_SQL),
+    "servicer_follow_up": (delivery_jobs.servicer_follow_up, delivery_jobs.SERVICER_FOLLOW_UP_SQL),
     "load_results": (load_jobs.load_results, load_jobs.LOAD_RESULTS_SQL),
 }
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedgate.jobs import audit as audit_jobs
+from feedgate.jobs import deliveries as delivery_jobs
 from feedgate.jobs import load as load_jobs
 from feedgate.jobs import quality as quality_jobs
 from feedgate.jobs import silver as silver_jobs
@@ -16,7 +17,7 @@ from feedgate.jobs import stage as stage_jobs
 from feedgate.jobs import streaming as streaming_jobs
 from feedgate.operators import monitoring
 
-MODULES = [audit_jobs, load_jobs, quality_jobs, silver_jobs, stage_jobs, streaming_jobs]
+MODULES = [audit_jobs, delivery_jobs, load_jobs, quality_jobs, silver_jobs, stage_jobs, streaming_jobs]
 
 
 def jobs():
