@@ -53,6 +53,11 @@ def evolve_schema(
     no malformed line. Output columns: bronze's, then each new name in order of
     first appearance (files by name, then header position). New rows carry
     ``file_name`` and ``file_row_number``; their other lineage columns are NULL.
+
+    Names count as delivered, so ``BALANCE`` comes beside ``balance``. Spark takes
+    such names for one unless ``spark.sql.caseSensitive`` is set, and then neither
+    writes nor reads the rows. The setting is therefore switched on in the session
+    when two columns differ in case only, and stays on for whatever reads them.
     """
     if policy not in ("add", "stop"):
         raise ValueError(f"policy must be 'add' or 'stop', got {policy!r}")
@@ -72,6 +77,10 @@ def evolve_schema(
     if new_names and policy == "stop":
         raise SchemaEvolutionStopped(f"staged files add columns {list(new_names)}; policy is 'stop'")
 
+    columns = [*BRONZE_COLUMNS, *new_names]
+    if len({name.lower() for name in columns}) < len(columns):
+        bronze.sparkSession.conf.set("spark.sql.caseSensitive", "true")
+
     files = fresh.select("file_name").distinct().join(headers, "file_name")
     numbered = numbered_data_lines(lines.join(files.select("file_name"), "file_name", "left_semi"))
     rows = numbered.join(files, "file_name").withColumn("_raw", split_fields(F.col("text")))

@@ -42,3 +42,20 @@ def test_merged_files_are_not_admitted(spark):
     gold = spark.createDataFrame([(next(iter(files)),)], "file_name string")
     result = evolve_schema(old, lines_frame(spark, files), load_contract(contract_frame(spark)), gold)
     assert result.new_columns == () and result.rows.count() == 1
+
+
+def test_names_that_differ_in_case_only_are_columns_of_their_own(spark, scratch):
+    files = {"F.csv": ['"LOAN_ID"|"balance"|"Loan_Id"', '"L1"|"5.00"|"L2"']}
+    old = bronze(spark, [bronze_row("A", 1, "k", "t")])
+    gold = spark.createDataFrame([], "file_name string")
+    before = spark.conf.get("spark.sql.caseSensitive")
+    try:
+        result = evolve_schema(old, lines_frame(spark, files), load_contract(contract_frame(spark)), gold)
+        result.rows.write.parquet(str(scratch / "rows"))
+        rows = spark.read.parquet(str(scratch / "rows"))
+        assert rows.columns[15:] == ["LOAN_ID", "Loan_Id"]
+        new = rows.filter("file_name = 'F.csv'").select("loan_id", "balance", "LOAN_ID", "Loan_Id").collect()
+        assert [tuple(r) for r in new] == [(None, "5.00", "L1", "L2")]
+        assert rows.filter("file_unique_key = 'A'").select("LOAN_ID", "Loan_Id").collect() == [(None, None)]
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
