@@ -14,8 +14,9 @@ sets decides about every link that could still join two classes.
 
 Hot groups: equal sets travel as one. In a crowd within one slice of sets, those
 close to the first are tied to it at once and don't travel. A gathering of more than
-``GATHERED`` shingles is cut into overlapping runs of three sorted orders, so it is
-spread over tasks and no task holds it whole.
+``GATHERED`` shingles is spread over tasks, none of which holds it whole. Overlapping
+runs of three sorted orders connect most of it. What stays apart from its largest class
+then meets every other set of the gathering, so a large one has the links of a small one.
 """
 
 from __future__ import annotations
@@ -146,12 +147,13 @@ def _neighbours(least: int):
     return search
 
 
-def confirmed(group: np.ndarray, marks: np.ndarray, sets: list[np.ndarray], similarity: float) -> np.ndarray:
-    """The smallest row of its group that each row is linked to, directly or not, by similar sets.
+def confirmed(group: np.ndarray, marks: np.ndarray, sets: list[np.ndarray], similarity: float, label: np.ndarray) -> np.ndarray:
+    """The smallest row that each row is linked to, directly or not, by similar sets of its group.
 
-    Rows of a group are neighbours. Pairs that are already connected need no comparison.
+    Rows of a group are neighbours. ``label`` tells what is connected beforehand, in the
+    same way. Pairs that are already connected need no comparison.
     """
-    label, size, least = np.arange(len(sets)), np.fromiter(map(len, sets), np.int64, len(sets)), least_agreement(similarity)
+    label, size, least = label.copy(), np.fromiter(map(len, sets), np.int64, len(sets)), least_agreement(similarity)
     left, step = np.arange(len(sets)), 1
     while True:
         left = left[left + step < len(sets)]
@@ -191,8 +193,10 @@ def _confirm(shingle: int, similarity: float, gather):
         for table in gather(batches):
             hashes, sizes = shingle_sets(table["text"].to_pylist(), shingle, cache)
             sets = np.split(hashes, np.cumsum(sizes)[:-1])
-            label = confirmed(table["component"].to_numpy(), as_matrix(table["marks"], MARKS), sets, similarity)
-            node, linked = table["doc_id"].to_numpy(), np.flatnonzero(label != np.arange(len(label)))
+            node = table["doc_id"].to_numpy()
+            _, first, known = np.unique(table["class"].to_numpy(), return_index=True, return_inverse=True)
+            label = confirmed(table["component"].to_numpy(), as_matrix(table["marks"], MARKS), sets, similarity, first[known])
+            linked = np.flatnonzero(label != first[known])
             yield pa.RecordBatch.from_pydict({"a": pa.array(node[linked]), "b": pa.array(node[label[linked]])})
 
     return confirm
@@ -211,16 +215,45 @@ def similar_links(texts: DataFrame, signed: DataFrame, shingle: int, similarity:
     found = found.unionByName(found.select(F.col("component").alias("node"), "component").distinct())
     members = saved(found.join(signed.select(F.col("doc_id").alias("node"), "n_shingles", "marks"), "node").dropDuplicates(["node"]))
     large = members.groupBy("component").agg(F.sum("n_shingles").alias("n")).filter(F.col("n") > GATHERED).select("component")
-    whole = texts.join(members.join(large, "component", "left_anti"), F.col("doc_id") == F.col("node"))
-    whole = whole.select("component", "doc_id", "text", "marks").repartition("component").sortWithinPartitions("component", "marks", "doc_id")
-    links = whole.mapInArrow(_confirm(shingle, similarity, lambda batches: whole_groups(batches, ["component"])), link)
+    members = members.withColumn("class", F.col("node"))
+    whole = _with_texts(members.join(large, "component", "left_anti"), texts)
+    whole = whole.repartition("component").sortWithinPartitions("component", "marks", "doc_id")
+    in_groups = _confirm(shingle, similarity, lambda batches: whole_groups(batches, ["component"]))
+    links = whole.mapInArrow(in_groups, link)
     if large.isEmpty():
         return links
+    crowd = members.join(large, "component")
     turned = F.explode(F.array(*(F.concat(F.substring("marks", k + 1, MARKS), F.substring("marks", 1, k)) for k in (0, 17, 31))))
-    crowd = texts.join(members.join(large, "component"), F.col("doc_id") == F.col("node"))
-    crowd = crowd.select("component", "doc_id", "text", "marks", turned.alias("turned"))
-    crowd = crowd.repartitionByRange("component", "turned").sortWithinPartitions("component", "turned", "doc_id")
-    return links.unionByName(crowd.mapInArrow(_confirm(shingle, similarity, overlapping_runs), link))
+    runs = _with_texts(crowd, texts).withColumn("turned", turned)
+    runs = runs.repartitionByRange("component", "turned").sortWithinPartitions("component", "turned", "doc_id")
+    near = saved(runs.mapInArrow(_confirm(shingle, similarity, overlapping_runs), link))
+    rest = _with_texts(_meetings(crowd, connected_components(near)), texts)
+    rest = rest.repartition("component").sortWithinPartitions("component", "marks", "doc_id")
+    return links.unionByName(near).unionByName(rest.mapInArrow(in_groups, link))
+
+
+def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
+    return texts.join(members, F.col("doc_id") == F.col("node")).select("component", "class", "doc_id", "text", "marks")
+
+
+def _meetings(crowd: DataFrame, classes: DataFrame) -> DataFrame:
+    """Members of large gatherings, dealt into groups in which every pair meets that may still join two classes.
+
+    Such a pair has a member outside the gathering's largest class. Those outside are dealt
+    into parts, and so are all members; each of the former parts meets each of the latter.
+    A group holds about ``GATHERED`` shingles. Where all are of one class, nothing is left.
+    """
+    crowd = crowd.drop("class").join(classes.select("node", F.col("component").alias("class")), "node", "left")
+    crowd = crowd.withColumn("class", F.coalesce("class", "node"))
+    sizes = crowd.groupBy("component", "class").agg(F.sum("n_shingles").alias("n")).groupBy("component").agg(
+        F.max_by("class", "n").alias("largest"), F.sum("n").alias("all"), (F.sum("n") - F.max("n")).alias("outside"))
+    parts = [F.ceil(F.col(n) * 2 / GATHERED).alias(f"{n}_parts") for n in ("all", "outside")]
+    dealt = crowd.join(sizes.filter("outside > 0").select("component", "largest", *parts), "component")
+    as_any = F.expr("transform(sequence(1, outside_parts), o -> struct(o, pmod(xxhash64(node), all_parts) + 1 AS a))")
+    as_outside = F.expr("transform(sequence(1, all_parts), a -> struct(pmod(xxhash64(node), outside_parts) + 1 AS o, a))")
+    meetings = F.when(F.col("class") == F.col("largest"), as_any).otherwise(F.array_union(as_any, as_outside))
+    dealt = dealt.withColumn("meeting", F.explode(meetings))
+    return dealt.select(F.xxhash64("component", "meeting.o", "meeting.a").alias("component"), "class", "node", "marks")
 
 
 def similar_documents(docs: DataFrame, shingle: int = 5, similarity: float = 0.8, id_col: str = "doc_id",

@@ -8,6 +8,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
@@ -63,6 +64,16 @@ def test_near_documents_match_brute_force(spark, monkeypatch, seed, shingle, lim
     assert len({c for _, c, _ in expected.values()}) > 10
 
 
+@pytest.mark.parametrize("gathered", [2_000_000, 1000])
+def test_a_large_gathering_has_the_links_of_a_small_one(spark, monkeypatch, gathered):
+    """A chain in which only neighbours are similar, in runs that hold a few documents each."""
+    monkeypatch.setattr(minhash_forest, "GATHERED", gathered)
+    monkeypatch.setattr(minhash_forest, "overlapping_runs", partial(minhash_forest.overlapping_runs, limit=1500))
+    texts = {i: " ".join(f"c{k}" for k in range(10 * i, 10 * i + 100)) for i in range(200)}
+    found = {r["doc_id"]: r["component_id"] for r in similar_documents(frame(spark, texts), 4).collect()}
+    assert found == {i: smallest for i, (_, smallest, _) in brute_classes(texts, 4).items()} == dict.fromkeys(texts, 0)
+
+
 def test_near_documents_with_repeated_rows_and_missing_ids(spark):
     text = " ".join(f"r{i}" for i in range(30))
     rows = similar_documents(frame(spark, [(None, text), (7, text), (7, text), (3, f"{text} more"), (None, None)])).collect()
