@@ -124,8 +124,9 @@ def fit_language_model(labelled: DataFrame, per_language: int = 400, sample_size
                 pa.array([c.astype("<i4").tobytes() for _, c in found], pa.binary())], ["lang", "buckets", "counts"])
 
     wanted = max(10, min(per_language, sample_size / len(languages)))  # of fewer than ten, chance might leave none
-    shares = [(r["lang"], min(1.0, wanted / r["count"])) for r in sizes]
-    shares = F.broadcast(labelled.sparkSession.createDataFrame(shares, "lang string, _share double"))
+    # From an Arrow table, which takes no Python workers on the executors, as a list would.
+    shares = pa.table({"lang": pa.array([r["lang"] for r in sizes], pa.string()), "_share": pa.array([min(1.0, wanted / r["count"]) for r in sizes], pa.float64())})
+    shares = F.broadcast(labelled.sparkSession.createDataFrame(shares))
     chosen = labelled.join(shares, "lang").filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("_share") * 1_000_000)
     rows = chosen.select("lang", text_bytes().alias("text")).mapInArrow(sample, "lang string, buckets binary, counts binary")
     model = LanguageModel(languages, np.zeros((len(languages), 1 << bits)), idf, 1.0, bits)

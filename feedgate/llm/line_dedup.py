@@ -414,8 +414,7 @@ def _repeated(texts: DataFrame, similarity: float, min_words: int) -> DataFrame:
     return gone.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
-@F.arrow_udf(returnType=BinaryType())
-def without_lines(text: pa.Array, gone: pa.Array) -> pa.Array:
+def _without_lines(text: pa.Array, gone: pa.Array) -> pa.Array:
     """Each text without the lines of the given numbers; null where there are none to remove."""
     kept = []
     for whole, numbers in zip(text.to_pylist(), gone.to_pylist()):
@@ -424,6 +423,11 @@ def without_lines(text: pa.Array, gone: pa.Array) -> pa.Array:
     return pa.array(kept, pa.binary())
 
 
+#: Called nondeterministic so that a filter on the result reads it: Spark would cut all texts again for the filter,
+#: in a second Python worker for each task.
+without_lines = F.arrow_udf(_without_lines, BinaryType()).asNondeterministic()
+
+
 def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 1, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """Each document without the lines that repeat an earlier line of the corpus.

@@ -57,6 +57,12 @@ def test_cut_rows_keep_their_own_text_and_emptied_ones_go(spark, folder):
     assert sorted(tuple(r) for r in kept) == [(1, "one line of words", "aa", 0), (3, "\n", "aa", 0), (4, "first text", "aa", 1), (4, "second, another one", "aa", 2)]
 
 
+def test_each_text_is_cut_once_though_rows_are_filtered_by_the_result(spark, folder):
+    docs = corpus_pipeline.drop_repeated_lines(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    plan = docs._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_texts_with_letters_stay_if_no_language_is_given(spark, folder):
     texts = ["some words", "日本", "12 ?!", None, "", "1 é"]
     docs = spark.createDataFrame([(i, t, None, "s", None) for i, t in enumerate(texts)], SCHEMA)
